@@ -1,0 +1,60 @@
+"""Grouped least squares with a few regressors, solved inside Spark expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A regressor is redundant once the earlier ones leave less than this share of its variance.
+_COLLINEAR = 1e-9
+
+
+def fit_planes(df: DataFrame, by: Sequence[str], xs: Sequence[str], y: str) -> DataFrame:
+    """Per group, the least-squares fit of ``y`` on ``xs`` with an intercept.
+
+    Returns ``n_obs``, ``intercept``, ``r2``, and each slope under its regressor's name. Rows with
+    a null are left out, and the fit is null if a regressor is constant or redundant. One
+    aggregation gives the covariances, and Gauss-Jordan elimination on columns solves them.
+    """
+    k, variables = len(xs), [*xs, y]
+    cells = {(i, j): f"_a{i}_{j}" for i in range(k + 1) for j in range(k + 1)}
+    system = (
+        df.dropna(subset=variables)
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n_obs"),
+            *(F.avg(name).alias(f"_mean{i}") for i, name in enumerate(variables)),
+            *(
+                F.when(F.min(name) < F.max(name), F.covar_pop(name, name)).alias(f"_variance{i}")
+                for i, name in enumerate(variables)
+            ),
+            *(
+                F.covar_pop(variables[min(i, j)], variables[max(i, j)]).alias(cell)
+                for (i, j), cell in cells.items()
+            ),
+        )
+    )
+
+    a = {position: F.col(cell) for position, cell in cells.items()}
+    for p in range(k):
+        pivot = F.when(a[p, p] > _COLLINEAR * F.col(f"_variance{p}"), a[p, p])
+        system = system.withColumns(
+            {
+                cell: a[p, j] / pivot if i == p else a[i, j] - a[i, p] * a[p, j] / pivot
+                for (i, j), cell in cells.items()
+                if j > p
+            }
+        )
+
+    intercept = F.col(f"_mean{k}")
+    for i in range(k):
+        intercept -= a[i, k] * F.col(f"_mean{i}")
+    return system.select(
+        *by,
+        "n_obs",
+        intercept.alias("intercept"),
+        (1 - F.try_divide(a[k, k], f"_variance{k}")).alias("r2"),
+        *(a[i, k].alias(name) for i, name in enumerate(xs)),
+    )
