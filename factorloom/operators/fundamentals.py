@@ -70,8 +70,8 @@ def filer_quarterly_flows(extract: DataFrame) -> DataFrame:
     filings = typed_filings(extract).dropna(subset="month_end")
     years = Grouping.measure(filings, ["filer_id", "fiscal_year"])
     values = [name for name in filings.columns if name not in (*years.keys, "month_end")]
-    flows = ytd_to_periodic(filings, YEAR_TO_DATE, years, ["month_end", *values])
-    return with_fund_market_cap(flows)
+    order = [F.asc_nulls_last(name) for name in ("month_end", *values)]
+    return with_fund_market_cap(ytd_to_periodic(filings, YEAR_TO_DATE, years, order))
 
 
 def with_fund_market_cap(filings: DataFrame, divisor: float = MILLIONS_PER_BILLION) -> DataFrame:

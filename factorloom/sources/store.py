@@ -70,8 +70,8 @@ class TableStore:
 
     def upsert(
         self, name: str, changes: DataFrame, keys: Sequence[str], keep: str = "true"
-    ) -> None:
-        """Add or replace rows by ``keys``, on which ``changes`` must be unique.
+    ) -> DataFrame:
+        """Add or replace rows by ``keys``, on which ``changes`` is unique; return them as stored.
 
         A change that fails the SQL condition ``keep`` removes its key's row. Only the changes are
         written; readers lay them over the earlier rows. Repeating an upsert changes nothing,
@@ -82,6 +82,7 @@ class TableStore:
         self._publish(name, _Version(folders, changes.schema.jsonValue(), list(keys), keep))
         if len(earlier) >= MAX_CHANGE_SETS:
             self.write(name, self.read(name))
+        return self._load(name, folders[-1], changes.schema)
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows, with the types and column order they were written with."""

@@ -10,7 +10,7 @@ from factorloom.operators.fundamentals import best_filings, company_quarterly_fl
 from factorloom.operators.securities import company_months
 from factorloom.sources.schemas import PANEL_KEY
 from factorloom.sources.store import TableStore
-from factorloom.streaming.runner import cached, start_maintaining
+from factorloom.streaming.runner import start_maintaining
 
 LIVE_SECURITIES = "live_securities"
 LIVE_FUNDAMENTALS = "live_fundamentals"
@@ -40,13 +40,12 @@ def maintain_fundamentals(
     year = F.struct("company_id", "fiscal_year")
 
     def apply(batch: DataFrame) -> None:
-        with cached(batch) as changed:
-            store.upsert(KEPT_FILINGS, changed, PANEL_KEY)
-            filings = store.read(KEPT_FILINGS)
-            if store.exists(LIVE_FUNDAMENTALS):
-                replaced = store.read(LIVE_FUNDAMENTALS).join(changed, list(PANEL_KEY), "left_semi")
-                years = changed.unionByName(replaced).select(year.alias("_year"))
-                filings = filings.join(years, year == F.col("_year"), "left_semi")
-            store.upsert(LIVE_FUNDAMENTALS, company_quarterly_flows(filings), PANEL_KEY)
+        changed = store.upsert(KEPT_FILINGS, batch, PANEL_KEY)
+        filings = store.read(KEPT_FILINGS)
+        if store.exists(LIVE_FUNDAMENTALS):
+            replaced = store.read(LIVE_FUNDAMENTALS).join(changed, list(PANEL_KEY), "left_semi")
+            years = changed.unionByName(replaced).select(year.alias("_year"))
+            filings = filings.join(years, year == F.col("_year"), "left_semi")
+        store.upsert(LIVE_FUNDAMENTALS, company_quarterly_flows(filings), PANEL_KEY)
 
     return start_maintaining(best_filings(extract), store, LIVE_FUNDAMENTALS, apply, every)

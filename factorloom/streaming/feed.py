@@ -10,8 +10,9 @@ from factorloom.functions.parsing import to_month_end
 from factorloom.operators.corrections import daily_feed_counts, newest_first
 from factorloom.operators.ranking import top_row_per_group
 from factorloom.operators.securities import typed_securities
+from factorloom.session import materialize
 from factorloom.sources.store import TableStore
-from factorloom.streaming.runner import cached, start_maintaining
+from factorloom.streaming.runner import start_maintaining
 
 LATEST_CORRECTIONS = "latest_corrections"
 UNDATED_MESSAGES = "undated_messages"
@@ -37,12 +38,12 @@ def maintain_latest_corrections(
     newest = top_row_per_group(keyed, ["permno", "_month", "_undated"], newest_first())
 
     def apply(batch: DataFrame) -> None:
-        with cached(batch) as changed:
-            undated = changed.where(F.isnull("_month")).select(*messages.columns)
-            store.upsert(UNDATED_MESSAGES, undated, ["update_id"])
-            dated = typed_securities(changed.where(F.isnotnull("_month")))
-            corrections = dated.select(*_CORRECTION_KEY, *_CORRECTION_COLUMNS)
-            store.upsert(LATEST_CORRECTIONS, corrections, _CORRECTION_KEY)
+        changed = materialize(batch)
+        undated = changed.where(F.isnull("_month")).select(*messages.columns)
+        store.upsert(UNDATED_MESSAGES, undated, ["update_id"])
+        dated = typed_securities(changed.where(F.isnotnull("_month")))
+        corrections = dated.select(*_CORRECTION_KEY, *_CORRECTION_COLUMNS)
+        store.upsert(LATEST_CORRECTIONS, corrections, _CORRECTION_KEY)
 
     return start_maintaining(newest, store, LATEST_CORRECTIONS, apply, every)
 

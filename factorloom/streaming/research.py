@@ -12,8 +12,9 @@ from factorloom.operators.evaluation import MIN_OBS, latest_forecast
 from factorloom.operators.selection import null_non_finite
 from factorloom.operators.signals import latest_signals
 from factorloom.operators.tickers import last_uses, latest_holders
+from factorloom.session import materialize
 from factorloom.sources.store import TableStore
-from factorloom.streaming.runner import cached, start_maintaining
+from factorloom.streaming.runner import start_maintaining
 
 COMPANY_SIGNALS = "company_signals"
 TICKER_HOLDERS = "ticker_holders"
@@ -56,16 +57,15 @@ def maintain_ticker_holders(
     """
 
     def apply(batch: DataFrame) -> None:
-        with cached(batch) as changed:
-            contenders = changed
-            if store.exists(TICKER_HOLDERS):
-                unchanged_holders = (
-                    store.read(TICKER_HOLDERS)
-                    .join(changed.select("ticker").distinct(), "ticker", "left_semi")
-                    .join(changed, ["ticker", "company_id"], "left_anti")
-                )
-                contenders = changed.unionByName(unchanged_holders)
-            store.upsert(TICKER_HOLDERS, latest_holders(contenders), ["ticker"])
+        contenders = changed = materialize(batch)
+        if store.exists(TICKER_HOLDERS):
+            unchanged_holders = (
+                store.read(TICKER_HOLDERS)
+                .join(changed.select("ticker").distinct(), "ticker", "left_semi")
+                .join(changed, ["ticker", "company_id"], "left_anti")
+            )
+            contenders = changed.unionByName(unchanged_holders)
+        store.upsert(TICKER_HOLDERS, latest_holders(contenders), ["ticker"])
 
     uses = last_uses(panel, ["company_name"])
     return start_maintaining(uses, store, TICKER_HOLDERS, apply, every)
