@@ -4,4 +4,3 @@ from factorloom.session import build_session
 from factorloom.sources.store import TableStore
 
 __all__ = ["TableStore", "build_session"]
-__version__ = "0.1.0"

@@ -11,3 +11,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL.
+
+    Expressions that repeat for every column of a wide table are written as SQL text, which
+    reaches the JVM in one call where the column API takes dozens.
+    """
+    return "`" + name.replace("`", "``") + "`"

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from factorloom.functions import ColumnOrName, as_column
+from factorloom.functions import ColumnOrName, as_column, quoted
 from factorloom.functions.numeric import positive
 
 
@@ -24,9 +24,12 @@ def top_row(
     to ``columns`` in their order, so the choice never depends on the order of the input. Two
     results with the same arguments can be merged with ``least``.
     """
-    fields = [(as_column(value), f"_rank{i}") for i, value in enumerate(rank)]
-    fields += [(F.col(name), name) for name in columns]
-    row = F.struct(*(part for value, name in fields for part in (value.isNull(), value.alias(name))))
+    fields = []
+    for i, value in enumerate(rank):
+        fields += [F.isnull(value), as_column(value).alias(f"_rank{i}")]
+    for name in map(quoted, columns):
+        fields += [F.expr(f"{name} is null"), F.expr(name)]
+    row = F.struct(*fields)
     return F.min(row if where is None else F.when(where, row))
 
 

@@ -7,6 +7,8 @@ aggregates. :func:`pair_moments` computes them over a group or a window frame as
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -67,28 +69,28 @@ class Moments:
     def __init__(self, column: ColumnOrName) -> None:
         self._fields = as_column(column)
 
-    @property
+    @cached_property
     def n(self) -> Column:
         """The number of complete pairs."""
         return self._fields["n"]
 
-    @property
+    @cached_property
     def mean_y(self) -> Column:
         """The mean of ``y``; exactly its value if it is constant."""
         return F.when(self._varies("y"), self._fields["mean_y"]).otherwise(self._fields["min_y"])
 
-    @property
+    @cached_property
     def slope(self) -> Column:
         """The least-squares slope; null without two distinct ``x`` values."""
         covariance = F.when(self._varies("y"), self._fields["cov"]).otherwise(0.0)
         return F.when(self._varies("x"), F.try_divide(covariance, self._fields["var_x"]))
 
-    @property
+    @cached_property
     def intercept(self) -> Column:
         """The least-squares intercept; null where the slope is."""
         return self.mean_y - self.slope * self._fields["mean_x"]
 
-    @property
+    @cached_property
     def correlation(self) -> Column:
         """The Pearson correlation; null unless both variables vary."""
         scale = F.sqrt(self._fields["var_x"]) * F.sqrt(self._fields["var_y"])

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from factorloom.functions import ColumnOrName, as_column
+from factorloom.functions import ColumnOrName, as_column, quoted
 
 
 def log_return(ret: ColumnOrName) -> Column:
@@ -29,9 +27,15 @@ def winsorize(value: ColumnOrName, lower: Column | float, upper: Column | float)
     return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
 
 
-def row_null_count(columns: Sequence[ColumnOrName]) -> Column:
+def any_null(columns: Sequence[str]) -> Column:
+    """Whether any of the columns is null in each row."""
+    return F.expr(" or ".join(["false", *(f"{quoted(name)} is null" for name in columns)]))
+
+
+def row_null_count(columns: Sequence[str]) -> Column:
     """How many of the columns are null in each row."""
-    return reduce(operator.add, (F.isnull(column).cast("int") for column in columns), F.lit(0))
+    flags = ", ".join(f"{quoted(name)} is null" for name in columns)
+    return F.expr(f"size(filter(array({flags}), missing -> missing))")
 
 
 def squared_error(actual: ColumnOrName, forecast: ColumnOrName) -> Column:

@@ -7,23 +7,21 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from factorloom.functions import ColumnOrName, as_column
+from factorloom.functions import ColumnOrName, as_column, quoted
+
+# A vendor date names a year from 1678 to 2261, which bounds a monthly history at 7,008 rows.
+_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 
 # Spark's casts alone accept too much ("1D", "NaN", "2001", "2001-02-03T"), so text is matched
-# against these patterns first. Only spaces may surround a value.
-_DATE = r"^ *\d{4}([/-])\d{1,2}\1\d{1,2} *\z"
-_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+# against these patterns too. Only spaces may surround a value.
+_DATE = rf"^ *{_YEAR}([/-])\d\d?\1\d\d? *\z"
+_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _DIGITS = r"^ *[+-]?\d+ *\z"
 
-# Years that a vendor date may name. They also bound a monthly history at about 7,000 rows.
-FIRST_YEAR = 1678
-LAST_YEAR = 2261
-
 
-def finite(value: ColumnOrName) -> Column:
-    """A double with NaN and the infinities turned into null."""
-    value = as_column(value)
-    return F.when(F.abs(value) < math.inf, value)
+def finite(name: str) -> Column:
+    """A double column with NaN and the infinities turned into null."""
+    return F.expr(f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, null)")
 
 
 def non_empty(text: ColumnOrName) -> Column:
@@ -35,9 +33,8 @@ def non_empty(text: ColumnOrName) -> Column:
 def to_day(text: ColumnOrName) -> Column:
     """Read ``year/month/day`` or ``year-month-day`` as a date."""
     text = as_column(text)
-    iso = F.replace(F.trim(text), F.lit("/"), F.lit("-"))
-    in_range = F.trim(text).between(str(FIRST_YEAR), str(LAST_YEAR + 1))
-    return F.when(in_range & text.rlike(_DATE), iso.try_cast("date"))
+    iso = F.replace(text, F.lit("/"), F.lit("-"))
+    return F.when(text.rlike(_DATE), iso.try_cast("date"))
 
 
 def to_month_end(text: ColumnOrName) -> Column:
@@ -48,25 +45,28 @@ def to_month_end(text: ColumnOrName) -> Column:
 def to_number(text: ColumnOrName) -> Column:
     """Read a finite decimal number with an optional exponent; letter codes become null."""
     text = as_column(text)
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when((F.abs(number) < math.inf) & text.rlike(_NUMBER), number)
 
 
 def to_whole_number(text: ColumnOrName) -> Column:
-    """Read a number that has no fraction and fits 64 bits, so ``10.0`` and ``1e1`` are 10.
+    """Read a number that has no fraction and fits 64 bits, so ``10.0`` and ``1e1`` are 10."""
+    text = as_column(text)
+    # Inside a lambda, the rare spellings stay out of the generated code for the common one.
+    unusual = F.transform(F.array(text), _whole_in_any_spelling)[0]
+    return F.when(text.rlike(_DIGITS), text.try_cast("bigint")).when(text.rlike(_NUMBER), unusual)
 
-    Text other than plain digits is taken to the nearest integer as a decimal, which is exact
-    where a double is not. It was whole if that left its significant digits unchanged.
+
+def _whole_in_any_spelling(number: Column) -> Column:
+    """The nearest integer, if it has the number's own significant digits and so equals it.
+
+    It is found through a decimal, which is exact where a double is not.
     """
-    text = as_column(text)
-    digits = _significant_digits(text)
-    nearest = F.trim(text).try_cast("decimal(38,0)").try_cast("bigint")
+    digits = _significant_digits(number)
+    nearest = F.trim(number).try_cast("decimal(38,0)").try_cast("bigint")
+    in_range = F.abs(number.try_cast("double")).between(0.5, 1e19)
     unchanged = _significant_digits(nearest.cast("string")) == digits
-    return (
-        F.when(text.rlike(_DIGITS), F.trim(text).try_cast("bigint"))
-        .when(~text.rlike(_NUMBER), None)
-        .when(digits == "", 0)
-        .when(F.abs(text.try_cast("double")).between(0.5, 1e19), F.when(unchanged, nearest))
-    )
+    return F.when(digits == "", 0).when(in_range & unchanged, nearest)
 
 
 def _significant_digits(number: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -12,6 +13,9 @@ from factorloom.functions import ColumnOrName, as_column
 from factorloom.functions.dates import month_number
 from factorloom.functions.numeric import log_return
 
+# Up to this many rows, Spark's own sliding frame is the fastest.
+_SHORT_FRAME = 48
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -72,9 +76,20 @@ class Timeline:
         return F.last(value, ignorenulls=True).over(self.so_far)
 
     def rolling_mean(self, value: ColumnOrName, rows: int) -> Column:
-        """The mean of the current and ``rows - 1`` earlier values; null unless all are there."""
-        frame = self.window.rowsBetween(1 - rows, Window.currentRow)
-        return F.when(F.count(value).over(frame) == rows, F.sum(value).over(frame) / rows)
+        """The mean of the current and ``rows - 1`` earlier values; null unless all are there.
+
+        Spark re-adds a sliding frame for every row. A long one is therefore put together from the
+        lagged sums of short runs, which unlike a running total forgets an outlier completely.
+        """
+        width = rows if rows <= _SHORT_FRAME else math.isqrt(rows)
+        frame = self.window.rowsBetween(1 - width, Window.currentRow)
+        run = F.when(F.count(value).over(frame) == width, F.sum(value).over(frame))
+        if width == rows:
+            return run / rows
+        covered = rows - rows % width
+        parts = [self.lag(run, offset) for offset in range(0, covered, width)]
+        parts += [self.lag(value, offset) for offset in range(covered, rows)]
+        return sum(parts[1:], parts[0]) / rows
 
     def cumulative_log_return(self, ret: ColumnOrName) -> Column:
         """The running sum of ``ln(1 + ret)``.

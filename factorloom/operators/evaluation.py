@@ -100,7 +100,7 @@ def with_rolling_forecast(
     past = Moments("_past")
     forecast = F.when(past.n + 1 >= min_obs, past.predict("factor"))
     return (
-        with_trailing_moments(pairs, "factor", "next_ret", window_days(months), "_past", timeline)
+        with_trailing_moments(pairs, "factor", "next_ret", "_past", timeline, window_days(months))
         .withColumns({"n_rolling": past.n, "rolling_forecast": forecast})
         .drop("_past")
     )
@@ -130,18 +130,27 @@ def with_split_r2(
     the test rows' moments, so all splits take one pass in each direction.
     """
     train = Moments("_train")
-    moments = {"_train": pair_moments("factor", "next_ret", timeline.earlier)}
-    scores = {}
+    trained = {
+        "_mean": F.when(train.n >= min_obs, train.mean_y),
+        "_intercept": train.intercept,
+        "_slope": train.slope,
+    }
+    tests, scores = {}, []
     for name, end in samples.items():
         factor = "factor" if end is None else F.when(F.col(timeline.order) <= end, F.col("factor"))
-        moments[f"_test_{name}"] = pair_moments(factor, "next_ret", timeline.from_now)
+        tests[f"_test_{name}"] = pair_moments(factor, "next_ret", timeline.from_now)
         test = Moments(f"_test_{name}")
         score = skill_score(
-            test.mean_squared_error(train.intercept, train.slope),
-            positive(test.mean_squared_error(train.mean_y)),
+            test.mean_squared_error(F.col("_intercept"), F.col("_slope")),
+            positive(test.mean_squared_error(F.col("_mean"))),
         )
-        scores[name] = F.when((train.n >= min_obs) & (test.n >= min_obs), score)
-    return pairs.withColumns(moments).withColumns(scores).drop(*moments)
+        scores.append(F.when(test.n >= min_obs, score).alias(name))
+    return (
+        pairs.withColumn("_train", pair_moments("factor", "next_ret", timeline.earlier))
+        .withColumns(trained)
+        .withColumns(tests)
+        .select(*pairs.columns, *scores)
+    )
 
 
 def with_rolling_r2(

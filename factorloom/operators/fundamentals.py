@@ -15,7 +15,7 @@ from factorloom.operators.joins import as_of_join
 from factorloom.operators.ranking import dedupe_least_missing
 from factorloom.operators.reshape import union_labelled
 from factorloom.operators.selection import coerce_types, rename_select
-from factorloom.operators.skew import Grouping
+from factorloom.operators.skew import Grouping, colocate
 from factorloom.operators.windows import ytd_to_periodic
 from factorloom.sources.schemas import FILING_NAMES, FUND_QUARTERS, PANEL_KEY, names_of_type
 
@@ -45,9 +45,14 @@ def typed_filings(extract: DataFrame) -> DataFrame:
     return rename_select(typed, FILING_NAMES)
 
 
-def best_filings(extract: DataFrame) -> DataFrame:
+def linked_filings(extract: DataFrame) -> DataFrame:
+    """Typed filings that have a company and a month."""
+    return typed_filings(extract).dropna(subset=PANEL_KEY)
+
+
+def best_filings(filings: DataFrame) -> DataFrame:
     """The most complete filing of each company and quarter, its flows still year-to-date."""
-    return dedupe_least_missing(typed_filings(extract).dropna(subset=PANEL_KEY), PANEL_KEY)
+    return dedupe_least_missing(filings, PANEL_KEY)
 
 
 def company_quarterly_flows(filings: DataFrame) -> DataFrame:
@@ -58,7 +63,8 @@ def company_quarterly_flows(filings: DataFrame) -> DataFrame:
 
 def clean_fundamentals(extract: DataFrame) -> DataFrame:
     """One row per company and quarter, with quarterly in place of year-to-date cash flows."""
-    return company_quarterly_flows(best_filings(extract))
+    filings = colocate(linked_filings(extract), ["company_id"])
+    return company_quarterly_flows(best_filings(filings))
 
 
 def filer_quarterly_flows(extract: DataFrame) -> DataFrame:

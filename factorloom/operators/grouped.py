@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
+from factorloom.operators.skew import fan_out
+
 
 def grouped_apply(
     df: DataFrame,
@@ -32,7 +34,7 @@ def grouped_apply(
             group = group.sort_values(order, ignore_index=True)
         return function(group, **arguments)
 
-    return df.groupBy(*by).applyInPandas(run, schema)
+    return fan_out(df, by).groupBy(*by).applyInPandas(run, schema)
 
 
 def grouped_transform(
@@ -64,7 +66,7 @@ def grouped_transform(
             output[name + suffix] = pa.array(values, arrow_type, from_pandas=True)
         return pa.table(output)
 
-    return df.groupBy(*by).applyInArrow(run, StructType(list(fields.values())))
+    return fan_out(df, by).groupBy(*by).applyInArrow(run, StructType(list(fields.values())))
 
 
 def grouped_reduce(
@@ -88,4 +90,4 @@ def grouped_reduce(
         return keys.append_column(name, pa.array([value], arrow_type, from_pandas=True))
 
     needed = dict.fromkeys([*by, order, *columns])
-    return df.select(*needed).groupBy(*by).applyInArrow(run, schema)
+    return fan_out(df.select(*needed), by).groupBy(*by).applyInArrow(run, schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factorloom.operators.reshape import union_labelled
@@ -43,32 +43,43 @@ def merge_mixed_frequency(
     forward without an age limit, in the monthly columns too, unless ``fill_columns`` names fewer.
     Quarters appear at their end rather than when published, so the result looks ahead.
 
-    The tables are interleaved and shuffled once, by company. A join followed by a fill would
-    shuffle both and then the wide result again.
+    The tables are interleaved by company in place of a join. The quarters are filled first, while
+    they are few, and each then travels down its months as a single value. So the wide result is
+    never shuffled or sorted.
     """
     monthly, quarterly = _suffix_clashes(monthly, quarterly, PANEL_KEY, "", rsuffix)
-    monthly_columns = [name for name in monthly.columns if name not in PANEL_KEY]
-    quarterly_columns = [name for name in quarterly.columns if name not in PANEL_KEY]
-
-    history = _history()
-    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    values = []
-    for name in monthly_columns + quarterly_columns:
-        if fill_columns is None or name in fill_columns:
-            values.append(F.last(name, ignorenulls=True).over(so_far).alias(name))
-        elif name in quarterly_columns:
-            values.append(F.lag(name).over(history).alias(name))
-        else:
-            values.append(name)
-
-    attached = F.col("_is_panel") | (F.lead("month_end").over(history) == F.col("month_end"))
+    so_far = _history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def values(table: DataFrame) -> list[Column | str]:
+        return [
+            F.last(name, ignorenulls=True).over(so_far).alias(name) if is_filled(name) else name
+            for name in table.columns
+            if name not in PANEL_KEY
+        ]
+
+    def is_filled(name: str) -> bool:
+        return fill_columns is None or name in fill_columns
+
+    quarters = (
+        _interleave(monthly.select(*PANEL_KEY), quarterly)
+        .withColumn("_next_month", F.lead("month_end").over(_history()))
+        .where("not _is_panel and _next_month = month_end")
+        .select(*PANEL_KEY, F.struct("month_end", *values(quarterly)).alias("_quarter"))
+    )
+    latest_quarter = F.last("_quarter", ignorenulls=True).over(so_far).alias("_quarter")
+    on_its_month = F.when(F.col("_quarter.month_end") == F.col("month_end"), F.col("_quarter"))
     return (
-        _interleave(monthly, quarterly)
-        .withColumn("_attached", attached)
-        .where("_attached")
-        .select(*PANEL_KEY, *values, "_is_panel")
+        _interleave(monthly, quarters)
+        .select(*PANEL_KEY, *values(monthly), latest_quarter, "_is_panel")
         .where("_is_panel")
-        .drop("_is_panel")
+        .select(
+            *monthly.columns,
+            *(
+                f"_quarter.{name}" if is_filled(name) else on_its_month[name].alias(name)
+                for name in quarterly.columns
+                if name not in PANEL_KEY
+            ),
+        )
     )
 
 
@@ -93,7 +104,9 @@ def as_of_join(panel: DataFrame, facts: DataFrame, known_on: str, version: str)
 
 
 def _interleave(panel: DataFrame, others: DataFrame) -> DataFrame:
-    return union_labelled("_is_panel", {True: panel, False: others})
+    """Both tables' rows by company. A side that is already partitioned so is not moved again."""
+    sides = {True: panel.repartition("company_id"), False: others.repartition("company_id")}
+    return union_labelled("_is_panel", sides)
 
 
 def _history() -> WindowSpec:

@@ -3,27 +3,36 @@
 The first proxy is the next market return itself. Each further proxy is the in-sample forecast
 error of the model before it, so the new factor captures what the earlier ones missed. With
 ``k`` proxies every pass becomes a regression on ``k`` variables. See Kelly and Pruitt (2015).
+
+Spark builds the predictors and chooses the companies from the whole panel. The regressions feed
+into each other within a window, so each year of targets is then fitted by one task, on a matrix
+that the universe and the window length bound.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.dates import shift_months
+from factorloom.functions.dates import window_bounds
 from factorloom.operators.joins import attach_series
-from factorloom.operators.regression import fit_planes
-from factorloom.operators.reshape import union_labelled
-from factorloom.operators.three_pass import (
-    STANDARD_FILTER,
-    EstimationSample,
-    FilterRules,
-    for_each_target,
-)
-from factorloom.session import materialize
+from factorloom.operators.skew import fan_out
+from factorloom.operators.three_pass import STANDARD_FILTER, EstimationSample, FilterRules
+
+# Send the functions below with their tasks, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Regressors whose correlation matrix has a smaller determinant are taken to be redundant.
+_COLLINEAR = 1e-10
 
-_WINDOW_MONTH = ["target_month", "month_end"]
-_CHOICE = ["target_month", "company_id"]
+_RESULT = "month_end date, n_factors int, n_months bigint, in_sample_r2 double, forecast double"
 
 
 def multi_factor_forecasts(
@@ -36,52 +45,80 @@ def multi_factor_forecasts(
     """
     sample = EstimationSample(panel, rules)
     next_returns = index.select("month_end", "next_ret")
-    targets = attach_series(sample.targets.toDF("month_end"), next_returns)
 
-    # One row per target and training month, so the calendar bounds it.
-    proxies = for_each_target(next_returns, rules).where(
-        F.col("month_end") <= shift_months("target_month", -rules.gap)
+    start, end = window_bounds("target_month", rules.years, rules.gap)
+    choices = sample.universe.select(
+        F.year("target_month").alias("year"),
+        F.col("target_month").alias("target"),
+        start.alias("start"),
+        end.alias("end"),
+        F.col("company_id").alias("member"),
     )
-    proxies = proxies.withColumn("z1", F.col("next_ret"))
-
-    forecasts = {}
-    for k in range(1, factors + 1):
-        fitted = materialize(_three_passes(sample, proxies, [f"z{i + 1}" for i in range(k)]))
-        current = fitted.where("month_end = target_month").drop("target_month")
-        forecasts[k] = attach_series(targets, current)
-        proxies = (
-            proxies.join(fitted.select(*_WINDOW_MONTH, "forecast"), _WINDOW_MONTH)
-            .withColumn(f"z{k + 1}", F.col("next_ret") - F.col("forecast"))
-            .drop("forecast")
-        )
-    return union_labelled("n_factors", forecasts).select(
-        "month_end", "n_factors", "n_months", "in_sample_r2", "forecast", "next_ret"
+    years_served = F.sequence(F.year("month_end"), F.year(F.date_add("month_end", rules.days)))
+    rows = attach_series(sample.histories, next_returns).withColumn("year", F.explode(years_served))
+    fitted = (
+        fan_out(choices, ["year"])
+        .groupBy("year")
+        .cogroup(fan_out(rows, ["year"]).groupBy("year"))
+        .applyInPandas(partial(_fit_year, factors), _RESULT)
     )
 
+    counts = F.explode(F.sequence(F.lit(1), F.lit(factors)))
+    models = sample.targets.toDF("month_end").withColumn("n_factors", counts)
+    forecasts = models.join(fitted, ["month_end", "n_factors"], "left").fillna({"n_months": 0})
+    return attach_series(forecasts, next_returns)
+
+
+def _fit_year(factors, choices, rows):
+    """Fit every target of one year. ``rows`` has the predictors of all of their windows."""
+    predictors = rows.pivot(index="month_end", columns="company_id", values="predictor")
+    next_ret = rows.groupby("month_end")["next_ret"].first()
+    results = []
+    for (target, start, end), chosen in choices.groupby(["target", "start", "end"]):
+        universe = predictors[np.sort(chosen["member"])]
+        models = _add_factors(
+            training=universe.loc[start:end].to_numpy(),
+            current=universe.reindex([target]).to_numpy(),
+            outcome=next_ret.loc[start:end].to_numpy()[:, None],
+        )
+        results += [(target, k, *model) for k, model in zip(range(1, factors + 1), models)]
+    return pd.DataFrame(results)
+
+
+def _add_factors(
+    training: np.ndarray, current: np.ndarray, outcome: np.ndarray
+) -> Iterator[tuple[int, float, float]]:
+    """Months used, in-sample R squared and forecast with one factor, then with two, and so on."""
+    proxies = outcome
+    while True:
+        _, loadings = _regress(training, proxies)
+        _, factors = _regress(np.vstack([training, current]).T, loadings)
+        intercept, slopes = _regress(outcome, factors[:-1])
+        forecasts = intercept + factors @ slopes.T
+        errors = outcome - forecasts[:-1]
+
+        used = ~np.isnan(errors)
+        r2 = 1 - errors[used].var() / outcome[used].var() if used.any() else np.nan
+        yield np.isfinite(outcome + factors[:-1]).all(axis=1).sum(), r2, forecasts[-1, 0]
+        proxies = np.hstack([proxies, errors])
+
 
-def _three_passes(sample: EstimationSample, proxies: DataFrame, names: list[str]) -> DataFrame:
-    """The model's ``forecast`` for every month of every target's window.
+def _regress(ys: np.ndarray, xs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Intercept and slopes of each column of ``ys`` on ``xs``, over its own complete rows.
 
-    The columns ``names`` hold the proxies at first, then the loadings, then the factors.
+    They are NaN where a regressor is constant or redundant on those rows.
     """
-    training = sample.window_rows(sample.universe.select(*_CHOICE), sample.rules.gap)
-    loadings = fit_planes(
-        training.join(F.broadcast(proxies), _WINDOW_MONTH), _CHOICE, names, "predictor"
-    )
-    cross_sections = sample.window_rows(loadings.select(*_CHOICE, *names).dropna(), gap=0)
-    factors = fit_planes(cross_sections, _WINDOW_MONTH, names, "predictor")
-    factors = materialize(factors.select(*_WINDOW_MONTH, *names))
+    used = (~np.isnan(ys.T) & ~np.isnan(xs).any(axis=1))[:, :, None]
+    count = np.maximum(used.sum(axis=1, keepdims=True), 1)
+    x, y = np.where(used, xs, 0), np.where(used, ys.T[:, :, None], 0)
+    mean_x, mean_y = x.sum(axis=1, keepdims=True) / count, y.sum(axis=1, keepdims=True) / count
+    centered = np.where(used, x - mean_x, 0)
+    gram = centered.mT @ centered
 
-    outcomes = factors.join(proxies.select(*_WINDOW_MONTH, "next_ret"), _WINDOW_MONTH)
-    models = fit_planes(outcomes, ["target_month"], names, "next_ret").withColumnsRenamed(
-        {name: f"slope_{name}" for name in names}
-    )
-    forecast = F.col("intercept")
-    for name in names:
-        forecast += F.col(f"slope_{name}") * F.col(name)
-    return factors.join(F.broadcast(models), "target_month").select(
-        *_WINDOW_MONTH,
-        F.col("n_obs").alias("n_months"),
-        F.col("r2").alias("in_sample_r2"),
-        forecast.alias("forecast"),
-    )
+    varies = x.max(axis=1, where=used, initial=-np.inf) > x.min(axis=1, where=used, initial=np.inf)
+    spread = np.diagonal(gram, axis1=1, axis2=2).prod(axis=1)
+    solvable = varies.all(axis=1) & (np.linalg.det(gram) > _COLLINEAR * spread)
+
+    slopes = np.full((*gram.shape[:2], 1), np.nan)
+    slopes[solvable] = np.linalg.solve(gram[solvable], (centered.mT @ (y - mean_y))[solvable])
+    return (mean_y - mean_x @ slopes)[:, 0, 0], slopes[:, :, 0]

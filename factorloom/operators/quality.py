@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.aggregates import sum_or_zero
-from factorloom.functions.numeric import row_null_count
+from factorloom.functions.numeric import any_null
 from factorloom.functions.parsing import non_empty
 from factorloom.functions.series import COMPANY, Timeline
 from factorloom.operators.reshape import to_long, union_labelled
@@ -42,7 +42,7 @@ def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
 
 def check_key_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that says whether ``keys`` identify the rows. A null key part makes a row keyless."""
-    keyless = row_null_count(keys) > 0
+    keyless = any_null(keys)
     return (
         df.groupBy(*keys)
         .count()

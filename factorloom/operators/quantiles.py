@@ -147,12 +147,15 @@ class _Goal:
     amount: Callable[[Column], Column]
 
     def is_met(self) -> Column:
-        """Whether the goal is first met on this row. The last weighted row meets any goal."""
-        own, before = F.col(self.weight), F.col(f"_before_{self.weight}")
-        amount = self.amount(F.col(f"_total_{self.weight}"))
-        reached = F.coalesce(before + own, own) >= amount
-        is_last = F.col("_value") == F.col(f"_last_{self.weight}")
-        return own.isNotNull() & (before.isNull() | (before < amount)) & (reached | is_last)
+        """Whether the weight up to and including this row is enough."""
+        return F.col(f"_through_{self.weight}") >= self._wanted()
+
+    def is_first_met(self) -> Column:
+        """Whether this is the first row to meet the goal."""
+        return self.is_met() & (F.col(f"_before_{self.weight}") < self._wanted())
+
+    def _wanted(self) -> Column:
+        return self.amount(F.col(f"_total_{self.weight}"))
 
 
 def _check_level(level: float) -> None:
@@ -199,14 +202,21 @@ def _reach_goals(
 
 
 def _with_running_weights(rows: DataFrame, by: Sequence[str], weights: list[str]) -> DataFrame:
+    """Add each weight's total, and its sum before and through every row that has such a weight.
+
+    The first and last of those rows reach out to infinity, so any goal is met by exactly one.
+    """
     ordered = Window.partitionBy(*by).orderBy("_value")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = {}
-    for weight in weights:
-        columns[f"_before_{weight}"] = F.sum(weight).over(earlier)
-        columns[f"_total_{weight}"] = F.sum(weight).over(whole)
-        columns[f"_last_{weight}"] = F.max(F.when(F.isnotnull(weight), F.col("_value"))).over(whole)
+    for name in weights:
+        weight, before = F.col(name), F.sum(name).over(earlier)
+        highest = F.max(F.when(weight.isNotNull(), F.col("_value"))).over(whole)
+        start = F.when(F.col("_value") == highest, math.inf).otherwise(F.coalesce(before, F.lit(0)))
+        columns[f"_total_{name}"] = F.sum(weight).over(whole)
+        columns[f"_before_{name}"] = F.coalesce(before, F.lit(-math.inf))
+        columns[f"_through_{name}"] = start + weight
     return rows.withColumns(columns)
 
 
@@ -227,10 +237,9 @@ def _condense(
             .select(*by, "_low", "_value", *weights)
         )
 
-    too_coarse = (F.col("_low") < F.col("_value")) & reduce(
-        operator.or_,
-        (g.is_met() & (F.col(g.weight) > tolerance * F.col(f"_total_{g.weight}")) for g in goals),
-    )
+    heavy = {weight: F.col(weight) > tolerance * F.col(f"_total_{weight}") for weight in weights}
+    decisive = reduce(operator.or_, (goal.is_first_met() & heavy[goal.weight] for goal in goals))
+    too_coarse = F.coalesce(decisive & (F.col("_low") < F.col("_value")), F.lit(False))
     cells = summarize(rows, _magnitude("_value"))
     while True:
         marked = materialize(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -26,13 +24,6 @@ CAP_DIVISOR = 1e6
 _LEAD_COLUMNS = ("company_name", "security_id", "ticker", "price", "bid", "ask", "exchange_code")
 
 
-class SplitRows(NamedTuple):
-    """Share-class rows that must be collapsed with others, and those that stand alone."""
-
-    repeated: DataFrame
-    single: DataFrame
-
-
 def typed_securities(extract: DataFrame) -> DataFrame:
     """Read the vendor's columns and give them the library's names.
 
@@ -88,11 +79,6 @@ def flag_repeated_keys(classes: DataFrame) -> DataFrame:
     return counted.withColumn("needs_collapse", F.col("n_returns") >= 2)
 
 
-def split_repeated_keys(flagged: DataFrame) -> SplitRows:
-    """The two sides of :func:`flag_repeated_keys`; together they hold each row once."""
-    return SplitRows(flagged.where("needs_collapse"), flagged.where("not needs_collapse"))
-
-
 def collapse_share_classes(classes: DataFrame) -> DataFrame:
     """Blend split-adjusted share classes into one row per company-month that has a return.
 

@@ -47,6 +47,22 @@ def group_key(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)
 
 
+def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` unless one is hot, so that later finer groupings share one shuffle.
+
+    With a hot key the table is left as it is, and each grouping combines before its own shuffle.
+    """
+    return df.repartition(*keys) if hot_keys(df, keys) is None else df
+
+
+def fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` into all shuffle partitions, for a stage that runs Python.
+
+    Adaptive execution would merge partitions by their bytes, which understate such work.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

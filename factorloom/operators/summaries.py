@@ -54,14 +54,16 @@ def fit_lines(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, one row for each ordered pair of columns, over the rows that have both."""
     pairs = {f"_pair{i}": pair for i, pair in enumerate(combinations_with_replacement(columns, 2))}
-    entries = []
-    for name, (a, b) in pairs.items():
-        fit = Moments(name)
-        # On the diagonal the sign is the exact answer, which the division may miss by a bit.
-        correlation = F.signum(fit.correlation) if a == b else fit.correlation
-        statistics = [fit.n.alias("n_obs"), correlation.alias("correlation")]
-        for row, column in dict.fromkeys([(a, b), (b, a)]):
-            labels = [F.lit(row).alias("variable_a"), F.lit(column).alias("variable_b")]
-            entries.append(F.struct(*labels, *statistics))
-    moments = df.groupBy(*by).agg(*(pair_moments(*pair).alias(n) for n, pair in pairs.items()))
-    return moments.select(*by, F.inline(F.array(*entries)))
+    cells = {cell: name for name, pair in pairs.items() for cell in (pair, pair[::-1])}
+    entries = (F.struct(F.lit(a), F.lit(b), F.col(name).alias("_m")) for (a, b), name in cells.items())
+
+    fit = Moments("_m")
+    # On the diagonal the sign is the exact answer, which the division may miss by a bit.
+    diagonal = F.when(F.col("variable_a") == F.col("variable_b"), F.signum(fit.correlation))
+    return (
+        df.groupBy(*by)
+        .agg(*(pair_moments(*pair).alias(name) for name, pair in pairs.items()))
+        .select(*by, F.inline(F.array(*entries)).alias("variable_a", "variable_b", "_m"))
+        .withColumns({"n_obs": fit.n, "correlation": diagonal.otherwise(fit.correlation)})
+        .drop("_m")
+    )

@@ -29,12 +29,14 @@ from factorloom.functions.dates import (
     window_days,
 )
 from factorloom.functions.moments import Moments, pair_moments
+from factorloom.functions.series import COMPANY
 from factorloom.operators.joins import attach_series
 from factorloom.operators.ranking import top_per_group
 from factorloom.operators.reshape import union_panels
 from factorloom.operators.selection import filter_dates, slice_panel
 from factorloom.operators.signals import with_moving_average_gap
 from factorloom.operators.summaries import distinct_dates, fit_lines
+from factorloom.operators.windows import with_trailing_moments
 from factorloom.session import materialize
 from factorloom.sources.schemas import PANEL_KEY
 
@@ -221,15 +223,11 @@ class ThreePassFilter:
             .groupBy(*PANEL_KEY)
             .agg(F.max("predictor").alias("predictor"), F.max("size_rank").alias("size_rank"))
         )
-        training = (
-            Window.partitionBy("company_id")
-            .orderBy(F.unix_date("month_end"))
-            .rangeBetween(-self.rules.days, -gap_days(self.rules.gap))
-        )
+        pairs = attach_series(months, self.next_returns)
+        far, near = self.rules.days, gap_days(self.rules.gap)
         fit = Moments("_moments")
         return (
-            attach_series(months, self.next_returns)
-            .withColumn("_moments", pair_moments("next_ret", "predictor", training))
+            with_trailing_moments(pairs, "next_ret", "predictor", "_moments", COMPANY, far, near)
             .dropna(subset="size_rank")
             .select(
                 F.col("month_end").alias("target_month"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions import ColumnOrName
 from factorloom.functions.moments import merge_moments, pair_moments
-from factorloom.functions.numeric import row_null_count
+from factorloom.functions.numeric import any_null
 from factorloom.functions.series import COMPANY, Timeline
 from factorloom.operators.skew import Grouping
 
@@ -30,7 +30,7 @@ def ytd_to_periodic(
     """
     rows = years.with_previous(df, order, {f"_previous_{name}": name for name in columns})
     rows = years.with_totals(rows, {f"_reported_{name}": F.count(name) for name in columns})
-    in_a_year, zero = row_null_count(years.keys) == 0, F.lit(0.0)
+    in_a_year, zero = ~any_null(years.keys), F.lit(0.0)
     flows = {
         name: F.when(
             in_a_year & (F.col(f"_reported_{name}") > 0),
@@ -42,32 +42,31 @@ def ytd_to_periodic(
 
 
 def with_trailing_moments(
-    df: DataFrame, x: str, y: str, days: int, name: str, timeline: Timeline
+    df: DataFrame, x: str, y: str, name: str, timeline: Timeline, far: int, near: int = 1
 ) -> DataFrame:
-    """Add the ``pair_moments`` of the entity's rows dated 1 to ``days`` days earlier.
+    """Add the ``pair_moments`` of the entity's rows dated ``near`` to ``far`` days earlier.
 
-    Spark re-aggregates a sliding frame for every row, which is slow over decades. Here time is
-    cut into blocks of ``days``, so that every frame is the start of the row's own block plus the
-    end of the block before. Each row also serves as history for the next block, and both parts
-    become growing frames that cost one step per row.
+    Spark re-aggregates a sliding frame for every row, which is slow over years. Here time is cut
+    into blocks as long as the frame, so that every frame is the start of one block plus the end of
+    the block before. Each row also serves as history for the next block, and both parts become
+    growing frames that cost one step per row.
     """
-    day, is_history = F.unix_date(timeline.order), F.col("_is_history")
-    rows = (
-        df.repartition(*timeline.by)
-        .withColumn("_is_history", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumns(
-            {"_block": F.floor(day / days) + is_history.cast("int"), "_offset": F.pmod(day, days)}
-        )
-    )
+    day, length = F.unix_date(timeline.order), far - near + 1
+    own_block, frame_block = F.floor(day / length), F.floor((day - near + 1) / length)
+    blocks = F.sequence(F.least(frame_block, own_block), own_block + 1)
+    rows = df.repartition(*timeline.by).withColumn("_block", F.explode(blocks))
+
     block = Window.partitionBy(*timeline.by, "_block")
-    own_start = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, -1)
-    previous_end = block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, 0)
+    is_member, is_history = F.col("_block") == own_block, F.col("_block") > own_block
+    last_day_used = F.when(is_history, day + far).otherwise(day)
+    older = block.orderBy(last_day_used.desc()).rangeBetween(Window.unboundedPreceding, 0)
+    newer = block.orderBy(day).rangeBetween(Window.unboundedPreceding, -near)
     parts = {
-        "_older": pair_moments(F.when(is_history, F.col(x)), y, previous_end),
-        "_newer": pair_moments(F.when(~is_history, F.col(x)), y, own_start),
+        "_older": pair_moments(F.when(is_history, F.col(x)), y, older),
+        "_newer": pair_moments(F.when(is_member, F.col(x)), y, newer),
     }
     return (
         rows.withColumns(parts)
-        .where(~is_history)
+        .where(F.col("_block") == frame_block)
         .select(*df.columns, merge_moments("_older", "_newer").alias(name))
     )

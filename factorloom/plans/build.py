@@ -45,10 +45,8 @@ def run_build(security_extract: DataFrame, filing_extract: DataFrame, store: Tab
 
 def build_merged_panel(security_extract: DataFrame, filing_extract: DataFrame) -> DataFrame:
     """The result of :func:`run_build` as one lazy plan, with nothing stored or checked."""
-    return merge_mixed_frequency(
-        market_features(securities.clean_securities(security_extract)),
-        fundamentals.fundamental_features(fundamentals.clean_fundamentals(filing_extract)),
-    )
+    panel = securities.clean_securities(security_extract)
+    return _with_features_merged(panel, fundamentals.clean_fundamentals(filing_extract))
 
 
 def run_clean_securities(extract: DataFrame, store: TableStore) -> DataFrame:
@@ -95,7 +93,7 @@ def run_prototype_merge(
     classes = securities.adjusted_share_classes(security_extract)
     store.write("cap_weighted_companies", securities.collapse_cap_weighted(classes))
     filings = store.write("filer_quarters", fundamentals.filer_quarterly_flows(filing_extract))
-    pairs = store.write("class_filing_pairs", join_panels(classes, filings, lsuffix="_market"))
+    pairs = join_panels(classes, filings, lsuffix="_market")
     sizes = table_shape({"share_classes": classes, "filings": filings, "pairs": pairs})
     store.write("class_filing_counts", sizes)
     return pairs
@@ -103,18 +101,25 @@ def run_prototype_merge(
 
 def stage_sizes(security_extract: DataFrame, filing_extract: DataFrame) -> DataFrame:
     """Rows, columns and cells at each stage of the build."""
+    panel = securities.clean_securities(security_extract)
+    quarters = fundamentals.clean_fundamentals(filing_extract)
     return table_shape(
         {
             "security_extract": security_extract,
             "common_shares": securities.common_shares(security_extract),
-            SECURITIES: securities.clean_securities(security_extract),
+            SECURITIES: panel,
             "fund_extract": filing_extract,
-            FUNDAMENTALS: fundamentals.clean_fundamentals(filing_extract),
-            MERGED: build_merged_panel(security_extract, filing_extract),
+            FUNDAMENTALS: quarters,
+            MERGED: _with_features_merged(panel, quarters),
         }
     )
 
 
+def _with_features_merged(panel: DataFrame, quarters: DataFrame) -> DataFrame:
+    featured = fundamentals.fundamental_features(quarters)
+    return merge_mixed_frequency(market_features(panel), featured)
+
+
 def _store_history(store: TableStore, name: str, history: DataFrame) -> DataFrame:
     stored = store.write(name, history, check=partial(require_unique, keys=PANEL_KEY))
     gaps = continuity_report(stored, MAX_STEP[name]).where("not is_continuous")

@@ -68,10 +68,10 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields, by the vendor's names, on which the filings of one company-quarter disagree."""
-    filings = fundamentals.typed_filings(read_table(spark, data_dir, "fund_quarters"))
+    filings = fundamentals.linked_filings(read_table(spark, data_dir, "fund_quarters"))
     vendor_names = {name: vendor for vendor, name in FILING_NAMES.items() if name not in PANEL_KEY}
-    keyed = filings.dropna(subset=PANEL_KEY).withColumnsRenamed(vendor_names)
-    profile = quality.distinct_profile(keyed, PANEL_KEY, list(vendor_names.values()))
+    as_filed = filings.withColumnsRenamed(vendor_names)
+    profile = quality.distinct_profile(as_filed, PANEL_KEY, list(vendor_names.values()))
     return profile.where(F.col("n_values") > 1)
 
 
@@ -102,7 +102,7 @@ def lost_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company-month's market cap from market data against the one from its filings."""
-    return fundamentals.reconcile_market_cap(merged_panel(spark, data_dir))
+    return fundamentals.reconcile_market_cap(merged_panel(spark, data_dir, "fund_market_cap"))
 
 
 def missing_share_screen(spark: SparkSession, data_dir: str) -> DataFrame:

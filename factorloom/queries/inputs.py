@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.operators.fundamentals import clean_fundamentals, fundamental_features
 from factorloom.operators.joins import merge_mixed_frequency
 from factorloom.operators.market import prepare_index_series
-from factorloom.sources.schemas import INDEX_FILE
+from factorloom.sources.schemas import INDEX_FILE, PANEL_KEY
 from factorloom.sources.tables import read_company_months, read_table
 from factorloom.sources.text import parse_whitespace
 
@@ -23,10 +23,10 @@ def company_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     return fundamental_features(clean_fundamentals(read_table(spark, data_dir, "fund_quarters")))
 
 
-def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored panel merged with the fundamentals; only the columns used are computed."""
-    panel = read_company_months(spark, data_dir)
-    return merge_mixed_frequency(panel, company_quarters(spark, data_dir))
+def merged_panel(spark: SparkSession, data_dir: str, *fundamentals: str) -> DataFrame:
+    """The stored panel with some columns of the fundamentals carried into every month."""
+    quarters = company_quarters(spark, data_dir).select(*PANEL_KEY, *fundamentals)
+    return merge_mixed_frequency(read_company_months(spark, data_dir), quarters)
 
 
 def index_series(spark: SparkSession, data_dir: str) -> DataFrame:

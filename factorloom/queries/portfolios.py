@@ -89,7 +89,7 @@ def extract_to_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly returns of portfolios that are long high book-to-market and short low."""
-    stocks = signals.with_book_to_market(merged_panel(spark, data_dir))
+    stocks = signals.with_book_to_market(merged_panel(spark, data_dir, "book_equity"))
     return portfolios.portfolio_returns(stocks, "book_to_market")
 
 

@@ -21,6 +21,11 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Window stages do much work per byte, so small shuffles are worth keeping parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Fused code for wide tables forms methods too large for the JVM to compile well.
+    "spark.sql.codegen.maxFields": "40",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column slows the planning of 60-column tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from factorloom.operators.fundamentals import best_filings, company_quarterly_flows
+from factorloom.operators.fundamentals import best_filings, company_quarterly_flows, linked_filings
 from factorloom.operators.securities import company_months
 from factorloom.sources.schemas import PANEL_KEY
 from factorloom.sources.store import TableStore
@@ -48,4 +48,5 @@ def maintain_fundamentals(
             filings = filings.join(years, year == F.col("_year"), "left_semi")
         store.upsert(LIVE_FUNDAMENTALS, company_quarterly_flows(filings), PANEL_KEY)
 
-    return start_maintaining(best_filings(extract), store, LIVE_FUNDAMENTALS, apply, every)
+    best = best_filings(linked_filings(extract))
+    return start_maintaining(best, store, LIVE_FUNDAMENTALS, apply, every)

@@ -8,6 +8,7 @@ import pytest
 
 from factorloom import TableStore, build_session
 from factorloom.session import GROUP_ROW_LIMIT
+from tests.damage import write_damaged_copy
 from tests.support import setting
 
 
@@ -34,6 +35,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def damaged_tables(data_root, tmp_path_factory) -> str:
+    """A folder with the sf0.01 tables and all the further dirt that their keys allow."""
+    folder = tmp_path_factory.mktemp("damaged")
+    write_damaged_copy(f"{data_root}/sf0.01", folder)
+    return str(folder)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

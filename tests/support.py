@@ -5,10 +5,8 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import importlib
-import inspect
 import os
-import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import duckdb
@@ -19,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from factorloom import queries
+from factorloom.queries.catalog import Query
 from factorloom.sources.schemas import TABLES
 
 
@@ -59,18 +57,10 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
-def all_queries() -> dict[str, tuple[Callable[..., DataFrame], str | None]]:
-    """Every ready-made query by name, with the SQL that states its result if there is any."""
-    found = {}
-    for info in pkgutil.iter_modules(queries.__path__):
-        if info.name.endswith("_sql") or info.name == "inputs":
-            continue
-        module = importlib.import_module(f"{queries.__name__}.{info.name}")
-        statements = importlib.import_module(f"{module.__name__}_sql")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function, getattr(statements, name.upper(), None)
-    return found
+def sql_for(query: Query) -> str | None:
+    """The SQL that states a ready-made query's result, if there is any."""
+    statements = importlib.import_module(f"{query.__module__}_sql")
+    return getattr(statements, query.__name__.upper(), None)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
