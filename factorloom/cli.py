@@ -124,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--store", required=True, help="the folder of stored tables")
         return subparser.add_argument
 
+    date = dt.date.fromisoformat
+
     option = command("build", _build)
     option("--securities", required=True, help=_EXTRACT_HELP)
     option("--fundamentals", required=True, help=_EXTRACT_HELP)
@@ -142,11 +144,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--panel", help=_PANEL_HELP)
     option("--companies", type=int, default=STANDARD_FILTER.universe, help="size of the universe")
     option("--years", type=float, default=STANDARD_FILTER.years, help="length of the window")
-    option("--before", type=dt.date.fromisoformat, default=STANDARD_FILTER.before, help="sample end")
+    option("--before", type=date, default=STANDARD_FILTER.before, help="where the sample ends")
 
     option = command("timing", _timing)
     option("--series", help="Parquet factor series to use in place of the store's own")
-    option("--anchor", type=dt.date.fromisoformat, default=TIMING_ANCHOR, help="the zero date")
+    option("--anchor", type=date, default=TIMING_ANCHOR, help="where cumulative returns are zero")
 
     option = command("stream", _stream)
     option("table", choices=_STREAMS)

@@ -27,7 +27,11 @@ ROLLING_MONTHS = 480
 TIMING_ANCHOR = dt.date(1970, 1, 31)
 
 # Each forecast's short name in score columns, and its own column.
-_FORECASTS = {"rolling": "rolling_forecast", "expanding": "expanding_forecast", "mean": "prior_mean"}
+_FORECASTS = {
+    "rolling": "rolling_forecast",
+    "expanding": "expanding_forecast",
+    "mean": "prior_mean",
+}
 
 
 def complete_pairs(series: DataFrame) -> DataFrame:
@@ -156,7 +160,7 @@ def with_split_r2(
 def with_rolling_r2(
     forecasts: DataFrame, rows: int = MIN_OBS, timeline: Timeline = SERIES
 ) -> DataFrame:
-    """Add each forecast's mean squared error over the last ``rows``, and its skill over the mean."""
+    """Add each forecast's mean squared error over the last ``rows``, and its skill score."""
     errors = {f"mse_{kind}": squared_error("next_ret", name) for kind, name in _FORECASTS.items()}
     skills = {f"r2_{k}": skill_score(f"mse_{k}", "mse_mean") for k in ("rolling", "expanding")}
     return (

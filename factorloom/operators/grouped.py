@@ -2,39 +2,62 @@
 
 These are the extension points for logic that Spark's expressions cannot state. A function sees
 its whole group in one task, so choose keys with bounded groups, such as a company's monthly
-history. Spark spreads the groups over the cluster and moves them as Arrow batches.
+history.
+
+Spark shuffles and sorts the groups. They then reach Python many to an Arrow batch, because
+``applyInPandas`` spends milliseconds on every group and a panel has very many short ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
 from factorloom.operators.skew import fan_out
 
+# Send the functions below with their tasks, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_OPENS_GROUP = "_opens_group"
+
 
 def grouped_apply(
     df: DataFrame,
     by: Sequence[str],
-    function: Callable[..., pd.DataFrame],
+    function: Callable[..., pd.DataFrame | Mapping[str, Sequence[Any]]],
     schema: StructType | str,
     order: str | None = None,
     **arguments: Any,
 ) -> DataFrame:
-    """Call ``function(group, **arguments)``, which returns any number of rows in ``schema``."""
+    """Call ``function(group, **arguments)``, which returns any number of rows in ``schema``.
 
-    def run(group):
-        if order is not None:
-            group = group.sort_values(order, ignore_index=True)
-        return function(group, **arguments)
+    The rows come as a pandas frame or, which is several times cheaper, as a dict of columns. As
+    always in pandas, a whole-number column that has nulls may arrive as floats.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = schema.names
 
-    return fan_out(df, by).groupBy(*by).applyInPandas(run, schema)
+    def process(rows: pa.Table, groups: list[slice]) -> dict[str, Any]:
+        table = rows.to_pandas()
+        results = (function(table.iloc[g].reset_index(drop=True), **arguments) for g in groups)
+        pieces = [[np.asarray(result[name]) for name in names] for result in results]
+        if any(len(column) != len(piece[0]) for piece in pieces for column in piece):
+            raise ValueError("the function returned columns of different lengths")
+        found = [piece for piece in pieces if len(piece[0])]
+        return dict.fromkeys(names, ()) | dict(zip(names, map(np.concatenate, zip(*found))))
+
+    return _map_groups(df, by, order, process, schema)
 
 
 def grouped_transform(
@@ -51,22 +74,22 @@ def grouped_transform(
     Results replace their column, or with a ``suffix`` stand beside it. NaN becomes null. Other
     columns stay in Arrow and pass through untouched. A result of another length fails the job.
     """
-    result_type = DataType.fromDDL(dtype)
-    arrow_type = to_arrow_type(result_type)
     fields = {field.name: field for field in df.schema}
-    fields |= {name + suffix: StructField(name + suffix, result_type) for name in columns}
+    fields |= {c + suffix: StructField(c + suffix, DataType.fromDDL(dtype)) for c in columns}
+
+    def transform(series: pd.Series) -> np.ndarray:
+        values = function(series)
+        if len(values) != len(series):
+            raise ValueError(f"got {len(values)} values of {series.name} for {len(series)} rows")
+        return np.asarray(values)
 
-    def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by(order)
-        output = dict(zip(group.column_names, group.columns))
+    def process(rows: pa.Table, groups: list[slice]) -> dict[str, Any]:
+        output = dict(zip(rows.column_names, rows.columns))
         for name in columns:
-            values = function(group[name].to_pandas())
-            if len(values) != len(group):
-                raise ValueError(f"got {len(values)} values of {name} for {len(group)} rows")
-            output[name + suffix] = pa.array(values, arrow_type, from_pandas=True)
-        return pa.table(output)
+            output[name + suffix] = np.concatenate([*map(transform, _series(rows, name, groups))])
+        return output
 
-    return fan_out(df, by).groupBy(*by).applyInArrow(run, StructType(list(fields.values())))
+    return _map_groups(df, by, order, process, StructType(list(fields.values())))
 
 
 def grouped_reduce(
@@ -79,15 +102,57 @@ def grouped_reduce(
     dtype: str,
 ) -> DataFrame:
     """Reduce each group to one value of ``dtype``; ``function`` gets one series per column."""
-    result_type = DataType.fromDDL(dtype)
-    arrow_type = to_arrow_type(result_type)
-    schema = StructType([*(df.schema[key] for key in by), StructField(name, result_type)])
-
-    def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by(order)
-        value = function(*(group[column].to_pandas() for column in columns))
-        keys = group.select(list(by)).slice(0, 1)
-        return keys.append_column(name, pa.array([value], arrow_type, from_pandas=True))
-
-    needed = dict.fromkeys([*by, order, *columns])
-    return fan_out(df.select(*needed), by).groupBy(*by).applyInArrow(run, schema)
+    schema = StructType([*(df.schema[k] for k in by), StructField(name, DataType.fromDDL(dtype))])
+
+    def process(rows: pa.Table, groups: list[slice]) -> dict[str, Any]:
+        firsts = [group.start for group in groups]
+        values = map(function, *(_series(rows, column, groups) for column in columns))
+        return {key: rows[key].take(firsts) for key in by} | {name: list(values)}
+
+    needed = df.select(*dict.fromkeys([*by, order, *columns]))
+    return _map_groups(needed, by, order, process, schema)
+
+
+def _map_groups(
+    df: DataFrame,
+    by: Sequence[str],
+    order: str | None,
+    process: Callable[[pa.Table, list[slice]], dict[str, Any]],
+    schema: StructType,
+) -> DataFrame:
+    """Give ``process`` runs of whole, ordered groups; it returns the output columns by name."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches):
+            edges = [*np.flatnonzero(rows[_OPENS_GROUP]), len(rows)]
+            output = process(rows.drop_columns(_OPENS_GROUP), [slice(*e) for e in pairwise(edges)])
+            arrays = [_to_arrow(output[field.name], field.type) for field in arrow_schema]
+            yield from pa.table(arrays, schema=arrow_schema).to_batches()
+
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(order or by[0]))
+    return fan_out(df, by).withColumn(_OPENS_GROUP, position == 1).mapInArrow(run, schema)
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, re-cut so that no group straddles two pieces."""
+    unfinished = []
+    for batch in batches:
+        openings = np.flatnonzero(batch[_OPENS_GROUP])
+        if openings.size and (unfinished or openings[-1] > 0):
+            yield pa.Table.from_batches([*unfinished, batch[: openings[-1]]])
+            unfinished, batch = [], batch[openings[-1] :]
+        unfinished.append(batch)
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
+def _series(rows: pa.Table, name: str, groups: list[slice]) -> Iterator[pd.Series]:
+    values = rows[name].to_pandas().values
+    return (pd.Series(values[group], name=name, copy=True) for group in groups)
+
+
+def _to_arrow(values: Any, dtype: pa.DataType) -> pa.Array | pa.ChunkedArray:
+    if isinstance(values, pa.ChunkedArray):
+        return values.cast(dtype)
+    return pa.array(values, dtype, from_pandas=True)

@@ -45,7 +45,7 @@ def merge_mixed_frequency(
 
     The tables are interleaved by company in place of a join. The quarters are filled first, while
     they are few, and each then travels down its months as a single value. So the wide result is
-    never shuffled or sorted.
+    never shuffled or sorted. The keys of ``monthly`` are read a second time.
     """
     monthly, quarterly = _suffix_clashes(monthly, quarterly, PANEL_KEY, "", rsuffix)
     so_far = _history().rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -93,14 +93,14 @@ def fit_return_model(training: DataFrame) -> ReturnModel:
         return ReturnModel(mean_ret, tuple(terms))
 
     standardized = training.select("ret", *(t.standardized().alias(t.feature) for t in terms))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(standardized)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     lasso = LinearRegression(
         labelCol="ret",
         solver="normal",
         elasticNetParam=1.0,
         regParam=ret_deviation / math.sqrt(summary["n"]),
         tol=1e-12,
-    ).fit(vectors)
+    ).fit(assembler.transform(standardized))
     weighted = (replace(t, weight=_stable(w)) for t, w in zip(terms, lasso.coefficients))
     return ReturnModel(_stable(lasso.intercept), tuple(weighted))
 

@@ -54,8 +54,14 @@ def multi_factor_forecasts(
         end.alias("end"),
         F.col("company_id").alias("member"),
     )
-    years_served = F.sequence(F.year("month_end"), F.year(F.date_add("month_end", rules.days)))
-    rows = attach_series(sample.histories, next_returns).withColumn("year", F.explode(years_served))
+    years_chosen = choices.groupBy("member").agg(F.collect_set("year").alias("years"))
+    in_reach = F.sequence(F.year("month_end"), F.year(F.date_add("month_end", rules.days)))
+    rows = (
+        attach_series(sample.histories, next_returns)
+        .join(years_chosen.withColumnRenamed("member", "company_id"), "company_id")
+        .withColumn("year", F.explode(F.array_intersect(in_reach, "years")))
+        .drop("years")
+    )
     fitted = (
         fan_out(choices, ["year"])
         .groupBy("year")

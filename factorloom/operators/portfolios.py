@@ -65,6 +65,24 @@ def breakpoints(stocks: DataFrame, signal: str, rules: SortRules = STANDARD_SORT
     return _breakpoints(materialize(_eligible(_narrow(stocks, signal))), _MONTH, rules)
 
 
+def center_signal(rows: DataFrame, signal: str) -> DataFrame:
+    """To stocks joined with their :func:`breakpoints`, add the centred and the clipped signal."""
+    clipped = winsorize("signal_centered", F.col("clip_low"), F.col("clip_high"))
+    centered = rows.withColumn("signal_centered", F.col(signal) - F.col("center"))
+    return centered.withColumn("signal_clipped", clipped)
+
+
+def sort_exposure(signal: str, cuts: Sequence[str]) -> Column:
+    """-1, 0 or +1 for the three buckets between four cuts, and null outside them.
+
+    Buckets are open on the left, so the stock at the lowest cut is in none.
+    """
+    value = F.col(signal)
+    lowest, short, neutral, long = map(F.col, cuts)
+    inside = F.when(value <= short, -1).when(value <= neutral, 0).when(value <= long, 1)
+    return F.when(value > lowest, inside)
+
+
 def build_portfolios(
     stocks: DataFrame, signal: str, rules: SortRules = STANDARD_SORT, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -194,8 +212,8 @@ def portfolio_trading(holdings: DataFrame) -> DataFrame:
         return F.struct(*(value.alias(name) for name, value in parts.items()))
 
     rebalance = move(month, True, F.col("before"), F.col("now"))
-    exit_next_month = move(shift_months(month, 1), False, F.col("now"), nothing)
-    moves = F.when(F.col("stays"), F.array(rebalance)).otherwise(F.array(rebalance, exit_next_month))
+    sell_off = move(shift_months(month, 1), False, F.col("now"), nothing)
+    moves = F.when(F.col("stays"), F.array(rebalance)).otherwise(F.array(rebalance, sell_off))
 
     def activity(scheme: str) -> Column:
         before, now = F.col(f"before.{scheme}"), F.col(f"now.{scheme}")
@@ -234,7 +252,8 @@ def _monthly_quantiles(
     eligible: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile], rules: SortRules
 ) -> DataFrame:
     on_exchange = (F.col("exchange_code") == rules.exchange).cast("long")
-    found = step_quantiles(eligible.withColumn("_on_exchange", on_exchange), by, "signal", quantiles)
+    weighted = eligible.withColumn("_on_exchange", on_exchange)
+    found = step_quantiles(weighted, by, "signal", quantiles)
     return found.where(F.col("n_rows") >= rules.min_count).withColumnRenamed("n_rows", "n_stocks")
 
 
@@ -251,24 +270,13 @@ def _breakpoints(eligible: DataFrame, by: Sequence[str], rules: SortRules) -> Da
 
 def _with_stakes(rows: DataFrame) -> DataFrame:
     """To rows joined with their breakpoints, add each scheme's exposure times lagged cap."""
-    centered = F.col("signal_centered")
-
-    def side(kind: str) -> Column:
-        # Buckets are open on the left, so the stock at the lowest cut is in none.
-        b0, b1, b2, b3 = (F.col(f"{kind}_b{i}") for i in range(4))
-        inside = F.when(centered <= b1, -1).when(centered <= b2, 0).when(centered <= b3, 1)
-        return F.when(centered > b0, inside)
-
     exposures = {
-        "count_sort": side("count"),
-        "cap_sort": side("cap"),
-        "linear": F.col("signal_clipped"),
+        f"{kind}_sort": sort_exposure("signal_centered", [f"{kind}_b{i}" for i in range(4)])
+        for kind in _SORT_WEIGHTS
     }
-    return (
-        rows.withColumn("signal_centered", F.col("signal") - F.col("center"))
-        .withColumn("signal_clipped", winsorize(centered, F.col("clip_low"), F.col("clip_high")))
-        .withColumns({scheme: exposures[scheme] * F.col("lagged_cap") for scheme in SCHEMES})
-    )
+    exposures["linear"] = F.col("signal_clipped")
+    stakes = {scheme: exposures[scheme] * F.col("lagged_cap") for scheme in SCHEMES}
+    return center_signal(rows, "signal").withColumns(stakes)
 
 
 def _returns(rows: DataFrame, by: Sequence[str], rules: SortRules) -> DataFrame:

@@ -83,7 +83,9 @@ def distinct_profile(df: DataFrame, keys: Sequence[str], columns: Sequence[str])
     )
 
 
-def continuity_report(df: DataFrame, max_months: int = 1, timeline: Timeline = COMPANY) -> DataFrame:
+def continuity_report(
+    df: DataFrame, max_months: int = 1, timeline: Timeline = COMPANY
+) -> DataFrame:
     """Per entity, the span of its history and how many steps in it exceed ``max_months``."""
     return (
         df.withColumn("_step", timeline.step())
@@ -128,7 +130,9 @@ def coercion_report(df: DataFrame, readers: Mapping[str, Callable[[str], Column]
     )
 
 
-def approx_distinct_counts(df: DataFrame, by: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
+def approx_distinct_counts(
+    df: DataFrame, by: Sequence[str], counts: Mapping[str, str]
+) -> DataFrame:
     """Per group, ``n_rows`` and estimated numbers of distinct values; ``counts`` names columns.
 
     Each estimate is a HyperLogLog sketch of fixed size, with a standard error under 1 percent.

@@ -60,7 +60,7 @@ def fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Adaptive execution would merge partitions by their bytes, which understate such work.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(_shuffle_partitions(df), *keys)
 
 
 def salted_join(
@@ -95,6 +95,10 @@ def salted_join(
     return joined.where(genuine).drop("_left_slice", "_right_slice", "_matched")
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_slice(
     df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str, choice: Column
 ) -> DataFrame:
@@ -192,7 +196,7 @@ class Grouping:
         """
         ordered = (
             df.withColumn("_source", F.spark_partition_id())
-            .repartitionByRange(*self.keys, *order, "_source")
+            .repartitionByRange(_shuffle_partitions(df), *self.keys, *order, "_source")
             .sortWithinPartitions(*self.keys, *order)
         )
         marks = {"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}

@@ -55,7 +55,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
     """Per group, one row for each ordered pair of columns, over the rows that have both."""
     pairs = {f"_pair{i}": pair for i, pair in enumerate(combinations_with_replacement(columns, 2))}
     cells = {cell: name for name, pair in pairs.items() for cell in (pair, pair[::-1])}
-    entries = (F.struct(F.lit(a), F.lit(b), F.col(name).alias("_m")) for (a, b), name in cells.items())
+    entries = (F.struct(F.lit(a), F.lit(b), F.col(c).alias("_m")) for (a, b), c in cells.items())
 
     fit = Moments("_m")
     # On the diagonal the sign is the exact answer, which the division may miss by a bit.

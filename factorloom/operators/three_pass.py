@@ -96,8 +96,9 @@ def for_each_target(rows: DataFrame, rules: FilterRules, until: str | None = Non
     With ``until``, only for targets strictly before that column's month, where it has one.
     """
     beyond = F.date_add("month_end", rules.days + 1)
+    first = month_number("month_end")
     last = month_number(beyond if until is None else F.least(beyond, until)) - 1
-    numbered = rows.withColumn("target_month", F.explode(F.sequence(month_number("month_end"), last)))
+    numbered = rows.withColumn("target_month", F.explode(F.sequence(first, last)))
     return numbered.withColumn("target_month", month_from_number("target_month"))
 
 
@@ -147,8 +148,8 @@ class EstimationSample:
             .join(F.broadcast(self.targets), "target_month", "left_semi")
             .select("target_month", "company_id", "market_cap", "month_end")
         )
-        order = [F.desc("market_cap"), "company_id"]
-        chosen = top_per_group(candidates, ["target_month"], order, self.rules.universe, "size_rank")
+        by_size, n = [F.desc("market_cap"), "company_id"], self.rules.universe
+        chosen = top_per_group(candidates, ["target_month"], by_size, n, "size_rank")
         return materialize(
             chosen.select(
                 "target_month",
@@ -279,8 +280,8 @@ class ThreePassFilter:
     def _current_factors(self, loadings: DataFrame, targets: DataFrame) -> DataFrame:
         """One factor per row of ``targets``, which is appended so that no target goes missing."""
         fits = fit_lines(union_panels(loadings, targets), targets.columns, "loading", "predictor")
-        dated = attach_series(fits.withColumnRenamed("target_month", "month_end"), self.next_returns)
-        return dated.select(
+        monthly = fits.withColumnRenamed("target_month", "month_end")
+        return attach_series(monthly, self.next_returns).select(
             *targets.drop("target_month").columns,
             "month_end",
             F.col("n_obs").alias("n_companies"),

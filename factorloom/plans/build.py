@@ -23,6 +23,7 @@ from factorloom.operators.quality import (
 )
 from factorloom.operators.signals import market_features
 from factorloom.plans.reports import log, report
+from factorloom.session import materialize
 from factorloom.sources.schemas import PANEL_KEY
 from factorloom.sources.store import TableStore
 
@@ -34,7 +35,9 @@ MERGED = "merged"
 MAX_STEP = {SECURITIES: 1, FUNDAMENTALS: 3}
 
 
-def run_build(security_extract: DataFrame, filing_extract: DataFrame, store: TableStore) -> DataFrame:
+def run_build(
+    security_extract: DataFrame, filing_extract: DataFrame, store: TableStore
+) -> DataFrame:
     """Run all five stages and return the stored merged panel."""
     run_clean_securities(security_extract, store)
     run_market_features(store.read(SECURITIES), store)
@@ -44,8 +47,8 @@ def run_build(security_extract: DataFrame, filing_extract: DataFrame, store: Tab
 
 
 def build_merged_panel(security_extract: DataFrame, filing_extract: DataFrame) -> DataFrame:
-    """The result of :func:`run_build` as one lazy plan, with nothing stored or checked."""
-    panel = securities.clean_securities(security_extract)
+    """The result of :func:`run_build`, without its stored tables, checks and reports."""
+    panel = materialize(securities.clean_securities(security_extract))
     return _with_features_merged(panel, fundamentals.clean_fundamentals(filing_extract))
 
 
@@ -101,7 +104,7 @@ def run_prototype_merge(
 
 def stage_sizes(security_extract: DataFrame, filing_extract: DataFrame) -> DataFrame:
     """Rows, columns and cells at each stage of the build."""
-    panel = securities.clean_securities(security_extract)
+    panel = materialize(securities.clean_securities(security_extract))
     quarters = fundamentals.clean_fundamentals(filing_extract)
     return table_shape(
         {

@@ -47,15 +47,21 @@ def momentum_study(
     return compare_portfolios(portfolio_returns(with_momentum(panel), signal, rules))
 
 
-def extract_to_momentum(extract: DataFrame, rules: SortRules = STANDARD_SORT) -> DataFrame:
-    """Monthly momentum returns straight from the raw extract, filled as the merged panel is."""
+def research_panel(extract: DataFrame) -> DataFrame:
+    """What the studies read from the merged panel, straight from the raw security extract.
+
+    Caps, exchanges and cumulative returns are carried forward, as the merge would.
+    """
     columns = (*PANEL_KEY, "exchange_code", "market_cap", "ret")
     panel = materialize(clean_securities(extract).select(*columns))
     require_unique(panel, PANEL_KEY)
-    filled = forward_fill(
-        with_cumulative_return(panel), ["market_cap", "exchange_code", "cum_log_ret"]
-    )
-    return portfolio_returns(with_momentum(filled), "momentum", rules)
+    carried = ["market_cap", "exchange_code", "cum_log_ret"]
+    return forward_fill(with_cumulative_return(panel), carried)
+
+
+def extract_to_momentum(extract: DataFrame, rules: SortRules = STANDARD_SORT) -> DataFrame:
+    """Monthly momentum portfolio returns from the raw security extract."""
+    return portfolio_returns(with_momentum(research_panel(extract)), "momentum", rules)
 
 
 def run_store_index(index: DataFrame, store: TableStore) -> DataFrame:

@@ -11,6 +11,7 @@ from factorloom.operators.components import linked_groups
 from factorloom.operators.reshape import union_labelled
 from factorloom.operators.selection import coerce_types
 from factorloom.operators.three_pass import STANDARD_FILTER, with_predictor
+from factorloom.operators.tickers import holder_histories
 from factorloom.plans import build
 from factorloom.queries.inputs import extracts, index_series, merged_panel
 from factorloom.sources.schemas import FILING_NAMES, PANEL_KEY
@@ -105,6 +106,14 @@ def reconcile_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     return fundamentals.reconcile_market_cap(merged_panel(spark, data_dir, "fund_market_cap"))
 
 
+def ticker_cap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sources' market caps over the history of each requested ticker's latest holder."""
+    caps = reconcile_market_cap(spark, data_dir)
+    requests = read_table(spark, data_dir, "ticker_requests")
+    histories = holder_histories(caps, read_company_months(spark, data_dir), requests)
+    return histories.select(*caps.columns)
+
+
 def missing_share_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each company lacks the forecasting predictor, and whether it has enough."""
     rows = with_predictor(read_company_months(spark, data_dir))

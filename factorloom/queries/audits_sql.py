@@ -9,6 +9,7 @@ from factorloom.queries.build_sql import (
     COMMON_SHARE_MONTHS,
     MERGE_MARKET_FUNDAMENTALS,
 )
+from factorloom.queries.explore_sql import TICKER_DIRECTORY
 from factorloom.queries.forecasting_sql import PREDICTORS
 from factorloom.queries.inputs_sql import (
     INDEX_SERIES,
@@ -123,6 +124,12 @@ SELECT company_id, month_end, company_name, ticker, market_cap, fund_market_cap,
         AS log_ratio
 FROM ({MERGE_MARKET_FUNDAMENTALS})"""
 
+TICKER_CAP_RECONCILIATION = f"""
+SELECT company_id, month_end, holder.company_name, holder.ticker,
+    market_cap, fund_market_cap, log_ratio
+FROM ({TICKER_DIRECTORY}) holder JOIN ({RECONCILE_MARKET_CAP}) USING (company_id)
+WHERE holder.ticker IN (SELECT ticker FROM ticker_requests)"""
+
 MISSING_SHARE_SCREEN = f"""
 SELECT company_id, count(*) AS n_rows, count(*) - count(predictor) AS n_missing,
     n_missing / n_rows AS missing_share, 10 * n_missing <= 7 * n_rows AS passes

@@ -67,7 +67,7 @@ def merge_market_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged panel with all features, from the two raw extracts in one plan."""
+    """The merged panel with all features, straight from the two raw extracts."""
     return build.build_merged_panel(*extracts(spark, data_dir))
 
 

@@ -44,21 +44,19 @@ def longest_losing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _spells(history: pd.DataFrame, max_gap: int) -> pd.DataFrame:
+def _spells(history: pd.DataFrame, max_gap: int) -> dict[str, np.ndarray]:
     dates = history["month_end"].to_numpy()
     steps = np.diff([12 * date.year + date.month for date in dates])
-    starts = np.flatnonzero(np.r_[True, steps > max_gap])
-    ends = np.r_[starts[1:], len(dates)]
-    return pd.DataFrame(
-        {
-            "company_id": history["company_id"].to_numpy()[starts],
-            "spell_no": np.arange(1, len(starts) + 1),
-            "first_month": dates[starts],
-            "last_month": dates[ends - 1],
-            "n_months": ends - starts,
-            "best_ret": np.fmax.reduceat(history["ret"].to_numpy(), starts),
-        }
-    )
+    starts = np.flatnonzero(np.append(True, steps > max_gap))
+    ends = np.append(starts[1:], len(dates))
+    return {
+        "company_id": history["company_id"].to_numpy()[starts],
+        "spell_no": np.arange(1, len(starts) + 1),
+        "first_month": dates[starts],
+        "last_month": dates[ends - 1],
+        "n_months": ends - starts,
+        "best_ret": np.fmax.reduceat(history["ret"].to_numpy(), starts),
+    }
 
 
 def _drawdown(levels: pd.Series) -> np.ndarray:

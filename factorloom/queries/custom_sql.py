@@ -6,7 +6,8 @@ from factorloom.queries.inputs_sql import PANEL, each
 
 TRADING_SPELLS = f"""
 WITH steps AS (
-    SELECT *, coalesce(date_diff('month', lag(month_end) OVER history, month_end) > 1, true) AS opens
+    SELECT *,
+        coalesce(date_diff('month', lag(month_end) OVER history, month_end) > 1, true) AS opens
     FROM ({PANEL}) WINDOW history AS (PARTITION BY company_id ORDER BY month_end)
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY company_id ORDER BY month_end) AS spell

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators.reshape import union_labelled
 from factorloom.plans import deliveries
+from factorloom.sources.schemas import SECURITY_HEADER, SECURITY_MONTHS
 from factorloom.sources.store import TableStore
 from factorloom.sources.tables import read_table
+from factorloom.sources.text import parse_delimited
 
 
 def read_security_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +18,12 @@ def read_security_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.run_load_lines(lines, TableStore.scratch(spark))
 
 
+def rejected_security_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines with too many fields, to be sent back to the vendor."""
+    lines = read_table(spark, data_dir, "security_lines")
+    return parse_delimited(lines, SECURITY_MONTHS, SECURITY_HEADER).rejected
+
+
 def upsert_security_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored extract after the vendor's corrections and new months are merged into it."""
     store = TableStore.scratch(spark)

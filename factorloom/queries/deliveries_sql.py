@@ -19,6 +19,10 @@ SELECT line_id, {whole("field[1]")} AS security_id, {whole("field[8]")} AS compa
     {number("field[20]")} AS price_factor, {number("field[21]")} AS share_factor
 FROM split WHERE field[1] <> 'PERMNO' AND len(field) <= 22"""
 
+REJECTED_SECURITY_LINES = """
+SELECT * FROM security_lines
+WHERE len(string_split(line_text, chr(9))) > 22 AND split_part(line_text, chr(9), 1) <> 'PERMNO'"""
+
 WINNING_UPDATES = f"""
 SELECT * FROM (SELECT *, {month("trade_date")} AS trade_month FROM security_updates)
 WHERE trade_month IS NOT NULL

@@ -6,7 +6,8 @@ from factorloom.queries.inputs_sql import FACTORS, cumulative, each
 
 _SERIES = "PARTITION BY series_id ORDER BY month_end"
 _EARLIER = f"({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_FORTY_YEARS = f"({_SERIES} RANGE BETWEEN INTERVAL 14609 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)"
+_FORTY_YEARS = f"""({_SERIES}
+    RANGE BETWEEN INTERVAL 14609 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
 _PREDICTION = """CASE WHEN count(*) OVER {0} >= 119 AND min(factor) OVER {0} < max(factor) OVER {0}
     THEN regr_intercept(next_ret, factor) OVER {0} + regr_slope(next_ret, factor) OVER {0} * factor
     END"""
@@ -65,6 +66,28 @@ def split_scores(series: str) -> str:
     GROUP BY f.series_id, f.month_end HAVING count(*) >= 120"""
 
 
+def _positions(series: str) -> str:
+    return f"""
+    SELECT series_id, month_end, next_ret, prior_mean / 0.04 AS risk_aversion,
+        CASE WHEN expanding_forecast IS NOT NULL AND prior_mean <> 0
+            THEN least(greatest(expanding_forecast / prior_mean, 0), 2) END AS position
+    FROM ({forecasts(series)})"""
+
+
+def timing(series: str) -> str:
+    """A series' positions, and its cumulative returns since January 1970."""
+    anchor = "max({0}) FILTER (month_end = DATE '1970-01-31') OVER (PARTITION BY series_id)"
+    rebased = each("{0} - " + anchor + " AS {0}_cum", ["strategy", "hold"])
+    return f"""
+    WITH grown AS (
+        SELECT *, {cumulative("(position * next_ret)", "history")} AS strategy,
+            {cumulative("next_ret", "history")} AS hold
+        FROM ({_positions(series)}) WINDOW history AS ({_SERIES})
+    )
+    SELECT *, strategy_cum - hold_cum AS excess_cum
+    FROM (SELECT series_id, month_end, position, {rebased} FROM grown)"""
+
+
 PREDICTIVE_REGRESSION = f"""
 SELECT * EXCLUDE (correlation), correlation ^ 2 AS r2
 FROM (SELECT series_id, {line("next_ret", "factor")} FROM ({FACTORS}) GROUP BY series_id)"""
@@ -93,7 +116,8 @@ WITH stacked AS (
 )
 SELECT * EXCLUDE (intercept, slope) FROM (
     SELECT series_id, a.name AS variable_a, b.name AS variable_b, {line("a.value", "b.value")}
-    FROM stacked a JOIN stacked b USING (series_id, month_end) GROUP BY series_id, a.name, b.name)"""
+    FROM stacked a JOIN stacked b USING (series_id, month_end)
+    GROUP BY series_id, a.name, b.name)"""
 
 ROLLING_OOS_R2 = f"""
 SELECT series_id, month_end, mse_rolling, mse_expanding, mse_mean, r2_rolling, r2_expanding
@@ -111,20 +135,6 @@ SELECT *, (row_number() OVER (PARTITION BY decade ORDER BY oos_r2 DESC NULLS LAS
     ::INTEGER AS skill_rank
 FROM scores"""
 
-TIMING_POSITIONS = f"""
-SELECT series_id, month_end, next_ret, prior_mean / 0.04 AS risk_aversion,
-    CASE WHEN expanding_forecast IS NOT NULL AND prior_mean <> 0
-        THEN least(greatest(expanding_forecast / prior_mean, 0), 2) END AS position
-FROM ({forecasts(FACTORS)})"""
+TIMING_POSITIONS = _positions(FACTORS)
 
-_REBASED = "{0} - max({0}) FILTER (month_end = DATE '1970-01-31') OVER (PARTITION BY series_id)"
-
-TIMING_STUDY = f"""
-WITH grown AS (
-    SELECT *, {cumulative("(position * next_ret)", "history")} AS strategy,
-        {cumulative("next_ret", "history")} AS hold
-    FROM ({TIMING_POSITIONS}) WINDOW history AS ({_SERIES})
-)
-SELECT *, strategy_cum - hold_cum AS excess_cum FROM (
-    SELECT series_id, month_end, position, {each(_REBASED + " AS {0}_cum", ["strategy", "hold"])}
-    FROM grown)"""
+TIMING_STUDY = timing(FACTORS)

@@ -25,7 +25,9 @@ from factorloom.sources.tables import read_company_months, read_table
 SNAPSHOT = dt.date(2018, 1, 31)
 
 
-def store_and_slice_panel(spark: SparkSession, data_dir: str, date: dt.date = SNAPSHOT) -> DataFrame:
+def store_and_slice_panel(
+    spark: SparkSession, data_dir: str, date: dt.date = SNAPSHOT
+) -> DataFrame:
     """From a stored copy of the panel: one month, and the history of its largest company."""
     store = TableStore.scratch(spark)
     write_panel(read_table(spark, data_dir, "company_months"), store, "panel")

@@ -6,14 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.operators import three_pass
+from factorloom.operators import evaluation, three_pass
 from factorloom.operators.market import missing_months
 from factorloom.operators.multi_factor import multi_factor_forecasts
 from factorloom.operators.three_pass import EstimationSample, FilterRules, ThreePassFilter
 from factorloom.plans import studies
 from factorloom.queries.inputs import index_series
 from factorloom.sources.store import TableStore
-from factorloom.sources.tables import read_company_months
+from factorloom.sources.tables import read_company_months, read_table
 
 
 def prepare_index_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,12 @@ def factor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.run_factor_history(*_panel_and_index(spark, data_dir), store).drop("series_id")
 
 
+def extract_to_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factor series, all the way from the raw security extract and the index file."""
+    panel = studies.research_panel(read_table(spark, data_dir, "security_months"))
+    return ThreePassFilter(panel, index_series(spark, data_dir)).factor_history()
+
+
 def factor_on_date(
     spark: SparkSession,
     data_dir: str,
@@ -96,5 +102,14 @@ def forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def panel_timing_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market timing against buy-and-hold, on the factor that the panel itself yields."""
+    store = TableStore.scratch(spark)
+    series = studies.run_factor_history(*_panel_and_index(spark, data_dir), store)
+    forecasts = evaluation.with_expanding_forecast(evaluation.complete_pairs(series))
+    timed = evaluation.with_timing_performance(evaluation.with_timing_position(forecasts))
+    return timed.select("month_end", "position", "strategy_cum", "hold_cum", "excess_cum")
+
+
 def _panel_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_company_months(spark, data_dir), index_series(spark, data_dir)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from factorloom.queries.evaluation_sql import forecasts, line, rolling_scores, split_scores
-from factorloom.queries.inputs_sql import INDEX_SERIES, PANEL, cumulative
+from factorloom.queries.build_sql import BUILD_MERGED_PANEL, MARKET_FEATURES
+from factorloom.queries.evaluation_sql import forecasts, line, rolling_scores, split_scores, timing
+from factorloom.queries.inputs_sql import INDEX_SERIES
 
 PREPARE_INDEX_SERIES = INDEX_SERIES
 
@@ -14,26 +15,28 @@ SELECT last_day(unnest(generate_series(min(month_end) + 1, max(month_end), INTER
 FROM series
 EXCEPT SELECT month_end FROM series"""
 
-PREDICTORS = f"""
-WITH grown AS (
-    SELECT *, {cumulative("ret", "history")} AS growth
-    FROM ({PANEL}) WHERE month_end < DATE '2018-06-30'
-    WINDOW history AS (PARTITION BY company_id ORDER BY month_end)
-)
-SELECT company_id, month_end, company_name, market_cap,
-    CASE WHEN count(growth) OVER recent = 36 THEN avg(growth) OVER recent END AS moving_average,
-    lag(growth) OVER (PARTITION BY company_id ORDER BY month_end) - moving_average AS predictor
-FROM grown WINDOW recent AS (PARTITION BY company_id ORDER BY month_end ROWS 35 PRECEDING)"""
 
-FORECAST_INPUTS = f"""
-SELECT * FROM ({PREDICTORS}) LEFT JOIN ({INDEX_SERIES}) USING (month_end)
-WHERE predictor IS NOT NULL"""
+def _predictors(panel: str) -> str:
+    return f"""
+    SELECT company_id, month_end, company_name, market_cap,
+        CASE WHEN count(cum_log_ret) OVER recent = 36 THEN avg(cum_log_ret) OVER recent END
+            AS moving_average,
+        lag(cum_log_ret) OVER history - moving_average AS predictor
+    FROM ({panel}) WHERE month_end < DATE '2018-06-30'
+    WINDOW history AS (PARTITION BY company_id ORDER BY month_end),
+        recent AS (PARTITION BY company_id ORDER BY month_end ROWS 35 PRECEDING)"""
+
+
+def _inputs(panel: str) -> str:
+    return f"""
+    SELECT * FROM ({_predictors(panel)}) LEFT JOIN ({INDEX_SERIES}) USING (month_end)
+    WHERE predictor IS NOT NULL"""
 
 
-def _passes(companies: int) -> str:
+def _passes(companies: int, panel: str = MARKET_FEATURES) -> str:
     """The common table expressions of the filter with a universe of this size."""
     return f"""
-    WITH inputs AS ({FORECAST_INPUTS}), targets AS (
+    WITH inputs AS ({_inputs(panel)}), targets AS (
         SELECT DISTINCT month_end AS target_month, next_ret FROM inputs
         WHERE month_end > DATE '1930-01-31'
     ), windows AS (
@@ -68,6 +71,10 @@ def _passes(companies: int) -> str:
     )"""
 
 
+PREDICTORS = _predictors(MARKET_FEATURES)
+
+FORECAST_INPUTS = _inputs(MARKET_FEATURES)
+
 FORECAST_CALENDAR = f"""{_passes(100)}
 SELECT target_month, last_day(target_month - 1826) AS window_start,
     last_day(target_month - INTERVAL 2 MONTH) AS train_end,
@@ -82,6 +89,8 @@ CROSS_SECTION_FACTORS = f"{_passes(1000)} SELECT * FROM training"
 
 FACTOR_HISTORY = f"{_passes(1000)} SELECT * FROM history"
 
+EXTRACT_TO_FACTOR = f"{_passes(1000, BUILD_MERGED_PANEL)} SELECT * FROM history"
+
 THREE_PASS_FORECAST = f"""{_passes(1000)}, lines AS (
     SELECT target_month AS month_end, {line("next_ret", "factor")} FROM training
     GROUP BY target_month
@@ -107,8 +116,12 @@ WITH sweep AS ({_HISTORY_BY_SIZE})
 SELECT series_id AS universe_size, sweep.* EXCLUDE (series_id), expanding_forecast
 FROM sweep LEFT JOIN ({forecasts("FROM sweep")}) USING (series_id, month_end)"""
 
+_OWN_SERIES = f"SELECT 1 AS series_id, month_end, factor, next_ret FROM ({FACTOR_HISTORY})"
+
+PANEL_TIMING_STUDY = f"SELECT * EXCLUDE (series_id) FROM ({timing(_OWN_SERIES)})"
+
 FORECAST_STUDY = f"""
-WITH series AS (SELECT 1 AS series_id, month_end, factor, next_ret FROM ({FACTOR_HISTORY}))
+WITH series AS ({_OWN_SERIES})
 SELECT month_end, factor, next_ret, score AS split_r2,
     rolling_forecast, expanding_forecast, prior_mean, r2_rolling, r2_expanding
 FROM ({rolling_scores("FROM series")})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from factorloom.queries.build_sql import (
-    CLEAN_SECURITIES,
+    BUILD_MERGED_PANEL,
     MARKET_FEATURES,
     MERGE_MARKET_FUNDAMENTALS,
 )
@@ -120,7 +120,8 @@ WITH eligible AS ({_eligible(_MOMENTUM_STOCKS)}), cuts AS (
     SELECT month_end, 'count_sort', unnest([{each(_BY_COUNT, _TENTHS)}])
     FROM eligible GROUP BY month_end
 ), assigned AS (
-    SELECT month_end, scheme, lagged_cap, ret, (1 + count(*) FILTER (cut < signal))::INTEGER AS decile
+    SELECT month_end, scheme, lagged_cap, ret,
+        (1 + count(*) FILTER (cut < signal))::INTEGER AS decile
     FROM eligible JOIN cuts USING (month_end) WHERE cut IS NOT NULL
     GROUP BY month_end, scheme, company_id, lagged_cap, ret
 )
@@ -142,13 +143,7 @@ SELECT month_end, scheme, sum(abs(becomes - was)) AS traded,
     count(*) FILTER (was <> 0 AND becomes = 0) AS n_closed, max(abs(becomes)) AS max_weight
 FROM moves WHERE month_end IN (SELECT month_end FROM positions) GROUP BY month_end, scheme"""
 
-_FILLED_SECURITIES = f"""
-SELECT * REPLACE ({each("last_value({0} IGNORE NULLS) OVER history AS {0}",
-                        ["market_cap", "exchange_code", "cum_log_ret"])})
-FROM (SELECT *, {cumulative("ret", "history")} AS cum_log_ret FROM ({CLEAN_SECURITIES}) {_HISTORY})
-{_HISTORY}"""
-
-EXTRACT_TO_MOMENTUM = _returns(_stocks(_FILLED_SECURITIES, _MOMENTUM))
+EXTRACT_TO_MOMENTUM = _returns(_stocks(BUILD_MERGED_PANEL, _MOMENTUM))
 
 _BOOK_TO_MARKET = """CASE WHEN lag(market_cap) OVER history > 0
     THEN lag(book_equity) OVER history / (1000 * lag(market_cap) OVER history) END"""

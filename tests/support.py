@@ -73,6 +73,16 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The result of :func:`run_sql` as tuples."""
+    return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+    """The rows are those that the SQL gives on the folder's tables."""
+    assert_same_rows(actual, run_sql(sql, data_dir))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows in any order. Doubles agree to nine digits, nulls exactly."""
     actual, expected = _sorted(actual), _sorted(expected)

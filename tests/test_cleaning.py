@@ -26,7 +26,7 @@ C = share_class(3, price=5, cap=6, ret="C", volume=40)
 
 def cleaned(spark, *classes):
     panel = securities.clean_securities(frame(spark, SECURITY_MONTHS, list(classes)))
-    return [tuple(row) for row in panel.select("security_id", "market_cap", "ret", "volume").collect()]
+    return [(row.security_id, row.market_cap, row.ret, row.volume) for row in panel.collect()]
 
 
 def test_split_adjustment(spark):
@@ -149,7 +149,8 @@ def test_point_in_time_waits_for_publication(spark):
 
 def test_lost_quarters_say_why(spark, monthly):
     keys = [(1, month_end(2000, month)) for month in (1, 3, 6, 12)] + [(2, month_end(2000, 3))]
-    lost = fundamentals.lost_quarters(monthly, frame(spark, "company_id long, month_end date", keys))
+    quarters = frame(spark, "company_id long, month_end date", keys)
+    lost = fundamentals.lost_quarters(monthly, quarters)
     assert column(lost, "reason") == ["before", "gap", "after"]
 
 

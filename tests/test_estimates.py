@@ -15,7 +15,7 @@ from factorloom.queries.portfolios_sql import MOMENTUM_SIGNAL
 from factorloom.session import GROUP_ROW_LIMIT
 from factorloom.sources.schemas import COMPANY_MONTHS
 from factorloom.sources.tables import read_company_months
-from tests.support import frame, month_end, run_sql, setting
+from tests.support import frame, month_end, run_sql, setting, sql_rows
 
 TRAIN_THROUGH = dt.date(2015, 12, 31)
 
@@ -29,7 +29,7 @@ def assert_within_one_percent(estimate, percent, values, weights):
 def test_size_quantile_estimates(spark, damaged_tables):
     sql = f"""SELECT month_end, exchange_code, list(market_cap) AS caps
         FROM ({PANEL}) WHERE market_cap IS NOT NULL GROUP BY ALL"""
-    exact = {(m, code): caps for m, code, caps in zip(*run_sql(sql, damaged_tables).to_pydict().values())}
+    exact = {(m, code): caps for m, code, caps in sql_rows(sql, damaged_tables)}
     found = explore.approx_size_quantiles(spark, damaged_tables).collect()
     assert len(found) == 9 * len(exact)
     for month, exchange, percent, count, estimate in found:
@@ -42,7 +42,7 @@ def test_size_quantile_estimates(spark, damaged_tables):
 def test_momentum_breakpoint_estimates(spark, damaged_tables, limit):
     sql = f"""SELECT month_end, list([momentum, lagged_cap]) AS stocks FROM ({MOMENTUM_SIGNAL})
         WHERE momentum IS NOT NULL AND lagged_cap > 0 GROUP BY ALL"""
-    exact = dict(zip(*run_sql(sql, damaged_tables).to_pydict().values()))
+    exact = dict(sql_rows(sql, damaged_tables))
     with setting(spark, GROUP_ROW_LIMIT, limit):
         found = portfolios.approx_momentum_breakpoints(spark, damaged_tables).collect()
     assert len(found) == 5 * len(exact)
@@ -53,10 +53,12 @@ def test_momentum_breakpoint_estimates(spark, damaged_tables, limit):
 
 def test_coverage_estimates(spark, data_root):
     sql = f"""SELECT year(month_end), count(*), count(DISTINCT company_id),
-        count(DISTINCT security_id), count(DISTINCT ticker) FROM ({TYPED_SECURITIES}) GROUP BY ALL"""
+        count(DISTINCT security_id), count(DISTINCT ticker)
+        FROM ({TYPED_SECURITIES}) GROUP BY ALL"""
     folder = f"{data_root}/sf0.1"
-    exact = {year: counts for year, *counts in zip(*run_sql(sql, folder).to_pydict().values())}
-    found = {year: counts for year, *counts in audits.approx_extract_coverage(spark, folder).collect()}
+    exact = {year: counts for year, *counts in sql_rows(sql, folder)}
+    coverage = audits.approx_extract_coverage(spark, folder)
+    found = {year: counts for year, *counts in coverage.collect()}
     assert found.keys() == exact.keys() and None in found
     for year, (rows, *distinct) in exact.items():
         assert found[year][0] == rows
@@ -98,10 +100,10 @@ def test_predictions_use_no_later_outcome_and_come_from_the_stored_model(spark,
     assert predictions(run_learned_signal(tampered, store, TRAIN_THROUGH)) == first
 
 
-@pytest.mark.parametrize("first_year", [2014, 2016])
-def test_scant_or_missing_training_data_still_gives_finite_predictions(spark, store, first_year):
+@pytest.mark.parametrize("start", [2014, 2016])
+def test_scant_or_missing_training_data_still_gives_finite_predictions(spark, store, start):
     rows = [
-        {"company_id": 1, "month_end": month_end(first_year, m), "ret": m % 3 / 9, "market_cap": 0.0}
+        {"company_id": 1, "month_end": month_end(start, m), "ret": m % 3 / 9, "market_cap": 0.0}
         for m in range(1, 30)
     ]
     scored = run_learned_signal(frame(spark, COMPANY_MONTHS, rows), store, TRAIN_THROUGH).collect()

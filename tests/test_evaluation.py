@@ -26,7 +26,8 @@ def ragged_rows():
     """A series with missing months, a long hole, a constant stretch and an early outlier."""
     rng = np.random.default_rng(4)
     months = [m for m in range(1, 200) if rng.random() < 0.8 and not 90 < m < 130]
-    rows = [(1, month_end(1962, m), 0.3 if 40 < m < 80 else rng.normal(), rng.normal()) for m in months]
+    factors = {m: 0.3 if 40 < m < 80 else rng.normal() for m in months}
+    rows = [(1, month_end(1962, m), factor, rng.normal()) for m, factor in factors.items()]
     return [(1, month_end(1961, 12), 1e9, 0.0), *rows]
 
 

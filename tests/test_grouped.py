@@ -5,11 +5,18 @@ import pytest
 
 from factorloom.operators.grouped import grouped_apply, grouped_reduce, grouped_transform
 from factorloom.operators.ranking import top_row_per_group
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, setting
 
 BIG = 2**60 + 1
 
 
+@pytest.fixture(autouse=True, params=[2, 10_000])
+def batch_size(request, spark):
+    """Groups span several Arrow batches, or share one."""
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", request.param):
+        yield
+
+
 @pytest.fixture
 def rows(spark):
     values = [("a", 2, 5.0, BIG), ("a", 1, 1.0, None), ("a", 3, None, BIG), (None, 1, 7.0, 0)]
@@ -23,6 +30,11 @@ def test_apply_agrees_with_the_native_operator(spark):
     assert_same_rows(best, top_row_per_group(data, ["g"], [-data["x"]]))
 
 
+def test_apply_may_return_no_rows(rows):
+    assert grouped_apply(rows, ["g"], lambda group: group[:0], rows.schema).count() == 0
+    assert grouped_apply(rows, ["g"], lambda group: group[1:], "g string, t int").count() == 2
+
+
 def test_transform_sees_rows_in_order_and_leaves_other_columns_exact(rows):
     summed = grouped_transform(rows, ["g"], "t", ["x"], lambda series: series.cumsum())
     assert summed.orderBy("g", "t").collect() == [

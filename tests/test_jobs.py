@@ -12,7 +12,7 @@ from factorloom.queries import audits_sql, build_sql, deliveries_sql, forecastin
 from factorloom.sources.schemas import SECURITY_MONTHS
 from factorloom.sources.tables import read_company_months, read_table
 from tests.rows import share_class
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,7 @@ def vendor_files(tables, tmp_path_factory):
     folder = tmp_path_factory.mktemp("vendor")
     for name in ("security_months", "fund_quarters"):
         table = pq.read_table(f"{tables}/{name}.parquet")
-        header = ["date" if column == "trade_date" else column.upper() for column in table.column_names]
+        header = [column.upper().replace("TRADE_DATE", "date") for column in table.column_names]
         rows = (["" if v is None else str(v) for v in row.values()] for row in table.to_pylist())
         (folder / name).write_text("\n".join(map("\t".join, [header, *rows])), encoding="utf-8")
     lines = pq.read_table(f"{tables}/index_lines.parquet").sort_by("line_no")["line_text"]
@@ -37,7 +37,8 @@ def vendor_files(tables, tmp_path_factory):
 @pytest.fixture(scope="module")
 def built(spark, vendor_files):
     store = TableStore(spark, str(vendor_files / "store"))
-    run(store, "build", securities=vendor_files / "security_months", fundamentals=vendor_files / "fund_quarters")
+    monthly, quarterly = vendor_files / "security_months", vendor_files / "fund_quarters"
+    run(store, "build", securities=monthly, fundamentals=quarterly)
     return store
 
 
@@ -47,11 +48,11 @@ def run(store, *words, **options):
 
 
 def test_the_build_from_text_files(built, tables):
-    assert_same_rows(built.read(build.MERGED), run_sql(build_sql.BUILD_MERGED_PANEL, tables))
+    assert_matches_sql(built.read(build.MERGED), build_sql.BUILD_MERGED_PANEL, tables)
     for history in (build.SECURITIES, build.FUNDAMENTALS):
         gaps = f"""SELECT * EXCLUDE (history) FROM ({audits_sql.CONTINUITY_REPORT})
             WHERE history = '{history}' AND NOT is_continuous"""
-        assert_same_rows(built.read(f"{history}_gaps"), run_sql(gaps, tables))
+        assert_matches_sql(built.read(f"{history}_gaps"), gaps, tables)
 
 
 def test_feature_stages_can_be_rerun(built):
@@ -69,14 +70,15 @@ def test_the_studies_run_on_the_built_panel(built, vendor_files, tables):
     assert built.read("momentum_portfolios").where("linear <> 0").count() > 0
 
     run(built, "forecast", index=vendor_files / "index")
-    assert_same_rows(built.read(studies.INDEX), run_sql(forecasting_sql.PREPARE_INDEX_SERIES, tables))
-    assert_same_rows(built.read("index_gaps"), run_sql(forecasting_sql.INDEX_GAPS, tables))
+    assert_matches_sql(built.read(studies.INDEX), forecasting_sql.PREPARE_INDEX_SERIES, tables)
+    assert_matches_sql(built.read("index_gaps"), forecasting_sql.INDEX_GAPS, tables)
     assert built.read("index_problems").count() > 0
     assert built.read("forecasts_correlations").count() == 16
 
     run(built, "timing", anchor="2017-12-31")
-    assert built.read(studies.TIMING).count() == built.read(studies.FORECASTS).count() > 0
-    assert {"excess_cum", "r2_rolling", "r2_through_2010"} <= set(built.read(studies.TIMING).columns)
+    timing = built.read(studies.TIMING)
+    assert timing.count() == built.read(studies.FORECASTS).count() > 0
+    assert {"excess_cum", "r2_rolling", "r2_through_2010"} <= set(timing.columns)
     assert built.read("timing_correlations").count() == 16
 
 
@@ -85,7 +87,7 @@ def test_corrections_can_be_applied_again(store, tables):
     run(store, "correct", updates=updates, securities=f"{tables}/security_months.parquet")
     run(store, "correct", updates=updates)
     corrected = store.read(deliveries.EXTRACT).drop("received_at")
-    assert_same_rows(corrected, run_sql(deliveries_sql.UPSERT_SECURITY_UPDATES, tables))
+    assert_matches_sql(corrected, deliveries_sql.UPSERT_SECURITY_UPDATES, tables)
 
 
 def test_queries_and_streams_from_the_command_line(store, tables, capsys):
@@ -94,7 +96,7 @@ def test_queries_and_streams_from_the_command_line(store, tables, capsys):
     run(store, "query", "largest_companies", data=tables)
     assert store.read("largest_companies").count() == 5
     run(store, "stream", "feed_counts", data=tables)
-    assert_same_rows(store.read("feed_counts"), run_sql(streams_sql.STREAM_DELIVERY_MONITOR, tables))
+    assert_matches_sql(store.read("feed_counts"), streams_sql.STREAM_DELIVERY_MONITOR, tables)
 
 
 def test_over_long_lines_are_quarantined_and_reported(spark, store, data_root, caplog):

@@ -10,7 +10,9 @@ from factorloom.operators import portfolios
 from factorloom.operators.portfolios import SCHEMES, SortRules
 from tests.support import assert_same_rows, column, frame, month_end
 
-STOCKS = "company_id long, month_end date, exchange_code long, lagged_cap double, ret double, s double"
+STOCKS = (
+    "company_id long, month_end date, exchange_code long, lagged_cap double, ret double, s double"
+)
 FEW = SortRules(min_count=5)
 JAN, FEB, MAR, APR = (month_end(2000, month) for month in range(1, 5))
 

@@ -74,10 +74,11 @@ def test_the_extremes_need_no_noticeable_weight(spark, either_route):
 
 def test_step_quantiles_match_exact_arithmetic(spark, awkward_groups, either_route):
     found = weighted_quantiles(as_frame(spark, awkward_groups), ["g"], "x", LEVELS, "w")
-    assert {row["g"]: row[1:] for row in found.collect()} == {
-        g: (sum(x is not None for x, _ in pairs), *(step_quantile(pairs, p) for p in LEVELS.values()))
-        for g, pairs in awkward_groups.items()
-    }
+    by_group = {row["g"]: row[1:] for row in found.collect()}
+    assert by_group.keys() == awkward_groups.keys()
+    for g, pairs in awkward_groups.items():
+        count = sum(x is not None for x, _ in pairs)
+        assert by_group[g] == (count, *(step_quantile(pairs, p) for p in LEVELS.values()))
 
 
 def test_interpolated_quantiles_match_numpy(spark, awkward_groups, either_route):

@@ -60,7 +60,8 @@ def test_whitespace_files_keep_their_order_when_split(spark, tmp_path, either_ro
 
 @pytest.mark.parametrize("partition_by", [[], ["d", "k"]])
 def test_types_and_odd_values_survive_storing(spark, store, partition_by):
-    rows = [(1, dt.date(1925, 12, 31), math.nan, ""), (None, None, -math.inf, " é\t"), (2,) + (None,) * 3]
+    rows = [(1, dt.date(1925, 12, 31), math.nan, ""), (None, None, -math.inf, " é\t")]
+    rows.append((2, None, None, None))
     table = frame(spark, "k long, d date, x double, t string", rows)
     for written in (table, table.limit(0)):
         store.write("t", written, partition_by)

@@ -14,7 +14,7 @@ from factorloom.sources.schemas import TABLES
 from factorloom.sources.tables import stream_table
 from factorloom.streaming import cleaning, feed, research
 from tests.rows import filing, share_class
-from tests.support import arrow_table, assert_same_rows, column, run_sql, setting
+from tests.support import arrow_table, assert_matches_sql, column, setting
 
 STREAMS = {
     feed.LATEST_CORRECTIONS: (
@@ -100,10 +100,10 @@ def test_shuffled_batches_and_a_crash_end_in_the_batch_result(
         catch_up(CrashingStore(spark, store.root))
     catch_up(store)
 
-    assert_same_rows(store.read(table), run_sql(statement, damaged_tables))
+    assert_matches_sql(store.read(table), statement, damaged_tables)
     if table == feed.LATEST_CORRECTIONS:
         undated = f"SELECT DISTINCT * FROM security_updates WHERE {month('trade_date')} IS NULL"
-        assert_same_rows(store.read(feed.UNDATED_MESSAGES), run_sql(undated, damaged_tables))
+        assert_matches_sql(store.read(feed.UNDATED_MESSAGES), undated, damaged_tables)
 
 
 def test_a_late_share_class_can_remove_a_month_and_restore_it(deliver, store):

@@ -1,6 +1,7 @@
 """The three-pass filter against a version that loops over targets, companies and months."""
 
 import datetime as dt
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -18,7 +19,9 @@ from factorloom.operators.three_pass import (
 from factorloom.sources.schemas import COMPANY_MONTHS
 from tests.support import assert_same_rows, column, frame, month_end
 
-RULES = FilterRules(8, years=2, average_rows=4, after=dt.date(1999, 1, 1), before=dt.date(2005, 1, 1))
+RULES = FilterRules(
+    universe=8, years=2, average_rows=4, after=dt.date(1999, 1, 1), before=dt.date(2005, 1, 1)
+)
 
 
 @pytest.fixture(scope="module")
@@ -66,12 +69,11 @@ def least_squares(points):
 
 def slopes_by(rows, key, regressors, source):
     """For each value of ``key``, the slopes of the predictor on the other dimension's figures."""
-    fits = {
-        group: least_squares(
-            [(regressors[r[source]], r.predictor) for r in rows if r[key] == group and r[source] in regressors]
-        )
-        for group in {row[key] for row in rows}
-    }
+    points = defaultdict(list)
+    for row in rows:
+        if row[source] in regressors:
+            points[row[key]].append((regressors[row[source]], row.predictor))
+    fits = {group: least_squares(pairs) for group, pairs in points.items()}
     return {group: fit[1:] for group, fit in fits.items() if fit is not None}
 
 
