@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_number, utc_day
 from factorloom.functions.parsing import to_month_end, to_number
+from factorloom.operators.joins import restrict_to_universe
 from factorloom.operators.ranking import top_row_per_group
-from factorloom.operators.skew import salted_join
 
 _SECURITY_MONTH = ("permno", "_month")
 
@@ -37,16 +37,15 @@ def apply_corrections(table: DataFrame, messages: DataFrame) -> DataFrame:
     applied twice, in pieces or out of order, with the same outcome.
     """
     month = to_month_end("trade_date")
-    contenders = table.where(F.isnotnull("update_id")).unionByName(messages)
-    winners = top_row_per_group(
-        contenders.withColumn("_month", month).dropna(subset="_month"),
-        _SECURITY_MONTH,
-        newest_first(),
+    contenders = (
+        table.where(F.isnotnull("update_id"))
+        .unionByName(messages)
+        .withColumn("_month", month)
+        .dropna(subset="_month")
     )
+    winners = top_row_per_group(contenders, _SECURITY_MONTH, newest_first())
     originals = table.where(F.isnull("update_id")).withColumn("_month", month)
-    untouched = salted_join(
-        originals, winners.select(*_SECURITY_MONTH), _SECURITY_MONTH, "left_anti"
-    )
+    untouched = restrict_to_universe(originals, contenders.select(*_SECURITY_MONTH), exclude=True)
     return untouched.unionByName(winners).select(*table.columns)
 
 

@@ -1,4 +1,4 @@
-"""Joins between panels: exact, mixed-frequency and as-of."""
+"""Joins between panels: exact, filtering, mixed-frequency and as-of."""
 
 from __future__ import annotations
 
@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from factorloom.operators.reshape import union_labelled
 from factorloom.operators.skew import salted_join
+from factorloom.session import materialize
 from factorloom.sources.schemas import PANEL_KEY
 
+# The most keys that are sent to every executor: some tens of megabytes.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def join_panels(
     left: DataFrame,
@@ -30,6 +34,19 @@ def attach_series(panel: DataFrame, series: DataFrame, on: str = "month_end") ->
     return panel.join(F.broadcast(series), on, "left").select(*panel.columns, *added)
 
 
+def restrict_to_universe(df: DataFrame, universe: DataFrame, exclude: bool = False) -> DataFrame:
+    """The rows whose ids occur in ``universe``, or with ``exclude`` those whose ids do not.
+
+    ``universe`` holds only the id or date columns to match on. Its keys are counted: few enough
+    are broadcast, which leaves ``df`` unshuffled, and more go through a salted join.
+    """
+    keys, how = universe.columns, "left_anti" if exclude else "left_semi"
+    members = materialize(universe.distinct())
+    if members.count() <= MAX_BROADCAST_KEYS:
+        return df.join(F.broadcast(members), keys, how).select(*df.columns)
+    return salted_join(df, members, keys, how).select(*df.columns)
+
+
 def merge_mixed_frequency(
     monthly: DataFrame,
     quarterly: DataFrame,

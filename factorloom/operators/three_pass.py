@@ -30,7 +30,7 @@ from factorloom.functions.dates import (
 )
 from factorloom.functions.moments import Moments, pair_moments
 from factorloom.functions.series import COMPANY
-from factorloom.operators.joins import attach_series
+from factorloom.operators.joins import attach_series, restrict_to_universe
 from factorloom.operators.ranking import top_per_group
 from factorloom.operators.reshape import union_panels
 from factorloom.operators.selection import filter_dates, slice_panel
@@ -40,9 +40,6 @@ from factorloom.operators.windows import with_trailing_moments
 from factorloom.session import materialize
 from factorloom.sources.schemas import PANEL_KEY
 
-# The most company ids that are sent to every executor.
-_MAX_BROADCAST_IDS = 5_000_000
-
 
 @dataclass(frozen=True)
 class FilterRules:
@@ -66,11 +63,6 @@ class FilterRules:
         """How many days before its target a window reaches."""
         return window_days(12 * self.years)
 
-    @property
-    def max_members(self) -> int:
-        """An upper bound on the companies that are ever chosen."""
-        return self.universe * 12 * (self.before.year - self.after.year + 1)
-
 
 STANDARD_FILTER = FilterRules()
 
@@ -160,13 +152,11 @@ class EstimationSample:
             )
         )
 
-    @property
+    @cached_property
     def histories(self) -> DataFrame:
         """The predictors of the companies that any target chooses."""
-        members = self.universe.select("company_id").distinct()
-        if self.rules.max_members <= _MAX_BROADCAST_IDS:
-            members = F.broadcast(members)
-        return self._rows.select(*PANEL_KEY, "predictor").join(members, "company_id", "left_semi")
+        predictors = self._rows.select(*PANEL_KEY, "predictor")
+        return restrict_to_universe(predictors, self.universe.select("company_id"))
 
     def window_rows(self, chosen: DataFrame, gap: int) -> DataFrame:
         """For each target and company of ``chosen``, its predictors up to ``gap`` months back.

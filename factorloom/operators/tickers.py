@@ -5,11 +5,12 @@ Tickers match exactly: case and white space matter.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.operators.joins import restrict_to_universe
 from factorloom.operators.ranking import top_row_per_group
 from factorloom.operators.skew import Grouping, salted_join
 from factorloom.operators.summaries import first_valid, last_valid
@@ -57,13 +58,17 @@ def ticker_candidates(panel: DataFrame, requests: DataFrame) -> DataFrame:
     return ranked.select(*_USE, "last_month", F.col("recency_rank").cast("int"), *values)
 
 
-def holder_histories(histories: DataFrame, panel: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows of ``histories`` for the company that each requested ticker resolves to.
+def holder_histories(
+    panel: DataFrame, requests: DataFrame, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The whole history of the company that each requested ticker resolves to.
 
-    ``ticker`` and ``company_name`` become the requested ticker and the resolved name on all of
-    them, also in months when the company went by others.
+    ``derive`` adds the columns of interest, and sees only those companies' rows. ``ticker`` and
+    ``company_name`` then become the requested ticker and the resolved name, also in months when
+    the company went by others.
     """
-    holders = ticker_directory(panel).join(_wanted(requests), "ticker", "left_semi")
+    holders = materialize(ticker_directory(panel).join(_wanted(requests), "ticker", "left_semi"))
+    histories = derive(restrict_to_universe(panel, holders.select("company_id")))
     return histories.drop("ticker", "company_name").join(holders.drop("last_month"), "company_id")
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from factorloom.functions.parsing import to_day, to_number, to_whole_number
 from factorloom.operators import fundamentals, market, quality, securities
 from factorloom.operators.components import linked_groups
+from factorloom.operators.joins import merge_mixed_frequency
 from factorloom.operators.reshape import union_labelled
 from factorloom.operators.selection import coerce_types
 from factorloom.operators.three_pass import STANDARD_FILTER, with_predictor
 from factorloom.operators.tickers import holder_histories
 from factorloom.plans import build
-from factorloom.queries.inputs import extracts, index_series, merged_panel
+from factorloom.queries.inputs import company_quarters, extracts, index_series, merged_panel
 from factorloom.sources.schemas import FILING_NAMES, PANEL_KEY
 from factorloom.sources.tables import read_company_months, read_table
 
@@ -108,10 +109,13 @@ def reconcile_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_cap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sources' market caps over the history of each requested ticker's latest holder."""
-    caps = reconcile_market_cap(spark, data_dir)
-    requests = read_table(spark, data_dir, "ticker_requests")
-    histories = holder_histories(caps, read_company_months(spark, data_dir), requests)
-    return histories.select(*caps.columns)
+    filed_caps = company_quarters(spark, data_dir).select(*PANEL_KEY, "fund_market_cap")
+    histories = holder_histories(
+        read_company_months(spark, data_dir),
+        read_table(spark, data_dir, "ticker_requests"),
+        lambda panel: merge_mixed_frequency(panel, filed_caps),
+    )
+    return fundamentals.reconcile_market_cap(histories)
 
 
 def missing_share_screen(spark: SparkSession, data_dir: str) -> DataFrame:

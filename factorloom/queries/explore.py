@@ -71,8 +71,7 @@ def ticker_first_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full return, size and liquidity history of each requested ticker's latest holder."""
-    panel, requests = _panel_and_requests(spark, data_dir)
-    return tickers.holder_histories(market_features(panel), panel, requests).select(
+    return tickers.holder_histories(*_panel_and_requests(spark, data_dir), market_features).select(
         *("ticker", *PANEL_KEY, "company_name"),
         *("price", "volume", "market_cap", "cum_log_ret", "turnover"),
     )

@@ -5,9 +5,10 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import importlib
+import io
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import numpy as np
@@ -43,6 +44,13 @@ def column(df: DataFrame, name: str, order: str | list[str] = "month_end") -> li
     return [row[name] for row in df.orderBy(order).collect()]
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change a session setting for the length of a block."""

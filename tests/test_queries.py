@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from factorloom.operators import joins
 from factorloom.queries.catalog import all_queries
 from factorloom.session import GROUP_ROW_LIMIT
-from tests.support import assert_same_rows, run_sql, setting, sql_for
+from tests.support import assert_same_rows, physical_plan, run_sql, setting, sql_for
 
 QUERIES = all_queries()
 
@@ -28,6 +29,7 @@ SPREADING = [
     "multi_signal_returns",
     "prepare_index_series",
     "prototype_merge",
+    "resolve_tickers",
     "size_quantiles",
     "split_repeated_keys",
     "upsert_security_updates",
@@ -39,18 +41,17 @@ def test_every_other_query_has_sql():
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_matches_its_sql(spark, damaged_tables, capsys, name):
+def test_query_matches_its_sql(spark, damaged_tables, name):
     query = QUERIES[name]
     result, expected = query(spark, damaged_tables), run_sql(sql_for(query), damaged_tables)
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
-
-    result.explain()
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", capsys.readouterr().out)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", SPREADING)
-def test_query_matches_its_sql_when_groups_are_spread(spark, damaged_tables, name):
+def test_query_matches_its_sql_when_groups_are_spread(spark, damaged_tables, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 15)
     query = QUERIES[name]
     with setting(spark, GROUP_ROW_LIMIT, 15):
         assert_same_rows(query(spark, damaged_tables), run_sql(sql_for(query), damaged_tables))

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from factorloom.operators import joins
 from factorloom.operators.components import linked_groups
 from factorloom.operators.ranking import top_per_group
 from factorloom.operators.skew import Grouping, colocate, hot_keys, salted_join
 from factorloom.session import GROUP_ROW_LIMIT
-from tests.support import assert_same_rows, frame, setting
+from tests.support import assert_same_rows, frame, physical_plan, setting
 
 
 @pytest.fixture
@@ -56,6 +57,16 @@ def test_many_to_many_join_with_hot_keys_on_both_sides(spark, skewed, how):
     assert_same_rows(joined, skewed.join(right, "k", how))
 
 
+@pytest.mark.parametrize("max_keys", [1, 100])
+@pytest.mark.parametrize("exclude", [False, True])
+def test_a_universe_is_broadcast_only_if_it_is_small(spark, skewed, monkeypatch, max_keys, exclude):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_keys)
+    universe = frame(spark, "k long", [(0,), (0,), (3,), (None,)])
+    kept = joins.restrict_to_universe(skewed, universe, exclude)
+    assert ("SortMergeJoin" in physical_plan(kept)) == (max_keys == 1)
+    assert_same_rows(kept, skewed.join(universe, "k", "left_anti" if exclude else "left_semi"))
+
+
 def test_no_task_gets_a_whole_hot_key(spark, skewed):
     hot = skewed.where("k = 0")
     right = frame(spark, "k long, r string", [(0, "a")])

@@ -114,7 +114,7 @@ def test_a_ticker_resolves_to_its_latest_holder(spark, panel, either_route):
     assert [row[2:] for row in answers] == [(1, "Old", FEB)] * 3 + [(None, None, None)] * 3
     candidates = tickers.ticker_candidates(panel, requests)
     assert column(candidates, "company_id", "recency_rank") == [1, 3, 2]
-    history = tickers.holder_histories(panel, panel, requests)
+    history = tickers.holder_histories(panel, requests, lambda rows: rows)
     assert history.select("ticker", "company_name").collect() == [("AB", "Old")] * 3
 
 
