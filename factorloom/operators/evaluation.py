@@ -67,30 +67,6 @@ def with_expanding_forecast(
     )
 
 
-def latest_forecast(
-    series: DataFrame, min_obs: int = MIN_OBS, timeline: Timeline = SERIES
-) -> DataFrame:
-    """Each series' expanding line and forecast at its latest factor, whose outcome may be open."""
-    past = Moments("_past")
-    line = {"intercept": past.intercept, "slope": past.slope, "forecast": past.predict("factor")}
-    history = {
-        "_past": pair_moments("factor", "next_ret", timeline.earlier),
-        "_next": timeline.lead(timeline.order),
-    }
-    return (
-        series.dropna(subset="factor")
-        .withColumns(history)
-        .where(F.isnull("_next"))
-        .select(
-            *timeline.by,
-            timeline.order,
-            "factor",
-            past.n.alias("n_train"),
-            *(F.when(past.n + 1 >= min_obs, value).alias(name) for name, value in line.items()),
-        )
-    )
-
-
 def with_rolling_forecast(
     pairs: DataFrame,
     months: int = ROLLING_MONTHS,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import winsorize
 from factorloom.functions.series import COMPANY
-from factorloom.operators.signals import market_features, with_momentum
+from factorloom.operators.signals import MOMENTUM_NEAR, market_features, with_momentum
 from factorloom.sources.schemas import PANEL_KEY
 
 FEATURES = ("momentum", "recent_return", "log_cap", "log_turnover")
@@ -68,7 +68,7 @@ class ReturnModel:
 def return_features(panel: DataFrame) -> DataFrame:
     """Rows with a momentum, a lagged cap and a return, and features from earlier months only."""
     features = {
-        "recent_return": COMPANY.lag("cum_log_ret") - COMPANY.lag("cum_log_ret", 3),
+        "recent_return": COMPANY.lag("cum_log_ret") - COMPANY.lag("cum_log_ret", MOMENTUM_NEAR),
         "log_cap": F.log("lagged_cap"),
         "log_turnover": F.log(COMPANY.lag("turnover")),
     }

@@ -9,6 +9,10 @@ from factorloom.functions.numeric import log_return, positive
 from factorloom.functions.series import COMPANY
 from factorloom.operators.fundamentals import MILLIONS_PER_BILLION
 
+# Momentum runs between these two lags, skipping the latest months.
+MOMENTUM_NEAR = 3
+MOMENTUM_FAR = 13
+
 # Each anomaly's name, and its column in :func:`with_anomaly_signals`.
 ANOMALIES = {
     "momentum": "momentum",
@@ -52,7 +56,9 @@ def with_lagged_cap(panel: DataFrame) -> DataFrame:
     return panel.withColumn("lagged_cap", COMPANY.lag("market_cap"))
 
 
-def with_momentum(panel: DataFrame, near: int = 3, far: int = 13) -> DataFrame:
+def with_momentum(
+    panel: DataFrame, near: int = MOMENTUM_NEAR, far: int = MOMENTUM_FAR
+) -> DataFrame:
     """Add ``lagged_cap`` and ``momentum``, the log return from ``far`` to ``near`` rows back.
 
     A ``cum_log_ret`` that the panel already has, such as the merged panel's filled one, is used.
@@ -90,16 +96,5 @@ def with_anomaly_signals(panel: DataFrame) -> DataFrame:
     )
 
 
-def latest_signals(panel: DataFrame) -> DataFrame:
-    """Each company's number of months, and its cumulative return, turnover and momentum now."""
-    position = {"n_months": F.count("*").over(COMPANY.so_far), "_next": COMPANY.lead("month_end")}
-    return (
-        with_momentum(market_features(panel))
-        .withColumns(position)
-        .where(F.isnull("_next"))
-        .select("company_id", "month_end", "n_months", "cum_log_ret", "turnover", "momentum")
-    )
-
-
 def _cumulated(panel: DataFrame) -> DataFrame:
     return panel if "cum_log_ret" in panel.columns else with_cumulative_return(panel)

@@ -40,5 +40,6 @@ def run_corrections(updates: DataFrame, store: TableStore) -> DataFrame:
 
     The table is replaced in one step, so a stop leaves either all of the messages applied or none.
     """
-    report(store, UNDATED_UPDATES, undated(updates), "updates have no readable date")
+    unusable = undated(updates).dropDuplicates(["update_id"])
+    report(store, UNDATED_UPDATES, unusable, "updates have no readable date", keys=["update_id"])
     return store.write(EXTRACT, apply_corrections(store.read(EXTRACT), updates))

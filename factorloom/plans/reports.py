@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +12,14 @@ from factorloom.sources.store import TableStore
 log = logging.getLogger("factorloom")
 
 
-def report(store: TableStore, name: str, findings: DataFrame, what: str) -> None:
-    """Store all of the findings as a table, and warn if there are any."""
-    count = store.write(name, findings).count()
+def report(
+    store: TableStore, name: str, findings: DataFrame, what: str, keys: Sequence[str] = ()
+) -> None:
+    """Store all of the findings as a table, and warn if there are any.
+
+    They replace those of earlier runs, or with ``keys`` are added to them.
+    """
+    stored = store.upsert(name, findings, keys) if keys else store.write(name, findings)
+    count = stored.count()
     if count:
         log.warning("%d %s; see table %s", count, what, name)

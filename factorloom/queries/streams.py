@@ -39,7 +39,8 @@ def stream_clean_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_company_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's current cumulative return, turnover and momentum."""
     panel = stream_table(spark, data_dir, "company_months")
-    return _caught_up(panel, research.maintain_company_signals, research.COMPANY_SIGNALS)
+    signals = _caught_up(panel, research.maintain_company_signals, research.COMPANY_SIGNALS)
+    return signals.drop("state")
 
 
 def stream_ticker_holders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def stream_ticker_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every factor series' current line and market forecast."""
     series = stream_table(spark, data_dir, "factor_months")
-    return _caught_up(series, research.maintain_latest_forecasts, research.LATEST_FORECASTS)
+    forecasts = _caught_up(series, research.maintain_latest_forecasts, research.LATEST_FORECASTS)
+    return forecasts.drop("state")
 
 
 def _caught_up(

@@ -15,33 +15,43 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 GROUP_ROW_LIMIT = "spark.factorloom.groupRowLimit"
 DEFAULT_GROUP_ROW_LIMIT = 100_000
 
-_DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Window stages do much work per byte, so small shuffles are worth keeping parallel.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Fused code for wide tables forms methods too large for the JVM to compile well.
-    "spark.sql.codegen.maxFields": "40",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates more classes than the default cache holds, and streams reuse them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column slows the planning of 60-column tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TUNING = {
+    # Fused code for wide tables forms methods too large for the JVM to compile well.
+    "spark.sql.codegen.maxFields": "40",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Window stages do much work per byte, so small shuffles are worth keeping parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 
 def build_session(
     app_name: str = "factorloom",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session. Results never depend on the defaults chosen here."""
+    """Start or join a tuned session. Any other session gives the same results."""
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return tune(builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Suit a session to wide panels, leaving alone any setting that it has made itself."""
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def group_row_limit(spark: SparkSession) -> int:

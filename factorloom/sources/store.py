@@ -25,6 +25,7 @@ class _Version(NamedTuple):
     schema: dict
     keys: Sequence[str] = ()
     keep: str = "true"
+    batch: int = -1
 
 
 class TableStore:
@@ -77,20 +78,16 @@ class TableStore:
         written; readers lay them over the earlier rows. Repeating an upsert changes nothing,
         which is what lets a stream replay a batch after a failure.
         """
-        earlier = self._current(name).folders if self.exists(name) else []
-        folders = [*earlier, self._stage(name, changes)]
-        self._publish(name, _Version(folders, changes.schema.jsonValue(), list(keys), keep))
-        if len(earlier) >= MAX_CHANGE_SETS:
-            self.write(name, self.read(name))
-        return self._load(name, folders[-1], changes.schema)
+        return self._add_change_set(name, changes, keys, keep, batch=-1)
+
+    def upsert_once(self, name: str, changes: DataFrame, keys: Sequence[str], batch: int) -> None:
+        """:meth:`upsert`, unless the table has already taken this numbered batch or a later one."""
+        if not self.exists(name) or self._current(name).batch < batch:
+            self._add_change_set(name, changes, keys, "true", batch)
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows, with the types and column order they were written with."""
-        version = self._current(name)
-        schema = StructType.fromJson(version.schema)
-        base, *change_sets = (self._load(name, folder, schema) for folder in version.folders)
-        rows = _overlay(base, change_sets, version.keys) if change_sets else base
-        return rows.where(version.keep)
+        return self._rows(name, self._current(name))
 
     def superseded(self, name: str) -> list[str]:
         """Data folders that the current version no longer uses."""
@@ -102,6 +99,23 @@ class TableStore:
         """Where the stream that maintains a table keeps its progress and state."""
         return f"{self.root}/{name}/stream"
 
+    def _add_change_set(
+        self, name: str, changes: DataFrame, keys: Sequence[str], keep: str, batch: int
+    ) -> DataFrame:
+        earlier = self._current(name).folders if self.exists(name) else []
+        folder = self._stage(name, changes)
+        version = _Version([*earlier, folder], changes.schema.jsonValue(), list(keys), keep, batch)
+        if len(earlier) >= MAX_CHANGE_SETS:
+            version = version._replace(folders=[self._stage(name, self._rows(name, version))])
+        self._publish(name, version)
+        return self._load(name, folder, changes.schema)
+
+    def _rows(self, name: str, version: _Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        base, *change_sets = (self._load(name, folder, schema) for folder in version.folders)
+        rows = _overlay(base, change_sets, version.keys) if change_sets else base
+        return rows.where(version.keep)
+
     def _stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"data-{uuid.uuid4().hex}"
         df.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=list(partition_by) or None)

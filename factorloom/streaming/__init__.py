@@ -1,10 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
-Each job is a streaming aggregation in update mode, so Spark's state store holds the running
-answer and every batch yields only the keys that changed. Those are upserted into a table of a
-``TableStore``. Upserts can be repeated, so a job that is restarted on the same store resumes
-without losing or doubling rows.
+Every batch upserts only the keys that it changes into a table of a ``TableStore``. A job that is
+restarted on the same store resumes without losing or doubling rows.
 
-There are no watermarks. A correction may reach back decades and must still count, so state is
-kept for every key. On a cluster, use Spark's RocksDB state store.
+There are no watermarks. A correction may reach back decades and must still count, so a state of
+fixed size is kept for every key. On a cluster, use Spark's RocksDB state store.
 """

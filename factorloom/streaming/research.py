@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from factorloom.operators.evaluation import MIN_OBS, latest_forecast
+from factorloom.operators.incremental import update_company_signals, update_forecasts
 from factorloom.operators.selection import null_non_finite
-from factorloom.operators.signals import latest_signals
 from factorloom.operators.tickers import last_uses, latest_holders
 from factorloom.session import materialize
 from factorloom.sources.store import TableStore
-from factorloom.streaming.runner import start_maintaining
+from factorloom.streaming.runner import start_folding, start_maintaining
 
 COMPANY_SIGNALS = "company_signals"
 TICKER_HOLDERS = "ticker_holders"
@@ -25,26 +21,16 @@ def maintain_company_signals(
     panel: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep each company's current cumulative return, turnover and momentum."""
-
-    def apply(changed: DataFrame) -> None:
-        months = changed.select("company_id", F.inline("history"))
-        store.upsert(COMPANY_SIGNALS, latest_signals(months), ["company_id"])
-
-    histories = _histories(panel, "company_id", ["price", "volume", "market_cap", "ret"])
-    return start_maintaining(histories, store, COMPANY_SIGNALS, apply, every)
+    rows = null_non_finite(panel)
+    return start_folding(rows, store, COMPANY_SIGNALS, "company_id", update_company_signals, every)
 
 
 def maintain_latest_forecasts(
-    series: DataFrame, store: TableStore, every: str | None = None, min_obs: int = MIN_OBS
+    series: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep each factor series' refitted line and its current market forecast."""
-
-    def apply(changed: DataFrame) -> None:
-        months = changed.select("series_id", F.inline("history"))
-        store.upsert(LATEST_FORECASTS, latest_forecast(months, min_obs), ["series_id"])
-
-    histories = _histories(series, "series_id", ["factor", "next_ret"])
-    return start_maintaining(histories, store, LATEST_FORECASTS, apply, every)
+    rows = null_non_finite(series)
+    return start_folding(rows, store, LATEST_FORECASTS, "series_id", update_forecasts, every)
 
 
 def maintain_ticker_holders(
@@ -69,12 +55,3 @@ def maintain_ticker_holders(
 
     uses = last_uses(panel, ["company_name"])
     return start_maintaining(uses, store, TICKER_HOLDERS, apply, every)
-
-
-def _histories(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Each entity's months as its state, so that a late month can take its place among them.
-
-    An entity has one row per month, so the calendar bounds its state at a few numbers a month.
-    """
-    months = null_non_finite(rows.select(key, "month_end", *columns))
-    return months.groupBy(key).agg(F.collect_list(F.struct("month_end", *columns)).alias("history"))

@@ -1,17 +1,22 @@
-"""Starting a stream that maintains a stored table."""
+"""The two ways in which a stream maintains a stored table.
+
+With an interval such as ``"5 minutes"`` in ``every``, a stream keeps running. Without one, it takes
+in all that has arrived and then stops.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from factorloom.operators.joins import restrict_to_universe
 from factorloom.sources.store import TableStore
 
 
 def start_maintaining(
-    state: DataFrame,
+    aggregation: DataFrame,
     store: TableStore,
     name: str,
     apply: Callable[[DataFrame], None],
@@ -19,14 +24,40 @@ def start_maintaining(
 ) -> StreamingQuery:
     """Call ``apply`` with the rows of a streaming aggregation that each batch changes.
 
-    With an interval such as ``"5 minutes"`` in ``every``, the stream keeps running. Without one,
-    it takes in all that has arrived and then stops.
+    Spark's state store holds the running answer. After a failure ``apply`` gets the same rows
+    again, so it should only upsert.
     """
+    writer = _writer(aggregation, store, name, every)
+    return writer.foreachBatch(lambda changed, _: apply(changed)).start()
+
+
+def start_folding(
+    rows: DataFrame,
+    store: TableStore,
+    name: str,
+    key: str,
+    fold: Callable[[DataFrame, DataFrame | None], DataFrame],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Upsert ``fold(batch, the table's rows for the batch's keys)`` for every batch.
+
+    This is for state that no aggregate function can keep; it lives in the table itself. The table
+    records the batch's number together with its changes, so no batch is folded in twice.
+    """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        known = None
+        if store.exists(name):
+            known = restrict_to_universe(store.read(name), batch.select(key))
+        store.upsert_once(name, fold(batch, known), [key], number)
+
+    return _writer(rows, store, name, every).foreachBatch(apply).start()
+
+
+def _writer(stream: DataFrame, store: TableStore, name: str, every: str | None) -> DataStreamWriter:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
-        state.writeStream.outputMode("update")
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.stream_checkpoint(name))
-        .foreachBatch(lambda changed, _: apply(changed))
         .trigger(**trigger)
-        .start()
     )

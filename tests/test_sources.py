@@ -102,6 +102,13 @@ def test_upserts_add_replace_and_remove(spark, store, monkeypatch, max_change_se
         assert_same_rows(store.read("t"), frame(spark, KEYED, list(expected.items())))
 
 
+def test_a_numbered_batch_is_taken_once_even_after_compaction(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 1)
+    for batch, value in [(0, "a"), (1, "b"), (1, "replayed"), (0, "replayed")]:
+        store.upsert_once("t", frame(spark, KEYED, [(1, value)]), ["k"], batch)
+    assert store.read("t").collect() == [(1, "b")]
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     shared = Path(spark.conf.get(session.CHECKPOINT_DIR))
     before = set(shared.glob("*/rdd-*"))

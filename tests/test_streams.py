@@ -58,6 +58,10 @@ class CrashingStore(TableStore):
         super().upsert(*arguments, **options)
         raise RuntimeError("simulated crash")
 
+    def upsert_once(self, *arguments):
+        super().upsert_once(*arguments)
+        raise RuntimeError("simulated crash")
+
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
@@ -100,7 +104,7 @@ def test_shuffled_batches_and_a_crash_end_in_the_batch_result(
         catch_up(CrashingStore(spark, store.root))
     catch_up(store)
 
-    assert_matches_sql(store.read(table), statement, damaged_tables)
+    assert_matches_sql(store.read(table).drop("state"), statement, damaged_tables)
     if table == feed.LATEST_CORRECTIONS:
         undated = f"SELECT DISTINCT * FROM security_updates WHERE {month('trade_date')} IS NULL"
         assert_matches_sql(store.read(feed.UNDATED_MESSAGES), undated, damaged_tables)
