@@ -9,6 +9,7 @@ from factorloom.functions.dates import month_number, utc_day
 from factorloom.functions.parsing import to_month_end, to_number
 from factorloom.operators.joins import restrict_to_universe
 from factorloom.operators.ranking import top_row_per_group
+from factorloom.operators.skew import drop_copies
 
 _SECURITY_MONTH = ("permno", "_month")
 
@@ -52,7 +53,7 @@ def apply_corrections(table: DataFrame, messages: DataFrame) -> DataFrame:
 def daily_feed_counts(messages: DataFrame, old_after_months: int = 2) -> DataFrame:
     """Per UTC day of arrival, the distinct messages and how many are unreadable or reach far back.
 
-    Works on a stream, where it keeps one small state entry per message and per day.
+    Works on a stream, where its state is the message ids and the daily counts.
     """
     month, day = to_month_end("trade_date"), utc_day("received_at")
     flags = {
@@ -60,11 +61,9 @@ def daily_feed_counts(messages: DataFrame, old_after_months: int = 2) -> DataFra
         "n_no_return": to_number("ret").isNull(),
         "n_old_months": month_number(day) - month_number(month) >= old_after_months,
     }
+    flagged = messages.withColumns({"received_day": day, **flags})
     return (
-        messages.select(
-            "update_id", day.alias("received_day"), *(f.alias(name) for name, f in flags.items())
-        )
-        .dropDuplicates(["update_id"])
+        drop_copies(flagged.select("update_id", "received_day", *flags), ["update_id"])
         .groupBy("received_day")
         .agg(F.count("*").alias("n_messages"), *(F.count_if(name).alias(name) for name in flags))
     )

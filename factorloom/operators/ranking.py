@@ -13,9 +13,7 @@ from factorloom.functions.aggregates import top_row
 from factorloom.functions.numeric import row_null_count
 from factorloom.operators.reshape import union_labelled
 from factorloom.operators.selection import slice_panel
-
-# How many tasks share a group in the first stage of a top-n.
-_HEATS = 64
+from factorloom.operators.skew import salt
 
 
 def top_row_per_group(df: DataFrame, by: Sequence[str], rank: Sequence[ColumnOrName]) -> DataFrame:
@@ -47,7 +45,7 @@ def top_per_group(
         number = F.row_number().over(Window.partitionBy(*field).orderBy(*order))
         return rows.withColumn(rank, number).where(F.col(rank) <= n)
 
-    heats = df.withColumn("_heat", F.spark_partition_id() % _HEATS)
+    heats = df.withColumn("_heat", salt())
     return leaders(leaders(heats, *by, "_heat").drop("_heat"), *by)
 
 

@@ -23,6 +23,9 @@ from factorloom.session import group_row_limit, materialize
 # ten-thousandth of the table and takes the plain route, which is just as exact.
 MAX_HOT_KEYS = 10_000
 
+# How many tasks share a key in the first stage of a two-stage operator.
+_SALTS = 64
+
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys over the group row limit and how many slices each needs, or None if there are none.
@@ -47,6 +50,21 @@ def group_key(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)
 
 
+def salt() -> Column:
+    """Splits any key among several tasks, and is the same when a task is retried."""
+    return F.spark_partition_id() % _SALTS
+
+
+def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key, where rows with equal keys are copies.
+
+    On a stream Spark sends every copy through the shuffle, so a salted stage thins them first.
+    """
+    if df.isStreaming:
+        df = df.withColumn("_salt", salt()).dropDuplicates([*keys, "_salt"]).drop("_salt")
+    return df.dropDuplicates(list(keys))
+
+
 def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` unless one is hot, so that later finer groupings share one shuffle.
 
