@@ -8,7 +8,6 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from factorloom.operators.evaluation import TIMING_ANCHOR
 from factorloom.operators.market import prepare_index_series
@@ -16,13 +15,13 @@ from factorloom.operators.portfolios import STANDARD_SORT, SortRules
 from factorloom.operators.selection import null_non_finite
 from factorloom.operators.three_pass import STANDARD_FILTER, FilterRules
 from factorloom.plans import build, deliveries, studies
-from factorloom.plans.reports import log, report
+from factorloom.plans.reports import log
 from factorloom.queries.catalog import all_queries
 from factorloom.session import build_session
 from factorloom.sources import schemas
 from factorloom.sources.store import TableStore
 from factorloom.sources.tables import stream_table
-from factorloom.sources.text import read_delimited, read_whitespace
+from factorloom.sources.text import read_whitespace
 from factorloom.streaming import cleaning, feed, research
 
 # Each maintained table, with the input table that it follows and the job that maintains it.
@@ -55,16 +54,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _build(options: argparse.Namespace, store: TableStore) -> None:
-    """Clean both vendor extracts and merge them into the monthly panel."""
-    securities = _extract(store, "securities", options.securities, schemas.SECURITY_MONTHS)
-    filings = _extract(store, "fundamentals", options.fundamentals, schemas.FUND_QUARTERS)
+    """Clean the vendor extracts and merge them. One that is left out is taken as last built."""
+    securities = filings = None
+    if options.corrected:
+        securities = store.read(deliveries.EXTRACT).select(*schemas.SECURITY_MONTHS.names)
+    elif options.securities is not None:
+        securities = deliveries.read_extract(store, "security_months", options.securities)
+    if options.fundamentals is not None:
+        filings = deliveries.read_extract(store, "fund_quarters", options.fundamentals)
     build.run_build(securities, filings, store)
 
 
 def _correct(options: argparse.Namespace, store: TableStore) -> None:
     """Merge the vendor's correction messages into the stored security extract."""
     if options.securities is not None:
-        extract = _extract(store, "securities", options.securities, schemas.SECURITY_MONTHS)
+        extract = deliveries.read_extract(store, "security_months", options.securities)
         deliveries.run_store_extract(extract, store)
     updates = store.spark.read.schema(schemas.SECURITY_UPDATES).parquet(options.updates)
     deliveries.run_corrections(updates, store)
@@ -101,14 +105,6 @@ def _query(options: argparse.Namespace, store: TableStore) -> None:
     store.write(options.name, all_queries()[options.name](store.spark, options.data)).show()
 
 
-def _extract(store: TableStore, name: str, path: str, schema: StructType) -> DataFrame:
-    if path.rstrip("/").endswith(".parquet"):
-        return store.spark.read.schema(schema).parquet(path)
-    rows, rejected = read_delimited(store.spark, path, schema)
-    report(store, f"{name}_rejected_lines", rejected, "lines have too many fields")
-    return rows
-
-
 def _table(store: TableStore, path: str | None, default: str) -> DataFrame:
     return null_non_finite(store.read(default) if path is None else store.spark.read.parquet(path))
 
@@ -127,8 +123,9 @@ def _parser() -> argparse.ArgumentParser:
     date = dt.date.fromisoformat
 
     option = command("build", _build)
-    option("--securities", required=True, help=_EXTRACT_HELP)
-    option("--fundamentals", required=True, help=_EXTRACT_HELP)
+    option("--securities", help=_EXTRACT_HELP)
+    option("--corrected", action="store_true", help="use the extract that 'correct' has stored")
+    option("--fundamentals", help=_EXTRACT_HELP)
 
     option = command("correct", _correct)
     option("--updates", required=True, help="a Parquet table of messages")

@@ -33,6 +33,7 @@ from factorloom.functions.numeric import positive, winsorize
 from factorloom.functions.series import COMPANY, Timeline
 from factorloom.operators.quantiles import Quantile, step_quantiles
 from factorloom.operators.reshape import to_long, to_wide
+from factorloom.operators.selection import null_non_finite
 from factorloom.session import materialize
 from factorloom.sources.schemas import MAIN_EXCHANGE, PANEL_KEY
 
@@ -140,7 +141,7 @@ def multi_signal_returns(
     """:func:`portfolio_returns` for several signals at once; ``signals`` maps names to columns."""
     rows = materialize(stocks.select(*dict.fromkeys([*_MARKET_COLUMNS, *signals.values()])))
     per_signal = to_long(rows, _MARKET_COLUMNS, signals, "signal_name", "signal")
-    return _returns(per_signal, ("signal_name", *_MONTH), rules)
+    return _returns(null_non_finite(per_signal), ("signal_name", *_MONTH), rules)
 
 
 def compare_portfolios(returns: DataFrame) -> DataFrame:
@@ -233,7 +234,8 @@ def portfolio_trading(holdings: DataFrame) -> DataFrame:
 
 
 def _narrow(stocks: DataFrame, signal: str, *others: str) -> DataFrame:
-    return stocks.select(*dict.fromkeys([*others, *_MARKET_COLUMNS]), F.col(signal).alias("signal"))
+    columns = dict.fromkeys([*others, *_MARKET_COLUMNS])
+    return null_non_finite(stocks.select(*columns, F.col(signal).cast("double").alias("signal")))
 
 
 def _eligible(rows: DataFrame) -> DataFrame:

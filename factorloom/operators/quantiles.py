@@ -6,7 +6,8 @@ ranges, each with its total weight. Only a cell in which a wanted quantile falls
 so only those are split further, until each holds one value. The cells then stand in for the rows.
 All passes are aggregations that combine before the shuffle; the table itself is never sorted.
 
-The input is read more than once. Materialize it first if it is expensive to compute.
+NaN and infinities count as null. The input is read more than once, so materialize it first if it
+is expensive to compute.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql.types import IntegralType
 from factorloom.functions.aggregates import sum_or_zero
 from factorloom.functions.numeric import positive
 from factorloom.operators.reshape import to_long
+from factorloom.operators.selection import null_non_finite
 from factorloom.operators.skew import group_key, hot_keys
 from factorloom.session import group_row_limit, materialize
 
@@ -113,7 +115,8 @@ def approx_quantiles(
         _check_level(level)
     shares = [float(level) for level in levels.values()]
     sketched = (
-        df.where(F.isnotnull(value))
+        null_non_finite(df)
+        .where(F.isnotnull(value))
         .groupBy(*by)
         .agg(
             F.count("*").alias("n_rows"),
@@ -184,7 +187,8 @@ def _reach_goals(
 ) -> DataFrame:
     """One row per group, with the value at which each goal is met."""
     own_weights = sorted({goal.weight for goal in goals.values()} - {"_rows"})
-    rows = df.where(F.isnotnull(value)).select(
+    valued = null_non_finite(df).where(F.isnotnull(value))
+    rows = valued.select(
         *by,
         F.col(value).alias("_value"),
         F.lit(1).cast("long").alias("_rows"),

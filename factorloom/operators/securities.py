@@ -144,7 +144,11 @@ def collapse_cap_weighted(classes: DataFrame) -> DataFrame:
 
 def company_months(extract: DataFrame) -> DataFrame:
     """Every common-stock company-month of the extract, including those left without a return."""
-    return collapse_share_classes(adjust_for_splits(common_share_months(extract)))
+    linked = typed_securities(common_shares(extract)).where(F.isnotnull("company_id"))
+    months = collapse_share_classes(adjust_for_splits(linked))
+    # Undated rows lose their return here. A filter on the month would be pushed down to the
+    # scan, and parse every date a second time there.
+    return months.withColumn("ret", F.when(F.isnotnull("month_end"), F.col("ret")))
 
 
 def clean_securities(extract: DataFrame) -> DataFrame:

@@ -36,13 +36,16 @@ MAX_STEP = {SECURITIES: 1, FUNDAMENTALS: 3}
 
 
 def run_build(
-    security_extract: DataFrame, filing_extract: DataFrame, store: TableStore
+    security_extract: DataFrame | None, filing_extract: DataFrame | None, store: TableStore
 ) -> DataFrame:
-    """Run all five stages and return the stored merged panel."""
-    run_clean_securities(security_extract, store)
-    run_market_features(store.read(SECURITIES), store)
-    run_clean_fundamentals(filing_extract, store)
-    run_fundamental_features(store.read(FUNDAMENTALS), store)
+    """Run the stages and return the stored merged panel.
+
+    The stages of an extract that is None are skipped, and its stored table is merged as it is.
+    """
+    if security_extract is not None:
+        run_market_features(run_clean_securities(security_extract, store), store)
+    if filing_extract is not None:
+        run_fundamental_features(run_clean_fundamentals(filing_extract, store), store)
     return run_merge(store.read(SECURITIES), store.read(FUNDAMENTALS), store)
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from factorloom.operators.corrections import apply_corrections, as_uncorrected, undated
 from factorloom.operators.securities import typed_securities
 from factorloom.plans.reports import report
-from factorloom.sources.schemas import SECURITY_HEADER, SECURITY_MONTHS
+from factorloom.sources.schemas import SECURITY_HEADER, SECURITY_MONTHS, TABLES
 from factorloom.sources.store import TableStore
-from factorloom.sources.text import parse_delimited
+from factorloom.sources.text import parse_delimited, read_delimited
 
 DELIVERED = "delivered_securities"
 REJECTED_LINES = "rejected_lines"
@@ -23,6 +23,19 @@ _DELIVERED_COLUMNS = (
 )
 
 
+def read_extract(store: TableStore, table: str, path: str) -> DataFrame:
+    """A vendor extract with the declared schema of ``table``.
+
+    A path that ends in ``.parquet`` is read as a table, and any other as tab-separated files with
+    a header, whose over-long lines are quarantined in the store.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return store.spark.read.schema(TABLES[table]).parquet(path)
+    rows, rejected = read_delimited(store.spark, path, TABLES[table])
+    report(store, f"{table}_{REJECTED_LINES}", rejected, "lines have too many fields")
+    return rows
+
+
 def run_load_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     """Store the typed rows of delivered security lines, and quarantine the over-long lines."""
     rows, rejected = parse_delimited(lines, SECURITY_MONTHS, SECURITY_HEADER)

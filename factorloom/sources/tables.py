@@ -24,11 +24,9 @@ def read_factor_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """A table as a stream with its declared schema; files added later are picked up."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes only folders and globs. As a glob, the table may also be one file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

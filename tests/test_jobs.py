@@ -90,6 +90,17 @@ def test_corrections_can_be_applied_again(store, tables):
     assert_matches_sql(corrected, deliveries_sql.UPSERT_SECURITY_UPDATES, tables)
 
 
+def test_a_rebuild_takes_in_corrections_and_keeps_the_fundamentals(built, store, tables):
+    store.write(build.FUNDAMENTALS, built.read(build.FUNDAMENTALS))
+    inputs = {name: f"{tables}/security_{name}.parquet" for name in ("months", "updates")}
+    run(store, "correct", securities=inputs["months"], updates=inputs["updates"])
+    run(store, "build", "--corrected")
+    before, after = built.read(build.MERGED), store.read(build.MERGED)
+    assert before.columns == after.columns
+    assert before.where("year(month_end) = 2019").isEmpty()
+    assert not after.where("year(month_end) = 2019").isEmpty()
+
+
 def test_queries_and_streams_from_the_command_line(store, tables, capsys):
     main(["list"])
     assert "largest_companies" in capsys.readouterr().out

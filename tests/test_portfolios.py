@@ -1,5 +1,6 @@
 """Portfolio formation, on hand-worked months and through its invariants."""
 
+import math
 import random
 
 import pytest
@@ -65,6 +66,11 @@ def test_returns_of_a_hand_worked_month(six, either_route):
     }
 
 
+def test_a_stock_with_an_unreadable_signal_or_cap_is_not_held(spark, six):
+    odd = frame(spark, STOCKS, [(7, JAN, 1, 1.0, 0.5, math.nan), (8, JAN, 1, math.inf, 0.5, 9.0)])
+    assert returns_by_scheme(six.union(odd))["linear"] == approx((3, 2, 0.27))
+
+
 def test_months_without_a_portfolio_return_zero(six):
     nothing = dict.fromkeys(SCHEMES, (0, 0, 0.0))
     assert portfolios.build_portfolios(six, "s", SortRules(min_count=7)).count() == 0

@@ -72,6 +72,12 @@ def test_the_extremes_need_no_noticeable_weight(spark, either_route):
     assert weighted_quantiles(rows, ["g"], "x", QUARTILES, "w").first()[2:] == (1, 2, 2, 2, 3)
 
 
+def test_nan_and_infinities_count_as_null(spark, either_route):
+    pairs = [(1, 1), (2, 1), (3, np.nan), (4, np.inf), (np.nan, 1), (np.inf, 1), (-np.inf, 1)]
+    found = weighted_quantiles(as_frame(spark, {1: pairs}), ["g"], "x", QUARTILES, "w")
+    assert found.first()[1:] == (4, 1, 1, 1, 2, 2)
+
+
 def test_step_quantiles_match_exact_arithmetic(spark, awkward_groups, either_route):
     found = weighted_quantiles(as_frame(spark, awkward_groups), ["g"], "x", LEVELS, "w")
     by_group = {row["g"]: row[1:] for row in found.collect()}
