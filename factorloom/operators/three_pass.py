@@ -122,10 +122,10 @@ class EstimationSample:
         self.panel = panel
         self.rules = rules
 
-    @property
+    @cached_property
     def targets(self) -> DataFrame:
         """One ``target_month`` for each month in which some company has a predictor."""
-        return distinct_dates(self._rows, self.rules.after).toDF("target_month")
+        return materialize(distinct_dates(self._rows, self.rules.after).toDF("target_month"))
 
     @cached_property
     def universe(self) -> DataFrame:

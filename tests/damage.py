@@ -1,5 +1,7 @@
-"""A copy of the sample tables with deliberate, made-up damage."""
+"""Input tables with deliberate, made-up damage."""
 
+import datetime as dt
+import random
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from factorloom.sources.schemas import TABLES
+from tests.support import arrow_table, month_end
 
 _ODD_VALUES = {
     pa.float64(): [None, np.nan, np.inf, -np.inf, 0.0, -0.0, -2.5],
@@ -39,6 +42,47 @@ def write_damaged_copy(source: str, target: Path) -> None:
             pq.write_table(table.take(part), folder / f"part-{i}.parquet")
 
 
+def write_colliding_tables(target: Path) -> None:
+    """Small tables drawn from so few values that ties, nulls and zeros meet in every group."""
+    rng = random.Random(12)
+    months = [month_end(2016, month) for month in range(6, 27)]
+    dates = [None, "n/a", *(f"{m.year}/{m.month}/{day}" for m in months for day in (1, 28))]
+    by_type = {
+        "double": [None, np.nan, -1.0, 0.0, 1.0, 1.0, 2.0, 4.0],
+        "bigint": [None, 0, 1, 1, 2],
+        "string": [None, "", "A", "a", "\uff21", "\U0001d400"],
+        "timestamp": [dt.datetime(2018, 2, day, tzinfo=dt.UTC) for day in (1, 2)],
+    }
+    by_name = {
+        **dict.fromkeys(["permco", "lpermco"], [None, *range(20)]),
+        **dict.fromkeys(["permno", "gvkey"], range(3)),
+        **dict.fromkeys(["trade_date", "datadate", "rdq"], dates),
+        "shrcd": [10, 11, 11, 73],
+        "shrout": [None, 0, 1_000_000, 2_000_000],
+        "ret": [None, "C", "0", "-1", ".5", ".25"],
+    }
+    keys = {
+        "company_months": [
+            {"company_id": company, "month_end": month, "ret": rng.gauss(0, 0.1)}
+            for company in range(180)
+            for month in months
+            if rng.random() < 0.95
+        ],
+        "security_updates": [{"update_id": i, "permno": i % 2} for i in range(100)],
+        "ticker_requests": [{"request_id": i} for i in range(20)],
+        "security_months": [{}] * 2000,
+        "fund_quarters": [{}] * 1000,
+    }
+    for name, schema in TABLES.items():
+        types = {field.name: field.dataType.simpleString() for field in schema}
+        pools = {column: by_name.get(column, by_type.get(kind)) for column, kind in types.items()}
+        rows = [
+            {column: rng.choice(pool) for column, pool in pools.items() if pool} | key
+            for key in keys.get(name, [])
+        ]
+        pq.write_table(arrow_table(schema, rows), target / f"{name}.parquet")
+
+
 def _sprinkle(table: pa.Table, field: pa.Field, rng: np.random.Generator) -> pa.ChunkedArray:
     values = table[field.name]
     if field.name not in _NEVER_NULL:

@@ -7,7 +7,15 @@ import pytest
 from factorloom.operators import joins
 from factorloom.queries.catalog import all_queries
 from factorloom.session import GROUP_ROW_LIMIT
-from tests.support import assert_same_rows, physical_plan, run_sql, setting, sql_for
+from tests.damage import write_colliding_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    run_sql,
+    setting,
+    sql_for,
+)
 
 QUERIES = all_queries()
 
@@ -35,6 +43,29 @@ SPREADING = [
     "upsert_security_updates",
 ]
 
+# These choose between rows, so their rules for ties and nulls decide the result.
+CHOOSING = [
+    "build_merged_panel",
+    "clean_fundamentals",
+    "clean_securities",
+    "collapse_cap_weighted",
+    "filer_quarterly_flows",
+    "largest_companies",
+    "momentum_holdings",
+    "point_in_time_panel",
+    "small_firm_cap_share",
+    "stream_security_updates",
+    "ticker_candidates",
+    "value_portfolio_returns",
+]
+
+
+@pytest.fixture(scope="module")
+def colliding_tables(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("colliding")
+    write_colliding_tables(folder)
+    return str(folder)
+
 
 def test_every_other_query_has_sql():
     assert {name for name, query in QUERIES.items() if sql_for(query) is None} == WITHOUT_SQL
@@ -54,4 +85,10 @@ def test_query_matches_its_sql_when_groups_are_spread(spark, damaged_tables, mon
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 15)
     query = QUERIES[name]
     with setting(spark, GROUP_ROW_LIMIT, 15):
-        assert_same_rows(query(spark, damaged_tables), run_sql(sql_for(query), damaged_tables))
+        assert_matches_sql(query(spark, damaged_tables), sql_for(query), damaged_tables)
+
+
+@pytest.mark.parametrize("name", CHOOSING)
+def test_query_matches_its_sql_when_everything_ties(spark, colliding_tables, name):
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, colliding_tables), sql_for(query), colliding_tables)
