@@ -158,12 +158,12 @@ class EstimationSample:
         predictors = self._rows.select(*PANEL_KEY, "predictor")
         return restrict_to_universe(predictors, self.universe.select("company_id"))
 
-    def window_rows(self, chosen: DataFrame, gap: int) -> DataFrame:
-        """For each target and company of ``chosen``, its predictors up to ``gap`` months back.
+    def training_rows(self, chosen: DataFrame) -> DataFrame:
+        """For each target and company of ``chosen``, its predictors in the training months.
 
         Joining on the year as well keeps a company's other decades out of the comparison.
         """
-        start, end = window_bounds("target_month", self.rules.years, gap)
+        start, end = window_bounds("target_month", self.rules.years, self.rules.gap)
         spans = chosen.withColumns({"_start": start, "_end": end}).withColumn(
             "_year", F.explode(F.sequence(F.year("_start"), F.year("_end")))
         )
@@ -282,7 +282,7 @@ class ThreePassFilter:
 
     def _training_factors(self, loadings: DataFrame) -> DataFrame:
         loaded = loadings.select("target_month", "company_id", "loading").dropna()
-        rows = self.sample.window_rows(loaded, self.rules.gap)
+        rows = self.sample.training_rows(loaded)
         factors = fit_lines(rows, ["target_month", "month_end"], "loading", "predictor").select(
             "target_month",
             "month_end",

@@ -14,8 +14,10 @@ from pyspark.sql.types import StructType
 
 from factorloom.session import scratch_path
 
-# Upserts a table may pile up before they are folded into one new copy.
+# After this many upserts, a table's change sets are combined into one. The rows beneath them are
+# rewritten only once the changes have grown to this share of their size.
 MAX_CHANGE_SETS = 16
+REWRITE_SHARE = 0.25
 
 
 class _Version(NamedTuple):
@@ -49,7 +51,7 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         """Whether a write of the table has ever completed."""
-        return bool(self._version_files(name))
+        return self._version_number(name) > 0
 
     def write(
         self,
@@ -90,7 +92,7 @@ class TableStore:
         return self._rows(name, self._current(name))
 
     def superseded(self, name: str) -> list[str]:
-        """Data folders that the current version no longer uses."""
+        """Data folders that the current version does not use, also those of a running write."""
         unused = set(self._files.names(f"{self.root}/{name}", "data-*"))
         unused -= set(self._current(name).folders)
         return [f"{self.root}/{name}/{folder}" for folder in sorted(unused)]
@@ -106,10 +108,20 @@ class TableStore:
         folder = self._stage(name, changes)
         version = _Version([*earlier, folder], changes.schema.jsonValue(), list(keys), keep, batch)
         if len(earlier) >= MAX_CHANGE_SETS:
-            version = version._replace(folders=[self._stage(name, self._rows(name, version))])
+            version = version._replace(folders=self._compact(name, version))
         self._publish(name, version)
         return self._load(name, folder, changes.schema)
 
+    def _compact(self, name: str, version: _Version) -> list[str]:
+        """Fewer folders that hold the same table."""
+        base, *changes = version.folders
+        sizes = [self._files.size(f"{self.root}/{name}/{folder}") for folder in version.folders]
+        if sum(sizes[1:]) >= REWRITE_SHARE * sizes[0]:
+            return [self._stage(name, self._rows(name, version))]
+        schema = StructType.fromJson(version.schema)
+        change_sets = [self._load(name, folder, schema) for folder in changes]
+        return [base, self._stage(name, _newest(change_sets, version.keys))]
+
     def _rows(self, name: str, version: _Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         base, *change_sets = (self._load(name, folder, schema) for folder in version.folders)
@@ -127,31 +139,36 @@ class TableStore:
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def _publish(self, name: str, version: _Version) -> None:
-        known = self._version_files(name)
-        number = int(known[-1].removesuffix(".json")) + 1 if known else 1
-        path = f"{self.root}/{name}/versions/{number:010d}.json"
+        path = self._version_path(name, self._version_number(name) + 1)
         self._files.create(path, json.dumps(version._asdict()))
 
     def _current(self, name: str) -> _Version:
-        known = self._version_files(name)
-        if not known:
+        number = self._version_number(name)
+        if number == 0:
             raise FileNotFoundError(f"no table {name!r} in {self.root}")
-        return _Version(**json.loads(self._files.read(f"{self.root}/{name}/versions/{known[-1]}")))
+        return _Version(**json.loads(self._files.read(self._version_path(name, number))))
+
+    def _version_number(self, name: str) -> int:
+        latest = self._files.last_name(f"{self.root}/{name}/versions", "*.json")
+        return 0 if latest is None else int(latest.removesuffix(".json"))
+
+    def _version_path(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/versions/{number:010d}.json"
 
-    def _version_files(self, name: str) -> list[str]:
-        return sorted(self._files.names(f"{self.root}/{name}/versions", "*.json"))
+
+def _newest(change_sets: list[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last change set that has one."""
+    numbered = (rows.withColumn("_number", F.lit(i)) for i, rows in enumerate(change_sets))
+    row = F.max_by(F.struct(*change_sets[0].columns), "_number").alias("_row")
+    return reduce(DataFrame.unionByName, numbered).groupBy(*keys).agg(row).select("_row.*")
 
 
 def _overlay(base: DataFrame, change_sets: list[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The newest change of each key, plus the base rows that no change touches."""
-    numbered = (rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(change_sets))
-    newest = (
-        reduce(DataFrame.unionByName, numbered)
-        .groupBy(F.struct(*keys).alias("_key"))
-        .agg(F.min_by(F.struct(*base.columns), "_age").alias("_row"))
-    )
-    untouched = base.join(newest.select("_key"), F.struct(*keys) == F.col("_key"), "left_anti")
-    return untouched.unionByName(newest.select("_row.*"))
+    key = F.struct(*keys)
+    touched = reduce(DataFrame.unionByName, change_sets).select(key.alias("_key"))
+    untouched = base.join(touched, key == F.col("_key"), "left_anti")
+    return untouched.unionByName(_newest(change_sets, keys))
 
 
 class _Files:
@@ -163,8 +180,14 @@ class _Files:
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def names(self, folder: str, pattern: str) -> list[str]:
-        found = self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
-        return [status.getPath().getName() for status in found]
+        return [status.getPath().getName() for status in self._sorted_matches(folder, pattern)]
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        found = self._sorted_matches(folder, pattern)
+        return found[-1].getPath().getName() if found else None
+
+    def size(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getLength()
 
     def read(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -183,3 +206,6 @@ class _Files:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"another writer has just created {path}")
+
+    def _sorted_matches(self, folder: str, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []

@@ -91,15 +91,29 @@ def test_a_failed_write_or_check_leaves_the_old_table(spark, store):
     assert column(store.read("t"), "id", "id") == [0, 1, 2]
 
 
-@pytest.mark.parametrize("max_change_sets", [2, 16])
-def test_upserts_add_replace_and_remove(spark, store, monkeypatch, max_change_sets):
+@pytest.mark.parametrize(
+    ("max_change_sets", "rewrite_share", "keeps_base"),
+    [(16, 0, True), (2, 0, False), (2, 99, True)],
+)
+def test_upserts_add_replace_and_remove(
+    spark, store, monkeypatch, max_change_sets, rewrite_share, keeps_base
+):
     monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", max_change_sets)
+    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
     replayed = {2: "x", 3: None}
-    expected = {}
-    for batch in [{1: "a", 2: "b", 3: "c", None: "d"}, replayed, replayed, {}, {None: "y", 3: "z"}]:
+    expected = {1: "a", 2: "b", 3: "c", None: "d"}
+    base_files = set(store.write("t", frame(spark, KEYED, list(expected.items()))).inputFiles())
+    for batch in [replayed, replayed, {}, {None: "y", 3: "z", 4: "new"}]:
         store.upsert("t", frame(spark, KEYED, list(batch.items())), ["k"], keep="v is not null")
         expected = {key: value for key, value in (expected | batch).items() if value}
         assert_same_rows(store.read("t"), frame(spark, KEYED, list(expected.items())))
+    assert (base_files <= set(store.read("t").inputFiles())) == keeps_base
+
+
+def test_the_latest_of_many_versions_is_read(spark, store):
+    for count in range(1, 13):
+        store.write("t", spark.range(0, count, 1, 1))
+    assert store.read("t").count() == 12 and len(store.superseded("t")) == 11
 
 
 def test_a_numbered_batch_is_taken_once_even_after_compaction(spark, store, monkeypatch):
