@@ -44,8 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments and run one command."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:30} {query.__doc__}")
+        print("".join(f"{name:30} {q.__doc__}\n" for name, q in all_queries().items()), end="")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
