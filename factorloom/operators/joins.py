@@ -8,13 +8,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factorloom.operators.reshape import union_labelled
-from factorloom.operators.skew import salted_join
+from factorloom.operators.skew import MAX_BROADCAST_KEYS, salted_join
 from factorloom.session import materialize
 from factorloom.sources.schemas import PANEL_KEY
 
-# The most keys that are sent to every executor: some tens of megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def join_panels(
     left: DataFrame,

@@ -8,6 +8,7 @@ window; otherwise they spread the hot keys over many tasks. The result is the sa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -16,33 +17,38 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factorloom.functions import ColumnOrName
-from factorloom.operators.reshape import union_panels
-from factorloom.session import group_row_limit, materialize
+from factorloom.operators.reshape import union_labelled, union_panels
+from factorloom.session import group_row_limit, materialize, shuffle_partitions
 
-# Bounds what is collected and broadcast. A key that misses the list holds less than a
-# ten-thousandth of the table and takes the plain route, which is just as exact.
-MAX_HOT_KEYS = 10_000
+# The most keys that are sent to every executor: some tens of megabytes.
+MAX_BROADCAST_KEYS = 2_000_000
 
 # How many tasks share a key in the first stage of a two-stage operator.
 _SALTS = 64
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys over the group row limit and how many slices each needs, or None if there are none.
+    """All keys over the group row limit and how many slices each needs, or None if there are none.
 
     ``_key`` is a struct, so that keys with a null part can be matched too.
     """
-    limit = group_row_limit(df.sparkSession)
-    largest = (
-        df.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > limit)
-        .orderBy(F.desc("_rows"))
-        .limit(MAX_HOT_KEYS)
-        .select(group_key(keys).alias("_key"), F.ceil(F.col("_rows") / limit).alias("_slices"))
+    return _over_limit(df.groupBy(*keys).agg(F.count("*").alias("_rows")), keys)
+
+
+def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n_left`` and ``n_right`` for each key of a join. Right rows with a null key meet nothing."""
+    sides = {True: left.select(*keys), False: right.select(*keys).dropna()}
+    is_left = F.col("_is_left")
+    return (
+        union_labelled("_is_left", sides)
+        .groupBy(*keys)
+        .agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
     )
-    found = largest.collect()
-    return df.sparkSession.createDataFrame(found, largest.schema) if found else None
+
+
+def broadcast_if_few(df: DataFrame, n_keys: int) -> DataFrame:
+    """Mark a table of one small row per key for broadcast, if its count of keys allows that."""
+    return F.broadcast(df) if n_keys <= MAX_BROADCAST_KEYS else df
 
 
 def group_key(keys: Sequence[str]) -> Column:
@@ -78,7 +84,7 @@ def fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Adaptive execution would merge partitions by their bytes, which understate such work.
     """
-    return df.repartition(_shuffle_partitions(df), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
 def salted_join(
@@ -87,54 +93,94 @@ def salted_join(
     keys: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "left",
     many_to_many: bool = False,
+    left_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An equi-join that cuts hot keys into slices and copies the other side's rows to each.
 
-    The right side is taken to have few rows per key, unless ``many_to_many`` says otherwise.
+    The right side is taken to have few rows per key. With ``many_to_many`` it may have any number,
+    and a key is hot by the pairs that it produces. Otherwise ``left_counts``, the keys with their
+    ``count`` of left rows, saves counting them again; it may omit rare keys.
     """
-    if many_to_many and how not in ("inner", "left"):
+    if many_to_many:
+        return _grid_join(left, right, keys, how)
+    if left_counts is None:
+        hot = hot_keys(left, keys)
+    else:
+        hot = _over_limit(left_counts.withColumnRenamed("count", "_rows"), keys)
+    if hot is None:
+        return left.join(right, list(keys), how)
+
+    hot = broadcast_if_few(hot, hot.count())
+    # Exact copies are spread as widely as they were read, and a retried task chooses the same.
+    own = _one_slice(F.xxhash64(_row_hash(left), F.spark_partition_id()), "_slices")
+    left = _marked(left, keys, hot).withColumn("_slices", own)
+    right = _marked(right, keys, hot).withColumn("_slices", _every_slice("_slices"))
+    return left.join(right, [*keys, "_slices"], how).drop("_slices")
+
+
+def _grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Cut both sides of a hot key, so that each pair of slices yields about the row limit."""
+    if how not in ("inner", "left"):
         raise ValueError("make the right side distinct for a semi or anti join")
-    left_hot = hot_keys(left, keys)
-    right_hot = hot_keys(right.dropna(subset=list(keys)), keys) if many_to_many else None
+    limit = group_row_limit(left.sparkSession)
+    n_left, n_right = (F.greatest(name, F.lit(1.0)) for name in ("n_left", "n_right"))
+
+    def slices(own: Column, other: Column) -> Column:
+        return F.ceil(own / F.greatest(F.lit(math.sqrt(limit)), limit / other))
 
-    on = list(keys)
-    if left_hot is not None:
-        left = _with_slice(left, keys, left_hot, "_left_slice", _one_slice())
-        right = _with_slice(right, keys, left_hot, "_left_slice", _every_slice())
-        on.append("_left_slice")
-    if right_hot is None:
-        return left.join(right, on, how).drop("_left_slice")
+    hot = materialize(
+        key_counts(left, right, keys)
+        .where(n_left * n_right > limit)
+        .select(group_key(keys), slices(n_left, n_right), slices(n_right, n_left))
+        .toDF("_key", "_down", "_across")
+    )
+    if (count := hot.count()) == 0:
+        return left.join(right, list(keys), how)
+    on = [*keys, "_down", "_across"]
 
-    right = _with_slice(right, keys, right_hot, "_right_slice", _one_slice())
-    left = _with_slice(left, keys, right_hot, "_right_slice", _every_slice())
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, "_right_slice"], how)
-    # A copied row has partners in some slice, so its copies that found none are not results.
-    genuine = (F.col("_right_slice") == 0) | F.col("_matched")
-    return joined.where(genuine).drop("_left_slice", "_right_slice", "_matched")
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        # Rows take the slices in turn, which spreads exact copies too. The sort makes a retried
+        # task deal the same hands, whatever order its rows arrive in.
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+        marked = _marked(df, keys, broadcast_if_few(hot, count))
+        ordered = marked.sortWithinPartitions(*keys, _row_hash(df))
+        sliced = ordered.withColumn(own, _one_slice(turn, own))
+        return fan_out(sliced.withColumn(other, _every_slice(other)), on)
 
+    partners = dealt(right.dropna(subset=list(keys)), "_across", "_down")
+    joined = dealt(left, "_down", "_across").join(partners.withColumn("_met", F.lit(True)), on, how)
+    # A row is copied only if it has partners, so its copies that found none are not results.
+    genuine = (F.col("_across") == 0) | F.col("_met")
+    return joined.where(genuine).drop("_down", "_across", "_met")
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def _over_limit(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    limit = group_row_limit(counts.sparkSession)
+    slices = F.ceil(F.col("_rows") / limit).alias("_slices")
+    hot = counts.where(F.col("_rows") > limit).select(group_key(keys).alias("_key"), slices)
+    hot = materialize(hot)
+    return None if hot.isEmpty() else hot
 
-def _with_slice(
-    df: DataFrame, keys: Sequence[str], hot: DataFrame, name: str, choice: Column
-) -> DataFrame:
-    marked = df.join(F.broadcast(hot), group_key(keys) == F.col("_key"), "left")
-    return marked.withColumn(name, choice).drop("_key", "_slices")
 
+def _marked(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    return df.join(hot, group_key(keys) == F.col("_key"), "left").drop("_key")
 
-def _one_slice() -> Column:
-    """Slice 0 for an ordinary key, else one of 1 to n.
 
-    It follows from the input partition: exact copies are spread too, and a retried task makes
-    the same choice whatever order its rows arrive in.
-    """
-    return F.coalesce(1 + F.spark_partition_id() % F.col("_slices"), F.lit(0))
+def _row_hash(df: DataFrame) -> Column:
+    """A hash of the whole row. Spark hashes no maps, so those count by their text."""
+    values = (df[f"`{name.replace('`', '``')}`"] for name in df.columns)
+    has_map = ("map<" in kind for _, kind in df.dtypes)
+    return F.xxhash64(*(v.cast("string") if as_text else v for v, as_text in zip(values, has_map)))
+
+
+def _one_slice(turn: Column, slices: str) -> Column:
+    """Slice 0 for a key that stays whole, else one of 1 to n."""
+    return F.when(F.col(slices) > 1, 1 + F.pmod(turn, slices)).otherwise(0)
 
 
-def _every_slice() -> Column:
-    return F.explode(F.coalesce(F.sequence(F.lit(1), F.col("_slices")), F.array(F.lit(0))))
+def _every_slice(slices: str) -> Column:
+    split = F.when(F.col(slices) > 1, F.sequence(F.lit(1), slices))
+    return F.explode(split.otherwise(F.array(F.lit(0))))
 
 
 @dataclass(frozen=True)
@@ -163,14 +209,16 @@ class Grouping:
         if self.hot is None:
             return df.withColumns(windowed)
 
-        same_key = group_key(self.keys) == F.col("_key")
+        same_key, count = group_key(self.keys) == F.col("_key"), self.hot.count()
+        hot = broadcast_if_few(self.hot, count)
         hot_totals = (
-            df.join(F.broadcast(self.hot), same_key, "left_semi")
+            df.join(hot, same_key, "left_semi")
             .groupBy(group_key(self.keys).alias("_key"))
             .agg(*(total.alias(name) for name, total in totals.items()))
         )
-        ordinary = df.join(F.broadcast(self.hot), same_key, "left_anti").withColumns(windowed)
-        return ordinary.unionByName(df.join(F.broadcast(hot_totals), same_key).drop("_key"))
+        ordinary = df.join(hot, same_key, "left_anti").withColumns(windowed)
+        spread = df.join(broadcast_if_few(hot_totals, count), same_key).drop("_key")
+        return ordinary.unionByName(spread)
 
     def with_row_number(self, df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
         """Number each group's rows from 1 in ``order``, as a bigint."""
@@ -214,7 +262,7 @@ class Grouping:
         """
         ordered = (
             df.withColumn("_source", F.spark_partition_id())
-            .repartitionByRange(_shuffle_partitions(df), *self.keys, *order, "_source")
+            .repartitionByRange(shuffle_partitions(df.sparkSession), *self.keys, *order, "_source")
             .sortWithinPartitions(*self.keys, *order)
         )
         marks = {"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}

@@ -18,7 +18,6 @@ DEFAULT_GROUP_ROW_LIMIT = 100_000
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job generates more classes than the default cache holds, and streams reuse them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column slows the planning of 60-column tables.
@@ -59,6 +58,11 @@ def group_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROW_LIMIT, str(DEFAULT_GROUP_ROW_LIMIT)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives to a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, visible to every executor.
 
@@ -77,9 +81,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, so later passes survive a lost executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into the shared folder, so later passes survive a lost executor.
+
+    It is kept as Parquet, so each pass reads only its own columns and Spark knows the true size.
+    """
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _local_folder(spark: SparkSession) -> str:
