@@ -76,15 +76,14 @@ def with_computed(
     schema = StructType.fromDDL(added)
     fields = list(to_arrow_schema(schema))
 
-    def run(batches):
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         inputs = (batch[rows].flatten() for batch in batches for rows in slices(batch.field(0)))
         for columns in compute(inputs):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, fields)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     name = unused_name(df)
-    function = F.arrow_udf(run, schema, F.ArrowUDFType.SCALAR_ITER)
-    computed = df.withColumn(name, function(F.struct(utf8(text_col), *others)))
+    computed = df.withColumn(name, F.arrow_udf(run, schema)(F.struct(utf8(text_col), *others)))
     return computed.withColumns({field: F.col(name)[field] for field in schema.names}).drop(name)
 
 
@@ -115,8 +114,8 @@ def cut_spans(
         for texts, ranges in inputs:
             yield zip(*map(cut, texts.to_pylist(), ranges))
 
-    # A document has fewer spans than bytes, so each list is bounded by its own text.
-    listed = spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # A document has a few distinct spans per byte at most, so each set is bounded by its own text.
+    listed = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     name = unused_name(docs)
     marked = attach(docs, listed, name, id_col, text_col)
     added = "removed array<struct<start: int, end: int>>, n_removed long, kept binary"
