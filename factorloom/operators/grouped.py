@@ -4,23 +4,21 @@ These are the extension points for logic that Spark's expressions cannot state.
 its whole group in one task, so choose keys with bounded groups, such as a company's monthly
 history.
 
-Spark shuffles and sorts the groups. They then reach Python many to an Arrow batch, because
-``applyInPandas`` spends milliseconds on every group and a panel has very many short ones.
+Each group is converted to pandas on its own, so none can affect another. A whole-number column
+that has nulls arrives with pandas' nullable type, which keeps every value exact. In results, NaN
+becomes null.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -29,33 +27,26 @@ from factorloom.operators.skew import fan_out
 # Send the functions below with their tasks, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_OPENS_GROUP = "_opens_group"
+_Columns = pd.DataFrame | Mapping[str, Sequence[Any]]
 
 
 def grouped_apply(
     df: DataFrame,
     by: Sequence[str],
-    function: Callable[..., pd.DataFrame | Mapping[str, Sequence[Any]]],
+    function: Callable[..., _Columns],
     schema: StructType | str,
     order: str | None = None,
     **arguments: Any,
 ) -> DataFrame:
     """Call ``function(group, **arguments)``, which returns any number of rows in ``schema``.
 
-    The rows come as a pandas frame or, which is several times cheaper, as a dict of columns. As
-    always in pandas, a whole-number column that has nulls may arrive as floats.
+    The rows come as a pandas frame or, which is several times cheaper, as a dict of columns.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    names = schema.names
 
-    def process(rows: pa.Table, groups: list[slice]) -> dict[str, Any]:
-        table = rows.to_pandas()
-        results = (function(table.iloc[g].reset_index(drop=True), **arguments) for g in groups)
-        pieces = [[np.asarray(result[name]) for name in names] for result in results]
-        if any(len(column) != len(piece[0]) for piece in pieces for column in piece):
-            raise ValueError("the function returned columns of different lengths")
-        found = [piece for piece in pieces if len(piece[0])]
-        return dict.fromkeys(names, ()) | dict(zip(names, map(np.concatenate, zip(*found))))
+    def process(group: pa.Table) -> _Columns:
+        rows = pd.DataFrame({name: _values(group[name]) for name in group.column_names})
+        return function(rows, **arguments)
 
     return _map_groups(df, by, order, process, schema)
 
@@ -77,16 +68,12 @@ def grouped_transform(
     fields = {field.name: field for field in df.schema}
     fields |= {c + suffix: StructField(c + suffix, DataType.fromDDL(dtype)) for c in columns}
 
-    def transform(series: pd.Series) -> np.ndarray:
-        values = function(series)
-        if len(values) != len(series):
-            raise ValueError(f"got {len(values)} values of {series.name} for {len(series)} rows")
-        return np.asarray(values)
-
-    def process(rows: pa.Table, groups: list[slice]) -> dict[str, Any]:
-        output = dict(zip(rows.column_names, rows.columns))
+    def process(group: pa.Table) -> _Columns:
+        output = dict(zip(group.column_names, group.columns))
         for name in columns:
-            output[name + suffix] = np.concatenate([*map(transform, _series(rows, name, groups))])
+            values = output[name + suffix] = function(_series(group, name))
+            if len(values) != len(group):
+                raise ValueError(f"got {len(values)} values of {name} for {len(group)} rows")
         return output
 
     return _map_groups(df, by, order, process, StructType(list(fields.values())))
@@ -104,10 +91,9 @@ def grouped_reduce(
     """Reduce each group to one value of ``dtype``; ``function`` gets one series per column."""
     schema = StructType([*(df.schema[k] for k in by), StructField(name, DataType.fromDDL(dtype))])
 
-    def process(rows: pa.Table, groups: list[slice]) -> dict[str, Any]:
-        firsts = [group.start for group in groups]
-        values = map(function, *(_series(rows, column, groups) for column in columns))
-        return {key: rows[key].take(firsts) for key in by} | {name: list(values)}
+    def process(group: pa.Table) -> _Columns:
+        value = function(*(_series(group, column) for column in columns))
+        return {key: group[key][:1] for key in by} | {name: [value]}
 
     needed = df.select(*dict.fromkeys([*by, order, *columns]))
     return _map_groups(needed, by, order, process, schema)
@@ -117,39 +103,30 @@ def _map_groups(
     df: DataFrame,
     by: Sequence[str],
     order: str | None,
-    process: Callable[[pa.Table, list[slice]], dict[str, Any]],
+    process: Callable[[pa.Table], _Columns],
     schema: StructType,
 ) -> DataFrame:
-    """Give ``process`` runs of whole, ordered groups; it returns the output columns by name."""
+    """Give ``process`` each group in order; it returns the output columns by name."""
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches):
-            edges = [*np.flatnonzero(rows[_OPENS_GROUP]), len(rows)]
-            output = process(rows.drop_columns(_OPENS_GROUP), [slice(*e) for e in pairwise(edges)])
-            arrays = [_to_arrow(output[field.name], field.type) for field in arrow_schema]
-            yield from pa.table(arrays, schema=arrow_schema).to_batches()
-
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(order or by[0]))
-    return fan_out(df, by).withColumn(_OPENS_GROUP, position == 1).mapInArrow(run, schema)
-
-
-def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The same rows, re-cut so that no group straddles two pieces."""
-    unfinished = []
-    for batch in batches:
-        openings = np.flatnonzero(batch[_OPENS_GROUP])
-        if openings.size and (unfinished or openings[-1] > 0):
-            yield pa.Table.from_batches([*unfinished, batch[: openings[-1]]])
-            unfinished, batch = [], batch[openings[-1] :]
-        unfinished.append(batch)
-    if unfinished:
-        yield pa.Table.from_batches(unfinished)
-
-
-def _series(rows: pa.Table, name: str, groups: list[slice]) -> Iterator[pd.Series]:
-    values = rows[name].to_pandas().values
-    return (pd.Series(values[group], name=name, copy=True) for group in groups)
+    def run(group: pa.Table) -> pa.Table:
+        output = process(group.sort_by(order, null_placement="at_start") if order else group)
+        if not any(len(output[name]) for name in output):
+            return arrow_schema.empty_table()
+        arrays = [_to_arrow(output[field.name], field.type) for field in arrow_schema]
+        return pa.table(arrays, schema=arrow_schema)
+
+    return fan_out(df, by).groupBy(*by).applyInArrow(run, schema)
+
+
+def _series(group: pa.Table, name: str) -> pd.Series:
+    return pd.Series(_values(group[name]), name=name, copy=True)
+
+
+def _values(column: pa.ChunkedArray) -> Any:
+    if pa.types.is_integer(column.type) and column.null_count:
+        return pd.arrays.IntegerArray(column.fill_null(0).to_numpy(), column.is_null().to_numpy())
+    return column.to_pandas() if pa.types.is_temporal(column.type) else column.to_numpy()
 
 
 def _to_arrow(values: Any, dtype: pa.DataType) -> pa.Array | pa.ChunkedArray:

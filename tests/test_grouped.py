@@ -1,6 +1,7 @@
 """User functions on groups."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from factorloom.operators.grouped import grouped_apply, grouped_reduce, grouped_transform
@@ -56,3 +57,20 @@ def test_reduce_returns_the_declared_type(rows):
 
     reduced = grouped_reduce(rows, ["g"], "t", ["t", "x"], describe, "text", "string")
     assert reduced.orderBy("g").collect() == [(None, "[1] 1"), ("a", "[1, 2, 3] 2")]
+
+
+def test_groups_in_one_partition_equal_a_serial_loop(spark):
+    def labels(values):
+        return [np.nan if pd.isna(value) else str(value) for value in values]
+
+    groups = {1: [BIG, 10001], 2: [None, BIG, 10001], 3: [10001]}
+    values = [(g, t, value) for g, own in groups.items() for t, value in enumerate(own)]
+    texts = [(g, t, None if value is None else str(value)) for g, t, value in values]
+    rows = frame(spark, "g int, t int, v long", values)
+    with setting(spark, "spark.sql.shuffle.partitions", 1):
+        same = grouped_apply(rows, ["g"], lambda group: group, rows.schema, "t")
+        assert same.orderBy("g", "t").collect() == values
+        written = grouped_transform(rows, ["g"], "t", ["v"], labels, dtype="string")
+        assert written.orderBy("g", "t").collect() == texts
+        first = grouped_reduce(rows, ["g"], "t", ["v"], lambda v: labels(v)[0], "v", "string")
+        assert first.orderBy("g").collect() == [(1, str(BIG)), (2, None), (3, "10001")]
