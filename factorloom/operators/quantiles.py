@@ -28,7 +28,7 @@ from factorloom.functions.aggregates import sum_or_zero
 from factorloom.functions.numeric import positive
 from factorloom.operators.reshape import to_long
 from factorloom.operators.selection import null_non_finite
-from factorloom.operators.skew import group_key, hot_keys
+from factorloom.operators.skew import group_key, hot_keys, salted_join
 from factorloom.session import group_row_limit, materialize
 
 # First cells are 1/32 of a doubling wide, and a cell is split into this many even parts. A double
@@ -62,7 +62,7 @@ def step_quantiles(
     without a positive weight are ignored, and a quantile is null if none is left.
 
     With a ``tolerance``, the rows below a result may hold up to that share more than the level.
-    Large groups then usually need one pass in place of two or three.
+    Groups of every size are then read off a histogram, usually in one pass.
     """
     goals = {}
     for name, (level, weight) in quantiles.items():
@@ -195,7 +195,7 @@ def _reach_goals(
         *(positive(weight).alias(weight) for weight in own_weights),
     )
     weights = ["_rows", *own_weights]
-    if not by or hot_keys(rows, by) is not None:
+    if tolerance or not by or hot_keys(rows, by) is not None:
         rows = _condense(rows, by, weights, list(goals.values()), tolerance)
     found = (F.min(F.when(g.is_met(), F.col("_value"))).alias(name) for name, g in goals.items())
     return (
@@ -229,6 +229,8 @@ def _condense(
 ) -> DataFrame:
     """Cells that give the same quantiles as ``rows``. A cell spans ``_low`` to ``_value``."""
     limit = group_row_limit(rows.sparkSession)
+    # Splitting a small cell into its values saves passes, but would let the limit move an estimate.
+    small = 0 if tolerance else limit
 
     def summarize(members: DataFrame, *cell: Column) -> DataFrame:
         return (
@@ -256,8 +258,8 @@ def _condense(
         if count == 0:
             return settled
         members = _members(rows, coarse, by, broadcast=count <= limit)
-        cells = settled.unionByName(summarize(members, F.col("_from"), _part(limit)))
-        if most_rows <= limit:
+        cells = settled.unionByName(summarize(members, F.col("_from"), _part(small)))
+        if most_rows <= small:
             return cells
 
 
@@ -270,12 +272,12 @@ def _members(rows: DataFrame, cells: DataFrame, by: Sequence[str], broadcast: bo
         F.col("_value").alias("_to"),
         F.col("_rows").alias("_size"),
     )
-    return rows.join(
-        F.broadcast(ranges) if broadcast else ranges,
-        (group_key(by) == F.col("_group"))
-        & (_magnitude("_value") == F.col("_magnitude"))
-        & F.col("_value").between(F.col("_from"), F.col("_to")),
-    )
+    keys = {"_group": group_key(by), "_magnitude": _magnitude("_value")}
+    if broadcast:
+        paired = rows.withColumns(keys).join(F.broadcast(ranges), list(keys))
+    else:
+        paired = salted_join(rows.withColumns(keys), ranges, list(keys), "inner")
+    return paired.where(F.col("_value").between(F.col("_from"), F.col("_to")))
 
 
 def _magnitude(value: str) -> Column:
@@ -284,7 +286,7 @@ def _magnitude(value: str) -> Column:
     return F.coalesce(3 * steps + F.signum(value).cast("long"), F.lit(0))
 
 
-def _part(limit: int) -> Column:
+def _part(small: int) -> Column:
     """Where a row goes when its cell is split: its own value, or an even part of a large cell."""
     share = (F.col("_value") - F.col("_from")) / (F.col("_to") - F.col("_from"))
-    return F.when(F.col("_size") <= limit, F.col("_value")).otherwise(F.floor(share * _PARTS))
+    return F.when(F.col("_size") <= small, F.col("_value")).otherwise(F.floor(share * _PARTS))

@@ -16,7 +16,8 @@ from factorloom.operators.quantiles import (
     step_quantiles,
     weighted_quantiles,
 )
-from tests.support import frame
+from factorloom.session import GROUP_ROW_LIMIT
+from tests.support import frame, setting
 
 SCHEMA = "g int, x double, w double"
 QUARTILES = percent_levels([0, 25, 50, 75, 100])
@@ -104,6 +105,18 @@ def test_estimates_stay_within_their_tolerance(spark, awkward_groups, either_rou
             assert low <= row[name] <= high
 
 
+def test_estimates_depend_on_neither_the_row_limit_nor_other_groups(spark):
+    def estimates(sizes, limit):
+        groups = {g: [(1 + i / 1000, 1) for i in range(size)] for g, size in enumerate(sizes)}
+        with setting(spark, GROUP_ROW_LIMIT, limit):
+            found = weighted_quantiles(as_frame(spark, groups), ["g"], "x", LEVELS, "w", 0.1)
+            return sorted(found.collect())
+
+    wanted = estimates([50, 400, 900], 100_000)
+    assert wanted == estimates([50, 400, 900], 500) == estimates([50, 400, 900], 2)
+    assert wanted[:2] == estimates([50, 400], 500)
+
+
 def test_an_empty_table_has_null_quantiles_and_no_groups(spark):
     empty = frame(spark, SCHEMA, [])
     assert tuple(weighted_quantiles(empty, [], "x", {"m": 0.5}, "w").first()) == (0, None)
