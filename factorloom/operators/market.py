@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.aggregates import sum_or_zero, weighted_mean
@@ -114,16 +114,22 @@ def small_firm_cap_share(
     breakpoints = size_quantiles(panel, percents, month=month)
     names = dict(zip(percents, percent_levels(percents)))
 
-    shares = []
-    for name in names.values():
-        small = cap <= F.col(name) + F.abs(name) * _INTERPOLATION_SLACK
-        share = F.struct(
+    def share(name: str, slack: float) -> Column:
+        small = cap <= F.col(name) + F.abs(name) * slack
+        return F.struct(
             F.max(name).alias("breakpoint"),
             F.count_if(small).alias("n_small"),
             (F.count_if(small) / F.count("*")).alias("count_share"),
             F.try_divide(sum_or_zero(F.when(small, cap)), F.sum(cap)).alias("cap_share"),
         )
-        shares.append(share.alias(name))
+
+    def is_a_cap(name: str) -> Column:
+        return F.bool_or((cap == F.col(name)) & (F.col("exchange_code") == MAIN_EXCHANGE))
+
+    shares = (
+        F.when(is_a_cap(n), share(n, 0)).otherwise(share(n, _INTERPOLATION_SLACK)).alias(n)
+        for n in names.values()
+    )
     months = (
         attach_series(companies, breakpoints)
         .dropna(subset="n_companies")

@@ -52,8 +52,8 @@ def with_trailing_moments(
     growing frames that cost one step per row.
     """
     day, length = F.unix_date(timeline.order), far - near + 1
-    own_block, frame_block = F.floor(day / length), F.floor((day - near + 1) / length)
-    blocks = F.sequence(F.least(frame_block, own_block), own_block + 1)
+    own_block, frame_block = F.floor(day / length), F.floor((day - near) / length)
+    blocks = F.sequence(frame_block, own_block + 1)
     rows = df.repartition(*timeline.by).withColumn("_block", F.explode(blocks))
 
     block = Window.partitionBy(*timeline.by, "_block")

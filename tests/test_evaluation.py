@@ -72,6 +72,13 @@ def test_trailing_moments_match_a_refit_per_row(spark, ragged_rows, far, near):
     np.testing.assert_allclose(got, slopes, rtol=1e-9)
 
 
+def test_a_frame_that_ends_on_the_last_day_of_a_block_is_whole(spark):
+    rows = [(1, month_end(1960, month), float(month), 1.0) for month in range(1, 121)]
+    series = frame(spark, FACTOR_MONTHS, rows)
+    found = with_trailing_moments(series, "factor", "next_ret", "m", SERIES, far=1826, near=0)
+    assert column(found.withColumn("n", Moments("m").n), "n")[-1] == 61
+
+
 def test_later_rows_never_change_an_earlier_forecast(spark, ragged_rows):
     series, cut = frame(spark, FACTOR_MONTHS, ragged_rows), ragged_rows[100][1]
     future = F.col("month_end") >= cut
