@@ -14,7 +14,7 @@ from factorloom.operators.market import prepare_index_series
 from factorloom.operators.portfolios import STANDARD_SORT, SortRules
 from factorloom.operators.selection import null_non_finite
 from factorloom.operators.three_pass import STANDARD_FILTER, FilterRules
-from factorloom.plans import build, deliveries, studies
+from factorloom.plans import build, deliveries, panels, studies
 from factorloom.plans.reports import log
 from factorloom.queries.catalog import all_queries
 from factorloom.session import build_session
@@ -56,7 +56,7 @@ def _build(options: argparse.Namespace, store: TableStore) -> None:
     """Clean the vendor extracts and merge them. One that is left out is taken as last built."""
     securities = filings = None
     if options.corrected:
-        securities = store.read(deliveries.EXTRACT).select(*schemas.SECURITY_MONTHS.names)
+        securities = deliveries.corrected_extract(store)
     elif options.securities is not None:
         securities = deliveries.read_extract(store, "security_months", options.securities)
     if options.fundamentals is not None:
@@ -66,18 +66,24 @@ def _build(options: argparse.Namespace, store: TableStore) -> None:
 
 def _correct(options: argparse.Namespace, store: TableStore) -> None:
     """Merge the vendor's correction messages into the stored security extract."""
-    if options.securities is not None:
-        extract = deliveries.read_extract(store, "security_months", options.securities)
-        deliveries.run_store_extract(extract, store)
-    updates = store.spark.read.schema(schemas.SECURITY_UPDATES).parquet(options.updates)
-    deliveries.run_corrections(updates, store)
+    deliveries.run_corrections(_delivery(options, store), store)
+
+
+def _refresh(options: argparse.Namespace, store: TableStore) -> None:
+    """Carry corrections through a finished build, and compare the panel before and after."""
+    store.write("refreshed_months", build.run_refresh(_delivery(options, store), store))
+
+
+def _explore(options: argparse.Namespace, store: TableStore) -> None:
+    """Look up tickers in the built panel, and describe the sizes of its companies."""
+    panels.run_exploration(store, options.tickers, options.date).show()
 
 
 def _momentum(options: argparse.Namespace, store: TableStore) -> None:
-    """Compare three long/short portfolios on a signal."""
-    panel = _table(store, options.panel, build.MERGED)
-    comparison = studies.momentum_study(panel, options.signal, SortRules(options.min_count))
-    store.write(f"{options.signal}_portfolios", comparison)
+    """Store the holdings and returns of three long/short portfolios on a signal."""
+    panel, signal = _table(store, options.panel, build.MERGED), options.signal
+    studies.run_portfolio_study(panel, store, signal, SortRules(options.min_count), options.lag)
+    store.write(f"{signal}_attribution", studies.stored_attribution(store, signal))
 
 
 def _forecast(options: argparse.Namespace, store: TableStore) -> None:
@@ -104,6 +110,14 @@ def _query(options: argparse.Namespace, store: TableStore) -> None:
     store.write(options.name, all_queries()[options.name](store.spark, options.data)).show()
 
 
+def _delivery(options: argparse.Namespace, store: TableStore) -> DataFrame:
+    """The correction messages, after storing the extract to start from if one is named."""
+    if options.securities is not None:
+        extract = deliveries.read_extract(store, "security_months", options.securities)
+        deliveries.run_store_extract(extract, store)
+    return store.spark.read.schema(schemas.SECURITY_UPDATES).parquet(options.updates)
+
+
 def _table(store: TableStore, path: str | None, default: str) -> DataFrame:
     return null_non_finite(store.read(default) if path is None else store.spark.read.parquet(path))
 
@@ -126,13 +140,18 @@ def _parser() -> argparse.ArgumentParser:
     option("--corrected", action="store_true", help="use the extract that 'correct' has stored")
     option("--fundamentals", help=_EXTRACT_HELP)
 
-    option = command("correct", _correct)
-    option("--updates", required=True, help="a Parquet table of messages")
-    option("--securities", help=f"an extract to start from: {_EXTRACT_HELP}")
+    for option in (command("correct", _correct), command("refresh", _refresh)):
+        option("--updates", required=True, help="a Parquet table of messages")
+        option("--securities", help=f"the first time, the extract to start from: {_EXTRACT_HELP}")
+
+    option = command("explore", _explore)
+    option("--tickers", nargs="+", help="the tickers to look up; without it, all")
+    option("--date", type=date, default=panels.SNAPSHOT, help="month of the largest companies")
 
     option = command("momentum", _momentum)
     option("--panel", help=_PANEL_HELP)
     option("--signal", default="momentum", help="momentum, or any column of the panel")
+    option("--lag", type=int, help="rows to lag the signal: 1 for a panel column, 0 for momentum")
     option("--min-count", type=int, default=STANDARD_SORT.min_count, help="stocks a month needs")
 
     option = command("forecast", _forecast)
@@ -140,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--panel", help=_PANEL_HELP)
     option("--companies", type=int, default=STANDARD_FILTER.universe, help="size of the universe")
     option("--years", type=float, default=STANDARD_FILTER.years, help="length of the window")
-    option("--before", type=date, default=STANDARD_FILTER.before, help="where the sample ends")
+    option("--before", type=date, help="where the sample ends; without it, with the panel")
 
     option = command("timing", _timing)
     option("--series", help="Parquet factor series to use in place of the store's own")

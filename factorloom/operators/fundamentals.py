@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -50,9 +50,9 @@ def linked_filings(extract: DataFrame) -> DataFrame:
     return typed_filings(extract).dropna(subset=PANEL_KEY)
 
 
-def best_filings(filings: DataFrame) -> DataFrame:
+def best_filings(filings: DataFrame, **extras: Column) -> DataFrame:
     """The most complete filing of each company and quarter, its flows still year-to-date."""
-    return dedupe_least_missing(filings, PANEL_KEY)
+    return dedupe_least_missing(filings, PANEL_KEY, **extras)
 
 
 def company_quarterly_flows(filings: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def company_quarterly_flows(filings: DataFrame) -> DataFrame:
 
 def clean_fundamentals(extract: DataFrame) -> DataFrame:
     """One row per company and quarter, with quarterly in place of year-to-date cash flows."""
-    filings = colocate(linked_filings(extract), ["company_id"])
+    filings = linked_filings(colocate(extract.where(F.isnotnull("lpermco")), ["lpermco"]))
     return company_quarterly_flows(best_filings(filings))
 
 
@@ -145,10 +145,10 @@ def lost_quarters(panel: DataFrame, fundamentals: DataFrame) -> DataFrame:
     return lost.select(*PANEL_KEY, reason.alias("reason"))
 
 
-def reconcile_market_cap(merged: DataFrame) -> DataFrame:
+def reconcile_market_cap(merged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Both sources' market caps side by side, with the logarithm of their ratio."""
     market, filed = F.col("market_cap"), F.col("fund_market_cap")
     log_ratio = F.when((market > 0) & (filed > 0), F.log(market / filed))
     return merged.select(
-        *PANEL_KEY, "company_name", "ticker", market, filed, log_ratio.alias("log_ratio")
+        *PANEL_KEY, "company_name", "ticker", *keep, market, filed, log_ratio.alias("log_ratio")
     )

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from factorloom.functions.aggregates import sum_or_zero
 from factorloom.operators.reshape import union_labelled
-from factorloom.operators.skew import MAX_BROADCAST_KEYS, salted_join
+from factorloom.operators.skew import MAX_BROADCAST_KEYS, key_counts, salted_join
 from factorloom.session import materialize
 from factorloom.sources.schemas import PANEL_KEY
 
@@ -25,6 +26,14 @@ def join_panels(
     return salted_join(left, right, keys, "left", many_to_many=True)
 
 
+def joined_row_count(
+    left: DataFrame, right: DataFrame, keys: Sequence[str] = PANEL_KEY
+) -> DataFrame:
+    """How many rows :func:`join_panels` gives, from the keys' counts and without forming them."""
+    pairs = F.col("n_left") * F.greatest("n_right", F.lit(1))
+    return key_counts(left, right, keys).agg(sum_or_zero(pairs).alias("n_rows"))
+
+
 def attach_series(panel: DataFrame, series: DataFrame, on: str = "month_end") -> DataFrame:
     """Left-join a series with one row per month. The calendar bounds it, so it is broadcast."""
     added = [name for name in series.columns if name != on]

@@ -27,7 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.aggregates import sum_or_zero
+from factorloom.functions.aggregates import sum_or_zero, top_row, weighted_mean
 from factorloom.functions.dates import shift_months
 from factorloom.functions.numeric import positive, winsorize
 from factorloom.functions.series import COMPANY, Timeline
@@ -150,6 +150,35 @@ def compare_portfolios(returns: DataFrame) -> DataFrame:
     return to_wide(growth, _MONTH, "scheme", "growth", SCHEMES)
 
 
+def attribute_returns(holdings: DataFrame, returns: DataFrame, cumulative: DataFrame) -> DataFrame:
+    """Per month, scheme and side with holdings: its part of the return, its size and its top stock.
+
+    The arguments are the results of :func:`build_portfolios`, :func:`portfolio_returns` and
+    :func:`compare_portfolios`.
+    """
+    held = {
+        scheme: F.struct(*(F.col(f"{scheme}_{c}").alias(c) for c in ("weight", "contribution")))
+        for scheme in SCHEMES
+    }
+    weight, keys = F.col("weight"), ["month_end", "scheme"]
+    top = top_row([-F.abs(weight)], ["company_id", "weight"])
+    sides = (
+        to_long(holdings, [*PANEL_KEY, "lagged_cap"], held, "scheme", "held")
+        .select("*", "held.*")
+        .where(weight != 0)
+        .groupBy(*keys, F.when(weight > 0, "long").otherwise("short").alias("side"))
+        .agg(
+            F.count("*").alias("n_stocks"),
+            sum_or_zero("contribution").alias("contribution"),
+            weighted_mean("lagged_cap", F.abs(weight)).alias("mean_cap"),
+            top["company_id"].alias("top_company_id"),
+            top["weight"].alias("top_weight"),
+        )
+    )
+    growth = to_long(cumulative, _MONTH, {s: s for s in SCHEMES}, "scheme", "cum_log_ret")
+    return sides.join(F.broadcast(returns.select(*keys, "ret").join(growth, keys)), keys)
+
+
 def quantile_portfolios(
     stocks: DataFrame, signal: str, buckets: int = 10, rules: SortRules = STANDARD_SORT
 ) -> DataFrame:

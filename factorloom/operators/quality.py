@@ -84,9 +84,12 @@ def distinct_profile(df: DataFrame, keys: Sequence[str], columns: Sequence[str])
 
 
 def continuity_report(
-    df: DataFrame, max_months: int = 1, timeline: Timeline = COMPANY
+    df: DataFrame, max_months: int = 1, timeline: Timeline = COMPANY, repeats: bool = False
 ) -> DataFrame:
-    """Per entity, the span of its history and how many steps in it exceed ``max_months``."""
+    """Per entity, the span of its history and how many steps in it exceed ``max_months``.
+
+    With ``repeats`` the same pass counts the rows that repeat a month, as ``n_repeats``.
+    """
     return (
         df.withColumn("_step", timeline.step())
         .groupBy(*timeline.by)
@@ -96,6 +99,7 @@ def continuity_report(
             F.max(timeline.order).alias("last_month"),
             F.max("_step").alias("max_step"),
             F.count_if(F.col("_step") > max_months).alias("n_gaps"),
+            *([F.count_if(F.col("_step") == 0).alias("n_repeats")] if repeats else []),
         )
         .withColumn("is_continuous", F.col("n_gaps") == 0)
     )
@@ -144,10 +148,28 @@ def approx_distinct_counts(
     return df.groupBy(*by).agg(F.count("*").alias("n_rows"), *estimates)
 
 
-def table_shape(tables: Mapping[str, DataFrame], label: str = "stage") -> DataFrame:
-    """The rows, columns and cells of each named table."""
+def compare_versions(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Per key of either version of a table: its ``status``, ``columns``, and their old values."""
+    before = old.select(*keys, F.struct(*columns).alias("old"))
+    after = new.select(*keys, F.struct(*columns).alias("new"))
+    status = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("kept")
+    earlier = (F.col("old")[name].alias(f"old_{name}") for name in columns)
+    both = after.join(before, list(keys), "full")
+    return both.select(*keys, status.alias("status"), "new.*", *earlier)
+
+
+def table_shape(
+    tables: Mapping[str, DataFrame], label: str = "stage", **known: DataFrame
+) -> DataFrame:
+    """The rows, columns and cells of each named table.
+
+    ``known`` gives, as a single value each, the row counts of tables that are dear to compute.
+    """
+    counts = {name: df.agg(F.count("*")) for name, df in tables.items()} | known
     shapes = {
-        name: df.agg(F.count("*").alias("n_rows"), F.lit(len(df.columns)).alias("n_columns"))
+        name: counts[name].toDF("n_rows").withColumn("n_columns", F.lit(len(df.columns)))
         for name, df in tables.items()
     }
     return union_labelled(label, shapes).withColumn("n_cells", F.col("n_rows") * F.col("n_columns"))

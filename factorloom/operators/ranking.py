@@ -16,20 +16,25 @@ from factorloom.operators.selection import slice_panel
 from factorloom.operators.skew import salt
 
 
-def top_row_per_group(df: DataFrame, by: Sequence[str], rank: Sequence[ColumnOrName]) -> DataFrame:
+def top_row_per_group(
+    df: DataFrame, by: Sequence[str], rank: Sequence[ColumnOrName], **extras: Column
+) -> DataFrame:
     """Each group's whole first row by ``rank``: ascending, nulls last, ties to the lowest values.
 
-    This is an aggregation, so it works on streams and on groups of any size.
+    This is an aggregation, so it works on streams and on groups of any size. ``extras`` are
+    further named aggregates of the group.
     """
     others = [name for name in df.columns if name not in by]
-    best = df.groupBy(*by).agg(top_row(rank, others).alias("_best"))
-    return best.select(*(name if name in by else f"_best.{name}" for name in df.columns))
+    aggregates = {"_best": top_row(rank, others), **extras}
+    best = df.groupBy(*by).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return best.select(*(name if name in by else f"_best.{name}" for name in df.columns), *extras)
 
 
-def dedupe_least_missing(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def dedupe_least_missing(df: DataFrame, keys: Sequence[str], **extras: Column) -> DataFrame:
     """The most complete row of each key, with its number of nulls as ``missing_count``."""
     missing = row_null_count([name for name in df.columns if name not in keys])
-    return top_row_per_group(df.withColumn("missing_count", missing), keys, ["missing_count"])
+    counted = df.withColumn("missing_count", missing)
+    return top_row_per_group(counted, keys, ["missing_count"], **extras)
 
 
 def top_per_group(

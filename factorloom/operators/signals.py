@@ -67,6 +67,19 @@ def with_momentum(
     return with_lagged_cap(_cumulated(panel)).withColumn("momentum", momentum)
 
 
+def with_sorting_signal(panel: DataFrame, name: str, lag: int | None = None) -> DataFrame:
+    """Add ``lagged_cap`` and ``signal``: momentum or a column of the panel, ``lag`` rows earlier.
+
+    A panel's columns describe the end of their month, so sorting on them to earn that same month's
+    return would look ahead. Unless ``lag`` is given they are lagged by one row; momentum is not.
+    """
+    rows = int(name in panel.columns and name != "momentum") if lag is None else lag
+    if rows < 0:
+        raise ValueError("a signal cannot come from a later month")
+    signal = COMPANY.lag(name, rows) if rows else F.col(name)
+    return with_momentum(panel).withColumn("signal", signal)
+
+
 def with_moving_average_gap(panel: DataFrame, rows: int = 36, lag: int = 1) -> DataFrame:
     """Add the ``moving_average`` of ``cum_log_ret``, and the lagged gap to it as ``predictor``."""
     average = COMPANY.rolling_mean("cum_log_ret", rows)

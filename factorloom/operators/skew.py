@@ -36,7 +36,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n_left`` and ``n_right`` for each key of a join. Right rows with a null key meet nothing."""
+    """``n_left`` and ``n_right`` for each key of a join. A null key has no right rows."""
     sides = {True: left.select(*keys), False: right.select(*keys).dropna()}
     is_left = F.col("_is_left")
     return (

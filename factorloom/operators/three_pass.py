@@ -55,8 +55,8 @@ class FilterRules:
     """Length of the moving average that the predictor is measured from."""
     after: dt.date = dt.date(1930, 1, 31)
     """Targets lie strictly after this date."""
-    before: dt.date = dt.date(2018, 6, 30)
-    """The sample ends strictly before this date."""
+    before: dt.date | None = None
+    """The sample ends strictly before this date, or without one where the panel does."""
 
     @property
     def days(self) -> int:
@@ -302,7 +302,7 @@ def factor_on_date(
 ) -> DataFrame:
     """Explain one month's factor: one row per company behind it, with the factor on each."""
     day = dt.timedelta(days=1)
-    before = min(rules.before, date + day)
+    before = min(rules.before or dt.date.max, date + day)
     only_date = replace(rules, universe=companies, years=years, after=date - day, before=before)
     model = ThreePassFilter(panel, index, only_date)
 

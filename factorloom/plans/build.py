@@ -9,20 +9,20 @@ Each stage replaces one stored table and can be rerun on its own::
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from factorloom.operators import fundamentals, securities
-from factorloom.operators.joins import join_panels, merge_mixed_frequency
+from factorloom.operators.joins import join_panels, joined_row_count, merge_mixed_frequency
 from factorloom.operators.quality import (
     IntegrityError,
+    compare_versions,
     continuity_report,
-    require_unique,
     table_shape,
 )
 from factorloom.operators.signals import market_features
-from factorloom.plans.reports import log, report
+from factorloom.plans.deliveries import corrected_extract, run_corrections
+from factorloom.plans.reports import report
 from factorloom.session import materialize
 from factorloom.sources.schemas import PANEL_KEY
 from factorloom.sources.store import TableStore
@@ -34,6 +34,9 @@ MERGED = "merged"
 # The longest step, in months, that leaves no hole in each kind of history.
 MAX_STEP = {SECURITIES: 1, FUNDAMENTALS: 3}
 
+# What a refresh shows of each company-month.
+_COMPARED = ("ret", "market_cap", "cum_log_ret", "turnover", "book_equity")
+
 
 def run_build(
     security_extract: DataFrame | None, filing_extract: DataFrame | None, store: TableStore
@@ -49,6 +52,18 @@ def run_build(
     return run_merge(store.read(SECURITIES), store.read(FUNDAMENTALS), store)
 
 
+def run_refresh(updates: DataFrame, store: TableStore) -> DataFrame:
+    """Carry a delivery through a finished build, and compare the merged panel before and after.
+
+    The store must hold the extract that it was built from. The fundamentals are reused, and a
+    delivery without a dated message redoes nothing. After a stop, run it again.
+    """
+    old = new = store.read(MERGED)
+    if run_corrections(updates, store):
+        new = run_build(corrected_extract(store), None, store)
+    return compare_versions(old, new, PANEL_KEY, _COMPARED)
+
+
 def build_merged_panel(security_extract: DataFrame, filing_extract: DataFrame) -> DataFrame:
     """The result of :func:`run_build`, without its stored tables, checks and reports."""
     panel = materialize(securities.clean_securities(security_extract))
@@ -56,10 +71,15 @@ def build_merged_panel(security_extract: DataFrame, filing_extract: DataFrame) -
 
 
 def run_clean_securities(extract: DataFrame, store: TableStore) -> DataFrame:
-    """Store the company-month panel, and the companies with missing months beside it."""
-    rows, columns = securities.common_shares(extract).count(), len(extract.columns)
-    log.info("common shares: %d rows, %d columns, %d cells", rows, columns, rows * columns)
-    return _store_history(store, SECURITIES, securities.clean_securities(extract))
+    """Store the company-month panel, and beside it its gaps and the size of its input."""
+    common, seen = securities.common_shares(extract), Observation()
+    counted = common.observe(seen, F.count("*").alias("n_rows"))
+    stored = _store_history(store, SECURITIES, securities.clean_securities(counted))
+    # Spark may drop an observed step whose result is empty, so only then are the rows read again.
+    n_rows = common.count() if stored.isEmpty() else seen.get["n_rows"]
+    known = store.spark.range(n_rows, n_rows + 1, numPartitions=1)
+    store.write(f"{SECURITIES}_input", table_shape({"common_shares": common}, common_shares=known))
+    return stored
 
 
 def run_clean_fundamentals(extract: DataFrame, store: TableStore) -> DataFrame:
@@ -100,7 +120,8 @@ def run_prototype_merge(
     store.write("cap_weighted_companies", securities.collapse_cap_weighted(classes))
     filings = store.write("filer_quarters", fundamentals.filer_quarterly_flows(filing_extract))
     pairs = join_panels(classes, filings, lsuffix="_market")
-    sizes = table_shape({"share_classes": classes, "filings": filings, "pairs": pairs})
+    tables = {"share_classes": classes, "filings": filings, "pairs": pairs}
+    sizes = table_shape(tables, pairs=joined_row_count(classes, filings))
     store.write("class_filing_counts", sizes)
     return pairs
 
@@ -127,7 +148,22 @@ def _with_features_merged(panel: DataFrame, quarters: DataFrame) -> DataFrame:
 
 
 def _store_history(store: TableStore, name: str, history: DataFrame) -> DataFrame:
-    stored = store.write(name, history, check=partial(require_unique, keys=PANEL_KEY))
-    gaps = continuity_report(stored, MAX_STEP[name]).where("not is_continuous")
-    report(store, f"{name}_gaps", gaps, f"companies have gaps in their {name}")
-    return stored
+    """Publish a history unless a month repeats in it. The pass that checks also lists its gaps."""
+    seen = Observation()
+
+    def refuse_repeats(findings: DataFrame) -> None:
+        if not findings.isEmpty() and (company := seen.get["company"]) is not None:
+            raise IntegrityError(f"a month repeats in {name}, for example for company {company}")
+
+    def check(staged: DataFrame) -> None:
+        repeating = F.min(F.when(F.col("n_repeats") > 0, F.col("company_id"))).alias("company")
+        findings = (
+            continuity_report(staged, MAX_STEP[name], repeats=True)
+            .where("n_gaps + n_repeats > 0")
+            .observe(seen, repeating)
+            .drop("n_repeats")
+        )
+        what = f"companies have gaps in their {name}"
+        report(store, f"{name}_gaps", findings, what, check=refuse_repeats)
+
+    return store.write(name, history, check=check)

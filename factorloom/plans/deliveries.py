@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from factorloom.functions.parsing import to_month_end
 from factorloom.operators.corrections import apply_corrections, as_uncorrected, undated
 from factorloom.operators.securities import typed_securities
 from factorloom.plans.reports import report
@@ -16,6 +17,9 @@ REJECTED_LINES = "rejected_lines"
 EXTRACT = "security_extract"
 UNDATED_UPDATES = "undated_updates"
 
+# Every spelling of a readable date begins with its year.
+_BY_TRADE_YEAR = "coalesce(try_cast(left(ltrim(trade_date), 4) AS INT), 0)"
+
 _DELIVERED_COLUMNS = (
     *("line_id", "security_id", "company_id", "month_end", "share_code", "exchange_code"),
     *("company_name", "ticker", "share_class", "raw_price", "ret", "bid", "ask"),
@@ -43,16 +47,26 @@ def run_load_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     return store.write(DELIVERED, typed_securities(rows).select(*_DELIVERED_COLUMNS))
 
 
-def run_store_extract(extract: DataFrame, store: TableStore) -> DataFrame:
-    """Store the vendor's extract as the table that corrections are merged into."""
-    return store.write(EXTRACT, as_uncorrected(extract))
+def run_store_extract(extract: DataFrame, store: TableStore) -> None:
+    """Store the vendor's extract, by trade year, as the table that corrections are merged into."""
+    store.replace(EXTRACT, as_uncorrected(extract), _BY_TRADE_YEAR)
 
 
-def run_corrections(updates: DataFrame, store: TableStore) -> DataFrame:
+def run_corrections(updates: DataFrame, store: TableStore) -> set[int]:
     """Merge messages into the stored extract, and quarantine those without a readable date.
 
-    The table is replaced in one step, so a stop leaves either all of the messages applied or none.
+    Only the trade years that the messages name are read and rewritten; they are returned. They are
+    replaced in one step, so a stop leaves either all of the messages applied or none.
     """
     unusable = undated(updates).dropDuplicates(["update_id"])
-    report(store, UNDATED_UPDATES, unusable, "updates have no readable date", keys=["update_id"])
-    return store.write(EXTRACT, apply_corrections(store.read(EXTRACT), updates))
+    report(store, UNDATED_UPDATES, unusable, "updates have no readable date", key="update_id")
+    years = store.partitions_of(EXTRACT, updates.where(to_month_end("trade_date").isNotNull()))
+    if years:
+        corrected = apply_corrections(store.read(EXTRACT, years), updates)
+        store.replace(EXTRACT, corrected, _BY_TRADE_YEAR, years)
+    return years
+
+
+def corrected_extract(store: TableStore) -> DataFrame:
+    """The stored extract in the vendor's own columns."""
+    return store.read(EXTRACT).select(*SECURITY_MONTHS.names)

@@ -1,17 +1,31 @@
-"""Storing a panel so that it can be sliced both by month and by company."""
+"""Storing a panel so that it can be sliced, and exploring the one that the build stored."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.operators.fundamentals import reconcile_market_cap
+from factorloom.operators.joins import attach_series
+from factorloom.operators.market import size_quantiles
 from factorloom.operators.ranking import top_by_size
 from factorloom.operators.reshape import union_labelled
 from factorloom.operators.selection import null_non_finite, slice_panel
+from factorloom.operators.tickers import holder_histories, ticker_candidates
+from factorloom.plans.build import MERGED
 from factorloom.sources.store import TableStore
 
+SNAPSHOT = dt.date(2018, 1, 31)
+
+# Each table of size quantiles: whether it weighs by value, and what its median is called.
+_SIZE_TABLES = {
+    "size_quantiles": (False, "median_cap"),
+    "size_quantiles_weighted": (True, "weighted_median_cap"),
+}
+
 
 def write_panel(panel: DataFrame, store: TableStore, name: str) -> DataFrame:
     """Store a panel clustered by year and then by company.
@@ -32,3 +46,28 @@ def month_and_its_leader(store: TableStore, name: str, month_end: dt.date) -> Da
     if leader is not None:
         slices["company"] = slice_panel(panel, company_id=leader["company_id"])
     return union_labelled("slice_name", slices)
+
+
+def run_exploration(
+    store: TableStore, tickers: Sequence[str] | None = None, date: dt.date = SNAPSHOT
+) -> DataFrame:
+    """Store and return the history of each ticker's latest holder in the built panel.
+
+    It has both sources' market caps, and the market's median sizes in January of each year. The
+    tickers' candidate companies, the size quantiles and the largest companies on ``date`` are
+    stored as well. Without ``tickers``, all of the panel's are looked up.
+    """
+    panel = null_non_finite(store.read(MERGED))
+    requests = panel if tickers is None else panel.where(F.col("ticker").isin(list(tickers)))
+    candidates = store.write("ticker_candidates", ticker_candidates(requests, requests))
+    store.write("largest_companies", top_by_size(panel, date))
+
+    held = holder_histories(panel, candidates, lambda rows: rows)
+    histories = reconcile_market_cap(held, keep=["cum_log_ret", "turnover"])
+    histories = histories.select("ticker", *histories.drop("ticker").columns)
+    histories = histories.withColumn("year", F.year("month_end"))
+    for name, (by_value, median) in _SIZE_TABLES.items():
+        sizes = store.write(name, size_quantiles(panel, by_value=by_value))
+        medians = sizes.select(F.year("month_end"), "p50").toDF("year", median)
+        histories = attach_series(histories, medians, on="year")
+    return store.write("ticker_histories", histories.drop("year"))

@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from factorloom.sources.store import TableStore
+from factorloom.sources.store import TableStore, by_hash
 
 log = logging.getLogger("factorloom")
 
 
 def report(
-    store: TableStore, name: str, findings: DataFrame, what: str, keys: Sequence[str] = ()
+    store: TableStore,
+    name: str,
+    findings: DataFrame,
+    what: str,
+    key: str | None = None,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Store all of the findings as a table, and warn if there are any.
 
-    They replace those of earlier runs, or with ``keys`` are added to them.
+    With a ``key`` they are added to those of earlier runs. Otherwise they replace them, once they
+    pass ``check``.
     """
-    stored = store.upsert(name, findings, keys) if keys else store.write(name, findings)
-    count = stored.count()
-    if count:
+    if key is None:
+        stored = store.write(name, findings, check=check)
+    else:
+        stored = store.upsert(name, findings, [key], by_hash(store.spark, key))
+    if count := stored.count():
         log.warning("%d %s; see table %s", count, what, name)

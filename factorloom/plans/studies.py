@@ -16,13 +16,15 @@ from factorloom.operators.market import audit_index_coverage, missing_months
 from factorloom.operators.portfolios import (
     STANDARD_SORT,
     SortRules,
+    attribute_returns,
+    build_portfolios,
     compare_portfolios,
     portfolio_returns,
 )
 from factorloom.operators.quality import require_unique
 from factorloom.operators.securities import clean_securities
 from factorloom.operators.selection import filter_dates
-from factorloom.operators.signals import with_cumulative_return, with_momentum
+from factorloom.operators.signals import with_cumulative_return, with_momentum, with_sorting_signal
 from factorloom.operators.three_pass import STANDARD_FILTER, FilterRules, ThreePassFilter
 from factorloom.operators.windows import forward_fill
 from factorloom.plans.reports import report
@@ -41,10 +43,35 @@ SPLIT_SAMPLES = {"r2_full": None, "r2_through_2010": dt.date(2010, 12, 31)}
 
 
 def momentum_study(
-    panel: DataFrame, signal: str = "momentum", rules: SortRules = STANDARD_SORT
+    panel: DataFrame,
+    signal: str = "momentum",
+    rules: SortRules = STANDARD_SORT,
+    lag: int | None = None,
 ) -> DataFrame:
-    """Cumulative returns of the three portfolio schemes, on momentum or any column of the panel."""
-    return compare_portfolios(portfolio_returns(with_momentum(panel), signal, rules))
+    """Cumulative returns of the three portfolio schemes, on momentum or a lagged panel column."""
+    stocks = with_sorting_signal(panel, signal, lag)
+    return compare_portfolios(portfolio_returns(stocks, "signal", rules))
+
+
+def run_portfolio_study(
+    panel: DataFrame,
+    store: TableStore,
+    signal: str = "momentum",
+    rules: SortRules = STANDARD_SORT,
+    lag: int | None = None,
+) -> None:
+    """Replace the tables ``<signal>_holdings``, ``_returns`` and ``_portfolios`` (cumulative)."""
+    columns = (*PANEL_KEY, "company_name", "exchange_code", "ret", "lagged_cap", "signal")
+    stocks = materialize(with_sorting_signal(panel, signal, lag).select(*columns))
+    store.write(f"{signal}_holdings", build_portfolios(stocks, "signal", rules, ["company_name"]))
+    returns = store.write(f"{signal}_returns", portfolio_returns(stocks, "signal", rules))
+    store.write(f"{signal}_portfolios", compare_portfolios(returns))
+
+
+def stored_attribution(store: TableStore, signal: str = "momentum") -> DataFrame:
+    """Each month's return by long and short side, from the tables of a portfolio study."""
+    tables = (store.read(f"{signal}_{name}") for name in ("holdings", "returns", "portfolios"))
+    return attribute_returns(*tables)
 
 
 def research_panel(extract: DataFrame) -> DataFrame:

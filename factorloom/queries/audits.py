@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from factorloom.functions.parsing import to_day, to_number, to_whole_number
 from factorloom.operators import fundamentals, market, quality, securities
 from factorloom.operators.components import linked_groups
-from factorloom.operators.joins import merge_mixed_frequency
+from factorloom.operators.joins import merge_mixed_frequency, restrict_to_universe
 from factorloom.operators.reshape import union_labelled
 from factorloom.operators.selection import coerce_types
-from factorloom.operators.three_pass import STANDARD_FILTER, with_predictor
+from factorloom.operators.three_pass import with_predictor
 from factorloom.operators.tickers import holder_histories
 from factorloom.plans import build
-from factorloom.queries.inputs import company_quarters, extracts, index_series, merged_panel
+from factorloom.queries.inputs import STUDY_SAMPLE, extracts, index_series, merged_panel
 from factorloom.sources.schemas import FILING_NAMES, PANEL_KEY
 from factorloom.sources.tables import read_company_months, read_table
 
@@ -109,25 +109,28 @@ def reconcile_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_cap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sources' market caps over the history of each requested ticker's latest holder."""
-    filed_caps = company_quarters(spark, data_dir).select(*PANEL_KEY, "fund_market_cap")
-    histories = holder_histories(
-        read_company_months(spark, data_dir),
-        read_table(spark, data_dir, "ticker_requests"),
-        lambda panel: merge_mixed_frequency(panel, filed_caps),
-    )
+
+    def with_filed_caps(panel: DataFrame) -> DataFrame:
+        holders = panel.select(F.col("company_id").alias("lpermco"))
+        filings = restrict_to_universe(read_table(spark, data_dir, "fund_quarters"), holders)
+        quarters = fundamentals.with_fund_market_cap(fundamentals.clean_fundamentals(filings))
+        return merge_mixed_frequency(panel, quarters.select(*PANEL_KEY, "fund_market_cap"))
+
+    requests = read_table(spark, data_dir, "ticker_requests")
+    histories = holder_histories(read_company_months(spark, data_dir), requests, with_filed_caps)
     return fundamentals.reconcile_market_cap(histories)
 
 
 def missing_share_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each company lacks the forecasting predictor, and whether it has enough."""
-    rows = with_predictor(read_company_months(spark, data_dir))
+    rows = with_predictor(read_company_months(spark, data_dir), STUDY_SAMPLE)
     return quality.missing_share(rows, ["company_id"], "predictor")
 
 
 def audit_index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the forecasting sample whose market return is missing or implausible."""
     panel = read_company_months(spark, data_dir)
-    return market.audit_index_coverage(panel, index_series(spark, data_dir), STANDARD_FILTER.before)
+    return market.audit_index_coverage(panel, index_series(spark, data_dir), STUDY_SAMPLE.before)
 
 
 def panel_versus_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators.reshape import union_labelled
-from factorloom.plans import deliveries
+from factorloom.plans import build, deliveries
+from factorloom.queries.inputs import extracts
 from factorloom.sources.schemas import SECURITY_HEADER, SECURITY_MONTHS
 from factorloom.sources.store import TableStore
 from factorloom.sources.tables import read_table
@@ -28,8 +29,16 @@ def upsert_security_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored extract after the vendor's corrections and new months are merged into it."""
     store = TableStore.scratch(spark)
     deliveries.run_store_extract(read_table(spark, data_dir, "security_months"), store)
-    corrected = deliveries.run_corrections(read_table(spark, data_dir, "security_updates"), store)
-    return corrected.drop("received_at")
+    deliveries.run_corrections(read_table(spark, data_dir, "security_updates"), store)
+    return store.read(deliveries.EXTRACT).drop("received_at")
+
+
+def refresh_merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company-month of a built panel, before and after the corrections reach it."""
+    store, (securities, filings) = TableStore.scratch(spark), extracts(spark, data_dir)
+    deliveries.run_store_extract(securities, store)
+    build.run_build(securities, filings, store)
+    return build.run_refresh(read_table(spark, data_dir, "security_updates"), store)
 
 
 def append_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from factorloom.queries.build_sql import BUILD_MERGED_PANEL
 from factorloom.queries.inputs_sql import VENDOR_SECURITY_COLUMNS, each, month, number, whole
 
 READ_SECURITY_FILES = f"""
@@ -37,6 +38,16 @@ SELECT {each("{0}", VENDOR_SECURITY_COLUMNS)}, NULL
 FROM (SELECT *, {month("trade_date")} AS trade_month FROM security_months)
 ANTI JOIN winners USING (permno, trade_month)"""
 
+_COMPARED = ["ret", "market_cap", "cum_log_ret", "turnover", "book_equity"]
+
+REFRESH_MERGED_PANEL = f"""
+SELECT company_id, month_end,
+    CASE WHEN was.month_end IS NULL THEN 'added' WHEN now.month_end IS NULL THEN 'removed'
+        ELSE 'kept' END AS status,
+    {each("now.{0}", _COMPARED)}, {each("was.{0} AS old_{0}", _COMPARED)}
+FROM ({BUILD_MERGED_PANEL.replace("security_months", f"({UPSERT_SECURITY_UPDATES})")}) now
+FULL JOIN ({BUILD_MERGED_PANEL}) was USING (company_id, month_end)"""
+
 APPEND_DELIVERIES = """
 SELECT 'update' AS delivery, * FROM security_updates
 UNION ALL BY NAME

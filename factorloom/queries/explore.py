@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,13 @@ from factorloom.operators.quantiles import (
 )
 from factorloom.operators.reshape import to_long
 from factorloom.operators.signals import market_features
-from factorloom.plans.panels import month_and_its_leader, write_panel
+from factorloom.plans.build import run_build
+from factorloom.plans.panels import SNAPSHOT, month_and_its_leader, run_exploration, write_panel
+from factorloom.queries.inputs import extracts
 from factorloom.sources.schemas import PANEL_KEY
 from factorloom.sources.store import TableStore
 from factorloom.sources.tables import read_company_months, read_table
 
-SNAPSHOT = dt.date(2018, 1, 31)
-
 
 def store_and_slice_panel(
     spark: SparkSession, data_dir: str, date: dt.date = SNAPSHOT
@@ -77,6 +78,15 @@ def ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explore_built_panel(
+    spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """From a built panel: each ticker's latest holder, its two market caps and the median sizes."""
+    store = TableStore.scratch(spark)
+    run_build(*extracts(spark, data_dir), store)
+    return run_exploration(store, tickers)
+
+
 def size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each January's quantiles of company size on the main exchange."""
     return market.size_quantiles(read_company_months(spark, data_dir))

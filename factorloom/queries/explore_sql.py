@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from factorloom.queries.build_sql import MARKET_FEATURES
+from factorloom.queries.build_sql import BUILD_MERGED_PANEL, MARKET_FEATURES
 from factorloom.queries.inputs_sql import PANEL, PANEL_VALUES, each
 
 _PERCENTS = ["05", "10", "25", "50", "75", "90", "95", "99", "100"]
@@ -108,3 +108,20 @@ SELECT percent,
     (SELECT min(ret) FROM running WHERE 100 * held >= percent * total) AS by_cap,
     (SELECT min(ret) FROM running WHERE 100 * place >= percent * n) AS by_count
 FROM (SELECT unnest([0, {each("{0}", _PERCENTS)}]) AS percent)"""
+
+EXPLORE_BUILT_PANEL = f"""
+WITH built AS MATERIALIZED ({BUILD_MERGED_PANEL}), holders AS (
+    SELECT ticker, company_id, arg_max(company_name, month_end) AS company_name
+    FROM built WHERE ticker IS NOT NULL GROUP BY ticker, company_id
+    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY max(month_end) DESC, company_id) = 1
+)
+SELECT holders.ticker, company_id, built.month_end, holders.company_name, cum_log_ret, turnover,
+    market_cap, fund_market_cap,
+    CASE WHEN market_cap > 0 AND fund_market_cap > 0
+        THEN ln(market_cap / fund_market_cap) END AS log_ratio,
+    plain.p50 AS median_cap, weighted.p50 AS weighted_median_cap
+FROM holders JOIN built USING (company_id)
+LEFT JOIN ({SIZE_QUANTILES.replace("company_months", "built")}) plain
+    ON year(plain.month_end) = year(built.month_end)
+LEFT JOIN ({SIZE_QUANTILES_WEIGHTED.replace("company_months", "built")}) weighted
+    ON year(weighted.month_end) = year(built.month_end)"""

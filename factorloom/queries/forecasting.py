@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from factorloom.operators.market import missing_months
 from factorloom.operators.multi_factor import multi_factor_forecasts
 from factorloom.operators.three_pass import EstimationSample, FilterRules, ThreePassFilter
 from factorloom.plans import studies
-from factorloom.queries.inputs import index_series
+from factorloom.queries.inputs import STUDY_SAMPLE, index_series
 from factorloom.sources.store import TableStore
 from factorloom.sources.tables import read_company_months, read_table
 
@@ -26,53 +27,70 @@ def index_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_months(index_series(spark, data_dir))
 
 
-def forecast_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_inputs(
+    spark: SparkSession, data_dir: str, rules: FilterRules = STUDY_SAMPLE
+) -> DataFrame:
     """Each company's gap to its three-year moving average, beside the next market return."""
-    return three_pass.forecast_inputs(*_panel_and_index(spark, data_dir))
+    return three_pass.forecast_inputs(*_panel_and_index(spark, data_dir), rules)
 
 
-def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_calendar(
+    spark: SparkSession, data_dir: str, rules: FilterRules = STUDY_SAMPLE
+) -> DataFrame:
     """The months to forecast, with the bounds and size of each estimation window."""
-    return three_pass.forecast_calendar(read_company_months(spark, data_dir))
+    return three_pass.forecast_calendar(read_company_months(spark, data_dir), rules)
 
 
-def largest_universe(spark: SparkSession, data_dir: str, companies: int = 100) -> DataFrame:
+def largest_universe(
+    spark: SparkSession, data_dir: str, companies: int = 100, rules: FilterRules = STUDY_SAMPLE
+) -> DataFrame:
     """For every forecast month, the largest companies of its trailing five years."""
     panel = read_company_months(spark, data_dir)
-    return EstimationSample(panel, FilterRules(universe=companies)).universe
+    return EstimationSample(panel, replace(rules, universe=companies)).universe
 
 
-def time_series_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_series_loadings(
+    spark: SparkSession, data_dir: str, rules: FilterRules = STUDY_SAMPLE
+) -> DataFrame:
     """For every forecast month, how each large company's predictor moves with the market."""
-    loadings = ThreePassFilter(*_panel_and_index(spark, data_dir)).loadings()
+    loadings = ThreePassFilter(*_panel_and_index(spark, data_dir), rules).loadings()
     return loadings.select("target_month", "company_id", "n_obs", "loading")
 
 
-def cross_section_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_section_factors(
+    spark: SparkSession, data_dir: str, rules: FilterRules = STUDY_SAMPLE
+) -> DataFrame:
     """The factor that each forecast month's loadings imply for each of its training months."""
-    return ThreePassFilter(*_panel_and_index(spark, data_dir)).training_factors()
+    return ThreePassFilter(*_panel_and_index(spark, data_dir), rules).training_factors()
 
 
-def three_pass_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def three_pass_forecast(
+    spark: SparkSession, data_dir: str, rules: FilterRules = STUDY_SAMPLE
+) -> DataFrame:
     """Each month's market forecast from all three passes within its own window."""
-    return ThreePassFilter(*_panel_and_index(spark, data_dir)).forecasts()
+    return ThreePassFilter(*_panel_and_index(spark, data_dir), rules).forecasts()
 
 
-def multi_factor_three_pass(spark: SparkSession, data_dir: str, factors: int = 3) -> DataFrame:
+def multi_factor_three_pass(
+    spark: SparkSession, data_dir: str, factors: int = 3, rules: FilterRules = STUDY_SAMPLE
+) -> DataFrame:
     """Each month's market forecast from filters with one, two and more factors."""
-    return multi_factor_forecasts(*_panel_and_index(spark, data_dir), factors)
+    return multi_factor_forecasts(*_panel_and_index(spark, data_dir), factors, rules)
 
 
-def factor_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_history(
+    spark: SparkSession, data_dir: str, rules: FilterRules = STUDY_SAMPLE
+) -> DataFrame:
     """The stored factor series, with companies chosen and loadings refitted every month."""
-    store = TableStore.scratch(spark)
-    return studies.run_factor_history(*_panel_and_index(spark, data_dir), store).drop("series_id")
+    return _stored_factors(spark, data_dir, rules).drop("series_id")
 
 
-def extract_to_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_to_factor(
+    spark: SparkSession, data_dir: str, rules: FilterRules = STUDY_SAMPLE
+) -> DataFrame:
     """The factor series, all the way from the raw security extract and the index file."""
     panel = studies.research_panel(read_table(spark, data_dir, "security_months"))
-    return ThreePassFilter(panel, index_series(spark, data_dir)).factor_history()
+    return ThreePassFilter(panel, index_series(spark, data_dir), rules).factor_history()
 
 
 def factor_on_date(
@@ -87,29 +105,40 @@ def factor_on_date(
 
 
 def factor_universe_sweep(
-    spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = (100, 500, 1000)
+    spark: SparkSession,
+    data_dir: str,
+    sizes: tuple[int, ...] = (100, 500, 1000),
+    rules: FilterRules = STUDY_SAMPLE,
 ) -> DataFrame:
     """The factor and its forecast under several numbers of companies."""
-    return studies.universe_sweep(*_panel_and_index(spark, data_dir), sizes)
+    return studies.universe_sweep(*_panel_and_index(spark, data_dir), sizes, rules)
 
 
-def forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_study(
+    spark: SparkSession, data_dir: str, rules: FilterRules = STUDY_SAMPLE
+) -> DataFrame:
     """Market forecasts from the panel's factor, with their out-of-sample scores."""
     store = TableStore.scratch(spark)
-    return studies.run_forecast_study(*_panel_and_index(spark, data_dir), store).select(
+    return studies.run_forecast_study(*_panel_and_index(spark, data_dir), store, rules).select(
         *("month_end", "factor", "next_ret", "split_r2"),
         *("rolling_forecast", "expanding_forecast", "prior_mean", "r2_rolling", "r2_expanding"),
     )
 
 
-def panel_timing_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_timing_study(
+    spark: SparkSession, data_dir: str, rules: FilterRules = STUDY_SAMPLE
+) -> DataFrame:
     """Market timing against buy-and-hold, on the factor that the panel itself yields."""
-    store = TableStore.scratch(spark)
-    series = studies.run_factor_history(*_panel_and_index(spark, data_dir), store)
+    series = _stored_factors(spark, data_dir, rules)
     forecasts = evaluation.with_expanding_forecast(evaluation.complete_pairs(series))
     timed = evaluation.with_timing_performance(evaluation.with_timing_position(forecasts))
     return timed.select("month_end", "position", "strategy_cum", "hold_cum", "excess_cum")
 
 
+def _stored_factors(spark: SparkSession, data_dir: str, rules: FilterRules) -> DataFrame:
+    store = TableStore.scratch(spark)
+    return studies.run_factor_history(*_panel_and_index(spark, data_dir), store, rules)
+
+
 def _panel_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_company_months(spark, data_dir), index_series(spark, data_dir)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators.fundamentals import clean_fundamentals, fundamental_features
 from factorloom.operators.joins import merge_mixed_frequency
 from factorloom.operators.market import prepare_index_series
+from factorloom.operators.three_pass import FilterRules
 from factorloom.sources.schemas import INDEX_FILE, PANEL_KEY
 from factorloom.sources.tables import read_company_months, read_table
 from factorloom.sources.text import parse_whitespace
 
+# The ready-made forecasts stop where their index file has no next return to aim at.
+STUDY_SAMPLE = FilterRules(before=dt.date(2018, 6, 30))
+
 
 def extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw security extract and the raw filing extract."""

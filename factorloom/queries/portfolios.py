@@ -50,8 +50,8 @@ def momentum_holdings(
     min_count: int = STANDARD_SORT.min_count,
 ) -> DataFrame:
     """Each stock's monthly weight and return contribution under the three schemes."""
-    rules = SortRules(min_count=min_count)
-    return portfolios.build_portfolios(_stocks(spark, data_dir), signal, rules, ["company_name"])
+    stocks = signals.with_sorting_signal(read_company_months(spark, data_dir), signal)
+    return portfolios.build_portfolios(stocks, "signal", SortRules(min_count), ["company_name"])
 
 
 def momentum_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,18 @@ def momentum_study(
     return studies.momentum_study(panel, signal, SortRules(min_count=min_count))
 
 
+def momentum_attribution(
+    spark: SparkSession,
+    data_dir: str,
+    signal: str = "momentum",
+    min_count: int = STANDARD_SORT.min_count,
+) -> DataFrame:
+    """Each momentum portfolio's monthly return by long and short side, from its stored tables."""
+    panel, store = read_company_months(spark, data_dir), TableStore.scratch(spark)
+    studies.run_portfolio_study(panel, store, signal, SortRules(min_count))
+    return studies.stored_attribution(store, signal)
+
+
 def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and return of momentum deciles of equal count and of equal market value."""
     deciles = portfolios.quantile_portfolios(_stocks(spark, data_dir), "momentum", buckets=10)

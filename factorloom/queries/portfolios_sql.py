@@ -76,7 +76,7 @@ def _holdings(stocks: str) -> str:
 
 def _positions(holdings: str) -> str:
     return f"""
-    SELECT company_id, month_end, ret, unnest({_SCHEMES}) AS scheme,
+    SELECT company_id, month_end, ret, lagged_cap, unnest({_SCHEMES}) AS scheme,
         unnest([{each("{0}_weight", _SCHEMES)}]) AS weight
     FROM ({holdings})"""
 
@@ -161,3 +161,17 @@ MULTI_SIGNAL_RETURNS = f"WITH features AS ({MARKET_FEATURES})" + " UNION ALL ".j
     f" SELECT '{name}' AS signal_name, * FROM ({_returns(_stocks('FROM features', signal))})"
     for name, signal in _ANOMALIES.items()
 )
+
+MOMENTUM_ATTRIBUTION = f"""
+WITH sides AS (
+    SELECT month_end, scheme, if(weight > 0, 'long', 'short') AS side, count(*) AS n_stocks,
+        coalesce(sum(weight * ret), 0) AS contribution,
+        sum(abs(weight) * lagged_cap) / sum(abs(weight)) AS mean_cap,
+        first(company_id ORDER BY abs(weight) DESC, company_id) AS top_company_id,
+        first(weight ORDER BY abs(weight) DESC, company_id) AS top_weight
+    FROM ({_positions(_holdings(_MOMENTUM_STOCKS))}) WHERE weight <> 0 GROUP BY ALL
+), growth AS (
+    SELECT month_end, scheme, ret, {cumulative("ret", "so_far")} AS cum_log_ret
+    FROM ({MOMENTUM_RETURNS}) WINDOW so_far AS (PARTITION BY scheme ORDER BY month_end)
+)
+SELECT * FROM sides JOIN growth USING (month_end, scheme)"""

@@ -7,7 +7,9 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,8 @@ _TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+_released_later: ContextVar[list[str]] = ContextVar("released_later")
+
 
 def build_session(
     app_name: str = "factorloom",
@@ -87,9 +91,24 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, "rows")
     df.write.parquet(path)
+    _released_later.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes during a block, so that a stream leaves no trail."""
+    written = []
+    token = _released_later.set(written)
+    try:
+        yield
+    finally:
+        _released_later.reset(token)
+        context = spark.sparkContext
+        for folder in map(context._jvm.org.apache.hadoop.fs.Path, written):
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _local_folder(spark: SparkSession) -> str:
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")

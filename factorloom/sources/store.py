@@ -4,29 +4,32 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.session import scratch_path
+from factorloom.session import materialize, scratch_path, shuffle_partitions
 
-# After this many upserts, a table's change sets are combined into one. The rows beneath them are
-# rewritten only once the changes have grown to this share of their size.
-MAX_CHANGE_SETS = 16
-REWRITE_SHARE = 0.25
+
+def by_year(date: str) -> str:
+    """A layout with a partition for each year of a date column, and one for rows without a date."""
+    return f"coalesce(year({date}), 0)"
+
+
+def by_hash(spark: SparkSession, key: str) -> str:
+    """A layout with as many hash buckets of a key as the session has shuffle partitions."""
+    return f"pmod(xxhash64({key}), {shuffle_partitions(spark)})"
 
 
 class _Version(NamedTuple):
-    """A table's state: its base folder and then its change sets, and how to combine them."""
+    """A table's state: the folder of each partition, and the last numbered batch that it took."""
 
-    folders: list[str]
+    folders: dict[str, str]
     schema: dict
-    keys: Sequence[str] = ()
-    keep: str = "true"
+    layout: str = "0"
     batch: int = -1
 
 
@@ -37,6 +40,10 @@ class TableStore:
     name at it. That file is the stage's "done" mark: a job that stops half-way leaves the old
     table, and a job may replace the very table it reads. Nothing is ever deleted;
     :meth:`superseded` lists what a retention policy may remove. Use one writer per table.
+
+    A table that changes piece by piece has a *layout*: an SQL expression that gives each row one
+    of a bounded set of whole numbers, its partition. A change reads and rewrites only the
+    partitions that it touches. A table keeps its layout until it is replaced as a whole.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -65,76 +72,97 @@ class TableStore:
         ``check`` sees the new rows before any reader can. If it raises, the table is unchanged.
         """
         folder = self._stage(name, df, partition_by)
-        staged = self._load(name, folder, df.schema)
+        staged = self._load(name, [folder], df.schema)
         if check is not None:
             check(staged)
-        self._publish(name, _Version([folder], df.schema.jsonValue()))
+        self._publish(name, _Version({"0": folder}, df.schema.jsonValue()))
         return staged
 
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: str,
+        partitions: Collection[int] | None = None,
+        batch: int = -1,
+    ) -> None:
+        """Make ``rows`` the whole content of some partitions in one step, or else of the table."""
+        version = _Version({}, rows.schema.jsonValue(), layout, batch)
+        if partitions is not None and self.exists(name):
+            old = self._current(name)
+            kept = {label: at for label, at in old.folders.items() if int(label) not in partitions}
+            version = version._replace(folders=kept, layout=old.layout, batch=max(batch, old.batch))
+
+        labelled = rows.withColumn("partition_no", F.expr(version.layout))
+        folder = self._stage(name, labelled.hint("rebalance", "partition_no"), ["partition_no"])
+        for child in self._files.names(f"{self.root}/{name}/{folder}", "partition_no=*"):
+            if (label := child.partition("=")[2]) in version.folders:
+                raise ValueError(f"some rows lie in partition {label}, which is not being replaced")
+            version.folders[label] = f"{folder}/{child}"
+        self._publish(name, version)
+
     def upsert(
-        self, name: str, changes: DataFrame, keys: Sequence[str], keep: str = "true"
+        self,
+        name: str,
+        changes: DataFrame,
+        keys: Sequence[str],
+        layout: str,
+        keep: str = "true",
+        moved_from: Collection[int] = (),
+        batch: int = -1,
     ) -> DataFrame:
-        """Add or replace rows by ``keys``, on which ``changes`` is unique; return them as stored.
+        """Add or replace rows by ``keys``, on which ``changes`` is unique; return the changes.
 
-        A change that fails the SQL condition ``keep`` removes its key's row. Only the changes are
-        written; readers lay them over the earlier rows. Repeating an upsert changes nothing,
-        which is what lets a stream replay a batch after a failure.
+        A change that fails the SQL condition ``keep`` removes its key's row. If the keys do not
+        settle the partition, ``moved_from`` names those where replaced rows may lie. Repeating an
+        upsert changes nothing, which is what lets a stream replay a batch after a failure.
         """
-        return self._add_change_set(name, changes, keys, keep, batch=-1)
-
-    def upsert_once(self, name: str, changes: DataFrame, keys: Sequence[str], batch: int) -> None:
-        """:meth:`upsert`, unless the table has already taken this numbered batch or a later one."""
-        if not self.exists(name) or self._current(name).batch < batch:
-            self._add_change_set(name, changes, keys, "true", batch)
-
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows, with the types and column order they were written with."""
-        return self._rows(name, self._current(name))
+        changes = materialize(changes)
+        rows, touched = changes.where(keep), None
+        if self.exists(name):
+            key, touched = F.struct(*keys), {*self.partitions_of(name, changes), *moved_from}
+            changed = changes.select(key.alias("_key"))
+            untouched = self.read(name, touched).join(changed, key == F.col("_key"), "left_anti")
+            rows = untouched.unionByName(rows)
+        self.replace(name, rows, layout, touched, batch)
+        return changes
+
+    def has_batch(self, name: str, batch: int) -> bool:
+        """Whether the table has taken this numbered batch or a later one."""
+        return self.exists(name) and self._current(name).batch >= batch
+
+    def partitions_of(self, name: str, rows: DataFrame) -> set[int]:
+        """The table's partitions that ``rows`` belong to."""
+        return {row[0] for row in rows.selectExpr(self._current(name).layout).distinct().collect()}
+
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows of the table or of some partitions, typed as they were written."""
+        version = self._current(name)
+        folders = version.folders.items()
+        wanted = (at for label, at in folders if partitions is None or int(label) in partitions)
+        return self._load(name, wanted, StructType.fromJson(version.schema))
 
     def superseded(self, name: str) -> list[str]:
         """Data folders that the current version does not use, also those of a running write."""
-        unused = set(self._files.names(f"{self.root}/{name}", "data-*"))
-        unused -= set(self._current(name).folders)
-        return [f"{self.root}/{name}/{folder}" for folder in sorted(unused)]
+        table, used, unused = f"{self.root}/{name}", set(self._current(name).folders.values()), []
+        for folder in set(self._files.names(table, "data-*")) - used:
+            children = self._files.names(f"{table}/{folder}", "partition_no=*")
+            parts = {f"{folder}/{child}" for child in children}
+            unused += parts - used if parts & used else [folder]
+        return [f"{table}/{folder}" for folder in sorted(unused)]
 
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream that maintains a table keeps its progress and state."""
         return f"{self.root}/{name}/stream"
 
-    def _add_change_set(
-        self, name: str, changes: DataFrame, keys: Sequence[str], keep: str, batch: int
-    ) -> DataFrame:
-        earlier = self._current(name).folders if self.exists(name) else []
-        folder = self._stage(name, changes)
-        version = _Version([*earlier, folder], changes.schema.jsonValue(), list(keys), keep, batch)
-        if len(earlier) >= MAX_CHANGE_SETS:
-            version = version._replace(folders=self._compact(name, version))
-        self._publish(name, version)
-        return self._load(name, folder, changes.schema)
-
-    def _compact(self, name: str, version: _Version) -> list[str]:
-        """Fewer folders that hold the same table."""
-        base, *changes = version.folders
-        sizes = [self._files.size(f"{self.root}/{name}/{folder}") for folder in version.folders]
-        if sum(sizes[1:]) >= REWRITE_SHARE * sizes[0]:
-            return [self._stage(name, self._rows(name, version))]
-        schema = StructType.fromJson(version.schema)
-        change_sets = [self._load(name, folder, schema) for folder in changes]
-        return [base, self._stage(name, _newest(change_sets, version.keys))]
-
-    def _rows(self, name: str, version: _Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        base, *change_sets = (self._load(name, folder, schema) for folder in version.folders)
-        rows = _overlay(base, change_sets, version.keys) if change_sets else base
-        return rows.where(version.keep)
-
-    def _stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _stage(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"data-{uuid.uuid4().hex}"
         df.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
-    def _load(self, name: str, folder: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{folder}")
+    def _load(self, name: str, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = (f"{self.root}/{name}/{folder}" for folder in folders)
+        rows = self.spark.read.schema(schema).parquet(*paths)
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
@@ -156,21 +184,6 @@ class TableStore:
         return f"{self.root}/{name}/versions/{number:010d}.json"
 
 
-def _newest(change_sets: list[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Each key's row from the last change set that has one."""
-    numbered = (rows.withColumn("_number", F.lit(i)) for i, rows in enumerate(change_sets))
-    row = F.max_by(F.struct(*change_sets[0].columns), "_number").alias("_row")
-    return reduce(DataFrame.unionByName, numbered).groupBy(*keys).agg(row).select("_row.*")
-
-
-def _overlay(base: DataFrame, change_sets: list[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The newest change of each key, plus the base rows that no change touches."""
-    key = F.struct(*keys)
-    touched = reduce(DataFrame.unionByName, change_sets).select(key.alias("_key"))
-    untouched = base.join(touched, key == F.col("_key"), "left_anti")
-    return untouched.unionByName(_newest(change_sets, keys))
-
-
 class _Files:
     """Small metadata files, through the same Hadoop file system that Spark writes data with."""
 
@@ -186,9 +199,6 @@ class _Files:
         found = self._sorted_matches(folder, pattern)
         return found[-1].getPath().getName() if found else None
 
-    def size(self, folder: str) -> int:
-        return self._fs.getContentSummary(self._path(folder)).getLength()
-
     def read(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -6,12 +6,13 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from factorloom.operators.selection import coerce_types
 from factorloom.operators.skew import Grouping
+from factorloom.session import materialize
 from factorloom.sources.schemas import HEADER_ALIASES, names_of_type
 
 
@@ -23,21 +24,21 @@ class ParsedLines(NamedTuple):
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line under ``path``."""
+    """``file_name`` and ``line_text`` of every line under ``path``.
+
+    ``split`` and then ``position`` order a file's lines; positions are consecutive within a split.
+    """
     return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text")
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
     )
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line_text``, counting from 1 through the files in name order."""
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-    order = ["file_path", "file_block_start", "position"]
+    lines, order = read_lines(spark, path), ["file_name", "split", "position"]
     numbered = Grouping.measure(lines, ()).with_row_number(lines, order, "line_no")
     return numbered.select("line_no", "line_text")
 
@@ -59,7 +60,7 @@ def parse_delimited(
 
     text = F.col("line_text")
     data = lines.where((F.trim(text) != "") & (F.substring_index(text, sep, 1) != header[0]))
-    too_long = F.substring_index(text, sep, len(header)) != text
+    too_long = _too_long(header, sep)
     fields = F.split(text, re.escape(sep))
     return ParsedLines(
         rows=_typed_fields(data.where(~too_long), fields, schema, positions),
@@ -73,20 +74,20 @@ def read_delimited(
     """Read delimited files that start with a header, matching columns by name in any case.
 
     The files may order their columns freely and carry more than ``schema`` declares, but must
-    agree with each other: a second, different header fails the job.
+    all begin with the same header. Later headers are skipped, however damaged. A rejected line
+    has its number in its file as ``line_id``.
     """
-    lines = read_lines(spark, path)
-    text = F.col("line_text")
-    first = lines.where(F.trim(text) != "").first()
+    lines, text = read_lines(spark, path), F.col("line_text")
+    first = lines.where((F.col("split") == 0) & (F.trim(text) != "")).first()
     header = first["line_text"].split(sep) if first else schema.names
+    rows = parse_delimited(lines.select(text), schema, header, sep).rows
 
-    names_first_column = F.concat(F.lit(sep), text, F.lit(sep)).contains(sep + header[0] + sep)
-    same_layout = F.assert_true(
-        ~names_first_column | (text == sep.join(header)),
-        F.concat(F.lit("the header differs from the other files' in "), F.col("file_name")),
-    )
-    parsed = parse_delimited(lines.where(same_layout.isNull()), schema, header, sep)
-    return parsed._replace(rows=parsed.rows.drop("file_name"))
+    outline = _outline(lines, header, sep)
+    files = outline.groupBy("file_name").agg(F.min("first_text"), F.min("first_header"))
+    if odd := files.toDF("name", "text", "header").where("text is distinct from header").first():
+        raise ValueError(f"the header differs between {first['file_name']} and {odd['name']}")
+    long_lines = outline.select("line_id", "file_name", text)
+    return ParsedLines(rows, parse_delimited(long_lines, schema, header, sep).rejected)
 
 
 def parse_whitespace(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -105,6 +106,34 @@ def read_whitespace(spark: SparkSession, path: str, schema: StructType) -> DataF
     return parse_whitespace(read_numbered_lines(spark, path), schema)
 
 
+def _too_long(header: Sequence[str], sep: str) -> Column:
+    return F.substring_index("line_text", sep, len(header)) != F.col("line_text")
+
+
+def _outline(lines: DataFrame, header: Sequence[str], sep: str) -> DataFrame:
+    """A row for each over-long line and one for the rest of each split, so little is shuffled.
+
+    ``line_id``, ``first_text`` and ``first_header`` are the numbers, in the file, of the row's
+    first line, its first that is not blank and its first that is exactly the header.
+    """
+    text, position, too_long = F.col("line_text"), F.col("position"), _too_long(header, sep)
+    firsts = {
+        "line_id": position,
+        "first_text": F.when(F.trim(text) != "", position),
+        "first_header": F.when(text == sep.join(header), position),
+    }
+    alone = F.when(too_long, position).alias("own"), F.when(too_long, text).alias("line_text")
+    outline = materialize(
+        lines.groupBy("file_name", "split", *alone).agg(
+            F.count("*").alias("n_lines"), *(F.min(at).alias(name) for name, at in firsts.items())
+        )
+    )
+    splits = Window.partitionBy("file_name").orderBy("split")
+    earlier = F.sum("n_lines").over(splits.rangeBetween(Window.unboundedPreceding, -1))
+    shift = F.coalesce(earlier, F.lit(0)) + 1 - F.min("line_id").over(splits.rangeBetween(0, 0))
+    return outline.withColumns({name: F.col(name) + shift for name in firsts})
+
+
 def _typed_fields(
     lines: DataFrame, fields: Column, schema: StructType, positions: dict[str, int]
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
-Every batch upserts only the keys that it changes into a table of a ``TableStore``. A job that is
-restarted on the same store resumes without losing or doubling rows.
+Every batch reads and rewrites only the partitions that it changes in a ``TableStore``. A job that
+is restarted on the same store resumes without losing or doubling rows.
 
 There are no watermarks. A correction may reach back decades and must still count, so a state of
 fixed size is kept for every key. On a cluster, use Spark's RocksDB state store.

@@ -8,14 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.operators.fundamentals import best_filings, company_quarterly_flows, linked_filings
 from factorloom.operators.securities import company_months
+from factorloom.session import materialize
 from factorloom.sources.schemas import PANEL_KEY
-from factorloom.sources.store import TableStore
+from factorloom.sources.store import TableStore, by_year
 from factorloom.streaming.runner import start_maintaining
 
 LIVE_SECURITIES = "live_securities"
 LIVE_FUNDAMENTALS = "live_fundamentals"
 KEPT_FILINGS = "kept_filings"
 
+# The remainder bounds the number of partitions, whatever a vendor calls a year.
+_BY_FISCAL_YEAR = "coalesce(pmod(fiscal_year, 3000), 0)"
+
 
 def maintain_securities(
     extract: DataFrame, store: TableStore, every: str | None = None
@@ -24,7 +28,7 @@ def maintain_securities(
 
     def apply(changed: DataFrame) -> None:
         # A late class can also leave a month without a return, which removes it.
-        store.upsert(LIVE_SECURITIES, changed, PANEL_KEY, keep="ret IS NOT NULL")
+        store.upsert(LIVE_SECURITIES, changed, PANEL_KEY, by_year("month_end"), "ret IS NOT NULL")
 
     return start_maintaining(company_months(extract), store, LIVE_SECURITIES, apply, every)
 
@@ -34,19 +38,18 @@ def maintain_fundamentals(
 ) -> StreamingQuery:
     """Keep the clean company-quarter table.
 
-    The best filing of each quarter is stored as filed. When it changes, the flows are converted
-    again in the fiscal year that it joins and in the one that its predecessor leaves.
+    The best filing of each quarter is stored as filed, by fiscal year. The stream also remembers
+    which years a quarter's filings have named, so a batch converts the flows again in just the
+    years that its quarters may have joined or left.
     """
-    year = F.struct("company_id", "fiscal_year")
 
     def apply(batch: DataFrame) -> None:
-        changed = store.upsert(KEPT_FILINGS, batch, PANEL_KEY)
-        filings = store.read(KEPT_FILINGS)
-        if store.exists(LIVE_FUNDAMENTALS):
-            replaced = store.read(LIVE_FUNDAMENTALS).join(changed, list(PANEL_KEY), "left_semi")
-            years = changed.unionByName(replaced).select(year.alias("_year"))
-            filings = filings.join(years, year == F.col("_year"), "left_semi")
-        store.upsert(LIVE_FUNDAMENTALS, company_quarterly_flows(filings), PANEL_KEY)
-
-    best = best_filings(linked_filings(extract))
+        changed = materialize(batch)
+        years = {row[0] for row in changed.select(F.explode("years")).distinct().collect()}
+        filings = changed.drop("years")
+        store.upsert(KEPT_FILINGS, filings, PANEL_KEY, _BY_FISCAL_YEAR, moved_from=years)
+        quarters = company_quarterly_flows(store.read(KEPT_FILINGS, years))
+        store.replace(LIVE_FUNDAMENTALS, quarters, _BY_FISCAL_YEAR, years)
+
+    best = best_filings(linked_filings(extract), years=F.collect_set(F.expr(_BY_FISCAL_YEAR)))
     return start_maintaining(best, store, LIVE_FUNDAMENTALS, apply, every)

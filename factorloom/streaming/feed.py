@@ -11,7 +11,7 @@ from factorloom.operators.corrections import daily_feed_counts, newest_first
 from factorloom.operators.ranking import top_row_per_group
 from factorloom.operators.securities import typed_securities
 from factorloom.session import materialize
-from factorloom.sources.store import TableStore
+from factorloom.sources.store import TableStore, by_hash, by_year
 from factorloom.streaming.runner import start_maintaining
 
 LATEST_CORRECTIONS = "latest_corrections"
@@ -40,10 +40,10 @@ def maintain_latest_corrections(
     def apply(batch: DataFrame) -> None:
         changed = materialize(batch)
         undated = changed.where(F.isnull("_month")).select(*messages.columns)
-        store.upsert(UNDATED_MESSAGES, undated, ["update_id"])
+        store.upsert(UNDATED_MESSAGES, undated, ["update_id"], by_hash(store.spark, "update_id"))
         dated = typed_securities(changed.where(F.isnotnull("_month")))
         corrections = dated.select(*_CORRECTION_KEY, *_CORRECTION_COLUMNS)
-        store.upsert(LATEST_CORRECTIONS, corrections, _CORRECTION_KEY)
+        store.upsert(LATEST_CORRECTIONS, corrections, _CORRECTION_KEY, by_year("month_end"))
 
     return start_maintaining(newest, store, LATEST_CORRECTIONS, apply, every)
 
@@ -54,6 +54,6 @@ def maintain_feed_counts(
     """Keep daily counts of messages, of unreadable values and of corrections to old months."""
 
     def apply(changed: DataFrame) -> None:
-        store.upsert(FEED_COUNTS, changed, ["received_day"])
+        store.upsert(FEED_COUNTS, changed, ["received_day"], by_year("received_day"))
 
     return start_maintaining(daily_feed_counts(messages), store, FEED_COUNTS, apply, every)

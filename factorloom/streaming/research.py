@@ -9,7 +9,7 @@ from factorloom.operators.incremental import update_company_signals, update_fore
 from factorloom.operators.selection import null_non_finite
 from factorloom.operators.tickers import last_uses, latest_holders
 from factorloom.session import materialize
-from factorloom.sources.store import TableStore
+from factorloom.sources.store import TableStore, by_hash
 from factorloom.streaming.runner import start_folding, start_maintaining
 
 COMPANY_SIGNALS = "company_signals"
@@ -46,12 +46,13 @@ def maintain_ticker_holders(
         contenders = changed = materialize(batch)
         if store.exists(TICKER_HOLDERS):
             unchanged_holders = (
-                store.read(TICKER_HOLDERS)
+                store.read(TICKER_HOLDERS, store.partitions_of(TICKER_HOLDERS, changed))
                 .join(changed.select("ticker").distinct(), "ticker", "left_semi")
                 .join(changed, ["ticker", "company_id"], "left_anti")
             )
             contenders = changed.unionByName(unchanged_holders)
-        store.upsert(TICKER_HOLDERS, latest_holders(contenders), ["ticker"])
+        holders = latest_holders(contenders)
+        store.upsert(TICKER_HOLDERS, holders, ["ticker"], by_hash(store.spark, "ticker"))
 
     uses = last_uses(panel, ["company_name"])
     return start_maintaining(uses, store, TICKER_HOLDERS, apply, every)

@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.operators.joins import restrict_to_universe
-from factorloom.sources.store import TableStore
+from factorloom.session import short_lived_results
+from factorloom.sources.store import TableStore, by_hash
 
 
 def start_maintaining(
@@ -27,8 +28,7 @@ def start_maintaining(
     Spark's state store holds the running answer. After a failure ``apply`` gets the same rows
     again, so it should only upsert.
     """
-    writer = _writer(aggregation, store, name, every)
-    return writer.foreachBatch(lambda changed, _: apply(changed)).start()
+    return _start(aggregation, store, name, lambda changed, _: apply(changed), every)
 
 
 def start_folding(
@@ -46,18 +46,33 @@ def start_folding(
     """
 
     def apply(batch: DataFrame, number: int) -> None:
+        if store.has_batch(name, number):
+            return
         known = None
         if store.exists(name):
-            known = restrict_to_universe(store.read(name), batch.select(key))
-        store.upsert_once(name, fold(batch, known), [key], number)
+            buckets = store.read(name, store.partitions_of(name, batch))
+            known = restrict_to_universe(buckets, batch.select(key))
+        store.upsert(name, fold(batch, known), [key], by_hash(store.spark, key), batch=number)
 
-    return _writer(rows, store, name, every).foreachBatch(apply).start()
+    return _start(rows, store, name, apply, every)
 
 
-def _writer(stream: DataFrame, store: TableStore, name: str, every: str | None) -> DataStreamWriter:
+def _start(
+    stream: DataFrame,
+    store: TableStore,
+    name: str,
+    apply: Callable[[DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
+    def take(batch: DataFrame, number: int) -> None:
+        with short_lived_results(store.spark):
+            apply(batch, number)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.stream_checkpoint(name))
         .trigger(**trigger)
+        .foreachBatch(take)
+        .start()
     )

@@ -9,6 +9,8 @@ import io
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from factorloom import TableStore
 from factorloom.queries.catalog import Query
 from factorloom.sources.schemas import TABLES
 
@@ -65,6 +68,23 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+@contextmanager
+def only_one_partition_used(store: TableStore, **partitions: int) -> Iterator[None]:
+    """Spoil the tables' other partitions during a block, which must not read or replace them."""
+    others = {
+        name: set(store.read(name).inputFiles()) - set(store.read(name, [label]).inputFiles())
+        for name, label in partitions.items()
+    }
+    paths = [Path(unquote(urlparse(uri).path)) for uris in others.values() for uri in uris]
+    contents = [path.read_bytes() for path in paths]
+    for path in paths:
+        path.write_bytes(b"not Parquet")
+    yield
+    for path, content in zip(paths, contents):
+        path.write_bytes(content)
+    assert all(uris and uris < set(store.read(name).inputFiles()) for name, uris in others.items())
+
+
 def sql_for(query: Query) -> str | None:
     """The SQL that states a ready-made query's result, if there is any."""
     statements = importlib.import_module(f"{query.__module__}_sql")

@@ -9,10 +9,17 @@ from factorloom.operators import securities
 from factorloom.operators.quality import IntegrityError
 from factorloom.plans import build, deliveries, studies
 from factorloom.queries import audits_sql, build_sql, deliveries_sql, forecasting_sql, streams_sql
-from factorloom.sources.schemas import SECURITY_MONTHS
+from factorloom.sources.schemas import SECURITY_MONTHS, SECURITY_UPDATES
 from factorloom.sources.tables import read_company_months, read_table
-from tests.rows import share_class
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.rows import message, share_class
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    frame,
+    month_end,
+    only_one_partition_used,
+)
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +62,32 @@ def test_the_build_from_text_files(built, tables):
         assert_matches_sql(built.read(f"{history}_gaps"), gaps, tables)
 
 
+def test_the_size_of_the_common_share_input_is_stored(spark, built, store, tables):
+    rows = read_table(spark, tables, "security_months").where("shrcd in (10, 11)").count()
+    assert built.read("securities_input").collect() == [("common_shares", rows, 22, 22 * rows)]
+    unlinked = share_class(1, price=1, cap=1, ret="0", volume=1) | {"permco": None}
+    build.run_clean_securities(frame(spark, SECURITY_MONTHS, [unlinked]), store)
+    assert store.read("securities_input").collect() == [("common_shares", 1, 22, 22)]
+
+
+def test_a_ticker_and_the_size_quantiles_come_from_the_built_panel(built):
+    merged = built.read(build.MERGED)
+    latest_first = merged.sort("month_end", "company_id", ascending=[False, True])
+    holder = latest_first.dropna(subset="ticker").first()
+    run(built, "explore", tickers=holder.ticker)
+    history = built.read("ticker_histories").select("company_id", "month_end", "market_cap")
+    own = merged.where(merged["company_id"] == holder.company_id)
+    assert_same_rows(history, own.select(history.columns))
+    candidates = column(built.read("ticker_candidates"), "company_id", "recency_rank")
+    assert candidates[0] == holder.company_id
+    assert built.read("largest_companies").count() == 5
+
+    listed = merged.where("month(month_end) = 1 and exchange_code = 1 and market_cap > 0")
+    largest = listed.groupBy("month_end").max("market_cap").toDF("month_end", "p100")
+    for name in ("size_quantiles", "size_quantiles_weighted"):
+        assert_same_rows(built.read(name).where("p100 > 0").select(largest.columns), largest)
+
+
 def test_feature_stages_can_be_rerun(built):
     for name, stage in [
         (build.SECURITIES, build.run_market_features),
@@ -68,6 +101,9 @@ def test_feature_stages_can_be_rerun(built):
 def test_the_studies_run_on_the_built_panel(built, vendor_files, tables):
     run(built, "momentum", min_count=3)
     assert built.read("momentum_portfolios").where("linear <> 0").count() > 0
+    summed = built.read("momentum_holdings").groupBy("month_end").sum("linear_contribution")
+    returns = built.read("momentum_returns").where("scheme = 'linear'").select("month_end", "ret")
+    assert_same_rows(summed.toDF("month_end", "ret").where("ret <> 0"), returns.where("ret <> 0"))
 
     run(built, "forecast", index=vendor_files / "index")
     assert_matches_sql(built.read(studies.INDEX), forecasting_sql.PREPARE_INDEX_SERIES, tables)
@@ -90,6 +126,16 @@ def test_corrections_can_be_applied_again(store, tables):
     assert_matches_sql(corrected, deliveries_sql.UPSERT_SECURITY_UPDATES, tables)
 
 
+def test_one_correction_touches_only_its_year(spark, store):
+    row = share_class(1, price=1, cap=1, ret="0", volume=1)
+    extract = [row | {"trade_date": date} for date in ("1999/1/29", "2000/1/3", "2001/1/31", "?")]
+    deliveries.run_store_extract(frame(spark, SECURITY_MONTHS, extract), store)
+    update = message(1, month_end(2001, 2), row | {"trade_date": " 2000-01-31", "ret": "1"})
+    with only_one_partition_used(store, security_extract=2000):
+        deliveries.run_corrections(frame(spark, SECURITY_UPDATES, [update]), store)
+    assert column(store.read(deliveries.EXTRACT), "ret", "trade_date") == ["1", "0", "0", "0"]
+
+
 def test_a_rebuild_takes_in_corrections_and_keeps_the_fundamentals(built, store, tables):
     store.write(build.FUNDAMENTALS, built.read(build.FUNDAMENTALS))
     inputs = {name: f"{tables}/security_{name}.parquet" for name in ("months", "updates")}
@@ -100,6 +146,11 @@ def test_a_rebuild_takes_in_corrections_and_keeps_the_fundamentals(built, store,
     assert before.where("year(month_end) = 2019").isEmpty()
     assert not after.where("year(month_end) = 2019").isEmpty()
 
+    run(store, "refresh", updates=inputs["updates"])
+    assert_same_rows(store.read(build.MERGED), after)
+    assert store.read("refreshed_months").where("status <> 'kept'").isEmpty()
+    assert not store.superseded(build.FUNDAMENTALS)
+
 
 def test_queries_and_streams_from_the_command_line(store, tables, capsys):
     main(["list"])

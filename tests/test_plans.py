@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from factorloom.operators.joins import joined_row_count
+from factorloom.operators.quality import continuity_report
 from factorloom.queries.catalog import all_queries
+from factorloom.session import materialize
+from factorloom.sources.tables import read_company_months
 from tests.support import physical_plan, setting
 
 
@@ -52,3 +56,23 @@ def test_filters_and_column_choice_reach_the_scan(plan_of, name, pushed, columns
     *_, (filters, schema) = re.findall(r"PushedFilters: (.*), ReadSchema: (.*)", plan_of(name))
     assert pushed in filters
     assert schema.count(":") == columns
+
+
+def test_a_reused_table_is_read_by_column(spark):
+    kept = materialize(spark.range(3).selectExpr("id", "id + 1 as other"))
+    assert "ReadSchema: struct<id:bigint>" in physical_plan(kept.select("id"))
+
+
+def test_filings_are_cut_to_the_requested_companies_before_they_are_shuffled(plan_of):
+    above_scan = plan_of("ticker_cap_reconciliation").partition("fund_quarters.parquet")[0]
+    assert re.search(r"Join \[lpermco.*LeftSemi", above_scan.rpartition("Exchange")[2])
+
+
+def test_gaps_and_repeats_are_found_with_one_shuffle(spark, data_root):
+    report = continuity_report(read_company_months(spark, f"{data_root}/sf0.001"), repeats=True)
+    assert physical_plan(report).count("Exchange") == 1
+
+
+def test_pairs_are_counted_without_a_join(spark, data_root):
+    panel = read_company_months(spark, f"{data_root}/sf0.001")
+    assert "Join" not in physical_plan(joined_row_count(panel, panel))

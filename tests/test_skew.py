@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from factorloom.operators import joins
+from factorloom.operators import joins, skew
 from factorloom.operators.components import linked_groups
 from factorloom.operators.ranking import top_per_group
 from factorloom.operators.skew import Grouping, colocate, hot_keys, salted_join
@@ -77,6 +77,25 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed):
     assert largest_partition_share(colocate(hot, ["k"])) < 0.5
 
 
+@pytest.mark.parametrize(("n_left", "n_right"), [(9, 9), (300, 1), (1, 300), (40, 40)])
+def test_the_pairs_of_copies_in_one_partition_are_spread(spark, small_limit, n_left, n_right):
+    left, right = (spark.range(0, n, 1, 1).selectExpr("id div 999 as k") for n in (n_left, n_right))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "true"):
+        pairs = joins.join_panels(left, right, ["k"])
+        assert largest_partition_share(pairs) < 0.5
+    counted = joins.joined_row_count(left, right, ["k"]).first()[0]
+    assert pairs.count() == counted == n_left * n_right
+
+
+def test_any_number_of_hot_keys_is_split(spark, small_limit, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 100)
+    rows = spark.range(11 * 12_000).selectExpr("id % 12000 as k")
+    groups = Grouping.measure(rows, ["k"])
+    counted = groups.with_totals(rows, {"n": F.count("*")})
+    assert groups.hot.count() == 12_000 and "Broadcast" not in physical_plan(counted)
+    assert counted.where("n = 11").count() == salted_join(rows, rows.distinct(), ["k"]).count()
+
+
 @pytest.mark.parametrize("keys", [("k",), ()])
 def test_grouped_windows_equal_plain_windows(skewed, keys):
     spread, plain = Grouping.measure(skewed, keys), Grouping(keys)

@@ -9,10 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom import session
-from factorloom.sources import store as store_module
 from factorloom.sources.schemas import INDEX_FILE, SECURITY_LINES
 from factorloom.sources.text import parse_delimited, read_delimited, read_whitespace
-from tests.support import assert_same_rows, column, frame, setting
+from tests.support import assert_same_rows, column, frame, only_one_partition_used, setting
 
 KEYED = "k long, v string"
 
@@ -50,6 +49,20 @@ def test_delimited_files_are_matched_by_their_header(spark, schema, tmp_path):
         read_delimited(spark, str(tmp_path / "c.txt"), schema)
 
 
+@pytest.mark.parametrize("split_bytes", [40, 1 << 20])
+def test_damaged_headers_are_skipped_and_long_lines_numbered(spark, schema, tmp_path, split_bytes):
+    # Made-up files, whose repeated headers are cut short or have a stray tab.
+    header, sound, too_long = "PERMNO\tdate\tPRC", "1\td\t2", "1\td\t2\t3"
+    body = [sound, "PERMNO\tda", too_long, "", f"{header}\t"] * 9
+    (tmp_path / "a").write_text("\n".join([header, *body]))
+    (tmp_path / "b").write_text("\n".join(["", header, too_long]))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        rows, rejected = read_delimited(spark, str(tmp_path), schema)
+        assert rows.collect() == [(1, "d", 2.0)] * 9
+        found = sorted((name[-1], line_id, text) for line_id, name, text in rejected.collect())
+    assert found == [*(("a", 4 + 5 * i, too_long) for i in range(9)), ("b", 3, too_long)]
+
+
 def test_whitespace_files_keep_their_order_when_split(spark, tmp_path, either_route):
     path = tmp_path / "index.txt"
     path.write_text("  caldt  vwretd\n" + "".join(f" d \t {i}  x\n" for i in range(200)))
@@ -91,23 +104,24 @@ def test_a_failed_write_or_check_leaves_the_old_table(spark, store):
     assert column(store.read("t"), "id", "id") == [0, 1, 2]
 
 
-@pytest.mark.parametrize(
-    ("max_change_sets", "rewrite_share", "keeps_base"),
-    [(16, 0, True), (2, 0, False), (2, 99, True)],
-)
-def test_upserts_add_replace_and_remove(
-    spark, store, monkeypatch, max_change_sets, rewrite_share, keeps_base
-):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", max_change_sets)
-    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
-    replayed = {2: "x", 3: None}
-    expected = {1: "a", 2: "b", 3: "c", None: "d"}
-    base_files = set(store.write("t", frame(spark, KEYED, list(expected.items()))).inputFiles())
-    for batch in [replayed, replayed, {}, {None: "y", 3: "z", 4: "new"}]:
-        store.upsert("t", frame(spark, KEYED, list(batch.items())), ["k"], keep="v is not null")
+@pytest.mark.parametrize("layout", ["0", "coalesce(k % 2, -1)", "pmod(hash(k), 50)"])
+def test_upserts_add_replace_and_remove(spark, store, layout):
+    replayed, expected = {2: "x", 3: None}, {}
+    batches = [{1: "a", 2: "b", 3: "c", None: "d"}, replayed, replayed, {}]
+    for batch in [*batches, {None: "y", 3: "z", 4: "new"}, dict.fromkeys([None, 1, 2, 3, 4])]:
+        store.upsert("t", frame(spark, KEYED, list(batch.items())), ["k"], layout, "v is not null")
         expected = {key: value for key, value in (expected | batch).items() if value}
         assert_same_rows(store.read("t"), frame(spark, KEYED, list(expected.items())))
-    assert (base_files <= set(store.read("t").inputFiles())) == keeps_base
+
+
+def test_a_table_keeps_its_layout_and_its_untouched_partitions(spark, store):
+    store.replace("t", frame(spark, KEYED, [(1, "a"), (2, "b")]), "k % 2")
+    with only_one_partition_used(store, t=1):
+        store.upsert("t", frame(spark, KEYED, [(3, "c")]), ["k"], "k % 3")
+    assert sorted(store.read("t", [1]).collect()) == [(1, "a"), (3, "c")]
+    assert spark.read.parquet(*store.superseded("t")).collect() == [(1, "a")]
+    with pytest.raises(ValueError, match="not being replaced"):
+        store.replace("t", frame(spark, KEYED, [(4, "d")]), "k % 2", [1])
 
 
 def test_the_latest_of_many_versions_is_read(spark, store):
@@ -116,21 +130,30 @@ def test_the_latest_of_many_versions_is_read(spark, store):
     assert store.read("t").count() == 12 and len(store.superseded("t")) == 11
 
 
-def test_a_numbered_batch_is_taken_once_even_after_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 1)
-    for batch, value in [(0, "a"), (1, "b"), (1, "replayed"), (0, "replayed")]:
-        store.upsert_once("t", frame(spark, KEYED, [(1, value)]), ["k"], batch)
-    assert store.read("t").collect() == [(1, "b")]
+def test_a_table_remembers_its_last_numbered_batch(spark, store):
+    assert not store.has_batch("t", 0)
+    for batch in (1, -1):
+        store.upsert("t", frame(spark, KEYED, [(1, "a")]), ["k"], "0", batch=batch)
+    assert [store.has_batch("t", batch) for batch in range(3)] == [True, True, False]
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     shared = Path(spark.conf.get(session.CHECKPOINT_DIR))
-    before = set(shared.glob("*/rdd-*"))
+    before = set(shared.glob("*/rows-*"))
     kept = session.materialize(spark.range(3))
-    assert set(shared.glob("*/rdd-*")) - before and kept.count() == 3
+    assert set(shared.glob("*/rows-*")) - before and kept.count() == 3
     assert str(shared) in session.scratch_path(spark, "t")
 
 
+def test_short_lived_results_go_and_others_stay(spark):
+    shared = Path(spark.conf.get(session.CHECKPOINT_DIR))
+    lasting = session.materialize(spark.range(3))
+    before = set(shared.glob("*/rows-*"))
+    with session.short_lived_results(spark):
+        assert session.materialize(lasting).count() == 3
+    assert set(shared.glob("*/rows-*")) == before and lasting.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -14,7 +14,15 @@ from factorloom.sources.schemas import TABLES
 from factorloom.sources.tables import stream_table
 from factorloom.streaming import cleaning, feed, research
 from tests.rows import filing, share_class
-from tests.support import arrow_table, assert_matches_sql, column, setting
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    column,
+    frame,
+    month_end,
+    only_one_partition_used,
+    setting,
+)
 
 STREAMS = {
     feed.LATEST_CORRECTIONS: (
@@ -58,10 +66,6 @@ class CrashingStore(TableStore):
         super().upsert(*arguments, **options)
         raise RuntimeError("simulated crash")
 
-    def upsert_once(self, *arguments):
-        super().upsert_once(*arguments)
-        raise RuntimeError("simulated crash")
-
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
@@ -126,3 +130,28 @@ def test_a_better_filing_restates_the_years_it_leaves_and_joins(deliver, store):
     for rows, expected in [(originals, [10, 15, 20, 100]), ([refiled], [10, 30, 35, 70])]:
         deliver(cleaning.maintain_fundamentals, "fund_quarters", *rows)
         assert column(store.read(cleaning.LIVE_FUNDAMENTALS), "capex") == expected
+
+
+def test_one_filing_touches_only_its_fiscal_year(deliver, store):
+    years = [filing(3 + 12 * i, fyearq=2000 + i, capxy=10) for i in range(3)]
+    deliver(cleaning.maintain_fundamentals, "fund_quarters", *years)
+    with only_one_partition_used(store, kept_filings=2000, live_fundamentals=2000):
+        deliver(cleaning.maintain_fundamentals, "fund_quarters", filing(6, capxy=25))
+    assert column(store.read(cleaning.LIVE_FUNDAMENTALS), "capex") == [10, 15, 10, 10]
+
+
+@pytest.mark.parametrize(
+    "table", [research.COMPANY_SIGNALS, research.TICKER_HOLDERS, research.LATEST_FORECASTS]
+)
+def test_one_row_touches_only_its_bucket(spark, deliver, store, table):
+    def row(i, month):
+        keys = {"company_id": i, "series_id": i, "ticker": str(i)}
+        return keys | {"month_end": month_end(2000, month), "ret": 0.1, "factor": 1, "next_ret": 1}
+
+    source, maintain, _ = STREAMS[table]
+    deliver(maintain, source, *(row(i, 1) for i in range(12)))
+    (bucket,) = store.partitions_of(table, frame(spark, TABLES[source], [row(0, 2)]))
+    with only_one_partition_used(store, **{table: bucket}):
+        deliver(maintain, source, row(0, 2))
+    updated = [month_end(2000, 2) in tuple(stored) for stored in store.read(table).collect()]
+    assert (len(updated), sum(updated)) == (12, 1)

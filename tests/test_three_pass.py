@@ -135,3 +135,9 @@ def test_one_date_alone_has_the_factor_of_the_full_history(panel, index, inputs)
     rows = factor_on_date(panel, index, date, RULES.years, RULES.universe, RULES).collect()
     assert rows and {row["company_id"] for row in rows} <= set(universe)
     assert [row["factor"] for row in rows] == approx([factor] * len(rows))
+
+
+def test_the_sample_has_no_end_unless_it_is_given_one(panel, index):
+    later = [df.withColumn("month_end", F.add_months("month_end", 240)) for df in (panel, index)]
+    assert column(ThreePassFilter(*later).factor_history(), "month_end")[-1] == month_end(2025, 9)
+    assert not factor_on_date(*later, month_end(2025, 9)).isEmpty()
