@@ -79,7 +79,8 @@ def merge_runs(
         sources.append(cursors[winner])
         cursors[winner] += 1
         winner, shared = advance(winner)
-    return np.frombuffer(keys, np.uint8).reshape(-1, width), np.array(prefixes), np.array(sources)
+    matrix = np.frombuffer(keys, np.uint8).reshape(-1, width)
+    return matrix, np.array(prefixes, np.int64), np.array(sources, np.int64)
 
 
 def _read_run(coded: bytes, size: int, width: int) -> Iterator[tuple[int, bytes]]:

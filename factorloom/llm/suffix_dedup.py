@@ -11,13 +11,16 @@ anchor form a *block*, and the suffix that starts at the anchor stands for all o
    the bytes before the anchors, tell exactly which windows are equal.
 
 Hashes only choose and route suffixes; bytes decide every removal. Steps 1 and 2 follow Bingmann,
-Sanders and Schimek, "Communication-Efficient String Sorting" (2020).
+Sanders and Schimek, "Communication-Efficient String Sorting" (2020). With very many shards, a run
+for each would hold next to nothing. Runs then go to ranges of shards first, where they are merged
+and cut again for narrower ranges, and so do the counts.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +43,11 @@ from factorloom.llm.sorted_runs import common_prefixes, front_code, merge_runs,
 from factorloom.session import materialize, shuffle_partitions
 
 # ``count`` windows from byte ``start`` of a document, with their anchor ``lead`` bytes further on.
-_BLOCK = np.dtype(
-    [("doc", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("count", "<i2"), ("lead", "<i2")]
-)
+# ``single`` marks one window that was taken out of a block.
+_PLACE = [("doc", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("count", "<i2"), ("lead", "<i2")]
+_BLOCK = np.dtype([*_PLACE, ("single", "?")])
 # A block that speaks for ``weight`` blocks with its anchor. Weight 0: another one speaks for it.
-_VOTE = np.dtype([("anchor", "<u8"), ("weight", "<i4"), ("block", _BLOCK)])
+_VOTE = np.dtype([("anchor", "<u8"), ("weight", "<i8"), ("block", _BLOCK)])
 
 _PARCELS = "shard int, records binary, suffixes binary"
 _SHARED = "doc long, variant int, start int, count short, lead short, hot_anchor long"
@@ -62,52 +65,64 @@ def remove_repeated_strings(
     text_col: str = "text",
     whole_characters: bool = False,
     shard_bytes: int = 8 << 20,
+    fan_out: int = 512,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one. Occurrences may
     overlap, never cross documents, and are judged on the input. Adds ``removed`` (maximal byte
     ranges), ``n_removed`` and ``kept``, the remaining bytes; with ``whole_characters`` the ranges
-    are widened so that those are UTF-8. One merge serves about ``shard_bytes`` of text.
+    are widened so that those are UTF-8. One merge serves about ``shard_bytes`` of text, and one
+    task sends runs to at most ``fan_out`` ranges of shards.
 
     A null text is empty, and a shorter text than ``min_bytes`` stays whole. Long texts are scanned
     in pieces with the same result. A null id comes last, texts under one id are ordered by hash,
     and repeated rows are one document. Other columns pass through unless an added one replaces
     them. No rows give no rows.
     """
-    if not 2 <= min_bytes <= 1000:
-        raise ValueError("min_bytes must be from 2 to 1000")
+    if not 2 <= min_bytes <= 1000 or fan_out < 2:
+        raise ValueError("min_bytes must be from 2 to 1000, and fan_out at least 2")
     texts = docs.select(*document_key(id_col, text_col), utf8(text_col).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = min(shuffle_partitions(docs.sparkSession), 1 + 64 * total // shard_bytes)
-    sorter = _Sorter(min_bytes, tasks * (1 + total // (tasks * shard_bytes)), total)
-
-    def in_shards(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
-        shards = parcels.repartitionById(tasks, "shard").groupBy("shard")
-        return shards.applyInArrow(lambda shard: step(shard), schema)
-
-    votes = texts.mapInArrow(sorter.cast_votes, _PARCELS)
-    shared = materialize(in_shards(votes, sorter.shared_blocks, _SHARED))
+    shards, stride = tasks * (1 + total // (tasks * shard_bytes)), 1
+    while stride * fan_out < shards:
+        stride *= fan_out
+    sorter = _Sorter(min_bytes, total, tasks, shards, fan_out, range(shards), stride)
+
+    # What a task sends where depends on its rows' order, so both passes sort them for retries.
+    votes = texts.sortWithinPartitions(*KEY).mapInArrow(sorter.cast_votes, _PARCELS)
+    shared = materialize(sorter.deliver(votes, _Sorter.relay_votes, _Sorter.shared_blocks, _SHARED))
     # Each hot anchor holds a set share of a shard, so their number is bounded by the shards'.
     hot = shared.select("hot_anchor").dropna().toArrow()[0].to_numpy().view(np.uint64)
 
-    blocks = F.collect_set(F.struct("start", "count", "lead")).alias("blocks")
+    blocks = F.sort_array(F.collect_set(F.struct("start", "count", "lead"))).alias("blocks")
     name = unused_name(docs)
     # All columns go in, so that this join and the one that cuts the texts share one shuffle.
-    marked = attach(docs, shared.groupBy(*KEY).agg(blocks), name, id_col, text_col)
-    marked = marked.select(utf8(text_col), name, F.struct("*")).toDF("text", "shared", "row")
-    runs = marked.mapInArrow(lambda batches: sorter.sorted_runs(batches, hot), _PARCELS)
-    spans = in_shards(runs, sorter.repeated_spans, SPANS)
+    runs = (
+        attach(docs, shared.groupBy(*KEY).agg(blocks), name, id_col, text_col)
+        .sortWithinPartitions(*document_key(id_col, text_col))
+        .select(utf8(text_col).alias("text"), name, F.struct("*").alias("row"))
+        .mapInArrow(lambda batches: sorter.sorted_runs(batches, hot), _PARCELS)
+    )
+    spans = sorter.deliver(runs, _Sorter.relay_runs, _Sorter.repeated_spans, SPANS)
     return cut_spans(docs, spans, id_col, text_col, whole_characters)
 
 
 @dataclass(frozen=True)
 class _Sorter:
-    """What the tasks do at each step, for windows of ``length`` bytes."""
+    """What the tasks do at each step, for windows of ``length`` bytes.
+
+    Its records belong to the shards in ``within``, and go on to ranges of ``stride`` shards.
+    """
 
     length: int
-    shards: int
     total_bytes: int
+    tasks: int
+    shards: int
+    fan_out: int
+    within: range
+    stride: int
 
     @property
     def anchor_bytes(self) -> int:
@@ -123,23 +138,43 @@ class _Sorter:
         """An anchor is hot if it has over a sixteenth of the blocks expected in one shard."""
         return max(16, 2 * self.total_bytes // (self.reach + 2) // self.shards // 16)
 
+    def deliver(
+        self, parcels: DataFrame, relay: Callable, finish: Callable, schema: str
+    ) -> DataFrame:
+        """Let ``relay`` pass parcels on until they reach their shards, and ``finish`` those."""
+
+        def step(received: pa.Table) -> pa.Table:
+            # Sorted, the parcels give the same result in whatever order they arrived.
+            received = received.sort_by([("records", "ascending"), ("suffixes", "ascending")])
+            if self.stride == 1:
+                return finish(self, received)
+            first = received["shard"][0].as_py() // self.stride * self.stride
+            own = replace(onward, within=range(first, min(first + self.stride, self.shards)))
+            return pa.Table.from_batches(relay(own, received))
+
+        onward = replace(self, stride=self.stride // self.fan_out)
+        grouped = parcels.repartitionById(self.tasks, "shard").groupBy("shard")
+        if self.stride == 1:
+            return grouped.applyInArrow(step, schema)
+        return onward.deliver(grouped.applyInArrow(step, _PARCELS), relay, finish, schema)
+
     def cast_votes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send one block per anchor to the anchor's shard, and spread the rest evenly."""
-        for votes in _gathered(found for batch in batches for found in self._blocks(batch)):
-            _, firsts, counts = np.unique(votes["anchor"], return_index=True, return_counts=True)
-            votes["weight"][firsts] = counts
-            routes = np.where(votes["weight"] > 0, votes["anchor"], _scatter(votes["block"]))
-            yield self._parcels(routes, votes)
+        """Parcels of votes for all blocks of the documents."""
+        return map(self._pooled, _gathered(v for batch in batches for v in self._blocks(batch)))
+
+    def relay_votes(self, parcels: pa.Table) -> list[pa.RecordBatch]:
+        """Pool the votes of many tasks and pass them on."""
+        return [self._pooled(np.concatenate(_unpack(parcels, _VOTE)))]
 
     def shared_blocks(self, parcels: pa.Table) -> pa.Table:
         """The blocks whose anchor occurs again. One block of each hot anchor names it."""
-        votes = np.concatenate([_unpack(data, _VOTE) for data in parcels["records"].to_pylist()])
+        votes = np.concatenate(_unpack(parcels, _VOTE))
         _, firsts, anchor_of = np.unique(votes["anchor"], return_index=True, return_inverse=True)
         totals = np.bincount(anchor_of, votes["weight"])
         names_hot = np.zeros(len(votes), bool)
         names_hot[firsts[totals > self.hot_blocks]] = True
         shared = (votes["weight"] == 0) | (totals[anchor_of] > 1)
-        columns = {name: votes["block"][name][shared] for name in _BLOCK.names}
+        columns = {name: votes["block"][name][shared] for name, _ in _PLACE}
         hot = pa.array(votes["anchor"][shared].view(np.int64), mask=~names_hot[shared])
         return pa.table({**columns, "hot_anchor": hot})
 
@@ -152,31 +187,26 @@ class _Sorter:
             data = np.pad(data, self.length)
             doc, variant, listed = batch[1].flatten()
             rows = listed.value_parent_indices()
-            blocks = np.empty(len(rows), _BLOCK)
+            blocks = np.zeros(len(rows), _BLOCK)
             values = [doc.take(rows), variant.take(rows), *listed.flatten().flatten()]
             for field, column in zip(_BLOCK.names, values):
                 blocks[field] = column.to_numpy()
             yield from self._runs(data, offsets[rows.to_numpy()] + self.length, blocks, hot)
 
+    def relay_runs(self, parcels: pa.Table) -> list[pa.RecordBatch]:
+        """Merge the runs of many tasks and pass them on."""
+        keys, _, blocks, repeats = self._merged(parcels)
+        return [self._run_parcels(keys, blocks), self._parcels(_scatter(repeats), repeats)]
+
     def repeated_spans(self, parcels: pa.Table) -> pa.Table:
         """Merge a shard's runs, and give the bytes of all windows that also start earlier."""
-        coded = parcels["suffixes"].to_pylist()
-        sent = [_unpack(data, _BLOCK) for data in parcels["records"].to_pylist()]
-        repeats = [blocks for blocks, run in zip(sent, coded) if run is None]
-        if runs := [blocks for blocks, run in zip(sent, coded) if run is not None]:
-            width = self.length + self.reach + 4
-            keys, shared, sources = merge_runs([*filter(None, coded)], [*map(len, runs)], width)
-            blocks = np.concatenate(runs)[sources]
-            distinct = shared < width
-            firsts, later = _firsts_and_repeats(np.cumsum(distinct), _places(blocks))
-            repeats.append(blocks[later])
-            repeats.append(self._repeated_parts(keys[distinct], shared[distinct], blocks[firsts]))
-        found = np.concatenate(repeats)
+        keys, shared, blocks, repeats = self._merged(parcels)
+        found = np.concatenate([repeats, self._repeated_parts(keys, shared, blocks)])
         columns = {name: found[name].copy() for name in (*KEY, "start")}
         return pa.table({**columns, "end": found["start"] + found["count"] + (self.length - 1)})
 
     def _blocks(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """All blocks of a batch of documents, as votes of weight 0."""
+        """All blocks of a batch of documents, as votes of weight 1."""
         data, offsets = flat_bytes(batch["text"])
         doc, variant = batch["doc"].to_numpy(), batch["variant"].to_numpy()
         # No block runs into a document, or into the windows that overhang its end.
@@ -191,15 +221,36 @@ class _Sorter:
             rows = offsets.searchsorted(base + firsts, "right") - 1
 
             votes = np.zeros(len(firsts), _VOTE)
-            votes["anchor"], blocks = hashes[anchors[firsts]], votes["block"]
+            votes["anchor"], votes["weight"], blocks = hashes[anchors[firsts]], 1, votes["block"]
             blocks["doc"], blocks["variant"] = doc[rows], variant[rows]
             blocks["start"] = base + firsts - offsets[rows]
             blocks["count"] = np.diff(firsts, append=len(opens))
             blocks["lead"] = anchors[firsts] - firsts
             yield votes[base + firsts + self.length <= offsets[rows + 1]]
 
+    def _pooled(self, votes: np.ndarray) -> pa.RecordBatch:
+        """Send one vote per anchor towards the anchor's shard, and the others anywhere."""
+        counted = np.flatnonzero(votes["weight"])
+        anchors, firsts, own = np.unique(votes["anchor"][counted], True, return_inverse=True)
+        totals = np.bincount(own, votes["weight"][counted])
+        votes["anchor"], votes["weight"] = 0, 0
+        votes["anchor"][counted[firsts]], votes["weight"][counted[firsts]] = anchors, totals
+        routes = np.where(votes["weight"] > 0, votes["anchor"], _scatter(votes["block"]))
+        return self._parcels(routes, votes)
+
+    def _merged(self, parcels: pa.Table) -> tuple[np.ndarray, ...]:
+        """Distinct sorted keys, their common prefixes, their earliest blocks, and later ones."""
+        sent = list(zip(_unpack(parcels, _BLOCK), parcels["suffixes"].to_pylist()))
+        width, runs = self.length + self.reach + 4, [(own, run) for own, run in sent if run]
+        keys, shared, sources = merge_runs([r for _, r in runs], [len(b) for b, _ in runs], width)
+        blocks = np.concatenate([np.empty(0, _BLOCK), *(own for own, _ in runs)])[sources]
+        distinct = shared < width
+        firsts, later = _firsts_and_repeats(np.cumsum(distinct), _places(blocks))
+        repeats = np.concatenate([blocks[later], *(own for own, run in sent if not run)])
+        return keys[distinct], shared[distinct], blocks[firsts], repeats
+
     def _runs(
-        self, data: np.ndarray, origins: np.ndarray, blocks: np.ndarray, hot: np.ndarray | None
+        self, data: np.ndarray, origins: np.ndarray, blocks: np.ndarray, hot: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
         """Runs for blocks whose documents begin at ``origins`` in ``data``.
 
@@ -207,7 +258,6 @@ class _Sorter:
         with a ``hot`` anchor are sorted again as single windows, which are routed by all their
         bytes. So no shard gets more than one copy of a frequent string from any run.
         """
-        routed_bytes = self.length if hot is None else self.anchor_bytes
         for at in range(0, len(blocks), _RUN_BLOCKS):
             part, origin = blocks[at : at + _RUN_BLOCKS], origins[at : at + _RUN_BLOCKS]
             keys = self._keys(data, origin, part)
@@ -217,16 +267,15 @@ class _Sorter:
             firsts, later = _firsts_and_repeats(np.cumsum(distinct), _places(part))
             yield self._parcels(_scatter(part[later]), part[later])
 
-            routes = row_hashes(keys[firsts, :routed_bytes])
-            is_hot = np.isin(routes, () if hot is None else hot)
-            yield self._parcels(routes[~is_hot], part[firsts[~is_hot]], keys[firsts[~is_hot]])
+            is_hot = np.isin(row_hashes(keys[firsts, : self.anchor_bytes]), hot)
+            yield self._run_parcels(keys[firsts[~is_hot]], part[firsts[~is_hot]])
 
             counts = part["count"][firsts[is_hot]].astype(np.int64)
             parents = np.repeat(firsts[is_hot], counts)
             windows = part[parents]
             windows["start"] += counting(counts)
-            windows["count"], windows["lead"] = 1, 0
-            yield from self._runs(data, origin[parents], windows, None)
+            windows["count"], windows["lead"], windows["single"] = 1, 0, True
+            yield from self._runs(data, origin[parents], windows, hot[:0])
 
     def _keys(self, data: np.ndarray, origins: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """Each block's suffix, its bytes before the anchor backwards, and both their lengths."""
@@ -268,14 +317,22 @@ class _Sorter:
         blocks["count"] = longest - shortest + 1
         return blocks[longest >= 0]
 
+    def _run_parcels(self, keys: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch:
+        routes = row_hashes(keys[:, : self.anchor_bytes])
+        routes[blocks["single"]] = row_hashes(keys[blocks["single"], : self.length])
+        return self._parcels(routes, blocks, keys)
+
     def _parcels(
         self, routes: np.ndarray, records: np.ndarray, keys: np.ndarray | None = None
     ) -> pa.RecordBatch:
-        """One row per shard, with its records and, if they are sorted, their front-coded keys."""
-        rows = [
-            (shard, _pack(records[at]), None if keys is None else front_code(keys[at]))
-            for shard, at in groups((mix(routes) >> np.uint64(32)) % np.uint64(self.shards))
-        ]
+        """For each range of shards, its records and their front-coded keys, sent to one of them."""
+        homes = (mix(routes) >> np.uint64(1)).view(np.int64) % self.shards
+        homes = self.within.start + (homes - self.within.start) % len(self.within)
+        rows = []
+        for first, at in groups(homes // self.stride * self.stride):
+            packed = _pack(records[at])
+            shard = first + zlib.crc32(packed) % min(self.stride, self.shards - first)
+            rows.append((shard, packed, None if keys is None else front_code(keys[at])))
         fields = {"shard": pa.int32(), "records": pa.binary(), "suffixes": pa.binary()}
         return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))
 
@@ -298,8 +355,8 @@ def _firsts_and_repeats(classes: np.ndarray, places: np.ndarray) -> tuple[np.nda
 
 
 def _scatter(blocks: np.ndarray) -> np.ndarray:
-    """Routes for blocks that any shard may take."""
-    return mix((blocks["doc"] ^ blocks["variant"]).view(np.uint64)) + blocks["start"].astype("u8")
+    """Routes for blocks that any shard may take. Neighbours stay together, and compress well."""
+    return mix((blocks["doc"] ^ blocks["variant"] ^ blocks["start"] >> 14).view(np.uint64))
 
 
 def _gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -319,6 +376,7 @@ def _pack(records: np.ndarray) -> bytes:
     return zstandard.compress(records.view(np.uint8).reshape(len(records), -1).T.tobytes(), 1)
 
 
-def _unpack(data: bytes, dtype: np.dtype) -> np.ndarray:
-    columns = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(dtype.itemsize, -1)
-    return columns.T.ravel().view(dtype)
+def _unpack(parcels: pa.Table, dtype: np.dtype) -> list[np.ndarray]:
+    packed = map(zstandard.decompress, parcels["records"].to_pylist())
+    columns = (np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1) for data in packed)
+    return [own.T.ravel().view(dtype) for own in columns]

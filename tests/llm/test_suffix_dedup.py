@@ -36,14 +36,14 @@ def test_texts_of_few_letters_where_everything_nearly_repeats(spark, length, sha
     assert results(cut) == brute_force(rows, length)
 
 
-@pytest.mark.parametrize("shard_bytes", [20_000, 8 << 20])
-def test_copies_frequent_lines_and_very_long_texts(spark, shard_bytes):
+@pytest.mark.parametrize("shard_bytes, fan_out", [(20_000, 3), (20_000, 512), (8 << 20, 512)])
+def test_copies_frequent_lines_and_very_long_texts(spark, shard_bytes, fan_out):
     line, long_text = prose(0, 30), prose(1, 30_000)
     rows = [(i, f"{prose(i, 20)}{i}{line[: 60 + i % 70]}{i}{prose(-i, 20)}") for i in range(2, 300)]
     rows += [(400 + i, line) for i in range(50)]
     rows += [(500, long_text), (501, long_text.replace("kaki", "_")), (502, "ab" * 120_000)]
     rows += [(503, None), (504, ""), (505, "z" * 100), (506, "y" * 101), (507, "z" * 99)]
-    cut = remove_repeated_strings(documents(spark, rows), shard_bytes=shard_bytes)
+    cut = remove_repeated_strings(documents(spark, rows), shard_bytes=shard_bytes, fan_out=fan_out)
     assert results(cut) == brute_force(rows, 100)
 
 
