@@ -51,7 +51,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return find_contamination(_wrapped(docs), benchmark).where("not contaminated").select("row.*")
 
@@ -83,5 +83,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The id and text, with the whole row set aside where no added column can replace part of it."""
+    """The id and text, with the whole row set aside where no added column can touch it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))

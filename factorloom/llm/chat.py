@@ -99,7 +99,8 @@ class ChatTemplate:
         def turn(piece: Column) -> Column:
             body = F.substr(piece, F.lit(len(self.begin) + 1))
             label = F.substring_index(body, self.separator, 1)
-            role = F.coalesce(_lookup(names, label), F.unhex(F.substr(label, F.lit(2))).cast("string"))
+            unknown = F.unhex(F.substr(label, F.lit(2))).cast("string")
+            role = F.coalesce(_lookup(names, label), unknown)
             text = F.substr(body, F.length(label) + len(self.separator) + 1)
             return F.struct(role.alias("role"), self.unescaped(text).alias("text"))
 
@@ -133,7 +134,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = STANDARD_TEMPLATE) -
     another turn. Other columns are ignored, and no rows give no rows.
     """
     texts = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text"))
-    rows, order = turns.select("conv_id", "turn", *texts), [F.asc_nulls_last("turn"), "role", "text"]
+    rows = turns.select("conv_id", "turn", *texts)
+    order = [F.asc_nulls_last("turn"), "role", "text"]
     conversations = Grouping.measure(rows, ["conv_id"])
     rows = conversations.with_row_number(rows, order, "position")
     rows = conversations.with_previous(rows, ["position"], {"previous": "role"})

@@ -190,7 +190,8 @@ def _match(texts: pa.Array, index: pa.Table, lengths: Sequence[int], gram: int)
     for row, own in groups(prints.rows[hits]):
         words = _WORD.findall(texts[row].as_py().lower())
         covered, sources = np.zeros(len(words), bool), set()
-        for value, at in zip(prints.values[hits[own]].tolist(), prints.positions[hits[own]].tolist()):
+        values, positions = prints.values[hits[own]], prints.positions[hits[own]]
+        for value, at in zip(values.tolist(), positions.tolist()):
             for (window, lead, context), ids in entries[value].items():
                 start, end = _extend(words, at, context, lead)
                 if end - start >= window:

@@ -105,7 +105,8 @@ class LanguageModel:
 
         kinds = [*grams, *affixes, words.hashes, lists]
         salts = mix(np.arange(1, len(kinds) + 1, dtype=np.uint64)) | 1
-        rows = [((k + 1) * salt >> 64 - _FEATURE_BITS).view(np.int64) for k, salt in zip(kinds, salts)]
+        shift = 64 - _FEATURE_BITS
+        rows = [((kind + 1) * salt >> shift).view(np.int64) for kind, salt in zip(kinds, salts)]
         return _Features(rows[: len(grams)], rows[len(grams) :], lengths)
 
 

@@ -55,7 +55,8 @@ def plan_bands(n_words: int, shingle_words: int, threshold: float, miss: float)
     width = min(shingle_words, n_words)
     shingles = n_words - width + 1
     window, stride = next(pair for pair in _WINDOWS if sum(pair) - 1 <= shingles)
-    lost = (shingles - math.ceil(threshold * shingles - 1e-9)) // ((shingles - stride + 1) // window)
+    disjoint_windows = (shingles - stride + 1) // window
+    lost = (shingles - math.ceil(threshold * shingles - 1e-9)) // disjoint_windows
     collision = ((window - lost) / (window + lost)) ** _BAND_ROWS
     bands = math.ceil(math.log(miss) / math.log(1 - collision)) if lost else 1
     return BandPlan(width, window, stride, bands)

@@ -52,16 +52,21 @@ class MultiIndex:
     entries: DataFrame
 
 
-def usable_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def usable_vectors(
+    df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding"
+) -> DataFrame:
     """``id`` and ``vector``, in double precision, of the rows that take part."""
     rows = df.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>"))
     finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     usable = F.isnotnull("id") & finite & F.exists("vector", lambda x: x != 0)
-    return rows.toDF("id", "vector").where(usable).groupBy("id").agg(F.min("vector").alias("vector"))
+    rows = rows.toDF("id", "vector").where(usable)
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def build_index(vectors: DataFrame, sample_rows: int = 20_000, shard_rows: int = 8192) -> MultiIndex:
-    """Fit the codebooks on at most ``sample_rows`` of :func:`usable_vectors`, and index them all."""
+def build_index(
+    vectors: DataFrame, sample_rows: int = 20_000, shard_rows: int = 8192
+) -> MultiIndex:
+    """Fit the codebooks on at most ``sample_rows`` of :func:`usable_vectors`; index them all."""
     vectors = materialize(vectors)
     count, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     width, draw = max(2, longest or 0), F.pmod(F.xxhash64("id"), F.lit(max(count, 1)))
@@ -74,7 +79,7 @@ def build_index(vectors: DataFrame, sample_rows: int = 20_000, shard_rows: int =
             first, second = map(_nearest, _halves(_matrix(batch["vector"], width)), codebooks)
             yield batch.append_column("cell", pa.array(first * size + second, pa.int32()))
 
-    celled = vectors.mapInArrow(quantise, "id long, vector array<double>, cell int")
+    celled = materialize(vectors.mapInArrow(quantise, "id long, vector array<double>, cell int"))
     counted = celled.groupBy("cell").count().toArrow()
     cell_sizes = np.zeros(size * size, np.int64)
     cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
@@ -84,7 +89,7 @@ def build_index(vectors: DataFrame, sample_rows: int = 20_000, shard_rows: int =
     even_rows = math.ceil(count / math.ceil(count / shard_rows)) if count else 1
     shard = F.floor((F.col("first") + F.pmod(F.xxhash64("id"), "count")) / even_rows)
     placed = celled.join(F.broadcast(layout), "cell").select(*celled.columns, shard.alias("shard"))
-    return MultiIndex(codebooks, cell_sizes, even_rows, materialize(placed))
+    return MultiIndex(codebooks, cell_sizes, even_rows, placed)
 
 
 def cells_for_recall(
@@ -211,7 +216,8 @@ def _best(
         order = np.lexsort((ids[near], -scores))[:k]
         columns = (ids[near[order]], scores[order], cells[near[order]])
         found += zip([query] * k, *(column.tolist() for column in columns))
-    fields = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "cell": pa.int32()}
+    types = (pa.int64(), pa.int64(), pa.float64(), pa.int32())
+    fields = dict(zip(("query_id", "vec_id", "score", "cell"), types))
     return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(fields)))
 
 

@@ -211,7 +211,8 @@ def _leaves(
     while pending:
         path, members = pending.pop()
         own = points[members]
-        rings = _branches(own, half, radius) if len(own) > leaf_points and len(path) < levels else ()
+        is_leaf = len(own) <= leaf_points or len(path) == levels
+        rings = () if is_leaf else _branches(own, half, radius)
         if not rings:
             yield path, members
         for ring in rings:

@@ -30,7 +30,7 @@ def test_segments_and_their_loss_flags(spark):
     assert row.text == "### User: \\1Hi</turn>\n### Assistant: a\\0b\\2</turn>\n"
     assert [segment.text for segment in row.segments if segment.loss] == ["a\\0b\\2"]
     row = format_conversations(turns, dataclasses.replace(TAGGED, loss_on_end=True)).first()
-    assert [segment.text for segment in row.segments if segment.loss] == ["a\\b</turn>", "<|end|>\n"]
+    assert [text for text, loss in row.segments if loss] == ["a\\b</turn>", "<|end|>\n"]
 
 
 def test_the_machine_accepts_exactly_the_legal_orders(spark):
@@ -45,7 +45,8 @@ def test_the_machine_accepts_exactly_the_legal_orders(spark):
 @pytest.mark.parametrize("template", [STANDARD_TEMPLATE, TAGGED])
 def test_hostile_texts_nulls_and_ties_are_read_back(spark, either_route, template):
     draw = random.Random(2)
-    parts = [*"\\~012#\n é🙂", "### ", "</turn>", "</turn", ": ", "Assistant", "<|end|>", "<|start|>"]
+    parts = [*"\\~012#\n é🙂", "### ", "</turn>", "</turn", ": ", "Assistant"]
+    parts += ["<|end|>", "<|start|>"]
     texts = [None, *("".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(200))]
     roles = ["user", "assistant", "assistant", None, "Assistant", "a: b\n</turn>"]
     keys = [(draw.choice([None, *range(20)]), draw.choice([None, *range(9)])) for _ in texts]
@@ -70,7 +71,9 @@ def test_a_long_conversation_is_cut_into_pages(spark, either_route):
     assert all(page.first_error is None for page in pages)
 
 
-@pytest.mark.parametrize("change", [{"escape": "#"}, {"end": "||"}, {"separator": "s"}, {"begin": ""}])
+@pytest.mark.parametrize(
+    "change", [{"escape": "#"}, {"end": "||"}, {"separator": "s"}, {"begin": ""}]
+)
 def test_ambiguous_templates_are_refused(change):
     with pytest.raises(ValueError):
         dataclasses.replace(STANDARD_TEMPLATE, **change)

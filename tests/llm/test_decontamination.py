@@ -70,4 +70,5 @@ def test_empty_tables(spark, broadcast_bytes):
 
 def test_a_small_benchmark_leaves_the_corpus_unshuffled(spark):
     docs = spark.range(3).selectExpr("id as doc_id", "'a b' as text")
-    assert "Exchange" not in physical_plan(find_contamination(docs, frame(spark, ITEMS, [(0, "a")])))
+    marked = find_contamination(docs, frame(spark, ITEMS, [(0, "a")]))
+    assert "Exchange" not in physical_plan(marked)

@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 
 from factorloom.llm.language import fit_language_model, forward_backward, identify_languages
-from tests.llm.corpus import SYLLABLES, documents, keeps_awkward_columns, prose, with_awkward_columns
+from tests.llm.corpus import (
+    SYLLABLES,
+    documents,
+    keeps_awkward_columns,
+    prose,
+    with_awkward_columns,
+)
 from tests.support import frame
 
 LABELLED = "lang string, text string"
@@ -21,12 +27,14 @@ def model(spark):
 
 def test_marginals_equal_a_sum_over_all_labellings():
     draw = np.random.default_rng(0)
-    scores, transitions, edges = draw.normal(size=(3, 10)), draw.normal(size=(3, 3)), [0, 2, 7, 8, 10]
+    scores, transitions = draw.normal(size=(3, 10)), draw.normal(size=(3, 3))
+    edges = [0, 2, 7, 8, 10]
     marginals, moves = np.zeros((3, 10)), np.zeros((3, 3))
     for start, end in itertools.pairwise(edges):
         words = np.arange(start, end)
         paths = np.array(list(itertools.product(range(3), repeat=len(words))))
-        weights = np.exp(scores[paths, words].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        passing = transitions[paths[:, :-1], paths[:, 1:]]
+        weights = np.exp(scores[paths, words].sum(axis=1) + passing.sum(axis=1))
         for path, share in zip(paths, weights / weights.sum()):
             marginals[path, words] += share
             np.add.at(moves, (path[:-1], path[1:]), share)
@@ -47,7 +55,7 @@ def test_the_model_ignores_row_order_and_copies(spark, model):
 def test_unseen_texts_and_switches(spark, model):
     parts = [prose(100, 30, "aa"), prose(100, 50, "cc"), prose(100, 20, "bb")]
     texts = [*(prose(99, 5, lang).upper() for lang in SYLLABLES), " ".join(parts)]
-    found = identify_languages(documents(spark, list(enumerate(texts))), model).sort("doc_id").collect()
+    found = sorted(identify_languages(documents(spark, list(enumerate(texts))), model).collect())
     assert [row.lang_pred for row in found] == ["aa", "bb", "cc", "cc"]
     assert found[3].score == pytest.approx(0.5, abs=0.01)
     stretches = [(texts[3][start : end + 1], lang) for start, end, lang in found[3].lang_spans]
@@ -63,7 +71,8 @@ def test_a_very_long_text_is_judged_by_all_its_words(spark, model):
 
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 — 🙂 ²"), (None, "kaki"), (4, "kaki"), (4, "kaki"), (5, "好")]
-    found = identify_languages(with_awkward_columns(documents(spark, rows), "score"), model).collect()
+    docs = with_awkward_columns(documents(spark, rows), "score")
+    found = identify_languages(docs, model).collect()
     assert keeps_awkward_columns(found) and len(found) == len(rows)
     for row in found:
         assert ((row.lang_pred, row.score) == ("und", 0)) == (row.doc_id in (1, 2, 3))

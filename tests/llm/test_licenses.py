@@ -46,7 +46,8 @@ def test_edited_copies_match_by_their_exact_containment(spark):
         wanted[i] = len(shingles(copy) & shingles(clause)) / len(shingles(clause))
     docs = documents(spark, rows)
     found = licenses_per_document(docs, find_licenses(docs, [("X", " ".join(clause))])).collect()
-    assert {r.doc_id: r.containment for r in found} == {i: c * (c >= 0.8) for i, c in wanted.items()}
+    matching = {i: share if share >= 0.8 else 0 for i, share in wanted.items()}
+    assert {row.doc_id: row.containment for row in found} == matching
     assert 20 < sum(c < 0.8 for c in wanted.values()) < 180
 
 

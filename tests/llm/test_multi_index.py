@@ -68,4 +68,4 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     index = indexed(spark, rows)
-    assert search(index, index.entries, 5, cells_for_recall(index, index.entries, 5)).collect() == []
+    assert search(index, index.entries, 5, cells_for_recall(index, index.entries, 5)).isEmpty()

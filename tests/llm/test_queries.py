@@ -46,7 +46,7 @@ def test_later_copies_are_caught_by_all_three_dedup_reports(spark, folder, docs)
     for report in (queries.repeated_sentences, queries.repeated_strings):
         emptied = report(spark, folder).where("n_removed = n_bytes").select("doc_id").collect()
         assert set(copies) <= {row.doc_id for row in emptied}
-    group = {row.doc_id: row.component_id for row in queries.near_duplicates(spark, folder).collect()}
+    group = dict(queries.near_duplicates(spark, folder).drop("fingerprint").collect())
     assert all(group[copy] == group[original] for copy, original in copies.items())
 
 
@@ -70,5 +70,6 @@ def test_neighbours_reach_their_recall(spark, folder):
         QUALIFY row_number() OVER (PARTITION BY q.vec_id ORDER BY -list_dot_product(q.v, c.v)) <= 20
         """
     ).fetchall()
-    found = {(row.query_id, row.vec_id) for row in queries.nearest_neighbours(spark, folder).collect()}
+    neighbours = queries.nearest_neighbours(spark, folder).collect()
+    found = {(row.query_id, row.vec_id) for row in neighbours}
     assert len(found) == len(wanted) and len(found & set(wanted)) >= 0.9 * len(wanted)

@@ -53,7 +53,8 @@ def test_passages_and_copies_go_but_chance_repeats_stay(spark):
         (2, f"Yes. No. So. {second}\n{passage.replace(' ', '  ')}\nThe end."),
         (3, f"{first} {passage} Yes. No. So."),
     ]
-    assert kept(documents(spark, rows)) == {1: rows[0][1], 2: f"Yes. No. So. {second}\nThe end.", 3: ""}
+    wanted = {1: rows[0][1], 2: f"Yes. No. So. {second}\nThe end.", 3: ""}
+    assert kept(documents(spark, rows)) == wanted
 
 
 def test_a_very_long_text_is_read_to_its_end(spark):

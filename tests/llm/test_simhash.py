@@ -52,7 +52,8 @@ def test_the_trees_lose_no_link(spark, radius, shard_rows):
 
 def test_groups_of_exact_and_near_copies(spark, either_route):
     text = prose(0, 3000)
-    rows = [(5, text), (3, text + " more"), (9, text.upper()), (4, prose(1, 50)), (8, None), (6, "")]
+    rows = [(5, text), (3, text + " more"), (9, text.upper()), (4, prose(1, 50))]
+    rows += [(8, None), (6, "")]
     rows += [(20 + i, text) for i in range(5)]
     groups = simhash.near_duplicate_groups(documents(spark, rows)).collect()
     wanted = {4: 4, 6: 6, 8: 6} | dict.fromkeys([3, 5, 9, *range(20, 25)], 3)

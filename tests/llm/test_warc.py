@@ -39,7 +39,8 @@ def test_pages_round_trip_with_revisits(spark, either_route, tmp_path):
     assert len(records) == len(rows)
     for page_id, _, html in rows:
         record, payload = by_page[page_id and str(page_id)], (html or "").encode()
-        assert record.headers["warc-payload-digest"] == f"sha256:{hashlib.sha256(payload).hexdigest()}"
+        digest = hashlib.sha256(payload).hexdigest()
+        assert record.headers["warc-payload-digest"] == f"sha256:{digest}"
         assert record.http_headers["content-length"] == str(len(payload))
         if page_id in (5, None):
             assert (record.headers["warc-type"], record.payload) == ("revisit", b"")
