@@ -6,7 +6,6 @@ import calendar
 import datetime as dt
 import importlib
 import io
-import os
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -22,7 +21,6 @@ from pyspark.sql.types import StructType
 
 from factorloom import TableStore
 from factorloom.queries.catalog import Query
-from factorloom.sources.schemas import TABLES
 
 
 def month_end(year: int, month: int) -> dt.date:
@@ -94,10 +92,9 @@ def sql_for(query: Query) -> str | None:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = f"{data_dir}/{name}.parquet"
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
