@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom.llm import queries, queries_sql
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -20,11 +20,8 @@ def docs(spark, folder):
 
 @pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.archived_pages])
 def test_reports_equal_their_sql(spark, folder, query):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        wanted = connection.sql(getattr(queries_sql, query.__name__.upper())).to_arrow_table()
-    assert_same_rows(query(spark, folder), wanted)
+    statement = getattr(queries_sql, query.__name__.upper())
+    assert_matches_sql(query(spark, folder), statement, folder)
 
 
 def test_languages_of_held_out_documents(spark, folder, docs):
