@@ -36,7 +36,7 @@ def document_key(id_col: str, text_col: str) -> tuple[Column, Column]:
 
 def utf8(text_col: str) -> Column:
     """A text's bytes, with null as empty."""
-    return F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+    return F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b""))
 
 
 def unused_name(df: DataFrame) -> str:
@@ -99,7 +99,7 @@ def cut_spans(
     def cut(text: bytes, ranges: pa.ListScalar) -> tuple[list, int, bytes]:
         if not ranges.is_valid:
             return [], 0, text
-        starts, ends = (column.to_numpy() for column in ranges.values.flatten())
+        starts, ends = np.divmod(ranges.values.to_numpy(), 1 << 32)
         if whole_characters:
             continues = np.frombuffer(text + b"\0", np.uint8) & 0xC0 == 0x80
             for _ in range(3):
@@ -115,7 +115,8 @@ def cut_spans(
             yield zip(*map(cut, texts.to_pylist(), ranges))
 
     # A document has a few distinct spans per byte at most, so each set is bounded by its own text.
-    listed = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    listed = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(packed)).alias("spans"))
     name = unused_name(docs)
     marked = attach(docs, listed, name, id_col, text_col)
     added = "removed array<struct<start: int, end: int>>, n_removed long, kept binary"

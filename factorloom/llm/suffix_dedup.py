@@ -4,7 +4,8 @@ A *window* is a string of the minimum length. Its *anchor* is the short string i
 least hash, so equal windows have equal anchors at equal offsets. Consecutive windows with one
 anchor form a *block*, and the suffix that starts at the anchor stands for all of them.
 
-1. Anchors are counted. A block whose anchor occurs once holds no repeat and needs no sorting.
+1. Anchors are counted. A block can hold a repeat only if another has the same anchor and as many
+   equal bytes again on one side of it, so no other block needs sorting.
 2. Each task sorts the suffixes of its other blocks and sends them, as front-coded runs, to shards
    chosen by their leading bytes.
 3. Each shard merges its runs with a loser tree. The common prefixes that the merge yields, with
@@ -43,14 +44,18 @@ from factorloom.llm.sorted_runs import common_prefixes, front_code, merge_runs,
 from factorloom.session import materialize, shuffle_partitions
 
 # ``count`` windows from byte ``start`` of a document, with their anchor ``lead`` bytes further on.
-# ``single`` marks one window that was taken out of a block.
-_PLACE = [("doc", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("count", "<i2"), ("lead", "<i2")]
-_BLOCK = np.dtype([*_PLACE, ("single", "?")])
-# A block that speaks for ``weight`` blocks with its anchor. Weight 0: another one speaks for it.
-_VOTE = np.dtype([("anchor", "<u8"), ("weight", "<i8"), ("block", _BLOCK)])
+# A ``hot`` anchor has too many blocks for one shard.
+_BLOCK = np.dtype(
+    {
+        "names": ["doc", "variant", "start", "count", "lead", "hot"],
+        "formats": ["<i8", "<i4", "<i4", "<i2", "<i2", "?"],
+    }
+)
+# A block with hashes of its anchor and of the bytes on each side; 0 where it has too few of those.
+_VOTE = np.dtype([("anchor", "<u8"), ("sides", "<u2", 2), ("block", _BLOCK)])
 
 _PARCELS = "shard int, records binary, suffixes binary"
-_SHARED = "doc long, variant int, start int, count short, lead short, hot_anchor long"
+_SHARED = "doc long, variant int, start int, count short, lead short, hot boolean"
 
 # How many windows are hashed, blocks counted and suffixes sorted at a time.
 _SCAN_WINDOWS = 1 << 15
@@ -93,17 +98,15 @@ def remove_repeated_strings(
     # What a task sends where depends on its rows' order, so both passes sort them for retries.
     votes = texts.sortWithinPartitions(*KEY).mapInArrow(sorter.cast_votes, _PARCELS)
     shared = materialize(sorter.deliver(votes, _Sorter.relay_votes, _Sorter.shared_blocks, _SHARED))
-    # Each hot anchor holds a set share of a shard, so their number is bounded by the shards'.
-    hot = shared.select("hot_anchor").dropna().toArrow()[0].to_numpy().view(np.uint64)
 
-    blocks = F.sort_array(F.collect_set(F.struct("start", "count", "lead"))).alias("blocks")
+    blocks = F.sort_array(F.collect_set(F.struct(*_BLOCK.names[2:]))).alias("blocks")
     name = unused_name(docs)
     # All columns go in, so that this join and the one that cuts the texts share one shuffle.
     runs = (
         attach(docs, shared.groupBy(*KEY).agg(blocks), name, id_col, text_col)
         .sortWithinPartitions(*document_key(id_col, text_col))
         .select(utf8(text_col).alias("text"), name, F.struct("*").alias("row"))
-        .mapInArrow(lambda batches: sorter.sorted_runs(batches, hot), _PARCELS)
+        .mapInArrow(sorter.sorted_runs, _PARCELS)
     )
     spans = sorter.deliver(runs, _Sorter.relay_runs, _Sorter.repeated_spans, SPANS)
     return cut_spans(docs, spans, id_col, text_col, whole_characters)
@@ -126,7 +129,8 @@ class _Sorter:
 
     @property
     def anchor_bytes(self) -> int:
-        return min(32, (self.length + 2) // 3)
+        """At most a third of a window, so that as many bytes again lie on one side of it."""
+        return min(32, (self.length + 1) // 3)
 
     @property
     def reach(self) -> int:
@@ -160,27 +164,24 @@ class _Sorter:
 
     def cast_votes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Parcels of votes for all blocks of the documents."""
-        return map(self._pooled, _gathered(v for batch in batches for v in self._blocks(batch)))
+        votes = _gathered(piece for batch in batches for piece in self._blocks(batch))
+        return map(self._vote_parcels, votes)
 
     def relay_votes(self, parcels: pa.Table) -> list[pa.RecordBatch]:
-        """Pool the votes of many tasks and pass them on."""
-        return [self._pooled(np.concatenate(_unpack(parcels, _VOTE)))]
+        """Count the votes of many tasks and pass them on."""
+        return [self._vote_parcels(np.concatenate(_unpack(parcels, _VOTE)))]
 
     def shared_blocks(self, parcels: pa.Table) -> pa.Table:
-        """The blocks whose anchor occurs again. One block of each hot anchor names it."""
+        """The blocks that share their anchor and one side with another, and all hot ones."""
         votes = np.concatenate(_unpack(parcels, _VOTE))
-        _, firsts, anchor_of = np.unique(votes["anchor"], return_index=True, return_inverse=True)
-        totals = np.bincount(anchor_of, votes["weight"])
-        names_hot = np.zeros(len(votes), bool)
-        names_hot[firsts[totals > self.hot_blocks]] = True
-        shared = (votes["weight"] == 0) | (totals[anchor_of] > 1)
-        columns = {name: votes["block"][name][shared] for name, _ in _PLACE}
-        hot = pa.array(votes["anchor"][shared].view(np.int64), mask=~names_hot[shared])
-        return pa.table({**columns, "hot_anchor": hot})
-
-    def sorted_runs(
-        self, batches: Iterable[pa.RecordBatch], hot: np.ndarray
-    ) -> Iterator[pa.RecordBatch]:
+        _, anchor_of, is_hot = _tally(votes, self.hot_blocks)
+        votes["block"]["hot"] = shared = is_hot[anchor_of]
+        for side in votes["sides"].T:
+            alike = np.unique_all(anchor_of << 16 | side)
+            shared |= (side > 0) & (alike.counts[alike.inverse_indices] > 1)
+        return pa.table({name: votes["block"][name][shared] for name in _BLOCK.names})
+
+    def sorted_runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort the suffixes of the listed blocks, and cut them into one run per shard."""
         for batch in batches:
             data, offsets = flat_bytes(batch[0])
@@ -190,8 +191,8 @@ class _Sorter:
             blocks = np.zeros(len(rows), _BLOCK)
             values = [doc.take(rows), variant.take(rows), *listed.flatten().flatten()]
             for field, column in zip(_BLOCK.names, values):
-                blocks[field] = column.to_numpy()
-            yield from self._runs(data, offsets[rows.to_numpy()] + self.length, blocks, hot)
+                blocks[field] = column.to_numpy(zero_copy_only=False)
+            yield from self._runs(data, offsets[rows.to_numpy()] + self.length, blocks)
 
     def relay_runs(self, parcels: pa.Table) -> list[pa.RecordBatch]:
         """Merge the runs of many tasks and pass them on."""
@@ -206,9 +207,10 @@ class _Sorter:
         return pa.table({**columns, "end": found["start"] + found["count"] + (self.length - 1)})
 
     def _blocks(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """All blocks of a batch of documents, as votes of weight 1."""
-        data, offsets = flat_bytes(batch["text"])
-        doc, variant = batch["doc"].to_numpy(), batch["variant"].to_numpy()
+        """All blocks of a sorted batch of documents, as votes. Repeated rows vote once."""
+        keys = np.stack([batch[name].to_numpy() for name in KEY])
+        is_new = np.append(True, np.diff(keys).any(axis=0))
+        (doc, variant), (data, offsets) = keys[:, is_new], flat_bytes(batch["text"].filter(is_new))
         # No block runs into a document, or into the windows that overhang its end.
         borders = np.union1d(offsets, offsets - self.length + 1)
         for base in range(0, len(data) - self.length + 1, _SCAN_WINDOWS):
@@ -221,22 +223,27 @@ class _Sorter:
             rows = offsets.searchsorted(base + firsts, "right") - 1
 
             votes = np.zeros(len(firsts), _VOTE)
-            votes["anchor"], votes["weight"], blocks = hashes[anchors[firsts]], 1, votes["block"]
+            votes["anchor"], blocks = hashes[anchors[firsts]] >> 16, votes["block"]
             blocks["doc"], blocks["variant"] = doc[rows], variant[rows]
             blocks["start"] = base + firsts - offsets[rows]
             blocks["count"] = np.diff(firsts, append=len(opens))
             blocks["lead"] = anchors[firsts] - firsts
+            around = anchors[firsts, None] + [-self.anchor_bytes, self.anchor_bytes]
+            room = [blocks["lead"], self.reach + blocks["count"] - 1 - blocks["lead"]]
+            sides = hashes.take(around, mode="clip") >> 48 | 1
+            votes["sides"] = sides * (np.column_stack(room) >= self.anchor_bytes)
             yield votes[base + firsts + self.length <= offsets[rows + 1]]
 
-    def _pooled(self, votes: np.ndarray) -> pa.RecordBatch:
-        """Send one vote per anchor towards the anchor's shard, and the others anywhere."""
-        counted = np.flatnonzero(votes["weight"])
-        anchors, firsts, own = np.unique(votes["anchor"][counted], True, return_inverse=True)
-        totals = np.bincount(own, votes["weight"][counted])
-        votes["anchor"], votes["weight"] = 0, 0
-        votes["anchor"][counted[firsts]], votes["weight"][counted[firsts]] = anchors, totals
-        routes = np.where(votes["weight"] > 0, votes["anchor"], _scatter(votes["block"]))
-        return self._parcels(routes, votes)
+    def _vote_parcels(self, votes: np.ndarray) -> pa.RecordBatch:
+        """Send votes towards their anchors' shards.
+
+        An anchor that is frequent among these votes alone is hot already. One vote takes that news
+        to its shard, and the others go anywhere.
+        """
+        firsts, anchor_of, is_hot = _tally(votes, max(2, self.hot_blocks // 8))
+        votes["block"]["hot"] = spread = is_hot[anchor_of]
+        spread[firsts] = False
+        return self._parcels(np.where(spread, _scatter(votes["block"]), votes["anchor"]), votes)
 
     def _merged(self, parcels: pa.Table) -> tuple[np.ndarray, ...]:
         """Distinct sorted keys, their common prefixes, their earliest blocks, and later ones."""
@@ -250,7 +257,7 @@ class _Sorter:
         return keys[distinct], shared[distinct], blocks[firsts], repeats
 
     def _runs(
-        self, data: np.ndarray, origins: np.ndarray, blocks: np.ndarray, hot: np.ndarray
+        self, data: np.ndarray, origins: np.ndarray, blocks: np.ndarray, split_hot: bool = True
     ) -> Iterator[pa.RecordBatch]:
         """Runs for blocks whose documents begin at ``origins`` in ``data``.
 
@@ -267,15 +274,15 @@ class _Sorter:
             firsts, later = _firsts_and_repeats(np.cumsum(distinct), _places(part))
             yield self._parcels(_scatter(part[later]), part[later])
 
-            is_hot = np.isin(row_hashes(keys[firsts, : self.anchor_bytes]), hot)
+            is_hot = part["hot"][firsts] & split_hot
             yield self._run_parcels(keys[firsts[~is_hot]], part[firsts[~is_hot]])
 
             counts = part["count"][firsts[is_hot]].astype(np.int64)
             parents = np.repeat(firsts[is_hot], counts)
             windows = part[parents]
             windows["start"] += counting(counts)
-            windows["count"], windows["lead"], windows["single"] = 1, 0, True
-            yield from self._runs(data, origin[parents], windows, hot[:0])
+            windows["count"], windows["lead"] = 1, 0
+            yield from self._runs(data, origin[parents], windows, split_hot=False)
 
     def _keys(self, data: np.ndarray, origins: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """Each block's suffix, its bytes before the anchor backwards, and both their lengths."""
@@ -319,7 +326,7 @@ class _Sorter:
 
     def _run_parcels(self, keys: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch:
         routes = row_hashes(keys[:, : self.anchor_bytes])
-        routes[blocks["single"]] = row_hashes(keys[blocks["single"], : self.length])
+        routes[blocks["hot"]] = row_hashes(keys[blocks["hot"], : self.length])
         return self._parcels(routes, blocks, keys)
 
     def _parcels(
@@ -337,6 +344,12 @@ class _Sorter:
         return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))
 
 
+def _tally(votes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each anchor's first vote, each vote's anchor, and which anchors are hot or over ``limit``."""
+    _, firsts, anchor_of, counts = np.unique_all(votes["anchor"])
+    return firsts, anchor_of, (counts > limit) | (np.bincount(anchor_of, votes["block"]["hot"]) > 0)
+
+
 def _places(blocks: np.ndarray) -> np.ndarray:
     """Ranks the blocks' anchors through the corpus. Those of repeated rows tie."""
     places = np.stack([blocks["start"] + blocks["lead"], blocks["variant"], blocks["doc"]])
