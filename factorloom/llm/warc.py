@@ -29,7 +29,8 @@ from factorloom.operators.skew import fan_out, salted_join
 from factorloom.session import materialize
 
 _MAGIC = b"\x1f\x8b\x08"
-_GZIP = 31
+_BLANK_LINE = b"\r\n\r\n"
+_GZIP = 16 + zlib.MAX_WBITS
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # Deflate keeps at most this many bytes verbatim in one block.
@@ -107,9 +108,10 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_warc(archives: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
     """Every record of the archives, given as ``path`` and ``length``, in ranges of ``split_bytes``.
 
-    Returns its ``path``, ``offset`` and ``length`` in the file, its ``headers`` and
+    Returns its ``path``, its member's ``offset`` and ``length``, its ``headers`` and
     ``http_headers`` by lower-case name, and its ``payload``. A damaged or cut member is passed
-    over, which shows as a gap between offsets. An archive inside a payload stays a payload.
+    over, which shows as a gap between offsets. An archive inside a payload stays a payload, and
+    one that was compressed as a whole is read by a single task.
     """
     row_type = to_arrow_type(StructType.fromDDL(_RECORDS))
 
@@ -118,9 +120,9 @@ def read_warc(archives: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
         for split in (split for batch in batches for split in batch.to_pylist()):
             files, path = _locate(split["path"])
             with files.open_input_file(path) as file:
-                for record in _Archive(file).owned(split["start"], split["start"] + split_bytes):
-                    rows.append((split["path"], *record))
-                    held += record.length + len(record.payload)
+                for at, length, records in _Archive(file).owned(split["start"], split_bytes):
+                    rows += ((split["path"], at, length, *record) for record in records)
+                    held += length + sum(len(record.payload) for record in records)
                     if held >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
                         rows, held = [], 0
@@ -154,7 +156,7 @@ def _record(date: str) -> Column:
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": F.length(http) + F.when(revisit, 0).otherwise(F.length("payload")),
     }
-    return F.concat(_header("WARC/1.1", fields), block, F.lit(b"\r\n\r\n")).alias("record")
+    return F.concat(_header("WARC/1.1", fields), block, F.lit(_BLANK_LINE)).alias("record")
 
 
 def _header(first_line: str, fields: dict[str, Column | str]) -> Column:
@@ -178,13 +180,17 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class _Record(NamedTuple):
-    offset: int
-    length: int
     headers: dict[str, str]
     http_headers: dict[str, str] | None
     payload: bytes
 
 
+class _Member(NamedTuple):
+    offset: int
+    length: int
+    records: list[_Record]
+
+
 class _Archive:
     """An open archive whose records can be found from any byte."""
 
@@ -192,12 +198,12 @@ class _Archive:
         self._file, self._size = file, file.size()
         self._buffer, self._buffer_at = b"", 0
 
-    def owned(self, start: int, end: int) -> Iterator[_Record]:
-        """The records whose first byte lies from ``start`` to before ``end``."""
-        origin, step = start, _STORED_BLOCK
+    def owned(self, start: int, length: int) -> Iterator[_Member]:
+        """The members whose first byte lies in a range of the file."""
+        origin, end, step = start, start + length, _STORED_BLOCK
         while origin and not self._in_step(origin, end):
             origin, step = max(0, origin - step), 2 * step
-        return (record for record in self._scan(origin, end) if record.offset >= start)
+        return (member for member in self._scan(origin, end) if member.offset >= start)
 
     def _in_step(self, start: int, end: int) -> bool:
         """Whether the first member from ``start`` is the archive's own, not one inside a payload.
@@ -209,24 +215,24 @@ class _Archive:
             return True
         at = first.offset + first.length
         while at < self._size and at - first.offset <= _STORED_BLOCK:
-            if (record := self._member(at)) is None:
+            if (member := self._member(at)) is None:
                 return False
-            at += record.length
+            at += member.length
         return True
 
-    def _scan(self, at: int, end: int) -> Iterator[_Record]:
+    def _scan(self, at: int, end: int) -> Iterator[_Member]:
         while at < min(end, self._size):
             ahead = self._read(at).find(_MAGIC)
             if ahead:
                 at += ahead if ahead > 0 else _READ_BYTES - len(_MAGIC) + 1
-            elif record := self._member(at):
-                yield record
-                at += record.length
+            elif member := self._member(at):
+                yield member
+                at += member.length
             else:
                 at += 1
 
-    def _member(self, offset: int) -> _Record | None:
-        """The record in the gzip member at ``offset``, or None if there is no sound one."""
+    def _member(self, offset: int) -> _Member | None:
+        """The gzip member at ``offset``, or None unless it is sound and holds whole records."""
         inflater, data, at = zlib.decompressobj(_GZIP), bytearray(), offset
         while not inflater.eof:
             piece = self._read(at)
@@ -237,15 +243,8 @@ class _Archive:
             if not piece or not b"WARC/".startswith(data[:5]):
                 return None
             at += len(piece) - len(inflater.unused_data)
-
-        headers, rest = _split_header(bytes(data))
-        length = headers.get("content-length", "")
-        if "warc-type" not in headers or not length.isdecimal() or int(length) > len(rest):
-            return None
-        block = rest[: int(length)]
-        is_http = headers.get("content-type", "").startswith("application/http")
-        http_headers, payload = _split_header(block) if is_http else (None, block)
-        return _Record(offset, at - offset, headers, http_headers, payload)
+        records = _parse(bytes(data))
+        return _Member(offset, at - offset, records) if records else None
 
     def _read(self, at: int) -> bytes:
         end = min(at + _READ_BYTES, self._size)
@@ -254,9 +253,26 @@ class _Archive:
         return self._buffer[at - self._buffer_at : end - self._buffer_at]
 
 
-def _split_header(data: bytes) -> tuple[dict[str, str], bytes]:
-    """The fields after the first line, by lower-case name, and what follows the blank line."""
-    head, _, rest = data.partition(b"\r\n\r\n")
+def _parse(data: bytes) -> list[_Record] | None:
+    """The records that fill ``data``, or None if it holds anything else."""
+    records, at = [], 0
+    while at < len(data):
+        headers, start = _header_fields(data, at)
+        length = headers.get("content-length", "")
+        if "warc-type" not in headers or not length.isdecimal() or start + int(length) > len(data):
+            return None
+        block, at = data[start : start + int(length)], start + int(length) + len(_BLANK_LINE)
+        is_http = headers.get("content-type", "").startswith("application/http")
+        http_headers, start = _header_fields(block, 0) if is_http else (None, 0)
+        records.append(_Record(headers, http_headers, block[start:]))
+    return records
+
+
+def _header_fields(data: bytes, at: int) -> tuple[dict[str, str], int]:
+    """The fields after a header's first line, by lower-case name, and where the header ends."""
+    end = data.find(_BLANK_LINE, at)
+    head = data[at : end if end >= 0 else None]
     lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
-    fields = (line.partition(":") for line in lines)
-    return {name.strip().lower(): value.strip() for name, _, value in fields}, rest
+    pairs = (line.partition(":") for line in lines)
+    fields = {name.strip().lower(): value.strip() for name, _, value in pairs}
+    return fields, at + len(head) + len(_BLANK_LINE)

@@ -78,5 +78,12 @@ def test_damaged_and_cut_members_are_passed_over(spark, tmp_path, split_bytes):
     assert payloads(spark, tmp_path, split_bytes) == [b"a", b"b"]
 
 
+def test_an_archive_compressed_as_a_whole_loses_no_record(spark, tmp_path):
+    wanted = [b"a", b"WARC/1.0\r\n\r\n", b"c"]
+    records = gzip.decompress(b"".join(map(member, wanted)))
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(records))
+    assert payloads(spark, tmp_path, 20) == wanted
+
+
 def test_no_rows(spark, tmp_path):
     assert read_warc(write_warc(frame(spark, PAGES, []), str(tmp_path))).collect() == []
