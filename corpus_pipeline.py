@@ -6,6 +6,8 @@ the last return the columns that they were given, whatever their names. An empty
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from factorloom.llm.language import fit_language_model, identify_languages
 from factorloom.llm.queries import multilingual_ranks, read_corpus_table
 from factorloom.llm.simhash import drop_near_duplicates
 from factorloom.llm.suffix_dedup import remove_repeated_strings
-from factorloom.session import materialize
+from factorloom.session import build_session, materialize
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -82,6 +84,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and text, with the whole row set aside where no added column can touch it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

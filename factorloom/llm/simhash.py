@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.documents import KEY, attach, document_key, unused_name, with_computed
 from factorloom.operators.components import connected_components
-from factorloom.operators.skew import fan_out, salted_join
+from factorloom.operators.skew import broadcast_if_few, fan_out, salted_join
 from factorloom.session import materialize
 
 _SEED = 42
@@ -190,13 +190,14 @@ def _overlapping_shards(prints: DataFrame, radius: int, shard_rows: int) -> Data
     while True:
         sizes = rows.where("divisible").groupBy("shard").count()
         large = materialize(sizes.where(F.col("count") > shard_rows))
-        if large.isEmpty():
+        if (count := large.count()) == 0:
             return rows
         sampled = F.pmod(F.xxhash64("fingerprint", "shard"), F.col("count")) < _SHARD_SAMPLE
-        samples = rows.join(large, "shard").where(sampled).groupBy("shard")
+        samples = rows.join(broadcast_if_few(large, count), "shard").where(sampled).groupBy("shard")
         tree = materialize(samples.applyInArrow(fit, f"shard string, child string, rings {rings}"))
+        most_rings = count * _SHARD_LEVELS << _SHARD_LEVELS
         rows = materialize(
-            rows.join(tree, "shard", "left")
+            rows.join(broadcast_if_few(tree, most_rings), "shard", "left")
             .where(F.isnull("child") | F.forall("rings", holds))
             .withColumn("divisible", F.isnotnull("child") & (F.size("rings") > 0))
             .select("fingerprint", F.coalesce("child", "shard").alias("shard"), "half", "divisible")
