@@ -99,7 +99,8 @@ def cut_spans(
     def cut(text: bytes, ranges: pa.ListScalar) -> tuple[list, int, bytes]:
         if not ranges.is_valid:
             return [], 0, text
-        starts, ends = np.divmod(ranges.values.to_numpy(), 1 << 32)
+        starts, lengths = np.divmod(ranges.values.to_numpy(), 1 << 32)
+        ends = starts + lengths
         if whole_characters:
             continues = np.frombuffer(text + b"\0", np.uint8) & 0xC0 == 0x80
             for _ in range(3):
@@ -114,8 +115,10 @@ def cut_spans(
         for texts, ranges in inputs:
             yield zip(*map(cut, texts.to_pylist(), ranges))
 
+    # A span is packed as its start and length. The JVM hashes a long by the exclusive or of its
+    # halves, so with the end in place of the length, nearly all spans of a text would collide.
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end") - F.col("start")
     # A document has a few distinct spans per byte at most, so each set is bounded by its own text.
-    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     listed = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(packed)).alias("spans"))
     name = unused_name(docs)
     marked = attach(docs, listed, name, id_col, text_col)
