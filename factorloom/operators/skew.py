@@ -128,22 +128,21 @@ def _grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     def slices(own: Column, other: Column) -> Column:
         return F.ceil(own / F.greatest(F.lit(math.sqrt(limit)), limit / other))
 
-    hot = materialize(
+    hot = _kept_if_any(
         key_counts(left, right, keys)
         .where(n_left * n_right > limit)
         .select(group_key(keys), slices(n_left, n_right), slices(n_right, n_left))
         .toDF("_key", "_down", "_across")
     )
-    if (count := hot.count()) == 0:
+    if hot is None:
         return left.join(right, list(keys), how)
-    on = [*keys, "_down", "_across"]
+    hot, on = broadcast_if_few(hot, hot.count()), [*keys, "_down", "_across"]
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         # Rows take the slices in turn, which spreads exact copies too. The sort makes a retried
         # task deal the same hands, whatever order its rows arrive in.
         turn = F.monotonically_increasing_id() + F.spark_partition_id()
-        marked = _marked(df, keys, broadcast_if_few(hot, count))
-        ordered = marked.sortWithinPartitions(*keys, _row_hash(df))
+        ordered = _marked(df, keys, hot).sortWithinPartitions(*keys, _row_hash(df))
         sliced = ordered.withColumn(own, _one_slice(turn, own))
         return fan_out(sliced.withColumn(other, _every_slice(other)), on)
 
@@ -158,8 +157,15 @@ def _over_limit(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     limit = group_row_limit(counts.sparkSession)
     slices = F.ceil(F.col("_rows") / limit).alias("_slices")
     hot = counts.where(F.col("_rows") > limit).select(group_key(keys).alias("_key"), slices)
-    hot = materialize(hot)
-    return None if hot.isEmpty() else hot
+    return _kept_if_any(hot)
+
+
+def _kept_if_any(keys: DataFrame) -> DataFrame | None:
+    """The keys in the shared folder, or None. The cache saves a write in that usual case."""
+    try:
+        return materialize(keys) if keys.persist().count() else None
+    finally:
+        keys.unpersist()
 
 
 def _marked(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
