@@ -55,10 +55,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _build(options: argparse.Namespace, store: TableStore) -> None:
     """Clean the vendor extracts and merge them. One that is left out is taken as last built."""
     securities = filings = None
-    if options.corrected:
+    _store_extract(options, store)
+    if options.corrected or options.securities is not None:
         securities = deliveries.corrected_extract(store)
-    elif options.securities is not None:
-        securities = deliveries.read_extract(store, "security_months", options.securities)
     if options.fundamentals is not None:
         filings = deliveries.read_extract(store, "fund_quarters", options.fundamentals)
     build.run_build(securities, filings, store)
@@ -66,6 +65,7 @@ def _build(options: argparse.Namespace, store: TableStore) -> None:
 
 def _correct(options: argparse.Namespace, store: TableStore) -> None:
     """Merge the vendor's correction messages into the stored security extract."""
+    _store_extract(options, store)
     deliveries.run_corrections(_delivery(options, store), store)
 
 
@@ -110,11 +110,13 @@ def _query(options: argparse.Namespace, store: TableStore) -> None:
     store.write(options.name, all_queries()[options.name](store.spark, options.data)).show()
 
 
-def _delivery(options: argparse.Namespace, store: TableStore) -> DataFrame:
-    """The correction messages, after storing the extract to start from if one is named."""
+def _store_extract(options: argparse.Namespace, store: TableStore) -> None:
     if options.securities is not None:
         extract = deliveries.read_extract(store, "security_months", options.securities)
         deliveries.run_store_extract(extract, store)
+
+
+def _delivery(options: argparse.Namespace, store: TableStore) -> DataFrame:
     return store.spark.read.schema(schemas.SECURITY_UPDATES).parquet(options.updates)
 
 
@@ -140,9 +142,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--corrected", action="store_true", help="use the extract that 'correct' has stored")
     option("--fundamentals", help=_EXTRACT_HELP)
 
-    for option in (command("correct", _correct), command("refresh", _refresh)):
-        option("--updates", required=True, help="a Parquet table of messages")
-        option("--securities", help=f"the first time, the extract to start from: {_EXTRACT_HELP}")
+    option = command("correct", _correct)
+    option("--updates", required=True, help="a Parquet table of messages")
+    option("--securities", help=f"an extract to start from: {_EXTRACT_HELP}")
+
+    option = command("refresh", _refresh)
+    option("--updates", required=True, help="a Parquet table of messages")
 
     option = command("explore", _explore)
     option("--tickers", nargs="+", help="the tickers to look up; without it, all")

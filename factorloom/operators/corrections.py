@@ -50,6 +50,14 @@ def apply_corrections(table: DataFrame, messages: DataFrame) -> DataFrame:
     return untouched.unionByName(winners).select(*table.columns)
 
 
+def affected_companies(table: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ``permco`` of the dated messages, and of the rows of ``table`` that they aim at."""
+    month = to_month_end("trade_date")
+    dated = messages.withColumn("_month", month).dropna(subset="_month")
+    aimed_at = restrict_to_universe(table.withColumn("_month", month), dated[[*_SECURITY_MONTH]])
+    return aimed_at.select("permco").union(dated.select("permco")).dropna().distinct()
+
+
 def daily_feed_counts(messages: DataFrame, old_after_months: int = 2) -> DataFrame:
     """Per UTC day of arrival, the distinct messages and how many are unreadable or reach far back.
 

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from factorloom.operators import fundamentals, securities
-from factorloom.operators.joins import join_panels, joined_row_count, merge_mixed_frequency
+from factorloom.operators.joins import (
+    join_panels,
+    joined_row_count,
+    merge_mixed_frequency,
+    restrict_to_universe,
+)
 from factorloom.operators.quality import (
     IntegrityError,
     compare_versions,
@@ -21,7 +26,7 @@ from factorloom.operators.quality import (
     table_shape,
 )
 from factorloom.operators.signals import market_features
-from factorloom.plans.deliveries import corrected_extract, run_corrections
+from factorloom.plans.deliveries import STALE, corrected_extract, run_corrections
 from factorloom.plans.reports import report
 from factorloom.session import materialize
 from factorloom.sources.schemas import PANEL_KEY
@@ -55,13 +60,26 @@ def run_build(
 def run_refresh(updates: DataFrame, store: TableStore) -> DataFrame:
     """Carry a delivery through a finished build, and compare the merged panel before and after.
 
-    The store must hold the extract that it was built from. The fundamentals are reused, and a
-    delivery without a dated message redoes nothing. After a stop, run it again.
+    The store must hold the extract that it was built from. Only companies that corrections have
+    touched are cleaned and merged again, with the stored fundamentals. The others' rows are copied
+    without a shuffle. After a stop, run it again.
     """
-    old = new = store.read(MERGED)
-    if run_corrections(updates, store):
-        new = run_build(corrected_extract(store), None, store)
-    return compare_versions(old, new, PANEL_KEY, _COMPARED)
+    old = store.read(MERGED)
+    run_corrections(updates, store)
+    stale = store.read(STALE)
+    companies = stale.toDF("company_id")
+
+    def with_others(name: str, redone: DataFrame) -> DataFrame:
+        return restrict_to_universe(store.read(name), companies, exclude=True).unionByName(redone)
+
+    if not stale.isEmpty():
+        extract = restrict_to_universe(corrected_extract(store), stale)
+        panel = materialize(market_features(securities.clean_securities(extract)))
+        quarters = restrict_to_universe(store.read(FUNDAMENTALS), companies)
+        whole = _store_history(store, SECURITIES, with_others(SECURITIES, panel))
+        _store_merged(store, with_others(MERGED, merge_mixed_frequency(panel, quarters)), whole)
+        store.write(STALE, stale.limit(0))
+    return compare_versions(old, store.read(MERGED), PANEL_KEY, _COMPARED)
 
 
 def build_merged_panel(security_extract: DataFrame, filing_extract: DataFrame) -> DataFrame:
@@ -99,13 +117,7 @@ def run_fundamental_features(quarters: DataFrame, store: TableStore) -> DataFram
 
 def run_merge(panel: DataFrame, quarters: DataFrame, store: TableStore) -> DataFrame:
     """Store the merged panel, unless the merge has added or lost market rows."""
-
-    def keeps_market_rows(merged: DataFrame) -> None:
-        before, after = panel.count(), merged.count()
-        if before != after:
-            raise IntegrityError(f"the merge turned {before} market rows into {after}")
-
-    return store.write(MERGED, merge_mixed_frequency(panel, quarters), check=keeps_market_rows)
+    return _store_merged(store, merge_mixed_frequency(panel, quarters), panel)
 
 
 def run_prototype_merge(
@@ -147,6 +159,15 @@ def _with_features_merged(panel: DataFrame, quarters: DataFrame) -> DataFrame:
     return merge_mixed_frequency(market_features(panel), featured)
 
 
+def _store_merged(store: TableStore, merged: DataFrame, panel: DataFrame) -> DataFrame:
+    def keeps_market_rows(staged: DataFrame) -> None:
+        before, after = panel.count(), staged.count()
+        if before != after:
+            raise IntegrityError(f"the merge turned {before} market rows into {after}")
+
+    return store.write(MERGED, merged, check=keeps_market_rows)
+
+
 def _store_history(store: TableStore, name: str, history: DataFrame) -> DataFrame:
     """Publish a history unless a month repeats in it. The pass that checks also lists its gaps."""
     seen = Observation()

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from factorloom.functions.parsing import to_month_end
-from factorloom.operators.corrections import apply_corrections, as_uncorrected, undated
+from factorloom.operators.corrections import (
+    affected_companies,
+    apply_corrections,
+    as_uncorrected,
+    undated,
+)
 from factorloom.operators.securities import typed_securities
 from factorloom.plans.reports import report
 from factorloom.sources.schemas import SECURITY_HEADER, SECURITY_MONTHS, TABLES
@@ -16,6 +21,7 @@ DELIVERED = "delivered_securities"
 REJECTED_LINES = "rejected_lines"
 EXTRACT = "security_extract"
 UNDATED_UPDATES = "undated_updates"
+STALE = "stale_companies"
 
 # Every spelling of a readable date begins with its year.
 _BY_TRADE_YEAR = "coalesce(try_cast(left(ltrim(trade_date), 4) AS INT), 0)"
@@ -52,19 +58,20 @@ def run_store_extract(extract: DataFrame, store: TableStore) -> None:
     store.replace(EXTRACT, as_uncorrected(extract), _BY_TRADE_YEAR)
 
 
-def run_corrections(updates: DataFrame, store: TableStore) -> set[int]:
+def run_corrections(updates: DataFrame, store: TableStore) -> None:
     """Merge messages into the stored extract, and quarantine those without a readable date.
 
-    Only the trade years that the messages name are read and rewritten; they are returned. They are
-    replaced in one step, so a stop leaves either all of the messages applied or none.
+    Only the trade years that the messages name are read and rewritten. They are replaced in one
+    step, so a stop leaves either all of the messages applied or none. The companies concerned are
+    first added to those that the next refresh of the panel has to redo.
     """
     unusable = undated(updates).dropDuplicates(["update_id"])
     report(store, UNDATED_UPDATES, unusable, "updates have no readable date", key="update_id")
     years = store.partitions_of(EXTRACT, updates.where(to_month_end("trade_date").isNotNull()))
-    if years:
-        corrected = apply_corrections(store.read(EXTRACT, years), updates)
-        store.replace(EXTRACT, corrected, _BY_TRADE_YEAR, years)
-    return years
+    rows = store.read(EXTRACT, years)
+    stale = affected_companies(rows, updates)
+    store.write(STALE, stale.union(store.read(STALE)).distinct() if store.exists(STALE) else stale)
+    store.replace(EXTRACT, apply_corrections(rows, updates), _BY_TRADE_YEAR, years)
 
 
 def corrected_extract(store: TableStore) -> DataFrame:

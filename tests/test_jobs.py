@@ -1,5 +1,7 @@
 """The batch jobs end to end: what they store, what they report and when they stop."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -146,10 +148,22 @@ def test_a_rebuild_takes_in_corrections_and_keeps_the_fundamentals(built, store,
     assert before.where("year(month_end) = 2019").isEmpty()
     assert not after.where("year(month_end) = 2019").isEmpty()
 
-    run(store, "refresh", updates=inputs["updates"])
-    assert_same_rows(store.read(build.MERGED), after)
+
+def test_a_stopped_or_repeated_refresh_equals_a_full_rebuild(built, store, tables, monkeypatch):
+    shutil.copytree(built.root, store.root)
+    updates = f"{tables}/security_updates.parquet"
+    with monkeypatch.context() as patch, pytest.raises(IntegrityError):
+        patch.setattr(build, "merge_mixed_frequency", lambda *_: built.read(build.MERGED).limit(0))
+        run(store, "refresh", updates=updates)
+    assert_same_rows(store.read(build.MERGED), built.read(build.MERGED))
+
+    run(store, "refresh", updates=updates)
+    assert_matches_sql(store.read("refreshed_months"), deliveries_sql.REFRESH_MERGED_PANEL, tables)
+    run(store, "refresh", updates=updates)
     assert store.read("refreshed_months").where("status <> 'kept'").isEmpty()
-    assert not store.superseded(build.FUNDAMENTALS)
+    refreshed = store.read(build.MERGED)
+    run(store, "build", "--corrected")
+    assert_same_rows(refreshed, store.read(build.MERGED))
 
 
 def test_queries_and_streams_from_the_command_line(store, tables, capsys):
