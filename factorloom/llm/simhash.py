@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from factorloom.llm.documents import KEY, attach, document_key, unused_name, with_computed
 from factorloom.operators.components import connected_components
 from factorloom.operators.skew import broadcast_if_few, fan_out, salted_join
-from factorloom.session import materialize
+from factorloom.session import materialize, shuffle_partitions
 
 _SEED = 42
 _HALVES = (0xFFFFFFFF, ~0xFFFFFFFF)
@@ -39,6 +39,8 @@ _TRIALS = 3
 # A shard that is too large is cut by this many levels at a time, fitted on this many of its rows.
 _SHARD_LEVELS = 6
 _SHARD_SAMPLE = 4096
+# The least and the most that the default size of a shard can be.
+_SHARD_ROWS = (50_000, 4_000_000)
 
 
 class _Ring(NamedTuple):
@@ -83,13 +85,12 @@ def near_duplicate_groups(
     max_distance: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
-    shard_rows: int = 50_000,
 ) -> DataFrame:
     """Group documents that a chain of fingerprints within ``max_distance`` bits connects.
 
     Returns a row per input row: ``doc_id``, its key (``doc``, ``variant``), ``fingerprint``,
     ``component_id`` (the group's smallest id) and ``is_first``, true for the group's first
-    document. One task searches at most about ``shard_rows`` distinct fingerprints.
+    document.
 
     Null and blank texts have fingerprint 0 and link like any other; long texts count in full. A
     null id comes last, so it names a group only if no member has an id. Texts under one id are
@@ -102,7 +103,7 @@ def near_duplicate_groups(
     first = F.min(F.struct(*KEY, "doc_id")).alias("first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first))
 
-    roots = connected_components(close_links(distinct, max_distance, shard_rows))
+    roots = connected_components(close_links(distinct, max_distance))
     rooted = materialize(
         distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
             "root", F.coalesce("root", "fingerprint")
@@ -134,24 +135,23 @@ def drop_near_duplicates(
     return kept.where(rows == 1).union(kept.where(rows > 1).dropDuplicates([name])).drop(name)
 
 
-def close_links(prints: DataFrame, max_distance: int = 3, shard_rows: int = 50_000) -> DataFrame:
+def close_links(
+    prints: DataFrame, max_distance: int = 3, shard_rows: int | None = None
+) -> DataFrame:
     """Links that connect distinct ``fingerprint`` values just as all their close pairs would.
 
     Each shard gives one link per linked fingerprint, so a dense group never becomes all its pairs.
+    Larger shards overlap less, so by default ``shard_rows`` is a shuffle partition's share.
     """
     if max_distance < 0:
         raise ValueError("max_distance cannot be negative")
+    if shard_rows is None:
+        share = prints.count() // shuffle_partitions(prints.sparkSession)
+        shard_rows = int(np.clip(share, *_SHARD_ROWS))
 
     def search(shard: pa.Table) -> pa.Table:
         points = np.sort(shard["fingerprint"].to_numpy())
-        roots = np.arange(len(points))
-        for _, leaf in _leaves(points, shard["half"][0].as_py(), max_distance, _LEAF_POINTS):
-            for at in range(0, len(leaf), _LEAF_POINTS):
-                rows, columns = leaf[at : at + _LEAF_POINTS], leaf[at:]
-                close = _distances(points[rows, None], points[columns]) <= max_distance
-                if np.count_nonzero(close) > len(rows):
-                    left, right = np.nonzero(close & (roots[rows, None] != roots[columns]))
-                    roots = _unite(roots, rows[left], columns[right])
+        roots = _lowest_linked(points, shard["half"][0].as_py(), max_distance)
         linked = roots != np.arange(len(points))
         return pa.table({"fingerprint": points[linked], "other": points[roots[linked]]})
 
@@ -204,6 +204,23 @@ def _overlapping_shards(prints: DataFrame, radius: int, shard_rows: int) -> Data
         )
 
 
+def _lowest_linked(points: np.ndarray, half: int, radius: int) -> np.ndarray:
+    """For each point, the lowest position that close pairs in the tree's leaves connect it to."""
+    roots, pairs, held = np.arange(len(points)), [], 0
+    for _, leaf in _leaves(points, half, radius, _LEAF_POINTS):
+        for at in range(0, len(leaf), _LEAF_POINTS):
+            rows, columns = leaf[at : at + _LEAF_POINTS], leaf[at:]
+            close = _distances(points[rows, None], points[columns]) <= radius
+            if np.count_nonzero(close) > len(rows):
+                left, right = np.nonzero(close & (roots[rows, None] != roots[columns]))
+                pairs.append(np.stack([rows[left], columns[right]]))
+                held += len(left)
+            # Uniting costs a pass over all points, so it waits for as many pairs.
+            if held > len(points):
+                roots, pairs, held = _unite(roots, *np.hstack(pairs)), [], 0
+    return _unite(roots, *np.hstack(pairs)) if pairs else roots
+
+
 def _leaves(
     points: np.ndarray, half: int, radius: int, leaf_points: int, levels: int = 64
 ) -> Iterator[tuple[list[_Ring], np.ndarray]]:
