@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.operators.skew import Grouping
+from factorloom.operators.skew import Grouping, salted_join
 from factorloom.session import group_row_limit, materialize
 
 
@@ -43,39 +43,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where("node > other").distinct())
     limit = group_row_limit(edges.sparkSession)
     while True:
-        unfinished, most_neighbours = _progress(edges)
-        if not unfinished:
+        nodes = materialize(_neighbourhoods(edges))
+        # A finished node is a root or a root's leaf.
+        unfinished = (F.col("lowest") < F.col("other")) & (F.col("count") > 1)
+        n_unfinished, most_neighbours = nodes.agg(F.count_if(unfinished), F.max("count")).first()
+        if not n_unfinished:
             return edges.toDF("node", "root")
-        edges = _large_star(edges, measure=most_neighbours > limit)
-        edges = materialize(_small_star(edges, measure=most_neighbours > limit))
+        has_hubs = most_neighbours > limit
+        edges = materialize(_small_star(_large_star(edges, nodes, has_hubs), has_hubs))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.union(edges.select("other", "node"))
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each node as ``other``, its ``count`` of neighbours, and the ``lowest`` id of them all."""
+    both_ways = edges.union(edges.select("other", "node"))
+    lowest = F.min(F.least("node", "other")).alias("lowest")
+    return both_ways.groupBy("other").agg(F.count("*").alias("count"), lowest)
 
 
-def _progress(edges: DataFrame) -> tuple[int, int | None]:
-    """How many nodes are not yet a root or a root's leaf, and the highest degree."""
-    degrees = _both_ways(edges).groupBy("node").agg(
-        F.count("*").alias("degree"), F.min("other").alias("lowest")
-    )
-    unfinished = (F.col("lowest") < F.col("node")) & (F.col("degree") > 1)
-    return degrees.agg(F.count_if(unfinished), F.max("degree")).first()
-
-
-def _with_lowest(edges: DataFrame, measure: bool) -> DataFrame:
-    """Add the lowest id among each node and its neighbours."""
-    nodes = Grouping.measure(edges, ["node"]) if measure else Grouping(("node",))
-    return nodes.with_totals(edges, {"lowest": F.min(F.least("node", "other"))})
-
-
-def _large_star(edges: DataFrame, measure: bool) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame, has_hubs: bool) -> DataFrame:
     """Point every node's higher neighbours at its lowest."""
-    higher = _with_lowest(_both_ways(edges), measure).where("other > node")
-    return higher.select("other", "lowest").toDF("node", "other")
+    if has_hubs:
+        pointed = salted_join(edges, nodes, ["other"], "inner", left_counts=nodes)
+    else:
+        pointed = edges.join(nodes, "other")
+    return pointed.select("node", F.col("lowest").alias("other"))
 
 
-def _small_star(edges: DataFrame, measure: bool) -> DataFrame:
+def _small_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
     """Point every node and its lower neighbours at the lowest of them."""
+    nodes = Grouping.measure(edges, ["node"]) if has_hubs else Grouping(("node",))
     source = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    return _with_lowest(edges, measure).select(source, "lowest").toDF("node", "other").distinct()
+    pointed = nodes.with_totals(edges, {"lowest": F.min("other")})
+    return pointed.select(source, "lowest").toDF("node", "other").distinct()
