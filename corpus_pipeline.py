@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given, whatever their names. An empty table stays empty.
+
+Texts of any length are processed whole. Only near-dedup removes a repeated row; the other stages
+treat its copies alike. A null id counts as the largest, and nulls in other columns pass through.
 """
 
 from __future__ import annotations
@@ -25,22 +28,28 @@ MIN_LANGUAGE_SHARE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with at least half of their words in one language learned from ``lang``.
 
-    Texts that are null or have no letter go. If no row has a label, all the others stay.
+    Texts that are null, have no letter or are mostly in an unknown script go. If no row has a
+    label, all texts with a letter stay.
     """
     model = fit_language_model(docs)
-    accepted = F.col("score") >= MIN_LANGUAGE_SHARE if model.languages else F.col("n_words") > 0
+    accepted = F.col("n_foreign") < (1 - MIN_LANGUAGE_SHARE) * F.col("n_words")
+    if model.languages:
+        accepted &= F.col("score") >= MIN_LANGUAGE_SHARE
     return identify_languages(_wrapped(docs), model).where(accepted).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of SimHash near-duplicates."""
+    """Keep one row, that with the smallest id, of each group of SimHash near-duplicates.
+
+    Null and blank texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut 100-byte strings that also start earlier, in whole characters, and recount ``n_chars``.
 
-    A document that is cut down to white space goes. A null text stays null.
+    A document that is cut down to white space goes. Null and empty texts stay as they are.
     """
     row = F.col("row")
     wrapped = _wrapped(docs).withColumn("row", row.withField("text", F.lit("")))
@@ -53,13 +62,19 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return find_contamination(_wrapped(docs), benchmark).where("not contaminated").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``n_tokens``, the packed ``token_ids`` and whether they decode to the text again."""
+    """Add ``n_tokens``, the packed ``token_ids`` and whether they decode to the text again.
+
+    Null and empty texts have no tokens. An added column replaces a given one of its name.
+    """
     encoded = encode_texts(_wrapped(docs), multilingual_ranks(), round_trip=True)
     exact = F.col("decoded").cast("string") == F.coalesce("text", F.lit(""))
     row = F.col("row").withField("n_tokens", F.col("n_tokens"))

@@ -81,6 +81,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
+    alphabet: np.ndarray
     listed_words: np.ndarray
     listed_in: np.ndarray
 
@@ -135,8 +136,9 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Label every word, and give each text the language with the most probability over its words.
 
-    Adds ``lang_pred``, ``score`` (that language's expected share of the words), ``n_words`` and
-    ``lang_spans``, the character ranges of consecutive words with one likeliest language.
+    Adds ``lang_pred``, ``score`` (that language's expected share of the words), ``n_words``,
+    ``n_foreign`` (words that begin with a letter unknown to the model, whose labels are guesses)
+    and ``lang_spans``, the character ranges of consecutive words with one likeliest language.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
     no language. All words of a long text count, and a tie goes to the first language by name. Each
@@ -150,7 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             yield _label([t.decode(errors="replace") for t in texts.to_pylist()], model, letters)
 
     spans = "array<struct<start: long, end: long, lang: string>>"
-    added = f"lang_pred string, score double, n_words long, lang_spans {spans}"
+    added = f"lang_pred string, score double, n_words long, n_foreign long, lang_spans {spans}"
     return with_computed(docs, added, compute, text_col)
 
 
@@ -218,7 +220,8 @@ def _train(sample: Mapping[str, str], steps: int) -> LanguageModel:
     edges = words.starts.searchsorted(borders)
     weights = np.zeros((1 << _FEATURE_BITS, size), np.float32)
     transitions = np.zeros((size, size), np.float32)
-    model = LanguageModel(tuple(sample), weights, transitions, *_word_lists(words.hashes, edges))
+    alphabet, lists = np.unique(words.points[words.points > 0]), _word_lists(words.hashes, edges)
+    model = LanguageModel(tuple(sample), weights, transitions, alphabet, *lists)
 
     random = np.random.default_rng(0)
     weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
@@ -255,7 +258,7 @@ def _label(texts: list[str], model: LanguageModel, letters: np.ndarray) -> list[
     joined, offsets = "".join(texts), np.cumsum([0, *map(len, texts)])
     languages = model.languages or (UNDETERMINED,)
     mass, n_words = np.zeros((len(languages), len(texts))), np.zeros(len(texts), np.int64)
-    spans = [[] for _ in texts]
+    n_foreign, spans = np.zeros_like(n_words), [[] for _ in texts]
     for start, end in _pieces(joined, offsets):
         borders = (offsets - start).clip(0, end - start)
         words = _Words.find(joined[start:end], borders, letters)
@@ -264,6 +267,8 @@ def _label(texts: list[str], model: LanguageModel, letters: np.ndarray) -> list[
         if not (model.languages and counts.any()):
             continue
         rows, positions = np.repeat(np.arange(len(texts)), counts), counting(counts)
+        foreign = ~np.isin(words.points[words.starts], model.alphabet, kind="table")
+        n_foreign += np.bincount(rows[foreign], minlength=len(texts))
         _, firsts, spelling = np.unique(words.hashes, return_index=True, return_inverse=True)
         scores = model.features(words.take(firsts)).scores(model.weights).take(spelling, axis=1)
         chains = np.flatnonzero(positions % _CHAIN_WORDS == 0)
@@ -278,7 +283,8 @@ def _label(texts: list[str], model: LanguageModel, letters: np.ndarray) -> list[
             own.append((left, int(lefts[after - 1] + words.lengths[after - 1]), lang))
 
     best = [languages[i] if n else UNDETERMINED for i, n in zip(mass.argmax(axis=0), n_words)]
-    return [best, (mass.max(axis=0) / np.maximum(n_words, 1)).clip(0, 1).round(5), n_words, spans]
+    shares = (mass.max(axis=0) / np.maximum(n_words, 1)).clip(0, 1).round(5)
+    return [best, shares, n_words, n_foreign, spans]
 
 
 def _pieces(joined: str, offsets: np.ndarray) -> Iterator[tuple[int, int]]:

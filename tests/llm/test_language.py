@@ -76,6 +76,7 @@ def test_odd_rows(spark, model):
     assert keeps_awkward_columns(found) and len(found) == len(rows)
     for row in found:
         assert ((row.lang_pred, row.score) == ("und", 0)) == (row.doc_id in (1, 2, 3))
+        assert row.n_foreign == (row.doc_id == 5)
     assert identify_languages(documents(spark, []), model).collect() == []
 
 

@@ -16,6 +16,7 @@ PLANTED = [
     (20, "1234 !!", "aa"),
     (21, None, None),
     (22, " ".join(prose(52, 90, lang) for lang in SYLLABLES), None),
+    (27, "Выдуманный текст без метки", None),
     CLEAN[0],
     (23, CLEAN[1][1], None),
     (None, CLEAN[2][1] + " ", "cc"),
@@ -35,7 +36,7 @@ def folder(spark, tmp_path):
 def test_each_stage_removes_its_own_cases(spark, folder):
     docs = with_awkward_columns(frame(spark, DOCUMENTS, CLEAN + PLANTED), *CLASHING)
     columns, left = docs.dtypes, [row[0] for row in CLEAN + PLANTED]
-    removed = [[20, 21, 22], [0, 23, None], [25], [26], []]
+    removed = [[20, 21, 22, 27], [0, 23, None], [25], [26], []]
     for (_, stage), gone in zip(corpus_pipeline.STAGES, removed, strict=True):
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, folder))
@@ -49,6 +50,26 @@ def test_each_stage_removes_its_own_cases(spark, folder):
     assert keeps_awkward_columns(rows, *CLASHING)
 
 
+@pytest.mark.parametrize(
+    "name, wanted",
+    [
+        ("language_id", [3, 3, 4, 4, 5, None]),
+        ("simhash_near_dedup", [1, 3, 4, 4, 5, None]),
+        ("suffix_array_dedup", [1, 2, 3, 3, 4, 4, 5, None]),
+        ("decontamination", [1, 2, 3, 3, 4, 4, 5, None]),
+        ("byte_bpe", [1, 2, 3, 3, 4, 4, 5, None]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, folder, name, wanted):
+    texts = [(1, None), (2, ""), *[(3, prose(3, 40))] * 2, (4, prose(4, 40)), (4, prose(5, 40))]
+    texts += [(5, prose(6, 200_000)), (None, prose(7, 40))]
+    rows = [(doc_id, text, "aa" if doc_id == 3 else None) for doc_id, text in texts]
+    docs = with_awkward_columns(frame(spark, DOCUMENTS, rows), *CLASHING)
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, folder).collect()
+    assert sorted((row.doc_id for row in found), key=str) == wanted
+    assert all(row[:2] in texts for row in found) and keeps_awkward_columns(found, *CLASHING)
+
+
 @pytest.mark.parametrize("rows, wanted", [([], []), ([(1, "No label here."), (2, "?")], [1])])
 def test_a_run_on_no_rows_and_on_unlabelled_ones(spark, folder, rows, wanted):
     frame(spark, DOCUMENTS, rows).write.parquet(f"{folder}/documents.parquet")
