@@ -58,8 +58,8 @@ def run_exploration(
     stored as well. Without ``tickers``, all of the panel's are looked up.
     """
     panel = null_non_finite(store.read(MERGED))
-    requests = panel if tickers is None else panel.where(F.col("ticker").isin(list(tickers)))
-    candidates = store.write("ticker_candidates", ticker_candidates(requests, requests))
+    uses = panel if tickers is None else panel.where(F.col("ticker").isin(list(tickers)))
+    candidates = store.write("ticker_candidates", ticker_candidates(uses, uses.select("ticker")))
     store.write("largest_companies", top_by_size(panel, date))
 
     held = holder_histories(panel, candidates, lambda rows: rows)
