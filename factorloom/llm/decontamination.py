@@ -2,7 +2,8 @@
 
 Both sides keep the least k-gram hash of every window as a fingerprint. Equal windows keep the
 same one, so joining on fingerprints misses no shared window (Schleimer, Wilkerson and Aiken,
-"Winnowing", 2003). Each hit is then extended word by word, so hashes never decide a match.
+"Winnowing", 2003). Each hit is then extended on both sides to whole windows, whose words are
+compared, so hashes never decide a match.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import (
-    counting,
-    flat_bytes,
-    gram_hashes,
-    groups,
-    runs,
-    window_minima,
-    word_hashes,
-)
+from factorloom.llm.arrays import flat_bytes, gram_hashes, groups, runs, window_minima, word_hashes
 from factorloom.llm.documents import (
     KEY,
     attach,
@@ -42,6 +36,8 @@ from factorloom.session import materialize
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _FOLDED = bytes(b if _WORD.match(bytes([b])) else 0 for b in bytes(range(256)).lower())
 
+_CACHED_FINGERPRINTS = 10_000
+
 _ADDED = (
     "n_words long, n_hit long, hit_spans array<struct<start: long, end: long>>, items array<string>"
 )
@@ -85,18 +81,19 @@ def find_contamination(
     size, lengths = index.agg(F.sum(entry_bytes), F.collect_set("window")).first()
 
     if (size or 0) <= broadcast_bytes:
-        shared = docs.sparkSession.sparkContext.broadcast(index.toArrow().sort_by("fingerprint"))
+        shared = docs.sparkSession.sparkContext.broadcast(index.toArrow())
 
         def against_all(inputs):
-            return (_match(texts, shared.value, lengths, gram) for (texts,) in inputs)
+            matcher = _Matcher(shared.value, lengths, gram)
+            return (matcher.match(texts) for (texts,) in inputs)
 
         marked = with_computed(docs, _ADDED, against_all, text_col)
     else:
 
         def against_own(inputs):
             for texts, entries in inputs:
-                own = pa.Table.from_struct_array(entries.flatten()).sort_by("fingerprint")
-                yield _match(texts, own, lengths, gram)
+                own = pa.Table.from_struct_array(entries.flatten())
+                yield _Matcher(own, lengths, gram).match(texts)
 
         name = unused_name(docs)
         texts = docs.select(*document_key(id_col, text_col), utf8(text_col).alias("text"))
@@ -171,43 +168,49 @@ def _winnow(texts: pa.Array, lengths: Sequence[int], gram: int) -> tuple[_Prints
     return _Prints(*np.concatenate(found, axis=1)), counts
 
 
-def _match(texts: pa.Array, index: pa.Table, lengths: Sequence[int], gram: int) -> list[Sequence]:
-    """The added columns for some texts, given index entries sorted by fingerprint."""
-    prints, n_words = _winnow(texts, lengths, gram)
-    known = index["fingerprint"].to_numpy()
-    firsts = known.searchsorted(prints.values)
-    hits = np.flatnonzero(firsts < len(known))
-    hits = hits[known[firsts[hits]] == prints.values[hits]]
-
-    firsts = np.unique(firsts[hits])
-    sizes = known.searchsorted(known[firsts], "right") - firsts
-    entries = defaultdict(dict)
-    for entry in index.take(np.repeat(firsts, sizes) + counting(sizes)).to_pylist():
-        context = (entry["window"], entry["lead"], tuple(entry["context"].split()))
-        entries[entry["fingerprint"]][context] = frozenset(entry["items"])
-
-    n_hit, spans, items = [0] * len(texts), [[]] * len(texts), [[]] * len(texts)
-    for row, own in groups(prints.rows[hits]):
-        words = _WORD.findall(texts[row].as_py().lower())
-        covered, sources = np.zeros(len(words), bool), set()
-        values, positions = prints.values[hits[own]], prints.positions[hits[own]]
-        for value, at in zip(values.tolist(), positions.tolist()):
-            for (window, lead, context), ids in entries[value].items():
-                start, end = _extend(words, at, context, lead)
-                if end - start >= window:
-                    covered[start:end] = True
-                    sources.add(ids)
-        n_hit[row], items[row] = int(covered.sum()), sorted(frozenset().union(*sources))
-        spans[row] = list(zip(*(edges.tolist() for edges in runs(covered, [0]))))
-    return [n_words, n_hit, spans, items]
-
-
-def _extend(words: list[bytes], at: int, context: Sequence[bytes], lead: int) -> tuple[int, int]:
-    """The range of ``words`` around ``at`` that agrees with ``context`` around ``lead``."""
-    shift, start, end = at - lead, at, at
-    while start > max(shift, 0) and words[start - 1] == context[start - 1 - shift]:
-        start -= 1
-    limit = min(shift + len(context), len(words))
-    while end < limit and words[end] == context[end - shift]:
-        end += 1
-    return start, end
+class _Matcher:
+    """Joins texts' fingerprints to index entries, and extends the hits."""
+
+    def __init__(self, index: pa.Table, lengths: Sequence[int], gram: int) -> None:
+        self._index, self._lengths, self._gram = index.sort_by("fingerprint"), lengths, gram
+        self._known = self._index["fingerprint"].to_numpy()
+        self._extensions = lru_cache(_CACHED_FINGERPRINTS)(self._read_extensions)
+
+    def match(self, texts: pa.Array) -> list[Sequence]:
+        """The added columns for some texts."""
+        prints, n_words = _winnow(texts, self._lengths, self._gram)
+        slots = self._known.searchsorted(prints.values)
+        hits = np.flatnonzero(slots < len(self._known))
+        hits = hits[self._known[slots[hits]] == prints.values[hits]]
+
+        n_hit, spans, items = [0] * len(texts), [[]] * len(texts), [[]] * len(texts)
+        for row, own in groups(prints.rows[hits]):
+            words = tuple(_WORD.findall(texts[row].as_py().lower()))
+            covered, sources = np.zeros(len(words), bool), set()
+            values, positions = prints.values[hits[own]], prints.positions[hits[own]]
+            for value, at in zip(values.tolist(), positions.tolist()):
+                for (left, right), wordings in self._extensions(value).items():
+                    ids = wordings.get(words[at - left : at + right])
+                    if left <= at and ids is not None:
+                        covered[at - left : at + right] = True
+                        sources.add(ids)
+            n_hit[row], items[row] = int(covered.sum()), sorted(frozenset().union(*sources))
+            spans[row] = list(zip(*(edges.tolist() for edges in runs(covered, [0]))))
+        return [n_words, n_hit, spans, items]
+
+    def _read_extensions(self, fingerprint: int) -> dict[tuple[int, int], dict]:
+        """How far left and right a hit extends to a window, with each such wording's items.
+
+        A hit then costs a few lookups, however many items share its k-gram.
+        """
+        first, end = (self._known.searchsorted(fingerprint, side) for side in ("left", "right"))
+        found = defaultdict(lambda: defaultdict(set))
+        for entry in self._index[first:end].to_pylist():
+            context, size = tuple(entry["context"].split()), entry["window"]
+            for start in range(len(context) - size + 1):
+                left = entry["lead"] - start
+                found[left, size - left][context[start : start + size]].update(entry["items"])
+        return {
+            reach: {wording: frozenset(ids) for wording, ids in wordings.items()}
+            for reach, wordings in found.items()
+        }

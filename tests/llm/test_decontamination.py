@@ -62,6 +62,13 @@ def test_nine_shared_words_are_clean_and_ten_at_the_far_end_are_not(spark, broad
     assert_like_brute_force(spark, rows, [(0, item)], broadcast_bytes)
 
 
+@either_join
+def test_an_opening_that_all_items_and_documents_share(spark, broadcast_bytes):
+    items = [(i, f"{prose(0, 9)} {i} {prose(i, 3)}") for i in range(150)]
+    rows = [(i, f"{prose(-i, 2)} {prose(0, 9)} {7 * i}") for i in range(40)]
+    assert_like_brute_force(spark, rows, items, broadcast_bytes)
+
+
 @either_join
 def test_empty_tables(spark, broadcast_bytes):
     assert_like_brute_force(spark, [], [(0, "a b")], broadcast_bytes)
