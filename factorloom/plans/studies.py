@@ -61,9 +61,10 @@ def run_portfolio_study(
     lag: int | None = None,
 ) -> None:
     """Replace the tables ``<signal>_holdings``, ``_returns`` and ``_portfolios`` (cumulative)."""
-    columns = (*PANEL_KEY, "company_name", "exchange_code", "ret", "lagged_cap", "signal")
+    names = [name for name in panel.columns if name == "company_name"]
+    columns = (*PANEL_KEY, *names, "exchange_code", "ret", "lagged_cap", "signal")
     stocks = materialize(with_sorting_signal(panel, signal, lag).select(*columns))
-    store.write(f"{signal}_holdings", build_portfolios(stocks, "signal", rules, ["company_name"]))
+    store.write(f"{signal}_holdings", build_portfolios(stocks, "signal", rules, names))
     returns = store.write(f"{signal}_returns", portfolio_returns(stocks, "signal", rules))
     store.write(f"{signal}_portfolios", compare_portfolios(returns))
 

@@ -85,7 +85,7 @@ def read_delimited(
     outline = _outline(lines, header, sep)
     files = outline.groupBy("file_name").agg(F.min("first_text"), F.min("first_header"))
     if odd := files.toDF("name", "text", "header").where("text is distinct from header").first():
-        raise ValueError(f"the header differs between {first['file_name']} and {odd['name']}")
+        raise ValueError(f"in {odd['name']} the header differs from {header}")
     long_lines = outline.select("line_id", "file_name", text)
     return ParsedLines(rows, parse_delimited(long_lines, schema, header, sep).rejected)
 
