@@ -142,7 +142,7 @@ def _entries_met(
             keys = part.select(KEY).take(prints.rows)
             yield keys.append_column("fingerprint", pa.array(prints.values))
 
-    prints = texts.mapInArrow(run, "doc long, variant int, fingerprint long").distinct()
+    prints = texts.mapInArrow(run, "doc long, variant long, fingerprint long").distinct()
     met = salted_join(materialize(prints), index, ["fingerprint"], "inner", many_to_many=True)
     return met.groupBy(*KEY).agg(F.collect_list(F.struct(*index.columns)).alias("entries"))
 

@@ -1,9 +1,9 @@
 """How the text operators identify documents, compute on their texts and cut spans from them.
 
 A document is an id with a text. Rows that repeat both are one document, and all get its result.
-Documents are ordered by id, with a null id last; different texts under one id are ordered by a
-hash of the text. Other columns pass through, unless an operator adds a column of the same name,
-which replaces them.
+Documents are ordered by id, with a null id last; different texts under one id are told apart and
+ordered by a 64-bit hash. Other columns pass through, unless an operator adds a column of the same
+name, which replaces them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 KEY = ("doc", "variant")
-SPANS = "doc long, variant int, start int, end int"
+SPANS = "doc long, variant long, start int, end int"
 
 # Texts are handled about this many bytes at a time, which bounds a task's working arrays.
 SLICE_BYTES = 1 << 20
@@ -31,7 +31,7 @@ _LAST_ID = (1 << 63) - 1
 def document_key(id_col: str, text_col: str) -> tuple[Column, Column]:
     """``doc`` and ``variant``, which are never null and identify and order the documents."""
     doc = F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))
-    return doc.alias("doc"), F.hash(utf8(text_col)).alias("variant")
+    return doc.alias("doc"), F.xxhash64(utf8(text_col)).alias("variant")
 
 
 def utf8(text_col: str) -> Column:

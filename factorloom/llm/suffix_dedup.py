@@ -48,14 +48,14 @@ from factorloom.session import materialize, shuffle_partitions
 _BLOCK = np.dtype(
     {
         "names": ["doc", "variant", "start", "count", "lead", "hot"],
-        "formats": ["<i8", "<i4", "<i4", "<i2", "<i2", "?"],
+        "formats": ["<i8", "<i8", "<i4", "<i2", "<i2", "?"],
     }
 )
 # A block with hashes of its anchor and of the bytes on each side; 0 where it has too few of those.
 _VOTE = np.dtype([("anchor", "<u8"), ("sides", "<u2", 2), ("block", _BLOCK)])
 
 _PARCELS = "shard int, records binary, suffixes binary"
-_SHARED = "doc long, variant int, start int, count short, lead short, hot boolean"
+_SHARED = "doc long, variant long, start int, count short, lead short, hot boolean"
 
 # How many windows are hashed, blocks counted and suffixes sorted at a time.
 _SCAN_WINDOWS = 1 << 15
