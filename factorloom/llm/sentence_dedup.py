@@ -20,6 +20,9 @@ from factorloom.session import materialize
 _STOPS = b".!?"
 _WIDE_STOPS = "。！？"
 
+# A span's hash, in two columns. Among a trillion spans, thousands would share 64 bits by chance.
+_HASH = ("hash", "check")
+
 
 @dataclass(frozen=True)
 class SpanRules:
@@ -52,7 +55,7 @@ def remove_repeated_sentences(
 
     Earlier means in a document with a smaller id, or further left in the same one. A sentence ends
     at a stop mark or a line break, and takes the white space after it along. Spans are equal if
-    their 64-bit hashes are. Adds ``removed`` (maximal byte ranges), ``n_removed`` (bytes) and
+    their 96-bit hashes are. Adds ``removed`` (maximal byte ranges), ``n_removed`` (bytes) and
     ``kept``, the remaining text.
 
     A null text is empty, and a text too short for a span stays whole; any length is read in full.
@@ -66,15 +69,15 @@ def remove_repeated_sentences(
 
     texts = docs.select(*document_key(id_col, text_col), utf8(text_col).alias("text"))
     # Hashing the texts twice costs less than storing a row for every sentence.
-    spans = texts.mapInArrow(hash_spans, f"{SPANS}, hash long")
+    spans = texts.mapInArrow(hash_spans, f"{SPANS}, hash long, check int")
     place = F.struct(*KEY, "start")
     repeated = materialize(
-        spans.groupBy("hash")
+        spans.groupBy(*_HASH)
         .agg(F.min(place).alias("first"), F.count("*").alias("count"))
         .where("count > 1")
     )
-    counts = repeated.select("hash", "count")
-    matched = salted_join(spans, repeated.drop("count"), ["hash"], "inner", left_counts=counts)
+    counts = repeated.select(*_HASH, "count")
+    matched = salted_join(spans, repeated.drop("count"), _HASH, "inner", left_counts=counts)
     cut = cut_spans(docs, matched.where(place != F.col("first")), id_col, text_col)
     return cut.withColumn("kept", F.col("kept").cast("string"))
 
@@ -99,10 +102,11 @@ def _spans(batch: pa.RecordBatch, rules: SpanRules) -> pa.RecordBatch:
 
     letters = data[visible].tobytes()
     ranges = zip(edges[first].tolist(), edges[last + 1].tolist())
-    hashes = np.array([xxhash.xxh3_64_intdigest(letters[a:b]) for a, b in ranges], np.uint64)
+    digests = b"".join([xxhash.xxh3_128_digest(letters[a:b]) for a, b in ranges])
+    high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
     places = {"start": starts[first].astype(np.int32), "end": stops[last].astype(np.int32)}
     keys = {name: batch[name].take(rows[first]) for name in KEY}
-    return pa.record_batch({**keys, **places, "hash": hashes.view(np.int64)})
+    return pa.record_batch({**keys, **places, "hash": high, "check": low.astype(np.int32)})
 
 
 def _sentences(
