@@ -26,8 +26,8 @@ _FEATURE_BITS = 18
 _AFFIX_LETTERS = 4
 # How often the sample must have a word in a language for that language's word list.
 _LISTED_COUNT = 3
-# A text is labelled in consecutive chains of this many words, so that many advance together.
-_CHAIN_WORDS = 256
+# Sweeps set out along a chain this many words apart, so that many advance together.
+_SWEEP_WORDS = 128
 
 # Each training step splices this many stretches of up to this many words into chains.
 _STRETCHES, _STRETCH_WORDS, _TRAINING_CHAIN_WORDS = 160, 40, 32
@@ -141,9 +141,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     and ``lang_spans``, the character ranges of consecutive words with one likeliest language.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
-    no language. All words of a long text count, and a tie goes to the first language by name. Each
-    row is judged by its text alone. Other columns pass through unless an added one replaces them.
-    No rows give no rows.
+    no language. All words of a long text count; it is one chain for each million characters, which
+    bounds a task's memory. A tie goes to the first language by name. Each row is judged by its text
+    alone. Other columns pass through unless an added one replaces them. No rows give no rows.
     """
 
     def compute(inputs):
@@ -162,32 +162,40 @@ def forward_backward(
     """Each word's label probabilities, and the expected count of each transition.
 
     ``scores`` has a row per label and a column per word, and a new chain begins at each of
-    ``starts``. Words are regrouped by their step in their chain, so all chains move at once.
+    ``starts``. The result is exact, up to rounding, for chains of any length.
     """
     lengths = np.diff(starts, append=scores.shape[1])
-    alive = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
-    longest_first = starts[np.argsort(-lengths, kind="stable")]
-    order = longest_first[counting(alive)] + np.repeat(np.arange(len(alive)), alive)
-    steps = [slice(*edges) for edges in pairwise([0, *np.cumsum(alive).tolist()])]
-    moves = [(slice(a.start, a.start + b.stop - b.start), b) for a, b in pairwise(steps)]
-
-    emitted = scores.take(order, axis=1)
-    emitted = np.exp(np.maximum(emitted - emitted.max(axis=0), -50))
+    emitted = np.exp(np.maximum(scores - scores.max(axis=0), -50), order="C")
     passing = np.exp(transitions - transitions.max())
-    forward, backward, expected = emitted.copy(), np.ones_like(emitted), np.zeros_like(passing)
-    for source, target in moves:
-        reached = passing.T @ forward[:, source] * emitted[:, target]
-        forward[:, target] = reached / reached.sum(axis=0)
-    for source, target in reversed(moves):
-        ahead = emitted[:, target] * backward[:, target]
-        behind = passing @ ahead
-        expected += forward[:, source] @ (ahead / (forward[:, source] * behind).sum(axis=0)).T
-        backward[:, source] = behind / behind.sum(axis=0)
-
-    forward *= backward
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
-    return (forward / forward.sum(axis=0)).take(places, axis=1), expected * passing
+    forward = _messages(emitted, lengths, passing)
+    ahead = _messages(emitted[:, ::-1].copy(), lengths[::-1], passing.T)[:, ::-1]
+    ahead = np.roll(ahead, -1, axis=1)
+    backward, lasts = passing @ ahead, starts + lengths - 1
+    ahead[:, lasts], backward[:, lasts] = 0, 1
+
+    joint = forward * backward
+    totals = joint.sum(axis=0)
+    return joint / totals, forward @ (ahead / totals).T * passing
+
+
+def _messages(emitted: np.ndarray, lengths: np.ndarray, passing: np.ndarray) -> np.ndarray:
+    """Each word's label probabilities, given only the words of its chain up to it.
+
+    A sweep that sets out inside a chain knows nothing of the words before. The sweep behind it
+    corrects its messages, and stops where they agree, which is usually within a few words.
+    """
+    positions = counting(lengths)
+    goes_on, precision = np.append(positions[1:] > 0, False), 16 * np.finfo(emitted.dtype).eps
+    messages, prior = np.zeros_like(emitted), 1
+    at = np.flatnonzero(positions % _SWEEP_WORDS == 0)
+    while len(at):
+        reached = prior * emitted.take(at, axis=1)
+        reached /= reached.sum(axis=0)
+        differs = (np.abs(reached - messages.take(at, axis=1)) > precision * reached).any(axis=0)
+        messages[:, at] = reached
+        alive = np.flatnonzero(differs & goes_on[at])
+        at, prior = at[alive] + 1, passing.T @ reached.take(alive, axis=1)
+    return messages
 
 
 def _sample(rows: DataFrame, quota: int, chars: int, max_languages: int) -> dict[str, str]:
@@ -271,8 +279,7 @@ def _label(texts: list[str], model: LanguageModel, letters: np.ndarray) -> list[
         n_foreign += np.bincount(rows[foreign], minlength=len(texts))
         _, firsts, spelling = np.unique(words.hashes, return_index=True, return_inverse=True)
         scores = model.features(words.take(firsts)).scores(model.weights).take(spelling, axis=1)
-        chains = np.flatnonzero(positions % _CHAIN_WORDS == 0)
-        believed, _ = forward_backward(scores, chains, model.transitions)
+        believed, _ = forward_backward(scores, np.flatnonzero(positions == 0), model.transitions)
         mass += [np.bincount(rows, own, len(texts)) for own in believed]
 
         labels, lefts = believed.argmax(axis=0), start + words.starts - offsets[rows]
@@ -288,11 +295,11 @@ def _label(texts: list[str], model: LanguageModel, letters: np.ndarray) -> list[
 
 
 def _pieces(joined: str, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of ``joined`` that cut very long texts at spaces, wherever those texts stand."""
+    """Ranges of ``joined`` that cut very long texts between words, wherever they stand."""
     cuts = [0]
     for row in np.flatnonzero(np.diff(offsets) > SLICE_BYTES):
         for at in range(offsets[row] + SLICE_BYTES, offsets[row + 1], SLICE_BYTES):
-            cuts.append(max(joined.rfind(" ", at - 100, at), at - 100))
+            cuts.append(next((i for i in range(at, at - 1000, -1) if not joined[i].isalpha()), at))
     return pairwise([*cuts, len(joined)])
 
 

@@ -42,6 +42,22 @@ def test_marginals_equal_a_sum_over_all_labellings():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], moves)
 
 
+@pytest.mark.parametrize("evidence, stickiness", [(1, 3), (0.001, 12)])
+def test_marginals_of_a_long_chain_equal_the_word_by_word_recursion(evidence, stickiness):
+    draw = np.random.default_rng(1)
+    scores = evidence * draw.normal(size=(3, 1500))
+    scores[0, 0] = scores[1, -1] = 3
+    transitions = draw.normal(size=(3, 3)) + stickiness * np.eye(3)
+    forward, backward = [scores[:, 0]], [np.zeros(3)]
+    for word in scores.T[1:]:
+        forward.append(word + np.logaddexp.reduce(forward[-1] + transitions.T, axis=1))
+    for word in scores.T[:0:-1]:
+        backward.append(np.logaddexp.reduce(backward[-1] + word + transitions, axis=1))
+    wanted = np.exp(np.add(forward, backward[::-1]) - np.logaddexp.reduce(forward[-1])).T
+    found, moves = forward_backward(scores, np.array([0]), transitions)
+    assert np.allclose(found, wanted) and np.allclose(moves.sum(axis=0), wanted[:, 1:].sum(axis=1))
+
+
 def test_transitions_learn_that_a_language_goes_on(model):
     assert model.languages == ("aa", "bb", "cc")
     assert (np.diag(model.transitions) > model.transitions[~np.eye(3, dtype=bool)].max() + 1).all()
@@ -62,8 +78,9 @@ def test_unseen_texts_and_switches(spark, model):
     assert stretches == list(zip(parts, ["aa", "cc", "bb"]))
 
 
-def test_a_very_long_text_is_judged_by_all_its_words(spark, model):
-    text = f"{prose(1, 150_000, 'aa')} {prose(1, 250_000, 'bb')}"
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_a_very_long_text_is_judged_by_all_its_words(spark, model, gap):
+    text = f"{prose(1, 150_000, 'aa')} {prose(1, 250_000, 'bb')}".replace(" ", gap)
     (row,) = identify_languages(documents(spark, [(1, text)]), model).collect()
     assert (row.lang_pred, row.n_words, row.lang_spans[-1].end) == ("bb", 400_000, len(text) - 1)
     assert row.score == pytest.approx(0.625, abs=0.01)
