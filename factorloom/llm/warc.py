@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -55,7 +56,8 @@ def write_warc(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
     a ``response`` and the others ``revisit`` it without a payload. Each task renames its file into
-    place when it is complete, so a retried task leaves no partial or doubled archive.
+    place when it is complete, so a retried task leaves no partial or doubled archive. ``folder``
+    means what it does to Spark's own writers.
 
     A null html is an empty payload, and a null url or id leaves its header out. A null id comes
     last. Rows that tie on id and payload are all responses or all revisits. Payloads of any length
@@ -79,7 +81,7 @@ def write_warc(
     revisits = (F.length("payload") >= min_revisit_bytes) & (F.col("first.doc") < F.col("doc"))
     date = f"{(captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
     records = matched.withColumn("first", F.when(revisits, F.col("first"))).select(_record(date))
-    prefix = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    prefix = _qualified(pages.sparkSession, f"{folder}/{uuid.uuid4().hex}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (zlib.compress(r.as_py(), wbits=_GZIP) for batch in batches for r in batch[0])
@@ -172,11 +174,18 @@ def _record_id(page: str, url: str) -> Column:
     return F.regexp_replace(digits, layout, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path in full. A task would take a bare or relative one for its own machine's disk."""
+    context = spark.sparkContext
+    given = context._jvm.org.apache.hadoop.fs.Path(path)
+    return given.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(given).toString()
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and inner path for a path as Spark writes it."""
-    if path.startswith("file:") or "://" not in path:
+    if not re.match(r"(?!file:)[\w+.-]+:/", path):
         return fs.LocalFileSystem(), re.sub("^file:(//)?", "", path)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
 
 
 class _Record(NamedTuple):

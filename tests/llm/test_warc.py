@@ -5,6 +5,7 @@ The pages and the damaged archives here are made up.
 
 import gzip
 import hashlib
+import os
 import random
 from pathlib import Path
 
@@ -50,7 +51,15 @@ def test_pages_round_trip_with_revisits(spark, either_route, tmp_path):
     assert by_page["8"].headers["warc-target-uri"] == "a%0D%0AWARC-Type: x"
     assert sum(row.length for row in records) == sum(row.length for row in archives.collect())
     for row in archives.collect():
-        assert gzip.decompress(Path(row.path).read_bytes()).startswith(b"WARC/1.1\r\n")
+        content = Path(row.path.removeprefix("file:")).read_bytes()
+        assert gzip.decompress(content).startswith(b"WARC/1.1\r\n")
+
+
+def test_a_relative_folder_is_resolved_before_any_task_sees_it(spark, tmp_path):
+    folder = tmp_path / "100% of a crawl"
+    archives = write_warc(frame(spark, PAGES, [(1, "u1", "page")]), os.path.relpath(folder))
+    assert archives.collect() == list_archives(spark, str(folder)).collect()
+    assert [row.payload for row in read_warc(archives).collect()] == [b"page"]
 
 
 @pytest.mark.parametrize("split_bytes", [1, 37, 1 << 20])
