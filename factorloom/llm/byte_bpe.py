@@ -27,6 +27,9 @@ _SAFE_CUT = regex.compile(
 # The library's merge takes time in the square of a match's length, so longer ones use a heap.
 _LONG_MATCH = 4096
 
+# The pattern's classes of characters, each with an ASCII member that is in no contraction.
+_CLASSES = {r"\p{L}": "x", r"\p{N}": "0", r"\s": "\t", r"[^\s\p{L}\p{N}]": "!"}
+
 _ID = np.dtype("<u4")
 
 
@@ -37,9 +40,9 @@ class Tokenizer:
         pairs = map(bytes.split, filter(None, rank_lines.splitlines()))
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self._chunk_chars = chunk_chars
-        self._encoding = tiktoken.Encoding(
-            "local", pat_str=PATTERN, mergeable_ranks=self._ranks, special_tokens={}
-        )
+        self._encoding = _encoding(PATTERN, self._ranks)
+        single_bytes = {bytes([byte]): byte for byte in range(256)}
+        self._sieves = {member: _encoding(kind, single_bytes) for kind, member in _CLASSES.items()}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids that the library gives to the whole text, without special tokens."""
@@ -64,10 +67,24 @@ class Tokenizer:
         if len(chunk) <= self._chunk_chars + _LONG_MATCH:
             yield self._encoding.encode_ordinary(chunk)
             return
-        for match in regex.findall(PATTERN, chunk):
+        for match in self._matches(chunk):
             short = len(match) <= _LONG_MATCH
             yield self._encoding.encode_ordinary(match) if short else self._merge(match.encode())
 
+    def _matches(self, chunk: str) -> Iterator[str]:
+        """The pattern's matches, with each character in the class that the library gives it.
+
+        Python's ``regex`` may know another version of Unicode, and so other letters and digits.
+        """
+        wide = "".join(character for character in set(chunk) if not character.isascii())
+        stand_ins = {
+            ord(character): member
+            for member, sieve in self._sieves.items()
+            for character in sieve.decode(sieve.encode_ordinary(wide))
+        }
+        matches = regex.finditer(PATTERN, chunk.translate(stand_ins))
+        return (chunk[match.start() : match.end()] for match in matches)
+
     def _merge(self, piece: bytes) -> list[int]:
         """Join the neighbours that form the lowest rank, leftmost first, until none are left."""
         size, heap = len(piece), []
@@ -135,3 +152,7 @@ def decode_tokens(encoded: DataFrame, rank_file: str, ids_col: str = "token_ids"
         return ([[*map(decode, ids)]] for (ids,) in inputs)
 
     return with_computed(encoded, "decoded binary", compute, ids_col)
+
+
+def _encoding(pattern: str, ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})

@@ -44,6 +44,14 @@ def test_very_long_matches(library, cutting_everywhere, letters):
     assert cutting_everywhere.encode(text).tolist() == library.encode_ordinary(text)
 
 
+def test_a_long_unbroken_text_is_split_by_the_unicode_version_of_the_library(
+    library, cutting_everywhere
+):
+    points = [*range(0x80, 0x3000), *range(0xA700, 0xA800), *range(0x10000, 0x20000)]
+    text = "".join(f"{chr(point)}'s" for point in points)
+    assert cutting_everywhere.encode(text).tolist() == library.encode_ordinary(text)
+
+
 def test_odd_rows_round_trip(spark, library):
     rows = [(1, None), (2, ""), (None, "<|endoftext|>"), (3, "é"), (3, "é"), (4, prose(0, 200_000))]
     docs = with_awkward_columns(documents(spark, rows), "n_tokens")
