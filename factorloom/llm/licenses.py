@@ -8,6 +8,7 @@ as a long clause. The texts are read once and never shuffled.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Sequence
@@ -34,6 +35,8 @@ _BAND_ROWS = 2
 # Texts are handled in passages that own this many words, so no row grows with a long text.
 _PASSAGE_WORDS = 1024
 
+_TEMPLATE = "struct<template: int, license: string, words: array<string>, width: int, own: int>"
+
 
 class BandPlan(NamedTuple):
     """How templates of one size are looked for."""
@@ -91,11 +94,13 @@ def find_licenses(
     # Templates with the same windows share their bands, as many as the most demanding one needs.
     tiers = list({plan[:3]: plan for plan in sorted(plans)}.values())
 
-    rows = (
-        _literal(template=i, license=name, words=words, width=plan.shingle_words, own=plan.window)
+    rows = [
+        dict(template=i, license=name, words=words, width=plan.shingle_words, own=plan.window)
         for i, ((name, words), plan) in enumerate(zip(wordings, plans))
-    )
-    known = docs.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    ]
+    # As one literal, the templates leave the plan the same size however many words they have.
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<{_TEMPLATE}>")
+    known = docs.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
     every_offset = [tier._replace(stride=1) for tier in tiers]
     index = (
         _with_bands(known.withColumns({"first": F.lit(0), "end": F.size("words")}), every_offset)
@@ -177,18 +182,18 @@ def _passages(docs: DataFrame, id_col: str, text_col: str, margin: int) -> DataF
     """
     words = F.regexp_extract_all(F.lower(text_col), F.lit(_JAVA_WORD), 0).alias("words")
     texts = docs.select(F.col(id_col).alias("doc_id"), *document_key(id_col, text_col), words)
-
-    def passage(start: Column) -> Column:
-        base = F.greatest(start - margin, F.lit(0))
-        return F.struct(
-            base.alias("base"),
-            (start - base).alias("first"),
-            (F.least(start + _PASSAGE_WORDS, F.size("words")) - base).alias("end"),
-            F.slice("words", base + 1, _PASSAGE_WORDS + 2 * margin).alias("words"),
-        )
-
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(_PASSAGE_WORDS))
-    return texts.select("doc_id", *KEY, F.inline(F.transform(starts, passage))).where("end > first")
+    start = F.col("start")
+    base = F.greatest(start - margin, F.lit(0))
+    # Inside a lambda, a slice would copy all of the text's words for each passage.
+    return texts.withColumn("start", F.explode(F.when(F.size("words") > 0, starts))).select(
+        "doc_id",
+        *KEY,
+        base.alias("base"),
+        (start - base).alias("first"),
+        (F.least(start + _PASSAGE_WORDS, F.size("words")) - base).alias("end"),
+        F.slice("words", base + 1, _PASSAGE_WORDS + 2 * margin).alias("words"),
+    )
 
 
 def _with_bands(passages: DataFrame, tiers: Sequence[BandPlan]) -> DataFrame:

@@ -51,6 +51,13 @@ def test_edited_copies_match_by_their_exact_containment(spark):
     assert 20 < sum(c < 0.8 for c in wanted.values()) < 180
 
 
+def test_a_large_catalogue_of_templates(spark):
+    catalogue = [(f'"é\\{i}', " ".join(f"t{i}w{j}" for j in range(200))) for i in range(450)]
+    docs = documents(spark, [(i, f"{prose(i, 50)} {catalogue[i][1]}") for i in (0, 77, 449)])
+    found = find_licenses(docs, catalogue).select("doc_id", "license", "first_word").collect()
+    assert sorted(map(tuple, found)) == [(i, catalogue[i][0], 50) for i in (0, 77, 449)]
+
+
 def test_odd_rows(spark):
     notice = "All rights reserved."
     rows = [(1, None), (2, ""), (3, "All rights"), (None, notice), (4, notice), (4, notice)]
