@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import counting, groups
+from factorloom.operators.joins import restrict_to_universe
 from factorloom.operators.ranking import top_per_group
 from factorloom.operators.skew import broadcast_if_few, fan_out
 from factorloom.session import materialize
@@ -80,16 +81,25 @@ def build_index(
             yield batch.append_column("cell", pa.array(first * size + second, pa.int32()))
 
     celled = materialize(vectors.mapInArrow(quantise, "id long, vector array<double>, cell int"))
-    counted = celled.groupBy("cell").count().toArrow()
-    cell_sizes = np.zeros(size * size, np.int64)
-    cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    firsts = (np.cumsum(cell_sizes) - cell_sizes)[counted["cell"].to_numpy()]
-    layout = vectors.sparkSession.createDataFrame(counted.append_column("first", pa.array(firsts)))
+    return _laid_out(codebooks, celled, shard_rows)
 
-    even_rows = math.ceil(count / math.ceil(count / shard_rows)) if count else 1
-    shard = F.floor((F.col("first") + F.pmod(F.xxhash64("id"), "count")) / even_rows)
-    placed = celled.join(F.broadcast(layout), "cell").select(*celled.columns, shard.alias("shard"))
-    return MultiIndex(codebooks, cell_sizes, even_rows, placed)
+
+def contenders(index: MultiIndex, k: int) -> MultiIndex:
+    """The index without the copies that can be among nobody's ``k`` nearest.
+
+    Equal vectors tie, and ties go to the smaller id. So of a group of copies only the first ``k``
+    can be found, and one more by a query that is among those. Searching these alone gives the same
+    result, and a large group is never compared with itself.
+    """
+    entries = index.entries.select("id", "vector", "cell", F.xxhash64("vector").alias("hash"))
+    counts = entries.groupBy("hash").count()
+    frequent = materialize(counts.where(F.col("count") > k + 1).select("hash"))
+    if frequent.isEmpty():
+        return index
+    copies = restrict_to_universe(entries, frequent)
+    firsts = top_per_group(copies, ["cell", "vector"], ["id"], k + 1, "copy").drop("copy")
+    kept = restrict_to_universe(entries, frequent, exclude=True).unionByName(materialize(firsts))
+    return _laid_out(index.codebooks, kept.drop("hash"), index.shard_rows)
 
 
 def cells_for_recall(
@@ -123,6 +133,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, cells: int) -> DataFra
     A query walks further until it has met ``k`` others. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and the exact inner product as ``score``. Ties go to the smaller id.
     """
+    index = contenders(index, k)
     codebooks, cell_sizes, shard_rows = index.codebooks, index.cell_sizes, index.shard_rows
     width, cell_ends = _width(codebooks), np.cumsum(cell_sizes)
 
@@ -192,6 +203,23 @@ def nearest_cells(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
             heapq.heappush(heap, (down[i + 1] + across[0], i + 1, 0))
 
 
+def _laid_out(
+    codebooks: tuple[np.ndarray, np.ndarray], celled: DataFrame, shard_rows: int
+) -> MultiIndex:
+    """Cut vectors that have their cells into shards. The codebooks bound the number of cells."""
+    counted = celled.groupBy("cell").count().toArrow()
+    cell_sizes = np.zeros(math.prod(map(len, codebooks)), np.int64)
+    cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    firsts = (np.cumsum(cell_sizes) - cell_sizes)[counted["cell"].to_numpy()]
+    layout = celled.sparkSession.createDataFrame(counted.append_column("first", pa.array(firsts)))
+
+    count = int(cell_sizes.sum())
+    even_rows = math.ceil(count / math.ceil(count / shard_rows)) if count else 1
+    shard = F.floor((F.col("first") + F.pmod(F.xxhash64("id"), "count")) / even_rows)
+    placed = celled.join(F.broadcast(layout), "cell").select(*celled.columns, shard.alias("shard"))
+    return MultiIndex(codebooks, cell_sizes, even_rows, placed)
+
+
 def _best(
     rough: np.ndarray,
     query_ids: np.ndarray,

@@ -43,6 +43,18 @@ def test_visiting_every_cell_is_exact_with_a_third_of_the_rows_alike(spark, monk
     assert max(row[1] for row in index.entries.groupBy("shard").count().collect()) < 80
 
 
+def test_a_group_of_copies_offers_only_those_that_can_be_found(spark, either_route):
+    points = np.random.default_rng(3).normal(size=(300, 6))
+    points[::3] = 5 * points[0]
+    index = indexed(spark, list(enumerate(points.tolist())), shard_rows=40)
+    offered = multi_index.contenders(index, 4)
+    wanted = [i for i in range(300) if i % 3 or i <= 12]
+    assert sorted(row.id for row in offered.entries.collect()) == wanted
+    assert (offered.cell_sizes.sum(), index.cell_sizes.sum()) == (len(wanted), 300)
+    found = search(index, index.entries, 4, cells=10_000)
+    assert sorted(map(tuple, found.collect())) == list(brute_force(points, 4, every=1))
+
+
 @pytest.mark.parametrize("spread, most_cells", [(0.15, 0.25), (30, 0.9)])
 def test_recall_on_clustered_and_on_shapeless_vectors(spark, spread, most_cells):
     draw = np.random.default_rng(2)
