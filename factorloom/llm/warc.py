@@ -39,6 +39,8 @@ _STORED_BLOCK = 65_535
 _READ_BYTES = 1 << 14
 _BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
+# About what a record's parsed headers take in memory.
+_HEADER_BYTES = 2048
 
 _RECORDS = (
     "path string, offset long, length long, headers map<string, string>, "
@@ -113,7 +115,7 @@ def read_warc(archives: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
     Returns its ``path``, its member's ``offset`` and ``length``, its ``headers`` and
     ``http_headers`` by lower-case name, and its ``payload``. A damaged or cut member is passed
     over, which shows as a gap between offsets. An archive inside a payload stays a payload, and
-    one that was compressed as a whole is read by a single task.
+    one that was compressed as a whole is streamed by a single task.
     """
     row_type = to_arrow_type(StructType.fromDDL(_RECORDS))
 
@@ -122,9 +124,10 @@ def read_warc(archives: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
         for split in (split for batch in batches for split in batch.to_pylist()):
             files, path = _locate(split["path"])
             with files.open_input_file(path) as file:
-                for at, length, records in _Archive(file).owned(split["start"], split_bytes):
-                    rows += ((split["path"], at, length, *record) for record in records)
-                    held += length + sum(len(record.payload) for record in records)
+                members = _Archive(file).owned(split["start"], split_bytes)
+                for member, record in ((own, record) for own in members for record in own.records):
+                    rows.append((split["path"], member.offset, member.length, *record))
+                    held += _HEADER_BYTES + len(record.payload)
                     if held >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
                         rows, held = [], 0
@@ -197,7 +200,7 @@ class _Record(NamedTuple):
 class _Member(NamedTuple):
     offset: int
     length: int
-    records: list[_Record]
+    records: Iterable[_Record]
 
 
 class _Archive:
@@ -241,19 +244,35 @@ class _Archive:
                 at += 1
 
     def _member(self, offset: int) -> _Member | None:
-        """The gzip member at ``offset``, or None unless it is sound and holds whole records."""
-        inflater, data, at = zlib.decompressobj(_GZIP), bytearray(), offset
+        """The gzip member at ``offset``, or None unless it is sound and holds whole records.
+
+        The checksum comes last, so a member too large to hold is inflated again to be read.
+        """
+        batches = 0
+        try:
+            for records, end in self._batches(offset):
+                batches += 1
+        except (zlib.error, ValueError):
+            return None
+        if batches > 1:
+            records = (record for batch, _ in self._batches(offset) for record in batch)
+        return _Member(offset, end - offset, records) if records else None
+
+    def _batches(self, at: int) -> Iterator[tuple[list[_Record], int]]:
+        """The records of the member at ``at``, some at a time, with how far the file is read."""
+        inflater, data, enough = zlib.decompressobj(_GZIP), bytearray(), _BATCH_BYTES
         while not inflater.eof:
             piece = self._read(at)
-            try:
-                data += inflater.decompress(piece)
-            except zlib.error:
-                return None
+            data += inflater.decompress(piece)
             if not piece or not b"WARC/".startswith(data[:5]):
-                return None
+                raise ValueError("the member is cut short or holds no record")
             at += len(piece) - len(inflater.unused_data)
-        records = _parse(bytes(data))
-        return _Member(offset, at - offset, records) if records else None
+            if inflater.eof or len(data) >= enough:
+                records, used = _parse(bytes(data), inflater.eof)
+                del data[:used]
+                enough = max(_BATCH_BYTES, 2 * len(data))
+                if records or inflater.eof:
+                    yield records, at
 
     def _read(self, at: int) -> bytes:
         end = min(at + _READ_BYTES, self._size)
@@ -262,19 +281,25 @@ class _Archive:
         return self._buffer[at - self._buffer_at : end - self._buffer_at]
 
 
-def _parse(data: bytes) -> list[_Record] | None:
-    """The records that fill ``data``, or None if it holds anything else."""
+def _parse(data: bytes, is_last: bool) -> tuple[list[_Record], int]:
+    """The whole records at the start of ``data``, and where they end.
+
+    Only a member's last data has to be filled by them, and may lack the closing blank line.
+    """
     records, at = [], 0
     while at < len(data):
         headers, start = _header_fields(data, at)
         length = headers.get("content-length", "")
-        if "warc-type" not in headers or not length.isdecimal() or start + int(length) > len(data):
-            return None
-        block, at = data[start : start + int(length)], start + int(length) + len(_BLANK_LINE)
+        end = start + int(length) if length.isdecimal() else start
+        if not is_last and end + len(_BLANK_LINE) > len(data):
+            break
+        if "warc-type" not in headers or not length.isdecimal() or end > len(data):
+            raise ValueError("the data holds something other than whole records")
+        block, at = data[start:end], end + len(_BLANK_LINE)
         is_http = headers.get("content-type", "").startswith("application/http")
         http_headers, start = _header_fields(block, 0) if is_http else (None, 0)
         records.append(_Record(headers, http_headers, block[start:]))
-    return records
+    return records, at
 
 
 def _header_fields(data: bytes, at: int) -> tuple[dict[str, str], int]:

@@ -7,10 +7,13 @@ import gzip
 import hashlib
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from factorloom.llm import warc
 from factorloom.llm.warc import list_archives, read_warc, write_warc
 from tests.llm.corpus import prose, with_awkward_columns
 from tests.support import frame
@@ -94,5 +97,33 @@ def test_an_archive_compressed_as_a_whole_loses_no_record(spark, tmp_path):
     assert payloads(spark, tmp_path, 20) == wanted
 
 
+def streamed(archive):
+    members = warc._Archive(pa.BufferReader(archive)).owned(0, len(archive))
+    return (record.payload for own in members for record in own.records)
+
+
+def test_a_large_archive_compressed_as_a_whole_is_never_held(spark, tmp_path):
+    record = gzip.decompress(member(prose(0, 15_000).encode()))
+    archive = gzip.compress(record * 1200, 1)
+    tracemalloc.start()
+    try:
+        count, peak = sum(1 for _ in streamed(archive)), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert count == 1200 and peak < 600 * len(record)
+    (tmp_path / "a.warc.gz").write_bytes(archive)
+    assert read_warc(list_archives(spark, str(tmp_path)), 4 << 20).count() == 1200
+
+
+@pytest.mark.parametrize("read_bytes", [5, 16, 61])
+def test_a_batch_may_end_anywhere_in_a_record(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc, "_BATCH_BYTES", 1)
+    monkeypatch.setattr(warc, "_READ_BYTES", read_bytes)
+    wanted = [b"\r\n" * size for size in range(150)]
+    whole = gzip.compress(gzip.decompress(b"".join(map(member, wanted))), 0)
+    assert list(streamed(whole + member(b"next"))) == [*wanted, b"next"]
+    assert list(streamed(whole[:-8] + bytes(8) + member(b"next"))) == [b"next"]
+
+
 def test_no_rows(spark, tmp_path):
     assert read_warc(write_warc(frame(spark, PAGES, []), str(tmp_path))).collect() == []
