@@ -55,7 +55,9 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     wrapped = _wrapped(docs).withColumn("row", row.withField("text", F.lit("")))
     cut = remove_repeated_strings(wrapped, min_bytes=100, whole_characters=True)
     kept = F.when(F.isnotnull("text"), F.col("kept").cast("string"))
-    shorter = row.withField("text", kept).withField("n_chars", F.length(kept).cast("long"))
+    shorter = row.withField("text", kept)
+    if "n_chars" in docs.columns:
+        shorter = shorter.withField("n_chars", F.length(kept).cast(docs.schema["n_chars"].dataType))
     stays = (F.col("n_removed") == 0) | kept.rlike(r"\S")
     # Exploding in place of filtering keeps Spark from cutting every text a second time.
     return cut.select(F.explode(F.when(stays, F.array(shorter))).alias("row")).select("row.*")

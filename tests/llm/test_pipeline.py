@@ -70,6 +70,13 @@ def test_each_stage_alone_on_odd_rows(spark, folder, name, wanted):
     assert all(row[:2] in texts for row in found) and keeps_awkward_columns(found, *CLASHING)
 
 
+@pytest.mark.parametrize("extra, values", [("", ()), (", n_chars int", (5,))])
+def test_cutting_keeps_the_given_columns_and_types(spark, folder, extra, values):
+    docs = frame(spark, f"doc_id long, text string{extra}", [(1, "Short", *values)])
+    cut = corpus_pipeline.cut_repeated_strings(spark, docs, folder)
+    assert (cut.dtypes, cut.collect()) == (docs.dtypes, docs.collect())
+
+
 @pytest.mark.parametrize("rows, wanted", [([], []), ([(1, "No label here."), (2, "?")], [1])])
 def test_a_run_on_no_rows_and_on_unlabelled_ones(spark, folder, rows, wanted):
     frame(spark, DOCUMENTS, rows).write.parquet(f"{folder}/documents.parquet")
