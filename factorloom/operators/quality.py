@@ -11,7 +11,7 @@ from factorloom.functions.aggregates import sum_or_zero
 from factorloom.functions.numeric import any_null
 from factorloom.functions.parsing import non_empty
 from factorloom.functions.series import COMPANY, Timeline
-from factorloom.operators.reshape import to_long, union_labelled
+from factorloom.operators.reshape import to_long, union_labelled, union_panels
 from factorloom.operators.skew import Grouping
 
 _SKETCH_BITS = 14
@@ -151,12 +151,23 @@ def approx_distinct_counts(
 def compare_versions(
     old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Per key of either version of a table: its ``status``, ``columns``, and their old values."""
+    """Per key of either version of a table: its ``status``, ``columns``, and their old values.
+
+    This is a full join, written as a grouping: Spark shuffles both sides of a join that are
+    bucketed by only a part of the key, but groups them where they lie.
+    """
     before = old.select(*keys, F.struct(*columns).alias("old"))
     after = new.select(*keys, F.struct(*columns).alias("new"))
     status = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("kept")
     earlier = (F.col("old")[name].alias(f"old_{name}") for name in columns)
-    both = after.join(before, list(keys), "full")
+    keyless_side = F.when(any_null(keys), F.isnull("old"))
+    both = (
+        union_panels(after, before)
+        .groupBy(*keys, keyless_side)
+        .agg(*(F.collect_list(side).alias(side) for side in ("old", "new")))
+        .withColumn("old", F.explode_outer("old"))
+        .withColumn("new", F.explode_outer("new"))
+    )
     return both.select(*keys, status.alias("status"), "new.*", *earlier)
 
 

@@ -10,6 +10,7 @@ from factorloom.functions.aggregates import sum_or_zero, top_row, weighted_mean
 from factorloom.functions.numeric import positive
 from factorloom.operators.quality import with_key_count
 from factorloom.operators.selection import coerce_types, filter_codes, rename_select
+from factorloom.operators.skew import combine_by_key
 from factorloom.sources.schemas import (
     COMMON_SHARE_CODES,
     PANEL_KEY,
@@ -145,7 +146,7 @@ def collapse_cap_weighted(classes: DataFrame) -> DataFrame:
 def company_months(extract: DataFrame) -> DataFrame:
     """Every common-stock company-month of the extract, including those left without a return."""
     linked = typed_securities(common_shares(extract)).where(F.isnotnull("company_id"))
-    months = collapse_share_classes(adjust_for_splits(linked))
+    months = combine_by_key(adjust_for_splits(linked), ["company_id"], collapse_share_classes)
     # Undated rows lose their return here. A filter on the month would be pushed down to the
     # scan, and parse every date a second time there.
     return months.withColumn("ret", F.when(F.isnotnull("month_end"), F.col("ret")))

@@ -9,7 +9,7 @@ window; otherwise they spread the hot keys over many tasks. The result is the sa
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -79,8 +79,26 @@ def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(*keys) if hot_keys(df, keys) is None else df
 
 
+def combine_by_key(
+    df: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run an aggregation over groups within ``keys``, and leave its result partitioned by them.
+
+    Ordinary rows are shuffled once, for the aggregation and for whatever follows it. The rows of
+    hot keys are combined across the cluster first, and only their results move to one task.
+    """
+    if df.isStreaming:
+        return combine(df)
+    hot = hot_keys(df, keys)
+    if hot is None:
+        return combine(fan_out(df, keys))
+    hot, same_key = broadcast_if_few(hot, hot.count()), group_key(keys) == F.col("_key")
+    ordinary = combine(fan_out(df.join(hot, same_key, "left_anti"), keys))
+    return ordinary.unionByName(fan_out(combine(df.join(hot, same_key, "left_semi")), keys))
+
+
 def fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by ``keys`` into all shuffle partitions, for a stage that runs Python.
+    """Partition by ``keys`` into all shuffle partitions, for a stage that sorts or runs Python.
 
     Adaptive execution would merge partitions by their bytes, which understate such work.
     """

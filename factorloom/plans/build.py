@@ -5,10 +5,15 @@ Each stage replaces one stored table and can be rerun on its own::
     security extract -> clean -> features --+
                                             +-> merge
     filing extract   -> clean -> features --+
+
+Each extract is shuffled by company once. The tables are stored in buckets of companies, so the
+later stages and checks move no rows. A whole build writes each table once, with its features.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -42,6 +47,8 @@ MAX_STEP = {SECURITIES: 1, FUNDAMENTALS: 3}
 # What a refresh shows of each company-month.
 _COMPARED = ("ret", "market_cap", "cum_log_ret", "turnover", "book_equity")
 
+Features = Callable[[DataFrame], DataFrame]
+
 
 def run_build(
     security_extract: DataFrame | None, filing_extract: DataFrame | None, store: TableStore
@@ -51,9 +58,9 @@ def run_build(
     The stages of an extract that is None are skipped, and its stored table is merged as it is.
     """
     if security_extract is not None:
-        run_market_features(run_clean_securities(security_extract, store), store)
+        run_clean_securities(security_extract, store, market_features)
     if filing_extract is not None:
-        run_fundamental_features(run_clean_fundamentals(filing_extract, store), store)
+        run_clean_fundamentals(filing_extract, store, fundamentals.fundamental_features)
     return run_merge(store.read(SECURITIES), store.read(FUNDAMENTALS), store)
 
 
@@ -74,9 +81,10 @@ def run_refresh(updates: DataFrame, store: TableStore) -> DataFrame:
 
     if not stale.isEmpty():
         extract = restrict_to_universe(corrected_extract(store), stale)
-        panel = materialize(market_features(securities.clean_securities(extract)))
+        redone = market_features(securities.clean_securities(extract))
+        whole = _store_history(store, SECURITIES, with_others(SECURITIES, redone))
+        panel = restrict_to_universe(whole, companies)
         quarters = restrict_to_universe(store.read(FUNDAMENTALS), companies)
-        whole = _store_history(store, SECURITIES, with_others(SECURITIES, panel))
         _store_merged(store, with_others(MERGED, merge_mixed_frequency(panel, quarters)), whole)
         store.write(STALE, stale.limit(0))
     return compare_versions(old, store.read(MERGED), PANEL_KEY, _COMPARED)
@@ -88,26 +96,26 @@ def build_merged_panel(security_extract: DataFrame, filing_extract: DataFrame) -
     return _with_features_merged(panel, fundamentals.clean_fundamentals(filing_extract))
 
 
-def run_clean_securities(extract: DataFrame, store: TableStore) -> DataFrame:
+def run_clean_securities(
+    extract: DataFrame, store: TableStore, features: Features = lambda rows: rows
+) -> DataFrame:
     """Store the company-month panel, and beside it its gaps and the size of its input."""
-    common, seen = securities.common_shares(extract), Observation()
-    counted = common.observe(seen, F.count("*").alias("n_rows"))
-    stored = _store_history(store, SECURITIES, securities.clean_securities(counted))
-    # Spark may drop an observed step whose result is empty, so only then are the rows read again.
-    n_rows = common.count() if stored.isEmpty() else seen.get["n_rows"]
-    known = store.spark.range(n_rows, n_rows + 1, numPartitions=1)
-    store.write(f"{SECURITIES}_input", table_shape({"common_shares": common}, common_shares=known))
+    common = securities.common_shares(extract)
+    stored = _store_history(store, SECURITIES, features(securities.clean_securities(common)))
+    store.write(f"{SECURITIES}_input", table_shape({"common_shares": common}))
     return stored
 
 
-def run_clean_fundamentals(extract: DataFrame, store: TableStore) -> DataFrame:
+def run_clean_fundamentals(
+    extract: DataFrame, store: TableStore, features: Features = lambda rows: rows
+) -> DataFrame:
     """Store the company-quarter table, and the companies with missing quarters beside it."""
-    return _store_history(store, FUNDAMENTALS, fundamentals.clean_fundamentals(extract))
+    return _store_history(store, FUNDAMENTALS, features(fundamentals.clean_fundamentals(extract)))
 
 
 def run_market_features(panel: DataFrame, store: TableStore) -> DataFrame:
     """Store the panel with its return and liquidity features."""
-    return store.write(SECURITIES, market_features(panel))
+    return store.write(SECURITIES, market_features(panel), bucket_by="company_id")
 
 
 def run_fundamental_features(quarters: DataFrame, store: TableStore) -> DataFrame:
@@ -165,7 +173,7 @@ def _store_merged(store: TableStore, merged: DataFrame, panel: DataFrame) -> Dat
         if before != after:
             raise IntegrityError(f"the merge turned {before} market rows into {after}")
 
-    return store.write(MERGED, merged, check=keeps_market_rows)
+    return store.write(MERGED, merged, check=keeps_market_rows, bucket_by="company_id")
 
 
 def _store_history(store: TableStore, name: str, history: DataFrame) -> DataFrame:
@@ -187,4 +195,4 @@ def _store_history(store: TableStore, name: str, history: DataFrame) -> DataFram
         what = f"companies have gaps in their {name}"
         report(store, f"{name}_gaps", findings, what, check=refuse_repeats)
 
-    return store.write(name, history, check=check)
+    return store.write(name, history, check=check, bucket_by="company_id")

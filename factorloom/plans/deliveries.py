@@ -55,7 +55,7 @@ def run_load_lines(lines: DataFrame, store: TableStore) -> DataFrame:
 
 def run_store_extract(extract: DataFrame, store: TableStore) -> None:
     """Store the vendor's extract, by trade year, as the table that corrections are merged into."""
-    store.replace(EXTRACT, as_uncorrected(extract), _BY_TRADE_YEAR)
+    store.replace(EXTRACT, as_uncorrected(extract), _BY_TRADE_YEAR, gather=False)
 
 
 def run_corrections(updates: DataFrame, store: TableStore) -> None:
@@ -71,7 +71,7 @@ def run_corrections(updates: DataFrame, store: TableStore) -> None:
     rows = store.read(EXTRACT, years)
     stale = affected_companies(rows, updates)
     store.write(STALE, stale.union(store.read(STALE)).distinct() if store.exists(STALE) else stale)
-    store.replace(EXTRACT, apply_corrections(rows, updates), _BY_TRADE_YEAR, years)
+    store.replace(EXTRACT, apply_corrections(rows, updates), _BY_TRADE_YEAR, years, gather=False)
 
 
 def corrected_extract(store: TableStore) -> DataFrame:

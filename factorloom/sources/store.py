@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorloom.functions import quoted
 from factorloom.session import materialize, scratch_path, shuffle_partitions
 
+_PARQUET = {"compression": "zstd"}
+
 
 def by_year(date: str) -> str:
     """A layout with a partition for each year of a date column, and one for rows without a date."""
@@ -31,6 +35,7 @@ class _Version(NamedTuple):
     schema: dict
     layout: str = "0"
     batch: int = -1
+    buckets: tuple[int, str] | None = None
 
 
 class TableStore:
@@ -44,6 +49,9 @@ class TableStore:
     A table that changes piece by piece has a *layout*: an SQL expression that gives each row one
     of a bounded set of whole numbers, its partition. A change reads and rewrites only the
     partitions that it touches. A table keeps its layout until it is replaced as a whole.
+
+    A table that is written whole may be *bucketed* by a key. Windows and groupings on that key
+    then read it without a shuffle, alone or appended to tables with the same buckets.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -66,16 +74,21 @@ class TableStore:
         df: DataFrame,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
+        bucket_by: str | None = None,
     ) -> DataFrame:
         """Create or replace a table, and return its stored rows.
 
         ``check`` sees the new rows before any reader can. If it raises, the table is unchanged.
+        With ``bucket_by``, there are as many buckets as the session has shuffle partitions.
         """
-        folder = self._stage(name, df, partition_by)
-        staged = self._load(name, [folder], df.schema)
+        if bucket_by and partition_by:
+            raise ValueError("a table is either partitioned or bucketed")
+        buckets = (shuffle_partitions(self.spark), bucket_by) if bucket_by else None
+        folder = self._stage(name, df, partition_by, buckets)
+        staged = self._load(name, [folder], df.schema, buckets)
         if check is not None:
             check(staged)
-        self._publish(name, _Version({"0": folder}, df.schema.jsonValue()))
+        self._publish(name, _Version({"0": folder}, df.schema.jsonValue(), buckets=buckets))
         return staged
 
     def replace(
@@ -85,8 +98,13 @@ class TableStore:
         layout: str,
         partitions: Collection[int] | None = None,
         batch: int = -1,
+        gather: bool = True,
     ) -> None:
-        """Make ``rows`` the whole content of some partitions in one step, or else of the table."""
+        """Make ``rows`` the whole content of some partitions in one step, or else of the table.
+
+        Each partition's rows are gathered into few files. Without ``gather`` nothing is shuffled,
+        and every task writes a file for each partition that it has rows of.
+        """
         version = _Version({}, rows.schema.jsonValue(), layout, batch)
         if partitions is not None and self.exists(name):
             old = self._current(name)
@@ -94,7 +112,9 @@ class TableStore:
             version = version._replace(folders=kept, layout=old.layout, batch=max(batch, old.batch))
 
         labelled = rows.withColumn("partition_no", F.expr(version.layout))
-        folder = self._stage(name, labelled.hint("rebalance", "partition_no"), ["partition_no"])
+        if gather:
+            labelled = labelled.hint("rebalance", "partition_no")
+        folder = self._stage(name, labelled, ["partition_no"])
         for child in self._files.names(f"{self.root}/{name}/{folder}", "partition_no=*"):
             if (label := child.partition("=")[2]) in version.folders:
                 raise ValueError(f"some rows lie in partition {label}, which is not being replaced")
@@ -140,7 +160,7 @@ class TableStore:
         version = self._current(name)
         folders = version.folders.items()
         wanted = (at for label, at in folders if partitions is None or int(label) in partitions)
-        return self._load(name, wanted, StructType.fromJson(version.schema))
+        return self._load(name, wanted, StructType.fromJson(version.schema), version.buckets)
 
     def superseded(self, name: str) -> list[str]:
         """Data folders that the current version does not use, also those of a running write."""
@@ -155,17 +175,57 @@ class TableStore:
         """Where the stream that maintains a table keeps its progress and state."""
         return f"{self.root}/{name}/stream"
 
-    def _stage(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> str:
+    def _stage(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str],
+        buckets: tuple[int, str] | None = None,
+    ) -> str:
         folder = f"data-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=list(partition_by) or None)
+        path = f"{self.root}/{name}/{folder}"
+        if buckets is None:
+            df.write.options(**_PARQUET).parquet(path, partitionBy=list(partition_by) or None)
+            return folder
+        # Spark leaves out this shuffle for rows that are partitioned so already.
+        writer = df.repartition(*buckets).write.bucketBy(*buckets).options(**_PARQUET)
+        with self._catalog_entry() as table:
+            writer.saveAsTable(table, "parquet", path=self._files.qualified(path))
         return folder
 
-    def _load(self, name: str, folders: Iterable[str], schema: StructType) -> DataFrame:
-        paths = (f"{self.root}/{name}/{folder}" for folder in folders)
+    def _load(
+        self, name: str, folders: Iterable[str], schema: StructType, buckets: tuple[int, str] | None
+    ) -> DataFrame:
+        paths = [f"{self.root}/{name}/{folder}" for folder in folders]
+        if buckets is not None:
+            return self._load_buckets(*paths, schema, *buckets)
         rows = self.spark.read.schema(schema).parquet(*paths)
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
+    def _load_buckets(self, path: str, schema: StructType, count: int, key: str) -> DataFrame:
+        location = self._files.qualified(path).replace("\\", "\\\\").replace("'", "\\'")
+        with self._catalog_entry() as table:
+            self.spark.sql(
+                f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
+                f"CLUSTERED BY ({quoted(key)}) INTO {count} BUCKETS LOCATION '{location}'"
+            )
+            # A union forgets the buckets of a key that is qualified by its table's name. Metadata
+            # makes the key a column of its own, which a plain alias would not.
+            return self.spark.table(table).withMetadata(key, {"buckets": count})
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A passing name for an external table, since Spark knows buckets only from its catalog.
+
+        Dropping an external table leaves its files, and the frames that read them, as they are.
+        """
+        table = f"factorloom_{uuid.uuid4().hex}"
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
     def _publish(self, name: str, version: _Version) -> None:
         path = self._version_path(name, self._version_number(name) + 1)
         self._files.create(path, json.dumps(version._asdict()))
@@ -192,6 +252,9 @@ class _Files:
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str, pattern: str) -> list[str]:
         return [status.getPath().getName() for status in self._sorted_matches(folder, pattern)]
 
