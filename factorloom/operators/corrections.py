@@ -51,11 +51,15 @@ def apply_corrections(table: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def affected_companies(table: DataFrame, messages: DataFrame) -> DataFrame:
-    """The ``permco`` of the dated messages, and of the rows of ``table`` that they aim at."""
+    """The ``permco`` of the dated messages, and of the rows of ``table`` that they aim at.
+
+    ``since`` is the earliest month in which the company is concerned.
+    """
     month = to_month_end("trade_date")
     dated = messages.withColumn("_month", month).dropna(subset="_month")
     aimed_at = restrict_to_universe(table.withColumn("_month", month), dated[[*_SECURITY_MONTH]])
-    return aimed_at.select("permco").union(dated.select("permco")).dropna().distinct()
+    touched = aimed_at.select("permco", "_month").union(dated.select("permco", "_month"))
+    return touched.dropna().groupBy("permco").agg(F.min("_month").alias("since"))
 
 
 def daily_feed_counts(messages: DataFrame, old_after_months: int = 2) -> DataFrame:

@@ -15,7 +15,7 @@ from factorloom.operators.joins import as_of_join
 from factorloom.operators.ranking import dedupe_least_missing
 from factorloom.operators.reshape import union_labelled
 from factorloom.operators.selection import coerce_types, rename_select
-from factorloom.operators.skew import Grouping, colocate
+from factorloom.operators.skew import Grouping, combine_by_key
 from factorloom.operators.windows import ytd_to_periodic
 from factorloom.sources.schemas import FILING_NAMES, FUND_QUARTERS, PANEL_KEY, names_of_type
 
@@ -63,8 +63,8 @@ def company_quarterly_flows(filings: DataFrame) -> DataFrame:
 
 def clean_fundamentals(extract: DataFrame) -> DataFrame:
     """One row per company and quarter, with quarterly in place of year-to-date cash flows."""
-    filings = linked_filings(colocate(extract.where(F.isnotnull("lpermco")), ["lpermco"]))
-    return company_quarterly_flows(best_filings(filings))
+    best = combine_by_key(linked_filings(extract), ["company_id"], best_filings)
+    return company_quarterly_flows(best)
 
 
 def filer_quarterly_flows(extract: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from factorloom.buckets import buckets_needed, in_same_buckets
 from factorloom.functions.aggregates import sum_or_zero
 from factorloom.operators.reshape import union_labelled
 from factorloom.operators.skew import MAX_BROADCAST_KEYS, key_counts, salted_join
@@ -48,9 +50,19 @@ def restrict_to_universe(df: DataFrame, universe: DataFrame, exclude: bool = Fal
     """
     keys, how = universe.columns, "left_anti" if exclude else "left_semi"
     members = materialize(universe.distinct())
-    if members.count() <= MAX_BROADCAST_KEYS:
-        return df.join(F.broadcast(members), keys, how).select(*df.columns)
-    return salted_join(df, members, keys, how).select(*df.columns)
+    return look_up(df, members, keys, how).select(*df.columns)
+
+
+def look_up(
+    df: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left_semi", "left_anti"] = "inner",
+) -> DataFrame:
+    """Join a stored table of one small row per key: broadcast if it has few, else salted."""
+    if entries.count() <= MAX_BROADCAST_KEYS:
+        return df.join(F.broadcast(entries), list(keys), how)
+    return salted_join(df, entries, keys, how, tasks=buckets_needed(df))
 
 
 def merge_mixed_frequency(
@@ -83,10 +95,14 @@ def merge_mixed_frequency(
     def is_filled(name: str) -> bool:
         return fill_columns is None or name in fill_columns
 
+    # Packing keeps the months narrow in the sort: each gets one null, and not one per column.
+    packed = quarterly.select(*PANEL_KEY, F.struct("*").alias("_quarter"))
+    unpacked = [f"_quarter.{name}" for name in quarterly.columns if name not in PANEL_KEY]
     quarters = (
-        _interleave(monthly.select(*PANEL_KEY), quarterly)
+        _interleave(monthly.select(*PANEL_KEY), packed)
         .withColumn("_next_month", F.lead("month_end").over(_history()))
         .where("not _is_panel and _next_month = month_end")
+        .select(*PANEL_KEY, "_is_panel", *unpacked)
         .select(*PANEL_KEY, F.struct("month_end", *values(quarterly)).alias("_quarter"))
     )
     latest_quarter = F.last("_quarter", ignorenulls=True).over(so_far).alias("_quarter")
@@ -128,8 +144,8 @@ def as_of_join(panel: DataFrame, facts: DataFrame, known_on: str, version: str)
 
 def _interleave(panel: DataFrame, others: DataFrame) -> DataFrame:
     """Both tables' rows by company. A side that is already partitioned so is not moved again."""
-    sides = {True: panel.repartition("company_id"), False: others.repartition("company_id")}
-    return union_labelled("_is_panel", sides)
+    panel, others = in_same_buckets("company_id", panel, others)
+    return union_labelled("_is_panel", {True: panel, False: others})
 
 
 def _history() -> WindowSpec:

@@ -16,6 +16,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from factorloom.buckets import bucket_count, buckets_needed, into_buckets
 from factorloom.functions import ColumnOrName
 from factorloom.operators.reshape import union_labelled, union_panels
 from factorloom.session import group_row_limit, materialize, shuffle_partitions
@@ -86,15 +87,17 @@ def combine_by_key(
 
     Ordinary rows are shuffled once, for the aggregation and for whatever follows it. The rows of
     hot keys are combined across the cluster first, and only their results move to one task.
+    Unless a number of buckets was chosen for the keys, it follows the size of ``df``.
     """
     if df.isStreaming:
         return combine(df)
-    hot = hot_keys(df, keys)
+    hot, count = hot_keys(df, keys), bucket_count(df, keys[0]) or buckets_needed(df)
     if hot is None:
-        return combine(fan_out(df, keys))
+        return combine(into_buckets(df, keys, count))
     hot, same_key = broadcast_if_few(hot, hot.count()), group_key(keys) == F.col("_key")
-    ordinary = combine(fan_out(df.join(hot, same_key, "left_anti"), keys))
-    return ordinary.unionByName(fan_out(combine(df.join(hot, same_key, "left_semi")), keys))
+    ordinary = combine(into_buckets(df.join(hot, same_key, "left_anti"), keys, count))
+    combined = combine(df.join(hot, same_key, "left_semi"))
+    return ordinary.unionByName(into_buckets(combined, keys, count))
 
 
 def fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -112,13 +115,21 @@ def salted_join(
     how: Literal["inner", "left", "left_semi", "left_anti"] = "left",
     many_to_many: bool = False,
     left_counts: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An equi-join that cuts hot keys into slices and copies the other side's rows to each.
 
     The right side is taken to have few rows per key. With ``many_to_many`` it may have any number,
     and a key is hot by the pairs that it produces. Otherwise ``left_counts``, the keys with their
-    ``count`` of left rows, saves counting them again; it may omit rare keys.
+    ``count`` of left rows, saves counting them again; it may omit rare keys. And ``tasks``
+    then takes the place of the session's number of shuffle partitions.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks is not None:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on, how)
+
     if many_to_many:
         return _grid_join(left, right, keys, how)
     if left_counts is None:
@@ -126,14 +137,14 @@ def salted_join(
     else:
         hot = _over_limit(left_counts.withColumnRenamed("count", "_rows"), keys)
     if hot is None:
-        return left.join(right, list(keys), how)
+        return join(left, right, list(keys))
 
     hot = broadcast_if_few(hot, hot.count())
     # Exact copies are spread as widely as they were read, and a retried task chooses the same.
     own = _one_slice(F.xxhash64(_row_hash(left), F.spark_partition_id()), "_slices")
     left = _marked(left, keys, hot).withColumn("_slices", own)
     right = _marked(right, keys, hot).withColumn("_slices", _every_slice("_slices"))
-    return left.join(right, [*keys, "_slices"], how).drop("_slices")
+    return join(left, right, [*keys, "_slices"]).drop("_slices")
 
 
 def _grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

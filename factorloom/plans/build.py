@@ -8,6 +8,7 @@ Each stage replaces one stored table and can be rerun on its own::
 
 Each extract is shuffled by company once. The tables are stored in buckets of companies, so the
 later stages and checks move no rows. A whole build writes each table once, with its features.
+The number of buckets follows the size of the extracts, and a refresh keeps it.
 """
 
 from __future__ import annotations
@@ -17,10 +18,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from factorloom.buckets import bucket_count, buckets_needed, in_same_buckets, with_bucket_count
+from factorloom.functions.parsing import to_month_end
 from factorloom.operators import fundamentals, securities
 from factorloom.operators.joins import (
     join_panels,
     joined_row_count,
+    look_up,
     merge_mixed_frequency,
     restrict_to_universe,
 )
@@ -30,6 +34,7 @@ from factorloom.operators.quality import (
     continuity_report,
     table_shape,
 )
+from factorloom.operators.reshape import union_panels
 from factorloom.operators.signals import market_features
 from factorloom.plans.deliveries import STALE, corrected_extract, run_corrections
 from factorloom.plans.reports import report
@@ -57,9 +62,13 @@ def run_build(
 
     The stages of an extract that is None are skipped, and its stored table is merged as it is.
     """
+    extracts = [extract for extract in (security_extract, filing_extract) if extract is not None]
+    buckets = max(map(buckets_needed, extracts), default=None)
     if security_extract is not None:
+        security_extract = with_bucket_count(security_extract, "permco", buckets)
         run_clean_securities(security_extract, store, market_features)
     if filing_extract is not None:
+        filing_extract = with_bucket_count(filing_extract, "lpermco", buckets)
         run_clean_fundamentals(filing_extract, store, fundamentals.fundamental_features)
     return run_merge(store.read(SECURITIES), store.read(FUNDAMENTALS), store)
 
@@ -68,20 +77,21 @@ def run_refresh(updates: DataFrame, store: TableStore) -> DataFrame:
     """Carry a delivery through a finished build, and compare the merged panel before and after.
 
     The store must hold the extract that it was built from. Only companies that corrections have
-    touched are cleaned and merged again, with the stored fundamentals. The others' rows are copied
-    without a shuffle. After a stop, run it again.
+    touched are merged again, with the stored fundamentals, and only their months from the first
+    correction on are cleaned again. All other rows are copied without a shuffle. After a stop, run
+    it again.
     """
     old = store.read(MERGED)
     run_corrections(updates, store)
     stale = store.read(STALE)
-    companies = stale.toDF("company_id")
+    companies = stale.select("permco").toDF("company_id")
 
     def with_others(name: str, redone: DataFrame) -> DataFrame:
-        return restrict_to_universe(store.read(name), companies, exclude=True).unionByName(redone)
+        others = restrict_to_universe(store.read(name), companies, exclude=True)
+        return union_panels(*in_same_buckets("company_id", others, redone))
 
     if not stale.isEmpty():
-        extract = restrict_to_universe(corrected_extract(store), stale)
-        redone = market_features(securities.clean_securities(extract))
+        redone = market_features(_corrected_histories(store, stale))
         whole = _store_history(store, SECURITIES, with_others(SECURITIES, redone))
         panel = restrict_to_universe(whole, companies)
         quarters = restrict_to_universe(store.read(FUNDAMENTALS), companies)
@@ -162,6 +172,18 @@ def stage_sizes(security_extract: DataFrame, filing_extract: DataFrame) -> DataF
     )
 
 
+def _corrected_histories(store: TableStore, stale: DataFrame) -> DataFrame:
+    """The stale companies' clean months: as stored before ``since``, and cleaned anew from then."""
+    stored = store.read(SECURITIES)
+    extract = look_up(corrected_extract(store), stale, ["permco"])
+    extract = extract.where(F.isnull("since") | (to_month_end("trade_date") >= F.col("since")))
+    extract = with_bucket_count(extract, "permco", bucket_count(stored, "company_id"))
+    cleaned = securities.clean_securities(extract.drop("since"))
+    kept = look_up(stored, stale.withColumnRenamed("permco", "company_id"), ["company_id"])
+    kept = kept.where("month_end < since").select(*cleaned.columns)
+    return union_panels(*in_same_buckets("company_id", kept, cleaned))
+
+
 def _with_features_merged(panel: DataFrame, quarters: DataFrame) -> DataFrame:
     featured = fundamentals.fundamental_features(quarters)
     return merge_mixed_frequency(market_features(panel), featured)

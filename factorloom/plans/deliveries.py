@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.functions.parsing import to_month_end
 from factorloom.operators.corrections import (
@@ -11,6 +12,7 @@ from factorloom.operators.corrections import (
     as_uncorrected,
     undated,
 )
+from factorloom.operators.reshape import union_panels
 from factorloom.operators.securities import typed_securities
 from factorloom.plans.reports import report
 from factorloom.sources.schemas import SECURITY_HEADER, SECURITY_MONTHS, TABLES
@@ -63,14 +65,18 @@ def run_corrections(updates: DataFrame, store: TableStore) -> None:
 
     Only the trade years that the messages name are read and rewritten. They are replaced in one
     step, so a stop leaves either all of the messages applied or none. The companies concerned are
-    first added to those that the next refresh of the panel has to redo.
+    first added to those that the next refresh of the panel has to redo, each with the month
+    ``since`` which it is out of date. A company listed without one is redone from its start.
     """
     unusable = undated(updates).dropDuplicates(["update_id"])
     report(store, UNDATED_UPDATES, unusable, "updates have no readable date", key="update_id")
     years = store.partitions_of(EXTRACT, updates.where(to_month_end("trade_date").isNotNull()))
     rows = store.read(EXTRACT, years)
     stale = affected_companies(rows, updates)
-    store.write(STALE, stale.union(store.read(STALE)).distinct() if store.exists(STALE) else stale)
+    if store.exists(STALE):
+        since = F.when(F.every(F.isnotnull("since")), F.min("since")).alias("since")
+        stale = union_panels(stale, store.read(STALE)).groupBy("permco").agg(since)
+    store.write(STALE, stale)
     store.replace(EXTRACT, apply_corrections(rows, updates), _BY_TRADE_YEAR, years, gather=False)
 
 

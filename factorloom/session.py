@@ -1,4 +1,4 @@
-"""Session set-up, the library's one tuning setting, and shared scratch storage."""
+"""Session set-up, the library's size limits, and shared scratch storage."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 GROUP_ROW_LIMIT = "spark.factorloom.groupRowLimit"
 DEFAULT_GROUP_ROW_LIMIT = 100_000
+BUCKET_CELL_LIMIT = "spark.factorloom.bucketCellLimit"
+DEFAULT_BUCKET_CELL_LIMIT = 5_000_000
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -62,6 +64,11 @@ def group_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROW_LIMIT, str(DEFAULT_GROUP_ROW_LIMIT)))
 
 
+def bucket_cell_limit(spark: SparkSession) -> int:
+    """The most values, rows times columns, in an average bucket; larger tables get more buckets."""
+    return int(spark.conf.get(BUCKET_CELL_LIMIT, str(DEFAULT_BUCKET_CELL_LIMIT)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorloom.buckets import bucket_count, with_bucket_count
 from factorloom.functions import quoted
 from factorloom.session import materialize, scratch_path, shuffle_partitions
 
@@ -79,11 +80,14 @@ class TableStore:
         """Create or replace a table, and return its stored rows.
 
         ``check`` sees the new rows before any reader can. If it raises, the table is unchanged.
-        With ``bucket_by``, there are as many buckets as the session has shuffle partitions.
+        With ``bucket_by``, there are as many buckets as were chosen for that key (see
+        :mod:`factorloom.buckets`), or else as the session has shuffle partitions.
         """
         if bucket_by and partition_by:
             raise ValueError("a table is either partitioned or bucketed")
-        buckets = (shuffle_partitions(self.spark), bucket_by) if bucket_by else None
+        buckets = None
+        if bucket_by:
+            buckets = (bucket_count(df, bucket_by) or shuffle_partitions(self.spark), bucket_by)
         folder = self._stage(name, df, partition_by, buckets)
         staged = self._load(name, [folder], df.schema, buckets)
         if check is not None:
@@ -212,7 +216,7 @@ class TableStore:
             )
             # A union forgets the buckets of a key that is qualified by its table's name. Metadata
             # makes the key a column of its own, which a plain alias would not.
-            return self.spark.table(table).withMetadata(key, {"buckets": count})
+            return with_bucket_count(self.spark.table(table), key, count)
 
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
