@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from factorloom.buckets import in_same_buckets
 from factorloom.functions.dates import month_number
 from factorloom.functions.parsing import to_day
 from factorloom.functions.series import COMPANY
@@ -131,7 +132,8 @@ def lost_quarters(panel: DataFrame, fundamentals: DataFrame) -> DataFrame:
     ``reason`` says whether the month lies before, after or in a gap of the company's history.
     Companies that are not in the panel at all are left out.
     """
-    keys = {True: panel.select(*PANEL_KEY), False: fundamentals.select(*PANEL_KEY)}
+    sides = (table.select(*PANEL_KEY) for table in (panel, fundamentals))
+    keys = dict(zip((True, False), in_same_buckets("company_id", *sides)))
     month = F.col("month_end")
     traded = F.when(F.col("traded"), month)
     # An ordered window without a frame ends at the last row of the same month.

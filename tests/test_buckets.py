@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.operators import joins, securities
+from factorloom.operators import fundamentals, joins, securities
 from factorloom.plans import build, deliveries
 from factorloom.session import BUCKET_CELL_LIMIT
 from factorloom.sources.schemas import FUND_QUARTERS, SECURITY_MONTHS, SECURITY_UPDATES
@@ -74,3 +74,13 @@ def test_a_join_too_large_to_broadcast_gets_more_tasks(spark, small_buckets, mon
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
     kept = joins.restrict_to_universe(spark.range(6000), spark.range(100), exclude=True)
     assert (kept.count(), tasks_used(kept)) == (5900, 6)
+
+
+@pytest.mark.parametrize(("companies", "tasks"), [(45, 6), (135, 16)])
+def test_lost_quarters_of_more_companies_take_more_tasks(spark, small_buckets, companies, tasks):
+    months, filings = extracts(spark, companies)
+    lost = fundamentals.lost_quarters(
+        securities.clean_securities(months), fundamentals.clean_fundamentals(filings)
+    )
+    assert lost.groupBy("reason").count().collect() == [("after", companies)]
+    assert tasks_used(lost) == tasks
