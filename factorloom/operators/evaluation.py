@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.buckets import buckets_needed, into_buckets
 from factorloom.functions.dates import window_days
 from factorloom.functions.moments import Moments, pair_moments
 from factorloom.functions.numeric import positive, skill_score, squared_error, winsorize
@@ -26,6 +27,9 @@ MIN_OBS = 120
 ROLLING_MONTHS = 480
 TIMING_ANCHOR = dt.date(1970, 1, 31)
 
+# The values that a task sorts for each row: two copies of it, each with two sets of moments.
+_SORTED_WIDTH = 48
+
 # Each forecast's short name in score columns, and its own column.
 _FORECASTS = {
     "rolling": "rolling_forecast",
@@ -34,9 +38,13 @@ _FORECASTS = {
 }
 
 
-def complete_pairs(series: DataFrame) -> DataFrame:
-    """The rows that have both a factor and an outcome."""
-    return series.dropna(subset=["factor", "next_ret"])
+def complete_pairs(series: DataFrame, timeline: Timeline = SERIES) -> DataFrame:
+    """The rows that have both a factor and an outcome, in buckets of series.
+
+    The rows are counted first, so that more series make more buckets and not larger ones.
+    """
+    pairs = series.dropna(subset=["factor", "next_ret"])
+    return into_buckets(pairs, timeline.by, buckets_needed(series, _SORTED_WIDTH))
 
 
 def predictive_regression(series: DataFrame, timeline: Timeline = SERIES) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.buckets import into_buckets
 from factorloom.functions import ColumnOrName
 from factorloom.functions.moments import merge_moments, pair_moments
 from factorloom.functions.numeric import any_null
@@ -54,7 +55,7 @@ def with_trailing_moments(
     day, length = F.unix_date(timeline.order), far - near + 1
     own_block, frame_block = F.floor(day / length), F.floor((day - near) / length)
     blocks = F.sequence(frame_block, own_block + 1)
-    rows = df.repartition(*timeline.by).withColumn("_block", F.explode(blocks))
+    rows = into_buckets(df, timeline.by).withColumn("_block", F.explode(blocks))
 
     block = Window.partitionBy(*timeline.by, "_block")
     is_member, is_history = F.col("_block") == own_block, F.col("_block") > own_block

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom.operators import fundamentals, joins, securities
-from factorloom.plans import build, deliveries
+from factorloom.plans import build, deliveries, studies
 from factorloom.session import BUCKET_CELL_LIMIT
 from factorloom.sources.schemas import FUND_QUARTERS, SECURITY_MONTHS, SECURITY_UPDATES
 from tests.rows import filing, message, share_class
@@ -39,6 +39,16 @@ def delivery(spark, *rows):
     return frame(spark, SECURITY_UPDATES, messages)
 
 
+def factor_series(spark, count):
+    """So many series of two months each."""
+    return spark.range(2 * count).selectExpr(
+        "id div 2 as series_id",
+        "last_day(make_date(2000, int(1 + id % 2), 1)) as month_end",
+        "sin(id) as factor",
+        "cos(id) / 10 as next_ret",
+    )
+
+
 def tasks_used(df):
     return len({row[0] for row in df.select(F.spark_partition_id(), "*").collect()})
 
@@ -84,3 +94,8 @@ def test_lost_quarters_of_more_companies_take_more_tasks(spark, small_buckets, c
     )
     assert lost.groupBy("reason").count().collect() == [("after", companies)]
     assert tasks_used(lost) == tasks
+
+
+def test_a_timing_study_of_many_series_is_written_by_many_tasks(spark, store, small_buckets):
+    timed = studies.run_timing_study(factor_series(spark, 60), store)
+    assert (timed.count(), len(timed.inputFiles())) == (120, 6)
