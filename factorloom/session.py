@@ -59,6 +59,18 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply :func:`tune` for the length of a block, and then leave the session as it was."""
+    missing = [key for key in _TUNING if spark.conf.get(key, None) is None]
+    tune(spark)
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def group_row_limit(spark: SparkSession) -> int:
     """The most rows of one key that a single task should get; larger groups are split."""
     return int(spark.conf.get(GROUP_ROW_LIMIT, str(DEFAULT_GROUP_ROW_LIMIT)))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from factorloom.buckets import bucket_count, with_bucket_count
 from factorloom.functions import quoted
-from factorloom.session import materialize, scratch_path, shuffle_partitions
+from factorloom.session import materialize, scratch_path, shuffle_partitions, tuned
 
 _PARQUET = {"compression": "zstd"}
 
@@ -81,14 +81,16 @@ class TableStore:
 
         ``check`` sees the new rows before any reader can. If it raises, the table is unchanged.
         With ``bucket_by``, there are as many buckets as were chosen for that key (see
-        :mod:`factorloom.buckets`), or else as the session has shuffle partitions.
+        :mod:`factorloom.buckets`), or else as the session has shuffle partitions. The rows are
+        computed with the session tuned for wide tables.
         """
         if bucket_by and partition_by:
             raise ValueError("a table is either partitioned or bucketed")
         buckets = None
         if bucket_by:
             buckets = (bucket_count(df, bucket_by) or shuffle_partitions(self.spark), bucket_by)
-        folder = self._stage(name, df, partition_by, buckets)
+        with tuned(df.sparkSession):
+            folder = self._stage(name, df, partition_by, buckets)
         staged = self._load(name, [folder], df.schema, buckets)
         if check is not None:
             check(staged)
