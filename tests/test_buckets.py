@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from factorloom.operators import fundamentals, joins, securities
 from factorloom.plans import build, deliveries, studies
+from factorloom.queries.evaluation import rolling_oos_r2
 from factorloom.session import BUCKET_CELL_LIMIT
 from factorloom.sources.schemas import FUND_QUARTERS, SECURITY_MONTHS, SECURITY_UPDATES
 from tests.rows import filing, message, share_class
@@ -99,3 +100,13 @@ def test_lost_quarters_of_more_companies_take_more_tasks(spark, small_buckets, c
 def test_a_timing_study_of_many_series_is_written_by_many_tasks(spark, store, small_buckets):
     timed = studies.run_timing_study(factor_series(spark, 60), store)
     assert (timed.count(), len(timed.inputFiles())) == (120, 6)
+
+
+@pytest.mark.parametrize(("series", "tasks"), [(40, 4), (120, 12)])
+def test_rolling_scores_of_more_series_take_more_tasks(
+    spark, tmp_path, small_buckets, series, tasks
+):
+    factor_series(spark, series).write.parquet(str(tmp_path / "factor_months.parquet"))
+    scored = rolling_oos_r2(spark, str(tmp_path))
+    assert physical_plan(scored).count("Exchange") == 1
+    assert tasks_used(scored) == tasks
